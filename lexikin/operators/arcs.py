@@ -135,6 +135,14 @@ def line_tokens(valid: DataFrame) -> DataFrame:
     )
 
 
+def kept_arcs(lines: DataFrame) -> DataFrame:
+    """The tokens that are kept arcs, with their head's ``lexeme`` and their own ``feature``."""
+    tokens = line_tokens(valid_lines(lines)).where("head_word IS NOT NULL")
+    return tokens.withColumns(
+        {"lexeme": stem("head_word"), "feature": feature(stem("word"), "label")}
+    )
+
+
 def feature(lexeme: Column | str, label: Column | str) -> Column:
     """The feature that a token lends to its head: its lexeme and dependency label, joined."""
     return F.concat_ws("-", lexeme, label)
@@ -148,7 +156,7 @@ def is_kept(head: Column, arc_feature: Column) -> Column:
 def year_entries(years: Column | str) -> Column:
     """The well-formed ``year,count`` fields of a line, as an array of ``(year, count)``."""
     return F.transform(
-        F.regexp_extract_all(years, F.lit(_YEAR_ENTRY), 0),
+        F.regexp_extract_all(F.coalesce(years, F.lit("")), F.lit(_YEAR_ENTRY), 0),
         lambda entry: F.struct(
             F.substring_index(entry, ",", 1).cast("int").alias("year"),
             F.substring_index(entry, ",", -1).cast("bigint").alias("count"),

@@ -204,6 +204,12 @@ def compare_pairs(pairs: DataFrame, counts: Counts) -> DataFrame:
     return compare_vectors(pairs, pair_vectors(pairs, counts))
 
 
+def compare_associations(pairs: DataFrame, measured: DataFrame) -> DataFrame:
+    """The 24 ``SIMILARITY_COLUMNS`` of stored pairs, from a stored association table."""
+    wanted = measured.join(vocabulary(pairs), "lexeme", "left_semi")
+    return compare_vectors(pairs, materialize(wanted))
+
+
 def _sum_terms(rows: DataFrame, key: list[str], terms: Mapping[str, str], count: str) -> DataFrame:
     sums = [F.expr(f"sum({term}) AS {name}") for term, name in terms.items()]
     return rows.groupBy(*key).agg(F.count("*").alias(count), *sums)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexikin.operators import arcs, associations, counts, gold, similarity, vectors
 from lexikin.operators.counts import Totals
+from lexikin.session import together
 from lexikin.sources import vector_files
 from lexikin.sources.files import Files, escape_glob
 from lexikin.sources.scratch import materialize
@@ -88,6 +89,15 @@ class Stages:
         self.write_total("count_all_l", counts.grand_total(stored, "count_l"))
         return stored
 
+    def count_all(self, observations: DataFrame) -> None:
+        """Stages 2 to 4 from a single evaluation of the observations, side by side where they can."""
+        stored = materialize(observations)
+        together(
+            self.spark,
+            lambda: (self.count_pairs(stored), self.count_features()),
+            lambda: self.count_lexemes(stored),
+        )
+
     def join_lexeme_counts(self) -> DataFrame:
         """Stage 5: each co-occurrence with the count of its lexeme."""
         joined = associations.with_lexeme_counts(self.read(PAIR_COUNTS), self.read(LEXEME_COUNTS))

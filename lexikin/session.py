@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -47,3 +47,8 @@ def run_concurrently(
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Any]) -> tuple:
+    """The results of several independent jobs, which ``run_concurrently``."""
+    return tuple(run_concurrently(spark, lambda job: job(), jobs))

@@ -1,12 +1,13 @@
 """Corpus files: Hadoop sequence files of 64-bit keys and text values, or plain text."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexikin.sources.files import Files, escape_glob
+from lexikin.sources.tables import empty_table, name_table
 
 # How every sequence file begins: a tag and the version of the format.
 SEQUENCE_FILE_MAGIC = b"SEQ\x06"
@@ -43,6 +44,27 @@ def read_corpus(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return reduce(DataFrame.union, [read(spark, own) for read, own in paths_by_reader.items()])
 
 
+def measure_paths(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """Read named corpus paths as one input, and give ``name``, ``n_lines`` and ``n_bytes`` of each."""
+    if not paths:
+        return empty_table(spark, "name string, n_lines bigint, n_bytes bigint")
+    files = Files(spark)
+    locations = [[name, files.qualified(path)] for name, path in paths.items()]
+    per_file = (
+        read_corpus(spark, list(paths.values()))
+        .groupBy("file")
+        .agg(F.count("*").alias("n_lines"), F.sum(F.octet_length("line")).alias("n_bytes"))
+    )
+    itself_or_folder = F.explode(F.array("file", F.regexp_replace("file", "/[^/]*$", "")))
+    return (
+        name_table(spark, "entry", locations)
+        .selectExpr("entry[0] AS name", "entry[1] AS location")
+        .join(per_file.withColumn("location", itself_or_folder), "location", "left")
+        .groupBy("name")
+        .agg(*[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("n_lines", "n_bytes")])
+    )
+
+
 def write_sequence_files(lines: DataFrame, path: str) -> None:
     """Write ``line_id`` and ``line`` as a folder of sequence files. Null lines become empty."""
     records = lines.select(F.col("line_id").cast("bigint"), F.coalesce("line", F.lit("")))

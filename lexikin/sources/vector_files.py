@@ -47,6 +47,12 @@ def malformed_vector_lines(lines: DataFrame) -> DataFrame:
     return _checked(lines).where("NOT well_formed").drop("well_formed")
 
 
+def load_vectors(lines: DataFrame, quarantine: str) -> DataFrame:
+    """Store the malformed lines as a new quarantine table, and return the others parsed."""
+    malformed_vector_lines(lines).write.parquet(quarantine)
+    return parse_vector_lines(lines).drop("file_name")
+
+
 def is_writable_pair() -> Column:
     """Whether a line can name the pair ``l1, l2``: no stem is empty or has a comma or a tab."""
     return F.concat_ws(",", *PAIR).rlike(rf"^{_STEM},{_STEM}\z")
