@@ -6,3 +6,21 @@ folder that does not hold its results yet; without one it uses scratch space.
 The ``.sql`` files beside the queries state their results once more, naively and for DuckDB. See
 ``queries.sql``.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def available() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by its name: the public functions of the packages within this one."""
+    topics = [found.name for found in pkgutil.iter_modules(__path__, f"{__name__}.") if found.ispkg]
+    return {
+        name: function
+        for topic in topics
+        for name, function in vars(importlib.import_module(topic)).items()
+        if inspect.isfunction(function) and function.__module__ == topic and name[0] != "_"
+    }
