@@ -36,7 +36,8 @@ def corpus_file_check(spark: SparkSession, data_dir: str, strict: bool = False)
     files = read_table(spark, data_dir, "corpus_files")
     lines = inputs.corpus_lines(spark, data_dir)
     if strict:
-        arcs.raise_on_fatal_line(arcs.rejected_lines(lines).join(files, "file_id"))
+        listed = lines.join(files, "file_id").select("line_id", "path", "line")
+        arcs.raise_on_fatal_line(arcs.rejected_lines(listed))
     fatal = F.col("reason").isin(*arcs.FATAL_REASONS)
     counted = {
         "n_lines": F.count("*"),

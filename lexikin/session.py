@@ -18,15 +18,19 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 
 def get_session(app_name: str = "lexikin", settings: dict[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings, and any further ones laid over them."""
-    merged = SETTINGS | (settings or {})
-    return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+    """The running session as it is, or a new one with ``SETTINGS`` and any further settings."""
+    builder = SparkSession.builder.appName(app_name).config(map=SETTINGS | (settings or {}))
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -55,6 +55,8 @@ class Files:
     def write_text(self, path: str, text: str, replace: bool = False) -> None:
         """Publish a small file all at once. It is an error if it exists, unless ``replace``."""
         file_system, location = self._resolve(path)
+        if not replace and file_system.exists(location):
+            raise FileExistsError(f"{path} exists already")
         draft = self._hadoop.Path(location.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = file_system.create(draft, False)
         try:
