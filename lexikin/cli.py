@@ -43,7 +43,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _flow(options: argparse.Namespace) -> None:
-    flow = SimilarityFlow(get_session(), options.corpus, options.gold, options.output, options.strict)
+    spark = get_session()
+    flow = SimilarityFlow(spark, options.corpus, options.gold, options.output, options.strict)
     flow.run(options.resume)
     _logger.info("The pair vectors are in %s", flow.vector_folder())
 

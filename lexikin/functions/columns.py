@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 RANKING_DECIMALS = 9
 
 
-def split_fields(text: Column | str, separator: str, limit: int = -1) -> Column:
+def split_fields(text: Column | str, separator: str) -> Column:
     """Split on a single character, dropping trailing empty fields."""
-    return F.split(F.rtrim(text, F.lit(separator)), separator, limit)
+    return F.split(F.rtrim(text, F.lit(separator)), separator)
 
 
 def lower_case(text: Column | str) -> Column:

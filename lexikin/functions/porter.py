@@ -8,7 +8,8 @@ The chain runs on the word spelled backwards. A suffix is then a match anchored
 which fails at once for most words, and the condition on the remaining stem is a lookahead.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from itertools import groupby
 from os.path import commonprefix
 
 from pyspark.sql import Column
@@ -117,15 +118,26 @@ def _tidying_step() -> list[Rewrite]:
     ]
 
 
-_REWRITES = [
-    *_table_step(PLURALS),
-    *_participle_step(),
-    *_table_step({"y": "i"}, _HAS_VOWEL),
-    *_table_step(DOUBLE_SUFFIXES, _SYLLABLE),
-    *_table_step(DERIVATIONS, _SYLLABLE),
-    *_ending_step(),
-    *_tidying_step(),
-]
+def _fused(*rewrites: Rewrite) -> Iterator[Rewrite]:
+    """The same rewrites, with each run of plain cuts as one pattern that makes them in turn."""
+    for only_cuts, run in groupby(rewrites, key=lambda rewrite: rewrite[1] == ""):
+        if only_cuts:
+            yield "".join(f"(?:{pattern})?+" for pattern, _ in run) + "(?!^)", ""
+        else:
+            yield from run
+
+
+_REWRITES = list(
+    _fused(
+        *_table_step(PLURALS),
+        *_participle_step(),
+        *_table_step({"y": "i"}, _HAS_VOWEL),
+        *_table_step(DOUBLE_SUFFIXES, _SYLLABLE),
+        *_table_step(DERIVATIONS, _SYLLABLE),
+        *_ending_step(),
+        *_tidying_step(),
+    )
+)
 
 # A word that is too short, or that no rewrite matches as it stands, can skip the whole chain.
 _SUFFIXES = (*PLURALS, "ed", "ing", "y", *DOUBLE_SUFFIXES, *DERIVATIONS, *ENDINGS, "e", "ll")
@@ -134,8 +146,13 @@ _MAY_CHANGE = f"(?s)^(?=.{{{SHORTEST_STEMMED_WORD}}}){_longest_of(*_SUFFIXES)}"
 
 def stem(word: Column | str) -> Column:
     """The Porter stem of a word; null for null. Suffixes and vowels match in lower case only."""
-    word = F.col(word) if isinstance(word, str) else word
-    backwards = letters = F.reverse(word)
+    # Inside a lambda the chain stays out of the stage's generated method, which two stems would
+    # push past the size that the JVM still compiles.
+    return F.reverse(F.transform(F.array(F.reverse(word)), _rewrite)[0])
+
+
+def _rewrite(backwards: Column) -> Column:
+    letters = backwards
     for pattern, replacement in _REWRITES:
         letters = F.regexp_replace(letters, f"(?s)^(?:{pattern})", replacement)
-    return F.when(backwards.rlike(_MAY_CHANGE), F.reverse(letters)).otherwise(word)
+    return F.when(backwards.rlike(_MAY_CHANGE), letters).otherwise(backwards)

@@ -11,16 +11,19 @@ columns.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexikin.functions.columns import evaluated_once, split_fields
+from lexikin.functions.columns import evaluated_once
 from lexikin.functions.porter import stem
 
 # Lines whose structure is broken, as opposed to well-formed lines with an unusable parse.
 FATAL_REASONS = ("columns", "token_fields", "count")
 
-_THREE_FIELDS = "[^/ ]*+/" * 3
-_SHORT_TOKEN = f"(?:^| )(?!{_THREE_FIELDS}/*+[^/ ])"
-_BAD_HEAD_INDEX = f"(?:^| )(?!{_THREE_FIELDS}[0-9]{{1,9}}(?![^/ ]))"
-_EMPTY_LAST_WORD = r" /[^ ]*+\z"
+_THREE_FIELDS = "[^/ ]*/" * 3
+_FULL_TOKEN = f"{_THREE_FIELDS}/*[^/ ][^ ]*"
+_INDEXED_TOKEN = f"{_THREE_FIELDS}[0-9]{{1,9}}(?:/[^ ]*)?"
+_FULL_TOKENS = rf"^(?:{_FULL_TOKEN} )*+{_FULL_TOKEN}\z"
+_INDEXED_TOKENS = rf"^(?:{_INDEXED_TOKEN} )*+{_INDEXED_TOKEN}\z"
+_VALID_FRAGMENT = rf"^(?:{_INDEXED_TOKEN} )*+(?:^|(?!/)){_INDEXED_TOKEN}\z"
+_THREE_COLUMNS = r"^[^\t]*\t[^\t]*\t+[^\t]"
 _INTEGER = r"^[+-]?[0-9]+\z"
 _YEAR_ENTRY = r"(?<![^\t])[0-9]{4},[0-9]{1,12}(?![^\t])"
 
@@ -43,14 +46,15 @@ def check_lines(lines: DataFrame) -> DataFrame:
     fields, fragment = F.col("_fields"), F.col("fragment")
     count = F.get(fields, 2)
     reason = (
-        F.when(count.isNull(), "columns")
-        .when(fragment.rlike(_SHORT_TOKEN), "token_fields")
+        F.when(F.isnotnull("total_count") & fragment.rlike(_VALID_FRAGMENT), None)
+        .when(F.isnull("line") | ~F.col("line").rlike(_THREE_COLUMNS), "columns")
+        .when(~fragment.rlike(_FULL_TOKENS), "token_fields")
         .when(F.isnull("total_count"), "count")
-        .when(fragment.rlike(_BAD_HEAD_INDEX), "head_index")
-        .when(fragment.rlike(_EMPTY_LAST_WORD), "empty_tail")
+        .when(~fragment.rlike(_INDEXED_TOKENS), "head_index")
+        .otherwise("empty_tail")
     )
     return (
-        lines.withColumn("_fields", evaluated_once(split_fields("line", "\t", 4)))
+        lines.withColumn("_fields", evaluated_once(F.split("line", "\t", 4)))
         .withColumns(
             {
                 "head_field": F.get(fields, 0),
@@ -89,24 +93,27 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     word, its head index and its feature.
     """
     others = [name for name in lines.columns if name != "line"]
-    tokens = F.transform(F.split("fragment", " "), lambda token: F.split(token, "/"))
+    lexemes = F.transform(_token_field(0), stem)
     return (
         valid_lines(lines)
-        .withColumn("tokens", evaluated_once(tokens))
-        .withColumn("lexemes", evaluated_once(F.transform("tokens", lambda token: stem(token[0]))))
+        .withColumn("lexemes", lexemes)
         .select(
             *others,
             stem("head_field").alias("root"),
             "lexemes",
-            F.transform("tokens", lambda token: token[3].cast("int")).alias("heads"),
-            F.zip_with("lexemes", "tokens", lambda own, token: feature(own, token[2])).alias(
-                "features"
-            ),
+            _token_field(3).cast("array<int>").alias("heads"),
+            F.zip_with("lexemes", _token_field(2), feature).alias("features"),
             "total_count",
         )
     )
 
 
+def _token_field(index: int) -> Column:
+    """One field of every token of a valid fragment."""
+    earlier_fields = "[^/ ]*/" * index
+    return F.regexp_extract_all("fragment", F.lit(rf"(?!\z){earlier_fields}([^/ ]*)[^ ]* ?"), 1)
+
+
 def line_tokens(valid: DataFrame) -> DataFrame:
     """One row per token of ``valid_lines``: ``position, word, label, is_arc, head_word``.
 

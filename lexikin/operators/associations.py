@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lexikin.functions import ieee
 from lexikin.operators.counts import Counts, Totals
+from lexikin.sources.scratch import materialize
 
 # The joint probability is relative to all tokens, so that it equals p_l * p_f_given_l.
 PROBABILITIES = {
@@ -76,8 +77,9 @@ def measure_associations(counts: Counts, measures: Mapping[str, str] = ASSOCIATI
 
 
 def only_lexemes(counts: Counts, vocabulary: DataFrame) -> Counts:
-    """Keep the co-occurrences of the given lexemes. Their associations do not change."""
-    return replace(counts, pairs=counts.pairs.join(vocabulary, "lexeme", "left_semi"))
+    """Leave associations for the given lexemes only. Their values do not change."""
+    wanted = counts.lexemes.join(vocabulary, "lexeme", "left_semi")
+    return replace(counts, lexemes=materialize(wanted))
 
 
 def without_rare_features(counts: Counts, min_count: int) -> Counts:

@@ -21,7 +21,7 @@ UNSETTLED_SHARE = 0.02
 
 @dataclass(frozen=True)
 class Clustering:
-    """``members``: lexeme, n_features, cluster_no, cosine. ``centres``: cluster_no, feature, mean."""
+    """Members as ``lexeme, n_features, cluster_no, cosine``; centres as sparse feature means."""
 
     members: DataFrame
     centres: DataFrame
@@ -32,45 +32,53 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int, seed: int) -> Cluster
 
     In so sparse a space a lexeme resembles its own centre mostly because it is part of it, and the
     usual rule of moving to the nearest centre hardly moves anything. The first iterations
-    therefore judge each cluster as it would be without the lexeme. The usual rule then runs until
+    therefore take each cluster as it would be without the lexeme. The usual rule then runs until
     no more than ``UNSETTLED_SHARE`` of the lexemes have a centre nearer by over ``TOLERANCE``.
     """
-    units = profiles.selectExpr("lexeme", "feature", "n_features", "weight / length AS value")
+    units = profiles.selectExpr("lexeme", "feature", "weight / length AS value")
     dealt = f"int(pmod(xxhash64({seed}, lexeme), {n_clusters})) AS cluster_no"
-    assigned = units.selectExpr("*", dealt)
+    assignment = materialize(units.select("lexeme").distinct().selectExpr("lexeme", dealt))
+    cluster_sums = _per_cluster("sum(if(cluster_no = {}, value, 0))", n_clusters, "sums")
     for iteration in count():
-        sums = materialize(
-            assigned.groupBy("feature").agg(
-                F.expr(_per_cluster("sum(if(cluster_no = {}, value, 0))", n_clusters, "sums"))
-            )
-        )
-        members = materialize(_compare_with_centres(assigned, sums, n_clusters))
+        assigned = units.join(assignment, "lexeme")
+        sums = materialize(assigned.groupBy("feature").agg(F.expr(cluster_sums)))
+        members = materialize(_compare_with_centres(units, assignment, sums, n_clusters))
         exploring = iteration < EXPLORING_ITERATIONS
         if not exploring and _has_settled(members):
             break
         choice = _position_of_max("unbiased" if exploring else "cosines")
-        assigned = units.join(members.selectExpr("lexeme", f"{choice} AS cluster_no"), "lexeme")
+        assignment = members.selectExpr("lexeme", f"{choice} AS cluster_no")
 
-    sizes = members.groupBy("cluster_no").count()
+    # One row per cluster is small enough to broadcast.
+    sizes = F.broadcast(members.groupBy("cluster_no").count())
     centres = (
         sums.selectExpr("feature", "posexplode(sums) AS (cluster_no, total)")
         .where("total > 0")
-        .join(F.broadcast(sizes), "cluster_no")
+        .join(sizes, "cluster_no")
         .selectExpr("cluster_no", "feature", "total / count AS mean")
     )
     cosine = "cosines[cluster_no] AS cosine"
     return Clustering(members.selectExpr("lexeme", "n_features", "cluster_no", cosine), centres)
 
 
-def _compare_with_centres(assigned: DataFrame, sums: DataFrame, n_clusters: int) -> DataFrame:
-    """Per lexeme, the ``cosines`` with all centres, and ``unbiased``: with itself left out."""
+def _compare_with_centres(
+    units: DataFrame, assignment: DataFrame, sums: DataFrame, n_clusters: int
+) -> DataFrame:
+    """Per lexeme, the ``cosines`` with all centres, and ``unbiased``: with itself left out.
+
+    The sum of a cluster of one has length 1, and its member is taken to fit it perfectly.
+    """
     squares = _per_cluster("coalesce(sum(sums[{0}] * sums[{0}]), 0)", n_clusters, "squares")
     squared_lengths = ", ".join(map(ieee.literal, sums.selectExpr(squares).first().squares))
     rest = "if(squares[i] < 1.5, 1D, (dots[i] - 1) / sqrt(squares[i] - 2 * dots[i] + 1))"
     return (
-        assigned.join(sums, "feature")
-        .groupBy("lexeme", "n_features", "cluster_no")
-        .agg(F.expr(_per_cluster("sum(value * sums[{}])", n_clusters, "dots")))
+        units.join(sums, "feature")
+        .groupBy("lexeme")
+        .agg(
+            F.count("*").alias("n_features"),
+            F.expr(_per_cluster("sum(value * sums[{}])", n_clusters, "dots")),
+        )
+        .join(assignment, "lexeme")
         .withColumn("squares", F.expr(f"array({squared_lengths})"))
         .selectExpr(
             "lexeme",

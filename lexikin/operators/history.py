@@ -13,7 +13,8 @@ from lexikin.sources.scratch import materialize
 
 def count_by_decade(lines: DataFrame) -> DataFrame:
     """Each lexeme's ``count_l`` in each ``decade``, and its ``share`` of all tokens then."""
-    dated = arcs.valid_lines(lines).withColumn("entries", evaluated_once(arcs.year_entries("years")))
+    entries = evaluated_once(arcs.year_entries("years"))
+    dated = arcs.valid_lines(lines).withColumn("entries", entries)
     counts = materialize(
         arcs.line_tokens(dated)
         .select("word", F.inline("entries"))

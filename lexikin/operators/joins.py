@@ -50,4 +50,5 @@ def tiled_join(
 
     left_tiles = tiled(left, left_id, "_left_band", "_right_band")
     right_tiles = tiled(right, right_id, "_right_band", "_left_band")
-    return left_tiles.join(right_tiles, tile).drop("_left_band", "_right_band")
+    # Spark's size estimates overlook the copies, so it must not choose to broadcast a side.
+    return left_tiles.join(right_tiles.hint("merge"), tile).drop("_left_band", "_right_band")

@@ -27,7 +27,7 @@ def asked_pairs(stemmed: DataFrame) -> DataFrame:
 def attach_answers(stemmed: DataFrame, answers: DataFrame) -> DataFrame:
     """Give each request its ``status`` and the columns of its pair's answer.
 
-    The status is ``invalid`` for a null word, ``unknown`` for a pair without an answer, else ``ok``.
+    A null word makes it ``invalid``, and a pair without an answer ``unknown``; else it is ``ok``.
     """
     status = """
         CASE WHEN l1 IS NULL OR l2 IS NULL THEN 'invalid' WHEN answered THEN 'ok' ELSE 'unknown' END

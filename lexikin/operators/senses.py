@@ -85,7 +85,7 @@ def _in_rank_order(*columns: str) -> Column:
 
 
 def _cluster_labels(nodes: str) -> Column:
-    """A cluster label for each node. In turn, each takes the label that its links weigh most for."""
+    """A cluster label for each node. In turn, each takes the label with most of its link weight."""
 
     def whisper(network: list[dict]) -> np.ndarray:
         index = {node["neighbour"]: position for position, node in enumerate(network)}

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from lexikin.functions import ieee
 from lexikin.operators.associations import ASSOCIATIONS, measure_associations, only_lexemes
 from lexikin.operators.counts import Counts
-from lexikin.operators.gold import PAIR, vocabulary
-from lexikin.operators.vectors import shared_features, value_columns, with_sides
+from lexikin.operators.gold import PAIR, pair_sides
+from lexikin.operators.vectors import named_by, shared_features, value_columns, with_sides
 from lexikin.sources.scratch import materialize
 
 Term = Callable[[str], str]
@@ -196,7 +196,7 @@ def pair_vectors(
     pairs: DataFrame, counts: Counts, associations: Mapping[str, str] = ASSOCIATIONS
 ) -> DataFrame:
     """A stored table of the association vectors of just the lexemes that the pairs name."""
-    return materialize(measure_associations(only_lexemes(counts, vocabulary(pairs)), associations))
+    return materialize(measure_associations(only_lexemes(counts, pair_sides(pairs)), associations))
 
 
 def compare_pairs(pairs: DataFrame, counts: Counts) -> DataFrame:
@@ -206,8 +206,7 @@ def compare_pairs(pairs: DataFrame, counts: Counts) -> DataFrame:
 
 def compare_associations(pairs: DataFrame, measured: DataFrame) -> DataFrame:
     """The 24 ``SIMILARITY_COLUMNS`` of stored pairs, from a stored association table."""
-    wanted = measured.join(vocabulary(pairs), "lexeme", "left_semi")
-    return compare_vectors(pairs, materialize(wanted))
+    return compare_vectors(pairs, materialize(named_by(pairs, measured)))
 
 
 def _sum_terms(rows: DataFrame, key: list[str], terms: Mapping[str, str], count: str) -> DataFrame:

@@ -8,7 +8,7 @@ Both are read more than once here and should be stored tables.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexikin.operators.gold import PAIR, pair_sides
+from lexikin.operators.gold import PAIR, pair_sides, vocabulary
 from lexikin.operators.joins import tiled_join
 from lexikin.operators.ordering import running_totals
 from lexikin.sources.scratch import materialize
@@ -26,6 +26,11 @@ def vector_sizes(vectors: DataFrame) -> DataFrame:
     return materialize(vectors.groupBy("lexeme").agg(F.count("*").alias("n_features")))
 
 
+def named_by(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The vectors of the lexemes that stand in the pairs."""
+    return vectors.join(materialize(vocabulary(pairs)), "lexeme", "left_semi")
+
+
 def with_sides(pairs: DataFrame, per_lexeme: DataFrame, how: str = "left") -> DataFrame:
     """Look up both lexemes of each pair. The added columns end in 1 for l1 and in 2 for l2."""
     columns = pairs.columns

@@ -90,7 +90,7 @@ class Stages:
         return stored
 
     def count_all(self, observations: DataFrame) -> None:
-        """Stages 2 to 4 from a single evaluation of the observations, side by side where they can."""
+        """Stages 2 to 4 from one evaluation of the observations, side by side where they can."""
         stored = materialize(observations)
         together(
             self.spark,
@@ -115,9 +115,8 @@ class Stages:
         """Stage 7: the gold pairs, and the packed vectors of their lexemes."""
         gold.report_illegal_lines(gold_lines)
         pairs = self._store(gold.distinct_pairs(gold.parse_gold(gold_lines)), GOLD_PAIRS)
-        wanted = measured.join(gold.vocabulary(pairs), "lexeme", "left_semi")
-        packed = vectors.pack_vectors(wanted).sortWithinPartitions("lexeme", "first_feature_no")
-        return self._store(packed, GOLD_VECTORS)
+        packed = vectors.pack_vectors(vectors.named_by(pairs, measured))
+        return self._store(packed.sortWithinPartitions("lexeme", "first_feature_no"), GOLD_VECTORS)
 
     def compare_pairs(self) -> DataFrame:
         """Stage 8: the 24 similarities of each gold pair."""

@@ -24,7 +24,7 @@ class CountStore:
         self._tally = VersionedTable(spark, folder, _add_tallies, partition_by=("grain",))
 
     def counts(self) -> Counts:
-        """The current counts. Each pair has ``last_batch``, the latest delivery that added to it."""
+        """The current counts. A pair's ``last_batch`` is the latest delivery that added to it."""
         return counts.split_tally(self._tally.read())
 
     def add(self, name: str, lines: DataFrame, batch_no: int | None = None) -> bool:
@@ -43,7 +43,7 @@ class CountStore:
         return [
             batch_no
             for batch_no in offered
-            if self.add(f"batch {batch_no}", messages.where(F.col("batch_no") == batch_no), batch_no)
+            if self.add(f"batch {batch_no}", messages.where(f"batch_no = {batch_no}"), batch_no)
         ]
 
     def _apply(self, change: str, observations: DataFrame, batch_no: int | None) -> bool:

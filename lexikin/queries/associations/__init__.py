@@ -51,7 +51,8 @@ def top_features(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 def two_way_assoc_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the associations with a word's heads as context, besides its dependents."""
-    return measure_associations(contexts.count_both_directions(inputs.observations(spark, data_dir)))
+    counted = contexts.count_both_directions(inputs.observations(spark, data_dir))
+    return measure_associations(counted)
 
 
 def text_assoc_measures(spark: SparkSession, data_dir: str, lang: str = "en") -> DataFrame:

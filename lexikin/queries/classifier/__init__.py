@@ -11,6 +11,7 @@ from lexikin.operators.associations import measure_associations
 from lexikin.operators.gold import PAIR
 from lexikin.operators.similarity import compare_pairs
 from lexikin.queries import inputs
+from lexikin.session import together
 from lexikin.sources.scratch import materialize
 from lexikin.sources.tables import read_table, store
 
@@ -54,7 +55,7 @@ def association_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_tuning(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Choose the forest's depth and weighting by held-out F1, and store the best with the results."""
+    """Choose the forest's depth and weighting by held-out F1; store the best and the results."""
     results, best = experiments.tune_forest(inputs.vector_training_data(spark, data_dir))
     folder = inputs.output_folder(spark, output)
     best.save(spark, f"{folder}/scorer")
@@ -80,12 +81,17 @@ def discover_related_pairs(
     """Propose pairs that the gold standard lacks, by classifying each lexeme's neighbours."""
     counts = inputs.corpus_counts(spark, data_dir)
     labels = inputs.labels(spark, data_dir)
-    judged = labels.selectExpr("stack(2, l1, l2, l2, l1) AS (l1, l2)")
-    proposed = materialize(
-        neighbours.thesaurus(neighbours.build_profiles(measure_associations(counts)), k, threshold)
-        .selectExpr("lexeme AS l1", "neighbour AS l2", "cosine")
-        .join(judged, PAIR, "left_anti")
+
+    def propose() -> DataFrame:
+        profiles = neighbours.build_profiles(measure_associations(counts))
+        proposed = materialize(
+            neighbours.thesaurus(profiles, k, threshold)
+            .selectExpr("lexeme AS l1", "neighbour AS l2", "cosine")
+            .join(labels.selectExpr("stack(2, l1, l2, l2, l1) AS (l1, l2)"), PAIR, "left_anti")
+        )
+        return materialize(proposed.join(compare_pairs(proposed, counts), PAIR))
+
+    compared, scorer = together(
+        spark, propose, lambda: Scorer.train(dataset.from_counts(counts, labels))
     )
-    compared = materialize(proposed.join(compare_pairs(proposed, counts), PAIR))
-    scorer = Scorer.train(dataset.from_counts(counts, labels))
     return materialize(scorer.score(compared).select(*PAIR, "cosine", *PREDICTION))

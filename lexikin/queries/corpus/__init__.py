@@ -25,7 +25,9 @@ def arc_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -
 def arc_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every kept arc with its line and token, to trace a count back to the corpus."""
     kept = arcs.kept_arcs(inputs.corpus_lines(spark, data_dir))
-    return kept.selectExpr("line_id", "position + 1 AS token_no", "lexeme", "feature", "total_count")
+    return kept.selectExpr(
+        "line_id", "position + 1 AS token_no", "lexeme", "feature", "total_count"
+    )
 
 
 def corpus_file_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

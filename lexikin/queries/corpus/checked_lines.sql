@@ -8,7 +8,8 @@ SELECT *, CASE
 END AS reason
 FROM (
     SELECT *,
-        [string_split(rtrim(t, '/'), '/') FOR t IN string_split(rtrim(fields[2], ' '), ' ')] AS parts,
+        [string_split(rtrim(t, '/'), '/') FOR t IN string_split(rtrim(fields[2], ' '), ' ')]
+            AS parts,
         try_cast(fields[3] AS BIGINT) AS total_count
     FROM (SELECT *, string_split(rtrim(line, chr(9)), chr(9)) AS fields FROM corpus)
 )

@@ -1,3 +1,4 @@
 SELECT word, lexeme
 FROM stems
-WHERE word IN (SELECT word FROM tokens UNION SELECT fields[1] FROM checked_lines WHERE reason IS NULL)
+WHERE word IN (SELECT word FROM tokens)
+    OR word IN (SELECT fields[1] FROM checked_lines WHERE reason IS NULL)

@@ -31,7 +31,9 @@ WITH shapes AS (
     FROM step_1b
 ), step_2 AS MATERIALIZED (
     SELECT * EXCLUDE (rules, suffix, base)
-        REPLACE (if(suffix != '' AND regexp_matches(base, m_above_0), base || rules[suffix], w) AS w)
+        REPLACE (
+            if(suffix != '' AND regexp_matches(base, m_above_0), base || rules[suffix], w) AS w
+        )
     FROM (
         SELECT *,
             MAP {
@@ -47,7 +49,9 @@ WITH shapes AS (
     )
 ), step_3 AS MATERIALIZED (
     SELECT * EXCLUDE (rules, suffix, base)
-        REPLACE (if(suffix != '' AND regexp_matches(base, m_above_0), base || rules[suffix], w) AS w)
+        REPLACE (
+            if(suffix != '' AND regexp_matches(base, m_above_0), base || rules[suffix], w) AS w
+        )
     FROM (
         SELECT *,
             MAP {
@@ -63,14 +67,17 @@ WITH shapes AS (
     FROM (
         SELECT *, regexp_replace(
             w,
-            '(?:al|ance|ence|er|ic|able|ible|ant|ement|ment|ent|([st])ion|ou|ism|ate|iti|ous|ive|ize)$',
+            '(?:al|ance|ence|er|ic|able|ible|ant|ement|ment|ent|([st])ion'
+                || '|ou|ism|ate|iti|ous|ive|ize)$',
             '\1'
         ) AS base
         FROM step_3
     )
 ), step_5a AS MATERIALIZED (
     SELECT * EXCLUDE (base)
-        REPLACE (if(regexp_matches(base, m_above_0) AND NOT regexp_matches(base, short), base, w) AS w)
+        REPLACE (
+            if(regexp_matches(base, m_above_0) AND NOT regexp_matches(base, short), base, w) AS w
+        )
     FROM (SELECT *, regexp_replace(w, 'e$', '') AS base FROM step_4)
 )
 SELECT word, CASE

@@ -48,7 +48,8 @@ def corpus_totals(spark: SparkSession, data_dir: str, output: str | None = None)
     for name, total in asdict(counts.totals).items():
         stages.write_total(name, total)
         report = _with_total(report, stages, name)
-    return report.withColumns({name: table.groupBy().count().scalar() for name, table in tables.items()})
+    sizes = {name: table.groupBy().count().scalar() for name, table in tables.items()}
+    return report.withColumns(sizes)
 
 
 def feature_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexikin.operators import arcs, counts, neighbours, sketches
 from lexikin.operators.associations import ASSOCIATIONS
+from lexikin.operators.gold import PAIR
 from lexikin.queries import inputs
 from lexikin.sources.scratch import materialize
-from lexikin.sources.tables import store
+from lexikin.sources.tables import spread, store
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
@@ -41,8 +42,9 @@ def approx_nearest_lexemes(
 def approx_pair_similarity(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store a signature for each lexeme, and estimate the gold pairs' cosine and overlap from them."""
+    """Store a signature for each lexeme, and estimate each gold pair's cosine and overlap."""
     pair_counts = materialize(counts.count_pairs(inputs.observations(spark, data_dir)))
     path = f"{inputs.output_folder(spark, output)}/signatures"
     signatures = store(sketches.sign_vectors(pair_counts), path)
-    return sketches.estimate_similarities(inputs.stem_pairs(spark, data_dir), signatures)
+    pairs = spread(inputs.stem_pairs(spark, data_dir), *PAIR)
+    return sketches.estimate_similarities(pairs, signatures)

@@ -31,7 +31,9 @@ def classification_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_examples(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """List each model's most confident predictions of each outcome."""
     examples = metrics.most_confident(_predictions(spark, data_dir), MODEL, "prediction_id", k)
-    return examples.select(*MODEL, "outcome", "rank_no", "prediction_id", "word1", "word2", "p_true")
+    return examples.select(
+        *MODEL, "outcome", "rank_no", "prediction_id", "word1", "word2", "p_true"
+    )
 
 
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +48,8 @@ def error_overlap_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("outcome").isin("FP", "FN"))
         .select("prediction_id", *MODEL, "word1", "word2", "outcome")
     )
-    return overlap_of_words(mistakes, materialize(count_pairs(inputs.observations(spark, data_dir))))
+    pair_counts = materialize(count_pairs(inputs.observations(spark, data_dir)))
+    return overlap_of_words(mistakes, pair_counts)
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def gold_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stem pairs that are judged more than once, in either order, and whether they disagree."""
+    """Find the stem pairs with several lines, in either order, and whether the lines disagree."""
     groups = materialize(
         inputs.gold_standard(spark, data_dir)
         .groupBy(*PAIR)
@@ -71,7 +71,7 @@ def related_word_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close the related pairs transitively, and count the unrelated pairs inside each group."""
     labels = inputs.labels(spark, data_dir)
     related = labels.where("label").select(*PAIR)
-    groups = connected_components(gold.vocabulary(related), related)
+    groups = materialize(connected_components(gold.vocabulary(related), related))
     contradictions = materialize(
         with_sides(labels.where("NOT label"), groups.select("lexeme", "component"), "inner")
         .where("component1 = component2")

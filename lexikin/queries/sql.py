@@ -1,7 +1,7 @@
 """Assembles the DuckDB statements of the queries, against which the tests check them.
 
 Each ``.sql`` file holds one SELECT. It may read the tables of a data folder and, by its name, the
-result of any other file. A line ``-- let a = b`` makes file ``b`` stand in for file ``a`` throughout
+result of any other file. A line ``-- let a = b`` makes file ``b`` stand in for ``a`` throughout
 the statement, for instance to count another corpus.
 """
 

@@ -61,7 +61,8 @@ def refresh_pair_similarity(
     return (
         similarities.read()
         .join(before, PAIR, "left")
-        .selectExpr(*PAIR, "old_pmi_cosine IS NULL AS is_new", "old_pmi_cosine", *SIMILARITY_COLUMNS)
+        .withColumn("is_new", F.isnull("old_pmi_cosine"))
+        .select(*PAIR, "is_new", "old_pmi_cosine", *SIMILARITY_COLUMNS)
     )
 
 

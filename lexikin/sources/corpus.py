@@ -45,7 +45,7 @@ def read_corpus(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def measure_paths(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """Read named corpus paths as one input, and give ``name``, ``n_lines`` and ``n_bytes`` of each."""
+    """Read named corpus paths as one input; give each ``name``, ``n_lines`` and ``n_bytes``."""
     if not paths:
         return empty_table(spark, "name string, n_lines bigint, n_bytes bigint")
     files = Files(spark)

@@ -36,10 +36,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(table, table.columns[0]) if name in _COSTLY_TO_PARSE else table
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
+def spread(scan: DataFrame, *key: str) -> DataFrame:
     """Deal out an input that is too small to occupy every core. A larger one is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -61,5 +61,5 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def name_table(spark: SparkSession, column: str, names: Iterable[str]) -> DataFrame:
-    """A fixed list of names as a table, for a report that needs a row for each even without data."""
+    """A fixed list of names as a table, for a report that has a row for each even without data."""
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(column))

@@ -52,7 +52,10 @@ class PairCounter(FeedJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         tokens = arcs.line_tokens(arcs.valid_lines(batch)).where("head_word IS NOT NULL")
-        sums = [checked_sum("total_count").alias("count_lf"), F.expr("max(sent_at) AS last_sent_at")]
+        sums = [
+            checked_sum("total_count").alias("count_lf"),
+            F.max("sent_at").alias("last_sent_at"),
+        ]
         self.counts.add(merge_tokens(tokens, sums).withColumn("lexeme", F.col("head")), batch_id)
 
     def result(self) -> DataFrame:

@@ -39,12 +39,12 @@ class StreamJob(ABC):
         """The stored results of all that has been processed."""
 
     def start(
-        self, arrivals: str, interval: str | None = None, max_files_per_batch: int = 1000
+        self, arrivals: str, interval: str | None = None, max_batch_bytes: int = 16 << 30
     ) -> StreamingQuery:
         """Look for new files at every ``interval``, or without one, take what is there and stop."""
         rows = (
             self.spark.readStream.schema(SCHEMAS[self.input_table])
-            .option("maxFilesPerTrigger", max_files_per_batch)
+            .option("maxBytesPerTrigger", max_batch_bytes)
             .parquet(escape_glob(arrivals))
         )
         if self.message_id is not None:

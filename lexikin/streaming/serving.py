@@ -47,7 +47,8 @@ class VectorScorer(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         n_replaced = " + ".join(f"int(NOT {ieee.is_finite(name)})" for name in SIMILARITY_COLUMNS)
-        vectors = vector_files.parse_vector_lines(batch).withColumn("n_replaced", F.expr(n_replaced))
+        parsed = vector_files.parse_vector_lines(batch)
+        vectors = parsed.withColumn("n_replaced", F.expr(n_replaced))
         scored = self.scorer.score(vectors)
         self.scores.append(
             scored.select("vector_id", *PAIR, "n_replaced", "p_true", "predicted"), batch_id

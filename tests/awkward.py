@@ -58,7 +58,8 @@ START = datetime(2024, 3, 9, 12)
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     """Rows for every input table. One head word has a third of the corpus and of the gold pairs."""
     rng = random.Random(seed)
-    roots = ["zorb"] + [a + b for a in ("pl", "kr", "sn", "v", "m") for b in ("onik", "avot", "elup")]
+    onsets, rhymes = ("pl", "kr", "sn", "v", "m"), ("onik", "avot", "elup")
+    roots = ["zorb"] + [onset + rhyme for onset in onsets for rhyme in rhymes]
 
     def word() -> str:
         if rng.random() < 0.1:
@@ -89,7 +90,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     for feed_id, text in enumerate([line(rng.choice(["", "new"])) for _ in range(80)] + ODD_LINES):
         sent_at = moment()
         delay = rng.choice([None, timedelta(0), timedelta(hours=1), timedelta(hours=1, seconds=1)])
-        feed.append((feed_id, feed_id % 2 + 1, None if delay is None else sent_at - delay, sent_at, text))
+        parsed_at = None if delay is None else sent_at - delay
+        feed.append((feed_id, feed_id % 2 + 1, parsed_at, sent_at, text))
 
     judged = [(word(), hot_word()) for _ in range(120)]
     judged += [(a, b) for a in ODD_HEADS for b in [*ODD_HEADS[:7], "zorb"]]
@@ -141,7 +143,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "arc_feed": feed + feed[::5],
         "gold_lines": [(-5 * n, text) for n, text in enumerate(gold)],
         "vector_lines": [
-            (7 * n, "_SUCCESS" if n == 3 else f"part-{n % 3}", text) for n, text in enumerate(vectors)
+            (7 * n, "_SUCCESS" if n == 3 else f"part-{n % 3}", text)
+            for n, text in enumerate(vectors)
         ],
         "pair_requests": requests + requests[::7],
         "prediction_log": predictions,

@@ -26,7 +26,8 @@ def made_up_data(spark, labels: list[bool], signal: float = 0.0) -> TrainingData
     """Noise, with ``signal`` added to the first column of related rows. Two columns are inert."""
     rng = random.Random(7)
     rows = [
-        (n, label, rng.random() + signal * label, 1e300, math.nan, *[rng.random() for _ in range(21)])
+        (n, label, rng.random() + signal * label, 1e300, math.nan)
+        + tuple(rng.random() for _ in range(21))
         for n, label in enumerate(labels)
     ]
     return TrainingData(table(spark, SCHEMA, rows), ["id"], dict.fromkeys(SIMILARITY_COLUMNS, 0.5))
@@ -79,7 +80,7 @@ def test_folds_depend_on_the_seed_and_not_on_the_layout(spark):
 def test_cross_validation_on_the_sample_tables(spark, medium_dir):
     predictions = classifier.cv_predictions(spark, medium_dir)
     rows = predictions.collect()
-    assert sorted(row[:4] for row in rows) == sorted(r[:4] for r in exact("label_pairs", medium_dir))
+    assert_rows([row[:4] for row in rows], [row[:4] for row in exact("label_pairs", medium_dir)])
     assert all(0 <= row.p_true <= 1 and row.predicted == (row.p_true > 0.5) for row in rows)
     assert area_under_curve(rows) >= 0.8
     assert validation.quality_report(predictions).first().kappa >= 0.3
@@ -147,7 +148,8 @@ def test_importance_without_a_split_is_zero_and_ranked_by_name(spark):
 
 def test_the_most_important_column_also_separates_well_alone(spark, medium_dir):
     first = classifier.measure_importance(spark, medium_dir).where("rank_no = 1").first()
-    assert first.measure_name in [row[0] for row in exact("measure_ranking", medium_dir) if row[4] <= 6]
+    ranks = {row[0]: row[4] for row in exact("measure_ranking", medium_dir)}
+    assert ranks[first.measure_name] <= 6
 
 
 def test_each_association_alone_beats_chance(spark, medium_dir):
@@ -155,7 +157,8 @@ def test_each_association_alone_beats_chance(spark, medium_dir):
     areas = {row.association: row.auc for row in rows}
     assert set(areas) == {"freq", "prob", "pmi", "ttest", "all"}
     assert min(areas.values()) > 0.5 and areas["all"] >= 0.75
-    assert all(sum(row[3:7]) == row.n_test == pytest.approx(row.instances / 5, abs=2) for row in rows)
+    for row in rows:
+        assert sum(row[3:7]) == row.n_test == pytest.approx(row.instances / 5, abs=2)
 
 
 def test_tuning_stores_the_best_forest(spark, medium_dir, tmp_path):
@@ -195,7 +198,8 @@ def test_requested_pairs_are_scored_like_the_gold_standard(spark, medium_dir):
         assert (row.p_true is not None) == (row.status == "ok")
     assert len({row[1:] for row in rows}) == len({row[1:3] for row in rows})
     judged = {row[3:5]: row[5] for row in exact("judged_pairs", medium_dir)}
-    agreements = [row.predicted == judged[row[1:3]] for row in rows if row.p_true and row[1:3] in judged]
+    answered = [row for row in rows if row.status == "ok" and (row.l1, row.l2) in judged]
+    agreements = [row.predicted == judged[row.l1, row.l2] for row in answered]
     assert sum(agreements) > 0.9 * len(agreements)
 
 

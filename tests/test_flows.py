@@ -38,13 +38,16 @@ def files_under(folder: str) -> dict[Path, int]:
 @pytest.fixture(scope="module")
 def finished(spark, tmp_path_factory):
     paths = write_inputs(tmp_path_factory.mktemp("flow"))
-    assert main(["flow", "--corpus", paths.corpus, "--gold", paths.gold, "--output", paths.output]) == 0
-    paths.flow = SimilarityFlow(spark, f"{paths.two},{paths.one},{paths.two}", paths.gold, paths.output)
+    inputs = ["--corpus", paths.corpus, "--gold", paths.gold]
+    assert main(["flow", *inputs, "--output", paths.output]) == 0
+    same_corpus = f"{paths.two},{paths.one},{paths.two}"
+    paths.flow = SimilarityFlow(spark, same_corpus, paths.gold, paths.output)
     return paths
 
 
 def test_the_flow_writes_the_similarities_of_all_writable_pairs(finished, awkward_dir):
-    assert_matches_sql(finished.flow.read_vectors(), duckdb_sql("writable_similarities"), awkward_dir)
+    written = finished.flow.read_vectors()
+    assert_matches_sql(written, duckdb_sql("writable_similarities"), awkward_dir)
 
 
 @pytest.mark.parametrize(
@@ -112,7 +115,8 @@ def test_a_restart_needs_no_corpus_and_redoes_no_finished_stage(spark, tmp_path,
         broken.run()
     with pytest.raises(FlowError, match="not finished"):
         broken.vector_folder()
-    kept = {path: time for path, time in files_under(paths.output).items() if path.parent.name < "6"}
+    written = files_under(paths.output)
+    kept = {path: time for path, time in written.items() if path.parent.name[0] in "12345"}
     Path(paths.one).unlink()
     Path(paths.two).unlink()
 
@@ -163,7 +167,8 @@ def test_a_strict_file_check_names_the_first_fatal_line(spark, awkward_dir):
 def test_listed_paths_are_measured_and_unknown_ones_reported(spark, tmp_path):
     (tmp_path / "a").write_text("é\n\nab\n")
     (tmp_path / "b").touch()
-    configs = table(spark, SCHEMAS["run_configs"], [("good", "a,b,,a"), ("bad", "a,A"), ("none", None)])
+    lists = [("good", "a,b,,a"), ("bad", "a,A"), ("none", None)]
+    configs = table(spark, SCHEMAS["run_configs"], lists)
     files = table(spark, SCHEMAS["corpus_files"], [(1, "a"), (2, "b")])
     expected = [
         ("good", "a", True, 3, 4),
@@ -175,7 +180,8 @@ def test_listed_paths_are_measured_and_unknown_ones_reported(spark, tmp_path):
 
 
 def test_the_classifier_reports_and_reuses_its_data(spark, finished, awkward_dir, tmp_path, caplog):
-    arguments = (spark, finished.flow.vector_folder(), finished.gold, str(tmp_path), "decision_tree")
+    vectors = finished.flow.vector_folder()
+    arguments = (spark, vectors, finished.gold, str(tmp_path), "decision_tree")
     with caplog.at_level(logging.INFO, "lexikin"):
         scores = classifier_flow.run_classifier(*arguments).collect()
     assert caplog.text.index("pmi_cosine") < caplog.text.index("actually related")
@@ -201,7 +207,8 @@ def test_both_flows_in_turn_with_too_few_pairs_to_learn_from(spark, tmp_path):
 
 def test_a_query_from_the_command_line(spark, awkward_dir, tmp_path, capsys):
     result = str(tmp_path / "result")
-    assert main(["query", "top_features", "--data", awkward_dir, "--set", "k=2", "--result", result]) == 0
+    options = ["--data", awkward_dir, "--set", "k=2", "--result", result]
+    assert main(["query", "top_features", *options]) == 0
     assert spark.read.parquet(result).selectExpr("max(rank_no)").first()[0] == 2
     assert main(["query", "lexeme_counts", "--data", awkward_dir, "--output", str(tmp_path)]) == 0
     assert (tmp_path / "totals" / "count_all_l.txt").read_text().strip() in capsys.readouterr().out

@@ -63,13 +63,14 @@ def test_stems_of_known_words(spark):
 
 def test_stems_agree_with_the_stepwise_statement_on_every_shape_and_suffix(spark, tmp_path):
     bases = ["".join(letters) for n in range(5) for letters in itertools.product("aty", repeat=n)]
-    bases += ["atal", "atatal", "atatall", "ataz", "azz", "tax", "taw", "atass", "aÉÉ", "a𐐨𐐨", "abl"]
+    bases += "atal atatal atatall ataz azz tax taw atass aÉÉ a𐐨𐐨 abl".split()
     suffixes = [*porter.DOUBLE_SUFFIXES, *porter.DERIVATIONS, *porter.ENDINGS, "", "e", "ee", "y"]
     endings = [*porter.PLURALS, "", "ed", "ing"]
     words = {"".join(parts) for parts in itertools.product(bases, suffixes, endings)}
     data_dir = write_data_folder(tmp_path, {"gold_lines": list(enumerate(words))})
 
-    stems = table(spark, "word string", [(word,) for word in words]).select("word", porter.stem("word"))
+    written = table(spark, "word string", [(word,) for word in words])
+    stems = written.select("word", porter.stem("word"))
     assert dict(stems.collect()) == dict(run_sql(duckdb_sql("stems"), data_dir)[1])
 
 
@@ -82,7 +83,8 @@ def test_a_very_long_word_is_stemmed_whole(spark):
 def test_arithmetic_agrees_with_numpy_on_special_values(spark):
     pairs = list(itertools.product(SPECIAL_VALUES, repeat=2))
     values = table(spark, "n int, a double, b double", [(n, *pair) for n, pair in enumerate(pairs)])
-    formulas = [ieee.divide("a", "b"), ieee.minimum("a", "b"), ieee.maximum("a", "b"), ieee.log2("a")]
+    formulas = [operation("a", "b") for operation in (ieee.divide, ieee.minimum, ieee.maximum)]
+    formulas.append(ieee.log2("a"))
     with np.errstate(all="ignore"):
         expected = [
             (n, np.divide(a, b), np.minimum(a, b), np.maximum(a, b), np.log2(a), math.isfinite(a))
@@ -98,7 +100,8 @@ def test_literals_read_back_exactly(spark):
 
 
 def test_splitting_drops_only_trailing_empty_fields(spark):
-    assert spark.range(1).select(split_fields(F.lit("/a//b//"), "/")).first()[0] == ["", "a", "", "b"]
+    fields = spark.range(1).select(split_fields(F.lit("/a//b//"), "/")).first()[0]
+    assert fields == ["", "a", "", "b"]
 
 
 def test_lower_case_follows_the_default_unicode_mapping(spark):
@@ -109,5 +112,6 @@ def test_lower_case_follows_the_default_unicode_mapping(spark):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_a_sum_beyond_64_bits_fails(spark, ansi):
-    with setting(spark, "spark.sql.ansi.enabled", ansi), pytest.raises(PySparkException, match="64"):
+    overflow = pytest.raises(PySparkException, match="64 bits")
+    with setting(spark, "spark.sql.ansi.enabled", ansi), overflow:
         table(spark, "n bigint", [(2**63 - 1,), (1,)]).select(checked_sum("n")).collect()

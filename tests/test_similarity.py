@@ -34,7 +34,8 @@ def dense_measures(first: dict, second: dict) -> list[float]:
 
 
 def assert_measures(spark, vectors, pairs):
-    compared = compare_vectors(table(spark, "l1 string, l2 string", pairs), vector_table(spark, vectors))
+    pair_table = table(spark, "l1 string, l2 string", pairs)
+    compared = compare_vectors(pair_table, vector_table(spark, vectors))
     expected = [
         (l1, l2, *dense_measures(vectors[l1], vectors[l2]))
         for l1, l2 in pairs
@@ -65,7 +66,8 @@ def test_long_vectors_in_many_pairs(spark):
 def test_a_measure_of_the_callers_own(spark):
     vectors = vector_table(spark, {"a": {"f": 1.0, "g": 2.0}, "b": {"g": 5.0, "h": 2.0}})
     measures = {"cubic": lambda sums: sums.union(lambda a, b: f"pow({b} - {a}, 3)")}
-    compared = compare_vectors(table(spark, "l1 string, l2 string", ["ab", "ba"]), vectors, measures)
+    pairs = table(spark, "l1 string, l2 string", ["ab", "ba"])
+    compared = compare_vectors(pairs, vectors, measures)
     assert compared.columns == ["l1", "l2", "x_cubic"]
     assert_rows(compared, [("a", "b", 34.0), ("b", "a", -34.0)])
 

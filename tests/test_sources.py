@@ -34,7 +34,8 @@ def test_sequence_and_text_files_are_read_as_one_corpus(spark, tmp_path):
 
     paths = corpus.split_path_list(f"{sequence},,{text},{sequence},{tmp_path / 'empty'}")
     rows = corpus.read_corpus(spark, paths).collect()
-    assert sorted(row.line for row in rows) == ["", "SEQUEL\tis a word", "first é", "first é", "second"]
+    expected = ["", "SEQUEL\tis a word", "first é", "first é", "second"]
+    assert sorted(row.line for row in rows) == expected
     assert {row.line_id for row in rows if sequence in row.file} == {1, 2**40, 3}
     header = Files(spark).leading_bytes(sequence, 80)
     assert b"LongWritable" in header and b"Text" in header
@@ -50,7 +51,8 @@ def test_all_unknown_corpus_paths_are_named(spark, tmp_path):
 
 def test_lines_keep_their_order_across_files_and_splits(spark, tmp_path):
     lines = [f"line {n}" if n % 9 else "" for n in range(900)]
-    for name, own in {"a": lines[:50], "b": lines[50:800], "c": lines[800:], "_SUCCESS": ["x"]}.items():
+    files = {"a": lines[:50], "b": lines[50:800], "c": lines[800:], "_SUCCESS": ["x"]}
+    for name, own in files.items():
         (tmp_path / name).write_text("\n".join(own) + "\n")
     with setting(spark, "spark.sql.files.maxPartitionBytes", "700"):
         numbered = read_numbered_lines(spark, str(tmp_path)).select("line_no", "line")
@@ -72,7 +74,8 @@ def test_vector_files_lose_no_precision(spark, tmp_path):
 
 
 def test_rendered_gold_pairs_parse_back_to_their_similarities(spark, awkward_dir):
-    lines = pair_vector_text(spark, awkward_dir).selectExpr("0 AS vector_id", "'' AS file_name", "line")
+    rendered = pair_vector_text(spark, awkward_dir)
+    lines = rendered.selectExpr("0 AS vector_id", "'' AS file_name", "line")
     parsed = vector_files.parse_vector_lines(lines).drop("vector_id", "file_name")
     assert_matches_sql(parsed, duckdb_sql("writable_similarities"), awkward_dir)
 
@@ -118,7 +121,7 @@ def test_a_failed_change_leaves_the_last_state_and_can_be_repeated(spark, tmp_pa
     stored.upsert(change, "first")
     before = stored.read()
     with pytest.raises(PySparkException):
-        stored.upsert(change.withColumn("n", F.raise_error("made to fail").cast("bigint")), "second")
+        stored.upsert(change.selectExpr("key", "bigint(raise_error('on purpose')) AS n"), "second")
     assert_rows(open_sums(spark, tmp_path).read(), [("a", 1)])
     assert stored.upsert(change, "second")
     assert_rows(stored.read(), [("a", 2)])

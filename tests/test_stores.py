@@ -38,7 +38,8 @@ def test_a_refresh_also_covers_the_requested_pairs(spark, tmp_path):
     stored = SimilarityStore(spark, str(tmp_path))
 
     def summary():
-        return stored.read_with_demand().select("l1", "l2", "in_gold", "n_requests", "freq_manhattan")
+        shown = ["l1", "l2", "in_gold", "n_requests", "freq_manhattan"]
+        return stored.read_with_demand().select(*shown)
 
     stored.refresh(gold_pairs, count_corpus(corpus(spark, [DOG.format(5)])))
     stored.extend(requests.limit(1))
@@ -46,5 +47,9 @@ def test_a_refresh_also_covers_the_requested_pairs(spark, tmp_path):
     assert_rows(summary(), [("eat", "eat", True, 0, 0.0), ("eat", "bark", False, 2, 5.0)])
 
     stored.refresh(gold_pairs, count_corpus(corpus(spark, [DOG.format(5), BARKING])))
-    expected = [("eat", "eat", True, 0, 0.0), ("eat", "bark", False, 2, 4.0), ("bark", "x", False, 1, 1.0)]
+    expected = [
+        ("eat", "eat", True, 0, 0.0),
+        ("eat", "bark", False, 2, 4.0),
+        ("bark", "x", False, 1, 1.0),
+    ]
     assert_rows(summary(), expected)

@@ -34,7 +34,8 @@ def dense_form(profiles: DataFrame) -> Dense:
 
 def profiles_of(spark, vectors: dict[str, dict[str, float]]) -> DataFrame:
     rows = [(name, *entry) for name, vector in vectors.items() for entry in vector.items()]
-    return neighbours.build_profiles(table(spark, "lexeme string, feature string, pmi double", rows), 1)
+    measured = table(spark, "lexeme string, feature string, pmi double", rows)
+    return neighbours.build_profiles(measured, min_features=1)
 
 
 @pytest.fixture(scope="module")
@@ -90,7 +91,8 @@ def test_a_threshold_that_every_pair_reaches_is_refused(skewed):
 def test_components_of_a_long_chain_a_hub_and_single_nodes(spark):
     chain = random.Random(2).sample([f"c{n:03}" for n in range(150)], 150)
     spokes = [f"s{n:03}" for n in range(100)]
-    edges = [*itertools.pairwise(chain), *[("t", spoke) for spoke in spokes * 2], ("x", "x"), ("", "y")]
+    edges = [*itertools.pairwise(chain), ("x", "x"), ("", "y")]
+    edges += [("t", spoke) for spoke in spokes * 2]
     groups = [chain, [*spokes, "t"], ["x"], ["", "y"], ["z"]]
     nodes = table(spark, "lexeme string", [(node,) for group in groups for node in group])
     found = graph.connected_components(nodes, table(spark, "l1 string, l2 string", edges))
@@ -183,7 +185,9 @@ def test_senses_are_closer_within_than_between(spark, sample, medium_dir):
     found = sorted(word_senses(spark, medium_dir).collect())
     within, between = [], []
     for _, own in itertools.groupby(found, key=lambda row: row.lexeme):
-        labelled = [(row.sense_no, sample.lexemes.index(name)) for row in own for name in row.members]
+        labelled = [
+            (row.sense_no, sample.lexemes.index(name)) for row in own for name in row.members
+        ]
         assert len({index for _, index in labelled}) == len(labelled)
         for (sense1, i), (sense2, j) in itertools.combinations(labelled, 2):
             (within if sense1 == sense2 else between).append(cosines[i, j])
