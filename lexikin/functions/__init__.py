@@ -1 +1 @@
-"""Column expressions: stemming, field splitting and IEEE arithmetic."""
+"""Column expressions: stemming, IEEE arithmetic and the similarity measures."""

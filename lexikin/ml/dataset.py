@@ -69,7 +69,7 @@ def from_vector_lines(lines: DataFrame, labels: DataFrame) -> TrainingData:
 def from_counts(counts: Counts, labels: DataFrame) -> TrainingData:
     """Training data straight from a corpus, with the pairs that its vector files would hold."""
     pairs = labels.where(vector_files.is_writable_pair()).select(*PAIR)
-    return training_data(materialize(compare_pairs(pairs, counts)), labels, PAIR)
+    return training_data(compare_pairs(pairs, counts), labels, PAIR)
 
 
 def rejected_vector_lines(lines: DataFrame, labels: DataFrame) -> DataFrame:

@@ -2,82 +2,120 @@
 
 The neighbours of an ambiguous word fall into groups that resemble the word but not each other.
 Each lexeme's neighbours are clustered by their own links, with the lexeme left out (Biemann,
-"Chinese Whispers", 2006). A cluster of two or more is a sense.
+"Chinese Whispers", 2006). A cluster is a sense if its members agree on some of the lexeme's
+features, and if these are not much the same features as a stronger cluster rests on.
+
+Every group here is bounded by the number of neighbours that the thesaurus keeps for a lexeme.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexikin.functions.columns import ranking_value
+from lexikin.operators.gold import PAIR
 from lexikin.operators.ordering import top_per_group
 from lexikin.operators.vectors import shared_features, vector_sizes
 from lexikin.sources.scratch import materialize
 
-MIN_SENSE_MEMBERS = 2
+MIN_AGREED_FEATURES = 2
+MAX_COSINE_BETWEEN_SENSES = 0.25
 MAX_SWEEPS = 20
 
+_CLUSTER = ["lexeme", "label"]
+
 
 def induce_senses(thesaurus: DataFrame, profiles: DataFrame, n_typical: int) -> DataFrame:
     """One row per sense of each lexeme that has several.
 
-    ``thesaurus`` is a stored result of ``neighbours.nearest`` by cosine. ``sense_no`` counts from
-    the strongest sense, ``members`` are its neighbours from the nearest on, and
-    ``typical_features`` are those that add most to the lexeme's cosines with these members.
+    ``thesaurus`` is a stored result of ``neighbours.thesaurus``. ``sense_no`` counts from the
+    strongest sense, ``members`` are its neighbours from the nearest on, and ``typical_features``
+    are those that add most to the lexeme's cosines with these members.
     """
-    senses = materialize(_ambiguous_senses(thesaurus))
-    pairs = materialize(senses.selectExpr("lexeme AS l1", "sense_no", "explode(members) AS l2"))
-    units = profiles.selectExpr("lexeme", "feature", "weight / length AS value")
-    evidence = (
-        shared_features(pairs, units, vector_sizes(units))
-        .join(pairs, ["l1", "l2"])
-        .groupBy(F.col("l1").alias("lexeme"), "sense_no", "feature")
-        .agg(F.expr("sum(value1 * value2) AS support"))
-    )
-    sense = ["lexeme", "sense_no"]
+    clusters = materialize(_cluster_neighbours(thesaurus))
+    evidence = materialize(_gather_evidence(clusters, profiles))
     typical = (
-        top_per_group(evidence, sense, [ranking_value("support").desc(), "feature"], n_typical)
-        .groupBy(*sense)
+        top_per_group(evidence, _CLUSTER, [ranking_value("support").desc(), "feature"], n_typical)
+        .groupBy(*_CLUSTER)
         .agg(_in_rank_order("feature")["feature"].alias("typical_features"))
     )
-    return senses.join(typical, sense)
+    own = Window.partitionBy("lexeme")
+    return (
+        clusters.join(_distinct_senses(evidence), _CLUSTER)
+        .join(typical, _CLUSTER)
+        .select(
+            "lexeme",
+            F.row_number().over(own.orderBy("label")).alias("sense_no"),
+            F.count("*").over(own).cast("int").alias("n_senses"),
+            "members",
+            "mean_cosine",
+            "typical_features",
+        )
+        .where("n_senses > 1")
+    )
 
 
-def _ambiguous_senses(thesaurus: DataFrame) -> DataFrame:
-    """Every group here is bounded by the number of neighbours that the thesaurus keeps."""
+def _cluster_neighbours(thesaurus: DataFrame) -> DataFrame:
+    """The clusters of each lexeme that has several, with ``label`` counting from the strongest."""
     links = materialize(
         thesaurus.groupBy("lexeme")
         .agg(F.collect_list(F.struct("neighbour", ranking_value("cosine").alias("cosine"))))
         .toDF("neighbour", "links")
     )
-    networks = (
+    own = Window.partitionBy("lexeme")
+    strength = ranking_value(F.size("members") * F.col("mean_cosine"))
+    return (
         thesaurus.join(links, "neighbour", "left")
         .groupBy("lexeme")
         .agg(_in_rank_order("neighbour", "cosine", "links").alias("nodes"))
-    )
-    clusters = (
-        networks.withColumn("labels", _cluster_labels("nodes"))
+        .withColumn("labels", _cluster_labels("nodes"))
         .selectExpr("lexeme", "labels", "posexplode(nodes) AS (position, node)")
         .selectExpr("lexeme", "labels[position] AS label", "node.*")
-        .groupBy("lexeme", "label")
+        .groupBy(*_CLUSTER)
         .agg(
             _in_rank_order("neighbour")["neighbour"].alias("members"),
             F.avg("cosine").alias("mean_cosine"),
         )
-        .where(F.size("members") >= MIN_SENSE_MEMBERS)
+        .where("size(members) > 1")
+        .withColumn("label", F.row_number().over(own.orderBy(strength.desc(), "members")))
+        .withColumn("n_clusters", F.count("*").over(own))
+        .where("n_clusters > 1")
     )
-    strength = ranking_value(F.size("members") * F.col("mean_cosine"))
+
+
+def _gather_evidence(clusters: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per cluster and feature, its ``support`` of the members' cosines and their number."""
+    pairs = materialize(clusters.selectExpr("lexeme AS l1", "label", "explode(members) AS l2"))
+    units = profiles.selectExpr("lexeme", "feature", "weight / length AS value")
     return (
-        clusters.groupBy("lexeme")
-        .agg(F.sort_array(F.collect_list(F.struct(-strength, "members", "mean_cosine"))))
-        .toDF("lexeme", "senses")
-        .where("size(senses) > 1")
-        .selectExpr("lexeme", "size(senses) AS n_senses", "posexplode(senses) AS (position, sense)")
-        .selectExpr(
-            "lexeme", "position + 1 AS sense_no", "n_senses", "sense.members", "sense.mean_cosine"
+        shared_features(pairs, units, vector_sizes(units))
+        .join(pairs, PAIR)
+        .groupBy(F.col("l1").alias("lexeme"), "label", "feature")
+        .agg(F.expr("sum(value1 * value2) AS support"), F.count("*").alias("n_members"))
+    )
+
+
+def _distinct_senses(evidence: DataFrame) -> DataFrame:
+    """The clusters with enough features that two members share, unless they echo a stronger one."""
+    founded = materialize(
+        evidence.groupBy(*_CLUSTER)
+        .agg(
+            F.expr("sqrt(sum(support * support)) AS length"),
+            F.expr("count_if(n_members > 1) AS n_agreed"),
         )
+        .where(F.col("n_agreed") >= MIN_AGREED_FEATURES)
+    )
+    units = evidence.join(founded, _CLUSTER).selectExpr(*_CLUSTER, "feature", "support / length")
+    echoes = (
+        units.toDF(*_CLUSTER, "feature", "value")
+        .join(units.toDF("lexeme", "stronger", "feature", "other_value"), ["lexeme", "feature"])
+        .where("stronger < label")
+        .groupBy(*_CLUSTER, "stronger")
+        .agg(F.expr("sum(value * other_value) AS cosine"))
+        .where(ranking_value("cosine") > MAX_COSINE_BETWEEN_SENSES)
     )
+    return founded.join(echoes, _CLUSTER, "left_anti").select(*_CLUSTER)
 
 
 def _in_rank_order(*columns: str) -> Column:

@@ -1,214 +1,180 @@
-"""Similarity measures between the sparse vectors of two lexemes.
+"""Comparing the sparse vectors of word pairs.
 
-A measure is a formula over sums of per-feature terms. Most are sums over the union of two feature
-sets, but the union is never built: a feature that one side lacks contributes a term that depends
-on the other lexeme alone. Such terms are summed once per lexeme, and each pair only visits the
-features that it shares, taking their lone terms back out.
+Most measures sum over the union of two feature sets, but the union is not built. A feature that one
+side lacks contributes a term that depends on the other lexeme alone. Such terms are summed once per
+lexeme, and each pair only visits the features that it shares, taking their lone terms back out.
+
+That subtraction loses digits where two vectors are all but identical. Such pairs are recognised,
+and only for them are the vectors lined up in full.
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexikin.functions import ieee
+from lexikin.functions.measures import SIMILARITIES, Measure, PairSums, PairTerm, Term
 from lexikin.operators.associations import ASSOCIATIONS, measure_associations, only_lexemes
 from lexikin.operators.counts import Counts
 from lexikin.operators.gold import PAIR, pair_sides
-from lexikin.operators.vectors import named_by, shared_features, value_columns, with_sides
+from lexikin.operators.vectors import (
+    align_features,
+    named_by,
+    shared_features,
+    value_columns,
+    with_sides,
+)
 from lexikin.sources.scratch import materialize
 
-Term = Callable[[str], str]
-PairTerm = Callable[[str, str], str]
-
-
-@dataclass(frozen=True)
-class PairSums:
-    """The sums that a measure can ask for, over one association of the two vectors of a pair.
-
-    A term is a function from the SQL of one or two values to the SQL of their contribution. Each
-    method notes what must be aggregated and returns the SQL for the sum, which is 0 if empty.
-    """
-
-    association: str
-    per_lexeme: dict[str, str]
-    per_pair: dict[str, str]
-
-    def shared(self, term: PairTerm) -> str:
-        """The sum over the features that both sides have."""
-        sql = term(f"{self.association}1", f"{self.association}2")
-        return f"coalesce({self.per_pair.setdefault(sql, f'shared_{len(self.per_pair)}')}, 0D)"
-
-    def whole(self, side: int, term: Term) -> str:
-        """The sum over all features of side 1 or 2."""
-        name = self.per_lexeme.setdefault(term(self.association), f"whole_{len(self.per_lexeme)}_")
-        return f"coalesce({name}{side}, 0D)"
-
-    def unshared(self, side: int, term: Term) -> str:
-        """The sum over the features that side 1 or 2 has alone.
-
-        It is exactly 0 if there are none. Otherwise it is a difference of two sums, accurate
-        relative to ``whole``. A term that is not finite cannot be taken back out and stays.
-        """
-        whole = self.whole(side, term)
-        shared = self.shared(lambda *values: term(values[side - 1]))
-        return (
-            f"if(n_features{side} > coalesce(n_shared, 0),"
-            f" {whole} - {ieee.finite_or(shared, '0D')}, 0D)"
-        )
-
-    def union(self, term: PairTerm) -> str:
-        """The sum over the features that either side has, an absent value being 0."""
-        parts = [
-            self.shared(term),
-            self.unshared(1, lambda a: term(a, "0D")),
-            self.unshared(2, lambda b: term("0D", b)),
-        ]
-        return "({} + ({} + {}))".format(*parts)
-
-
-Measure = Callable[[PairSums], str]
-
-
-def _value(x: str) -> str:
-    return x
-
-
-def _square(x: str) -> str:
-    return f"({x}) * ({x})"
-
-
-def _mass(sums: PairSums) -> str:
-    return f"{sums.whole(1, _value)} + {sums.whole(2, _value)}"
-
-
-def _from_midpoint(own: str, other: str) -> str:
-    return f"{own} * {ieee.ln(ieee.divide(own, f'({own} + {other}) / 2'))}"
+SIMILARITY_COLUMNS = [f"{name}_{measure}" for name in ASSOCIATIONS for measure in SIMILARITIES]
 
+# Sums that are this small beside what was subtracted to get them have lost too many digits.
+_CANCELLATION_LIMIT = 1e-5
 
-def _from_half(own: str) -> str:
-    """``_from_midpoint`` where the other side is absent, without the logarithm per row."""
-    return f"if({own} != 0 AND {ieee.is_finite(own)}, {own} * ln(2), {ieee.NAN})"
 
+def compare_vectors(
+    pairs: DataFrame, vectors: DataFrame, measures: Mapping[str, Measure] = SIMILARITIES
+) -> DataFrame:
+    """Apply each measure to each value column of the vectors, as ``<column>_<measure>``.
 
-def manhattan(sums: PairSums) -> str:
-    """The sum of absolute differences."""
-    return sums.union(lambda a, b: f"abs({a} - {b})")
+    The result is a stored table with a row for each pair of which at least one side has a vector.
+    """
+    compared = materialize(_compare_by_shared_features(pairs, vectors, measures))
+    imprecise = compared.where("imprecise")
+    if imprecise.isEmpty():
+        return compared.drop("imprecise")
+    redone = materialize(_compare_aligned(imprecise, vectors, measures))
+    return compared.where("NOT imprecise").drop("imprecise").union(redone)
 
 
-def euclidean(sums: PairSums) -> str:
-    """The root of the sum of squared differences."""
-    return f"sqrt({ieee.maximum(sums.union(lambda a, b: _square(f'{a} - {b}')), '0D')})"
+def pair_vectors(
+    pairs: DataFrame, counts: Counts, associations: Mapping[str, str] = ASSOCIATIONS
+) -> DataFrame:
+    """A stored table of the association vectors of just the lexemes that the pairs name."""
+    return materialize(measure_associations(only_lexemes(counts, pair_sides(pairs)), associations))
 
 
-def cosine(sums: PairSums) -> str:
-    """The dot product over the product of the lengths; NaN if either length is 0 or not finite."""
-    lengths = f"sqrt({sums.whole(1, _square)}) * sqrt({sums.whole(2, _square)})"
-    return ieee.divide(sums.shared(lambda a, b: f"{a} * {b}"), ieee.finite_or(lengths, ieee.NAN))
+def compare_pairs(pairs: DataFrame, counts: Counts) -> DataFrame:
+    """The 24 ``SIMILARITY_COLUMNS`` of stored pairs, from the counts of a corpus."""
+    return compare_vectors(pairs, pair_vectors(pairs, counts))
 
 
-def jaccard(sums: PairSums) -> str:
-    """The weighted Jaccard index: the sum of minima over the sum of maxima."""
-    return ieee.divide(sums.union(ieee.minimum), sums.union(ieee.maximum))
+def compare_associations(pairs: DataFrame, measured: DataFrame) -> DataFrame:
+    """The 24 ``SIMILARITY_COLUMNS`` of stored pairs, from a stored association table."""
+    return compare_vectors(pairs, materialize(named_by(pairs, measured)))
 
 
-def dice(sums: PairSums) -> str:
-    """The weighted Dice coefficient: twice the sum of minima over the mass of both sides."""
-    return ieee.divide(f"2 * {sums.union(ieee.minimum)}", _mass(sums))
+class _Names(dict[str, str]):
+    """Gives each distinct SQL expression that is looked up a column name."""
 
+    def __init__(self, prefix: str):
+        super().__init__()
+        self._prefix = prefix
 
-def first_divergence(sums: PairSums) -> str:
-    """The Kullback-Leibler divergence of side 1 from the midpoint, not normalised."""
-    return f"({sums.shared(_from_midpoint)} + {sums.unshared(1, _from_half)})"
+    def __missing__(self, sql: str) -> str:
+        return self.setdefault(sql, f"{self._prefix}_{len(self)}_")
 
+    def sums(self) -> list[Column]:
+        return [F.expr(f"sum({sql}) AS {name}") for sql, name in self.items()]
 
-def second_divergence(sums: PairSums) -> str:
-    """The Kullback-Leibler divergence of side 2 from the midpoint, not normalised."""
-    return f"({sums.shared(lambda a, b: _from_midpoint(b, a))} + {sums.unshared(2, _from_half)})"
 
+@dataclass(frozen=True)
+class _Requirements:
+    """What the measures need summed per lexeme, summed per pair, derived from both, and checked."""
 
-def jensen_shannon(sums: PairSums) -> str:
-    """The sum of both divergences from the midpoint, not halved."""
-    return f"{first_divergence(sums)} + {second_divergence(sums)}"
+    per_lexeme: _Names = field(default_factory=lambda: _Names("whole"))
+    per_pair: _Names = field(default_factory=lambda: _Names("shared"))
+    derived: _Names = field(default_factory=lambda: _Names("derived"))
+    losses: set[str] = field(default_factory=set)
 
 
-def overlap(sums: PairSums) -> str:
-    """The sum of minima over the mass of the lighter side."""
-    lighter = ieee.minimum(sums.whole(1, _value), sums.whole(2, _value))
-    return ieee.divide(sums.union(ieee.minimum), lighter)
+@dataclass(frozen=True)
+class _SumsBySharedFeatures(PairSums):
+    column: str
+    needs: _Requirements
 
+    def whole(self, side: int, term: Term) -> str:
+        return f"coalesce({self.needs.per_lexeme[term(self.column)]}{side}, 0D)"
 
-def shared_mass(sums: PairSums) -> str:
-    """The share of both sides' mass that lies on shared features."""
-    return ieee.divide(sums.shared(lambda a, b: f"{a} + {b}"), _mass(sums))
+    def shared(self, term: PairTerm) -> str:
+        return f"coalesce({self.needs.per_pair[term(f'{self.column}1', f'{self.column}2')]}, 0D)"
+
+    def by_presence(
+        self, both: PairTerm, only_first: Term | None = None, only_second: Term | None = None
+    ) -> str:
+        parts, subtracted = [], ["0D"]
+        for side, term in ((1, only_first), (2, only_second)):
+            if term is not None:
+                has_more = f"n_features{side} > coalesce(n_shared, 0)"
+                taken_out = ieee.finite_or(self.needs.per_pair[term(f"{self.column}{side}")], "0D")
+                rest = f"if({has_more}, {self.whole(side, term)} - {taken_out}, 0D)"
+                parts.append(self.needs.derived[rest])
+                subtracted.append(f"if({has_more}, abs({taken_out}), 0D)")
+        parts.append(self.shared(both))
+        left_over = " + ".join(f"abs({part})" for part in parts)
+        self.needs.losses.add(f"{left_over} < {_CANCELLATION_LIMIT} * ({' + '.join(subtracted)})")
+        return f"({' + '.join(parts)})"
 
 
-def inclusion(sums: PairSums) -> str:
-    """The share of the first side's mass that lies on shared features. It is directional."""
-    return ieee.divide(sums.shared(lambda a, b: a), sums.whole(1, _value))
+@dataclass(frozen=True)
+class _AlignedSums(PairSums):
+    column: str
+    terms: _Names
 
+    def whole(self, side: int, term: Term) -> str:
+        return self.terms[f"if(has{side}, {term(f'{self.column}{side}')}, 0D)"]
 
-SIMILARITIES: dict[str, Measure] = {
-    "manhattan": manhattan,
-    "euclidean": euclidean,
-    "cosine": cosine,
-    "jaccard": jaccard,
-    "dice": dice,
-    "js": jensen_shannon,
-}
-DIVERGENCES: dict[str, Measure] = {"kl1": first_divergence, "kl2": second_divergence}
-FURTHER_SIMILARITIES: dict[str, Measure] = {
-    "overlap": overlap,
-    "shared_mass": shared_mass,
-    "inclusion": inclusion,
-}
+    def shared(self, term: PairTerm) -> str:
+        return self.by_presence(term)
 
-SIMILARITY_COLUMNS = [f"{name}_{measure}" for name in ASSOCIATIONS for measure in SIMILARITIES]
+    def by_presence(
+        self, both: PairTerm, only_first: Term | None = None, only_second: Term | None = None
+    ) -> str:
+        a, b = f"{self.column}1", f"{self.column}2"
+        first = only_first(a) if only_first else "0D"
+        second = only_second(b) if only_second else "0D"
+        return self.terms[f"if(has1, if(has2, {both(a, b)}, {first}), {second})"]
 
 
-def compare_vectors(
-    pairs: DataFrame, vectors: DataFrame, measures: Mapping[str, Measure] = SIMILARITIES
+def _compare_by_shared_features(
+    pairs: DataFrame, vectors: DataFrame, measures: Mapping[str, Measure]
 ) -> DataFrame:
-    """Apply each measure to each value column of the vectors, as ``<column>_<measure>``.
-
-    There is one row per pair of which at least one side has a vector. Both inputs should be
-    stored tables.
-    """
-    per_lexeme: dict[str, str] = {}
-    per_pair: dict[str, str] = {}
-    results = [
-        f"double({measure(PairSums(association, per_lexeme, per_pair))}) AS {association}_{name}"
-        for association in value_columns(vectors)
-        for name, measure in measures.items()
-    ]
-    lexeme_sums = materialize(_sum_terms(vectors, ["lexeme"], per_lexeme, "n_features"))
-    shared = shared_features(pairs, vectors, lexeme_sums)
+    needs = _Requirements()
+    results = _formulas(vectors, measures, lambda column: _SumsBySharedFeatures(column, needs))
+    lexeme_sums = materialize(
+        vectors.groupBy("lexeme").agg(F.count("*").alias("n_features"), *needs.per_lexeme.sums())
+    )
+    pair_sums = (
+        shared_features(pairs, vectors, lexeme_sums)
+        .groupBy(*PAIR)
+        .agg(F.count("*").alias("n_shared"), *needs.per_pair.sums())
+    )
+    imprecise = f"array_contains(array({', '.join(['false', *sorted(needs.losses)])}), true)"
     return (
         with_sides(pairs.select(*PAIR), lexeme_sums)
         .where("n_features1 IS NOT NULL OR n_features2 IS NOT NULL")
-        .join(_sum_terms(shared, PAIR, per_pair, "n_shared"), PAIR, "left")
-        .selectExpr(*PAIR, *results)
+        .join(pair_sums, PAIR, "left")
+        .selectExpr("*", *[f"{sql} AS {name}" for sql, name in needs.derived.items()])
+        .selectExpr(*PAIR, *results, f"{imprecise} AS imprecise")
     )
 
 
-def pair_vectors(
-    pairs: DataFrame, counts: Counts, associations: Mapping[str, str] = ASSOCIATIONS
+def _compare_aligned(
+    pairs: DataFrame, vectors: DataFrame, measures: Mapping[str, Measure]
 ) -> DataFrame:
-    """A stored table of the association vectors of just the lexemes that the pairs name."""
-    return materialize(measure_associations(only_lexemes(counts, pair_sides(pairs)), associations))
-
-
-def compare_pairs(pairs: DataFrame, counts: Counts) -> DataFrame:
-    """The 24 ``SIMILARITY_COLUMNS`` of stored pairs, from the counts of a corpus."""
-    return compare_vectors(pairs, pair_vectors(pairs, counts))
-
-
-def compare_associations(pairs: DataFrame, measured: DataFrame) -> DataFrame:
-    """The 24 ``SIMILARITY_COLUMNS`` of stored pairs, from a stored association table."""
-    return compare_vectors(pairs, materialize(named_by(pairs, measured)))
-
-
-def _sum_terms(rows: DataFrame, key: list[str], terms: Mapping[str, str], count: str) -> DataFrame:
-    sums = [F.expr(f"sum({term}) AS {name}") for term, name in terms.items()]
-    return rows.groupBy(*key).agg(F.count("*").alias(count), *sums)
+    terms = _Names("sum")
+    results = _formulas(vectors, measures, lambda column: _AlignedSums(column, terms))
+    summed = align_features(pairs, vectors).groupBy(*PAIR).agg(*terms.sums())
+    return summed.selectExpr(*PAIR, *results)
+
+
+def _formulas(
+    vectors: DataFrame, measures: Mapping[str, Measure], sums_of: Callable[[str], PairSums]
+) -> list[str]:
+    return [
+        f"double({measure(sums_of(column))}) AS {column}_{name}"
+        for column in value_columns(vectors)
+        for name, measure in measures.items()
+    ]

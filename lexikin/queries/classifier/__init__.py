@@ -70,7 +70,7 @@ def score_pair_requests(spark: SparkSession, data_dir: str, output: str | None =
     trained.save(spark, f"{folder}/scorer")
 
     stemmed = requests.stem_requests(read_table(spark, data_dir, "pair_requests"))
-    compared = materialize(compare_pairs(materialize(requests.asked_pairs(stemmed)), counts))
+    compared = compare_pairs(materialize(requests.asked_pairs(stemmed)), counts)
     scored = Scorer.load(spark, f"{folder}/scorer").score(compared).select(*PAIR, *PREDICTION)
     return store(requests.attach_answers(stemmed, scored), f"{folder}/scored_requests")
 

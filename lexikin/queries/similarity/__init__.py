@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lexikin.functions.measures import DIVERGENCES, FURTHER_SIMILARITIES, Measure
 from lexikin.operators import counts, overlap, similarity, vectors
 from lexikin.operators.associations import ASSOCIATIONS, FURTHER_ASSOCIATIONS, without_rare_features
 from lexikin.operators.counts import Counts
@@ -56,7 +57,7 @@ def kl_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each side's Kullback-Leibler divergence from the midpoint, for each association."""
     pairs, measured = _pairs_and_vectors(spark, data_dir, ASSOCIATIONS)
     rows = ", ".join(f"'{name}', {name}_kl1, {name}_kl2" for name in ASSOCIATIONS)
-    return similarity.compare_vectors(pairs, measured, similarity.DIVERGENCES).selectExpr(
+    return similarity.compare_vectors(pairs, measured, DIVERGENCES).selectExpr(
         *PAIR, f"stack({len(ASSOCIATIONS)}, {rows}) AS (association, kl1, kl2)"
     )
 
@@ -65,7 +66,7 @@ def custom_similarity(
     spark: SparkSession,
     data_dir: str,
     associations: Sequence[str] = ("prob", "ppmi"),
-    measures: Mapping[str, similarity.Measure] = similarity.FURTHER_SIMILARITIES,
+    measures: Mapping[str, Measure] = FURTHER_SIMILARITIES,
 ) -> DataFrame:
     """Score the gold pairs under chosen associations and measures, directional ones included."""
     formulas = ASSOCIATIONS | FURTHER_ASSOCIATIONS

@@ -63,6 +63,17 @@ def test_long_vectors_in_many_pairs(spark):
     assert_measures(spark, vectors, list(itertools.product(vectors, ["general", "popular"])))
 
 
+def test_vectors_that_differ_far_below_their_size(spark):
+    vectors = {
+        "a": {"f": 1e9, "g": 1.0},
+        "b": {"f": 1e9},
+        "c": {"f": 1e9, "h": -1e-9},
+        "d": {"f": 1.0},
+        "e": {"f": 1e9, "g": 0.0},
+    }
+    assert_measures(spark, vectors, list(itertools.product(vectors, repeat=2)))
+
+
 def test_a_measure_of_the_callers_own(spark):
     vectors = vector_table(spark, {"a": {"f": 1.0, "g": 2.0}, "b": {"g": 5.0, "h": 2.0}})
     measures = {"cubic": lambda sums: sums.union(lambda a, b: f"pow({b} - {a}, 3)")}

@@ -180,6 +180,27 @@ def test_only_the_word_between_two_groups_has_senses(spark):
     assert_rows(found, expected)
 
 
+def test_two_unrelated_words_merged_into_one_are_told_apart(spark, sample):
+    cosines = all_scores(sample, neighbours.COSINE)
+    near = cosines >= 0.15
+    connected = np.argsort(-near.sum(axis=1), kind="stable")
+    first = connected[0]
+    second = next(i for i in connected if cosines[near[i]][:, near[first]].max() < 0.05)
+    vectors = {
+        name: {sample.features[f]: row[f] for f in np.flatnonzero(row)}
+        for name, row in zip(sample.lexemes, sample.units)
+    }
+    parts = [vectors.pop(sample.lexemes[index]) for index in (first, second)]
+    profiles = profiles_of(spark, vectors | {"merged": parts[0] | parts[1]})
+
+    found = senses.induce_senses(materialize(neighbours.thesaurus(profiles, 30, 0.1)), profiles, 3)
+    origins = {
+        tuple(set(row.typical_features) <= part.keys() for part in parts)
+        for row in found.where("lexeme = 'merged'").collect()
+    }
+    assert origins == {(True, False), (False, True)}
+
+
 def test_senses_are_closer_within_than_between(spark, sample, medium_dir):
     cosines = all_scores(sample, neighbours.COSINE)
     found = sorted(word_senses(spark, medium_dir).collect())
