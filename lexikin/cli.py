@@ -12,7 +12,7 @@ from lexikin import queries
 from lexikin.ml.models import MODELS
 from lexikin.operators.arcs import FatalLineError
 from lexikin.plans.classifier_flow import run_classifier
-from lexikin.plans.similarity_flow import FlowError, SimilarityFlow
+from lexikin.plans.similarity_flow import FlowError, FlowOutput, SimilarityFlow
 from lexikin.session import get_session
 from lexikin.streaming import feed, serving
 from lexikin.streaming.job import StreamJob
@@ -45,14 +45,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _flow(options: argparse.Namespace) -> None:
     spark = get_session()
     flow = SimilarityFlow(spark, options.corpus, options.gold, options.output, options.strict)
-    flow.run(options.resume)
-    _logger.info("The pair vectors are in %s", flow.vector_folder())
+    output = flow.run(options.resume)
+    _logger.info("The pair vectors are in %s", output.vector_folder())
+    for folder in output.superseded_folders():
+        _logger.info("No longer needed: %s", folder)
 
 
 def _classify(options: argparse.Namespace) -> None:
-    run_classifier(
-        get_session(), options.vectors, options.gold, options.output, options.model, options.rebuild
-    )
+    spark = get_session()
+    vectors = options.vectors or FlowOutput(spark, options.flow).vector_folder()
+    run_classifier(spark, vectors, options.gold, options.output, options.model, options.rebuild)
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -107,7 +109,9 @@ def _parser() -> argparse.ArgumentParser:
     flow.set_defaults(run=_flow)
 
     classify = commands.add_parser("classify", help="cross-validate a model on pair vectors")
-    classify.add_argument("--vectors", required=True, help="the folder of pair-vector files")
+    source = classify.add_mutually_exclusive_group(required=True)
+    source.add_argument("--vectors", help="a folder of pair-vector files")
+    source.add_argument("--flow", help="the output folder of a finished flow")
     classify.add_argument("--gold", required=True, help="the gold standard file")
     classify.add_argument("--output", required=True)
     classify.add_argument("--model", choices=MODELS, default="random_forest")

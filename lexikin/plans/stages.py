@@ -1,5 +1,8 @@
 """The eight stages from corpus lines to pair similarities, each storing its table."""
 
+from collections.abc import Callable, Mapping
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lexikin.operators import arcs, associations, counts, gold, similarity, vectors
@@ -23,40 +26,40 @@ GOLD_PAIRS = "gold_pairs"
 VECTOR_FILES = "pair_vectors"
 REJECTED_LINES = "quarantine/corpus_lines"
 UNWRITABLE_PAIRS = "quarantine/pairs"
-TOTALS = "totals"
+TOTAL = "totals/{}.txt"
+
+Written = TypeVar("Written")
 
 
 class Stages:
-    """Stages that pass their results on through one output folder, so each can run on its own.
+    """Stages that pass their results on through storage, so that each can run on its own.
 
-    ``mode`` is Spark's save mode for the tables named above. Nothing else in the folder is touched.
+    New results go into ``output``. ``locations`` has the path of every complete result by its
+    name; pass those of an earlier attempt to build on them.
     """
 
-    def __init__(self, spark: SparkSession, output: str, mode: str = "errorifexists"):
+    def __init__(
+        self, spark: SparkSession, output: str, locations: Mapping[str, str] | None = None
+    ):
         self.spark = spark
         self.output = output
-        self._mode = mode
+        self.locations = dict(locations or {})
         self._files = Files(spark)
-        self._written: dict[str, DataFrame] = {}
-
-    def path(self, name: str) -> str:
-        """Where a result is stored."""
-        return f"{self.output}/{name}"
+        self._scans: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
         """A stored table."""
-        if name in self._written:
-            return self._written[name]
-        return self.spark.read.parquet(escape_glob(self.path(name)))
+        if name not in self._scans:
+            self._scans[name] = self.spark.read.parquet(escape_glob(self.locations[name]))
+        return self._scans[name]
 
     def read_total(self, name: str) -> int:
         """The number in the side file of ``count_all_l`` or ``count_all_f``."""
-        return int(self._files.read_text(self.path(f"{TOTALS}/{name}.txt")))
+        return int(self._files.read_text(self.locations[TOTAL.format(name)]))
 
     def write_total(self, name: str, total: int) -> None:
         """Store a corpus total as a side file with one number."""
-        path = self.path(f"{TOTALS}/{name}.txt")
-        self._files.write_text(path, f"{total}\n", replace=self._mode == "overwrite")
+        self._write(TOTAL.format(name), lambda path: self._files.write_text(path, f"{total}\n"))
 
     def quarantine_lines(self, lines: DataFrame) -> DataFrame:
         """Store the corpus lines that are not valid, with their reasons."""
@@ -128,8 +131,14 @@ class Stages:
         """Write the similarities as text, setting aside the pairs that a line cannot name."""
         compared = self.read(SIMILARITIES)
         self._store(compared.where(~vector_files.is_writable_pair()), UNWRITABLE_PAIRS)
-        vector_files.write_vector_folder(compared, self.path(VECTOR_FILES), self._mode)
+        self._write(VECTOR_FILES, lambda path: vector_files.write_vector_folder(compared, path))
 
     def _store(self, table: DataFrame, name: str) -> DataFrame:
-        self._written[name] = store(table, self.path(name), self._mode)
-        return self._written[name]
+        self._scans[name] = self._write(name, lambda path: store(table, path))
+        return self._scans[name]
+
+    def _write(self, name: str, write: Callable[[str], Written]) -> Written:
+        path = f"{self.output}/{name}"
+        written = write(path)
+        self.locations[name] = path
+        return written

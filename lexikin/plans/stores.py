@@ -57,7 +57,7 @@ def _add_tallies(tallies: DataFrame) -> DataFrame:
         F.sum("n_tokens").alias("n_tokens"),
         F.max("last_batch").alias("last_batch"),
     )
-    return summed.where("n_tokens > 0")
+    return summed.where("n_tokens != 0 OR weight != 0")
 
 
 class SimilarityStore:

@@ -52,10 +52,10 @@ class Files:
         file_system, location = self._resolve(path)
         return self._read(path, file_system.getFileStatus(location).getLen()).decode()
 
-    def write_text(self, path: str, text: str, replace: bool = False) -> None:
-        """Publish a small file all at once. It is an error if it exists, unless ``replace``."""
+    def write_text(self, path: str, text: str) -> None:
+        """Publish a new small file all at once."""
         file_system, location = self._resolve(path)
-        if not replace and file_system.exists(location):
+        if file_system.exists(location):
             raise FileExistsError(f"{path} exists already")
         draft = self._hadoop.Path(location.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = file_system.create(draft, False)
@@ -63,22 +63,8 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
-        rename = getattr(self._hadoop, "Options$Rename")
-        options = self._context._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE if replace else rename.NONE
-        context = self._hadoop.FileContext.getFileContext(file_system.getUri(), self._configuration)
-        context.rename(draft, location, options)
-
-    def claim_folder(self, folder: str, manifest: str, text: str) -> None:
-        """Write a job's manifest into a folder that is new, empty, or has such a manifest already.
-
-        A job that replaces its own earlier results calls this first, so that a mistyped output
-        path cannot make it write over anybody else's.
-        """
-        present = [name for name in self.names(folder) if not name.startswith(".")]
-        if present and manifest not in present:
-            raise FileExistsError(f"{folder} is not empty and has no {manifest}")
-        self.write_text(f"{folder}/{manifest}", text, replace=True)
+        if not file_system.rename(draft, location):
+            raise OSError(f"Could not publish {path}")
 
     def _read(self, path: str, length: int) -> bytes:
         file_system, location = self._resolve(path)

@@ -47,9 +47,9 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.read.schema(schema).parquet(escape_glob(path))
 
 
-def store(table: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write a table as Parquet and return a scan of what was written."""
-    table.write.mode(mode).parquet(path)
+def store(table: DataFrame, path: str) -> DataFrame:
+    """Write a table as Parquet to a new path, and return a scan of what was written."""
+    table.write.parquet(path)
     return read_stored(table.sparkSession, path, table.schema)
 
 

@@ -65,9 +65,9 @@ def format_vector_lines(similarities: DataFrame) -> DataFrame:
     return similarities.where(is_writable_pair()).selectExpr(*PAIR, line)
 
 
-def write_vector_folder(similarities: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+def write_vector_folder(similarities: DataFrame, folder: str) -> None:
     """Write the writable pairs in sorted order, so that a pair's line number is reproducible."""
-    format_vector_lines(similarities.orderBy(*PAIR)).select("line").write.mode(mode).text(folder)
+    format_vector_lines(similarities.orderBy(*PAIR)).select("line").write.text(folder)
 
 
 def _checked(lines: DataFrame) -> DataFrame:

@@ -1,38 +1,27 @@
 """Plain Parquet tables that can be changed all at once and exactly once."""
 
-import json
-import uuid
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lexikin.sources.files import Files
+from lexikin.sources.journal import Journal, new_folder_name
 from lexikin.sources.tables import read_stored
 
-MAX_PARTS = 16
-
-
-@dataclass(frozen=True)
-class _Manifest:
-    version: int = 0
-    schema: dict | None = None
-    parts: list[str] = field(default_factory=list)
-    applied: dict[str, int] = field(default_factory=dict)
+PARTS_PER_MERGE = 8
 
 
 class VersionedTable:
-    """A table with one writer, made of the Parquet folders that its latest manifest lists.
+    """A table with one writer, made of the Parquet folders that its latest journal entry lists.
 
-    A change goes into a new folder, and only then is a manifest published that names it. A writer
-    that stops halfway therefore leaves the last complete state. The manifest also records how far
-    each *source* of changes has been applied, so that a replay does nothing.
+    A writer that stops halfway leaves the last complete state. The entry also records how far each
+    *source* of changes has been applied, so that a replay does nothing.
 
     ``combine`` says how rows with one key in several parts add up, for instance by summing counts.
-    It is applied on reading, so an upsert costs as much as its own rows. Once there are
-    ``MAX_PARTS`` parts, the next upsert combines them into one. Earlier versions stay on disk.
+    It is applied on reading, so an upsert costs as much as its own rows. Whenever
+    ``PARTS_PER_MERGE`` parts hold equally many upserts they become one, which keeps both the number
+    of parts and the rewriting of old rows logarithmic.
     """
 
     def __init__(
@@ -46,58 +35,49 @@ class VersionedTable:
         self.folder = folder
         self._combine = combine
         self._partition_by = list(partition_by)
-        self._files = Files(spark)
-        self._manifest = self._latest_manifest()
+        self._journal = Journal(spark, folder)
 
     def exists(self) -> bool:
         """Whether any change has been published."""
-        return self._manifest.version > 0
-
-    def has_applied(self, source: str, sequence_no: int = 0) -> bool:
-        """Whether this change from the source, or a later one, is in the table."""
-        return source in self._manifest.applied and self._manifest.applied[source] >= sequence_no
+        return bool(self._journal.latest)
 
     def read(self) -> DataFrame:
         """The current rows."""
         if not self.exists():
             raise FileNotFoundError(f"No table has been stored in {self.folder}")
-        return self._combine(self._read_parts())
+        return self._combine(self._scan(self._journal.latest["parts"]))
 
     def upsert(self, rows: DataFrame, source: str | None = None, sequence_no: int = 0) -> bool:
         """Combine rows into the table. Return false, and do nothing, for a change seen before."""
-        if source is not None and self.has_applied(source, sequence_no):
+        applied = self._journal.latest.get("applied", {})
+        if source in applied and applied[source] >= sequence_no:
             return False
-        applied = {} if source is None else {source: sequence_no}
-        if len(self._manifest.parts) < MAX_PARTS:
-            self._publish(rows, self._manifest.parts, applied)
-        else:
-            self._publish(self._combine(self._read_parts().unionByName(rows)), [], applied)
+        parts = kept = self._journal.latest.get("parts", [])
+        upserts = 1
+        while sum(part["upserts"] == upserts for part in kept) == PARTS_PER_MERGE - 1:
+            kept = [part for part in kept if part["upserts"] != upserts]
+            upserts *= PARTS_PER_MERGE
+        if merged := [part for part in parts if part not in kept]:
+            rows = self._combine(self._scan(merged).unionByName(rows))
+        self._publish(rows, upserts, kept, {} if source is None else {source: sequence_no})
         return True
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self._publish(rows, [], {})
-
-    def _publish(self, rows: DataFrame, kept_parts: list[str], applied: dict[str, int]) -> None:
-        version = self._manifest.version + 1
-        part = f"part-{version}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(self._partition_by).parquet(f"{self.folder}/{part}")
-        manifest = _Manifest(
-            version, rows.schema.jsonValue(), [*kept_parts, part], self._manifest.applied | applied
+        self._publish(rows, 0, [], {})
+
+    def _publish(self, rows: DataFrame, upserts: int, kept: list[dict], applied: dict) -> None:
+        name = new_folder_name("part")
+        rows.write.partitionBy(self._partition_by).parquet(f"{self.folder}/{name}")
+        self._journal.append(
+            {
+                "parts": [*kept, {"name": name, "upserts": upserts}],
+                "applied": self._journal.latest.get("applied", {}) | applied,
+                "schema": rows.schema.jsonValue(),
+            }
         )
-        path = f"{self.folder}/manifests/{version:012d}.json"
-        self._files.write_text(path, json.dumps(asdict(manifest)))
-        self._manifest = manifest
 
-    def _read_parts(self) -> DataFrame:
-        schema = StructType.fromJson(self._manifest.schema)
-        paths = [f"{self.folder}/{part}" for part in self._manifest.parts]
-        scans = [read_stored(self.spark, path, schema) for path in paths]
+    def _scan(self, parts: list[dict]) -> DataFrame:
+        schema = StructType.fromJson(self._journal.latest["schema"])
+        scans = [read_stored(self.spark, f"{self.folder}/{part['name']}", schema) for part in parts]
         return reduce(DataFrame.unionByName, scans).selectExpr(*schema.names)
-
-    def _latest_manifest(self) -> _Manifest:
-        folder = f"{self.folder}/manifests"
-        names = [name for name in self._files.names(folder) if name.endswith(".json")]
-        if not names:
-            return _Manifest()
-        return _Manifest(**json.loads(self._files.read_text(f"{folder}/{names[-1]}")))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lexikin.sources.files import Files, escape_glob
+from lexikin.sources.journal import new_folder_name
 from lexikin.sources.scratch import scratch_path, scratch_scope
 from lexikin.sources.tables import SCHEMAS, read_stored
 from lexikin.sources.versioned import VersionedTable
@@ -70,21 +71,29 @@ class StreamJob(ABC):
 
 
 class AppendedTable:
-    """A Parquet table with a partition for each micro-batch."""
+    """A table to which each micro-batch adds a Parquet folder, and then a marker that names it."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._files = Files(spark)
+        self._markers = f"{folder}/batches"
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Write a batch's rows, in place of what a failed attempt at the same batch has left."""
-        path = f"{self.folder}/batch_id={batch_id}"
-        if not Files(self.spark).exists(f"{path}/_SUCCESS"):
-            rows.write.mode("overwrite").parquet(path)
+        """Add a batch's rows, unless that batch is in the table already."""
+        marker = f"{self._markers}/{batch_id}"
+        if not self._files.exists(marker):
+            part = new_folder_name("part")
+            rows.write.parquet(f"{self.folder}/{part}")
+            self._files.write_text(marker, part)
 
     def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self.spark.read.parquet(escape_glob(self.folder)).drop("batch_id")
+        """The rows of all complete batches."""
+        batch_ids = filter(str.isdigit, self._files.names(self._markers))
+        parts = [self._files.read_text(f"{self._markers}/{batch_id}") for batch_id in batch_ids]
+        if not parts:
+            raise FileNotFoundError(f"No batch has been stored in {self.folder}")
+        return self.spark.read.parquet(*[escape_glob(f"{self.folder}/{part}") for part in parts])
 
 
 class RunningTable:

@@ -11,7 +11,7 @@ from lexikin.cli import main
 from lexikin.operators.arcs import FatalLineError
 from lexikin.plans import classifier_flow, stages
 from lexikin.plans.runs import scan_listed_paths
-from lexikin.plans.similarity_flow import FlowError, SimilarityFlow
+from lexikin.plans.similarity_flow import FlowError, FlowOutput, SimilarityFlow
 from lexikin.queries.corpus import corpus_file_check
 from lexikin.queries.sql import duckdb_sql
 from lexikin.sources.tables import SCHEMAS
@@ -42,11 +42,12 @@ def finished(spark, tmp_path_factory):
     assert main(["flow", *inputs, "--output", paths.output]) == 0
     same_corpus = f"{paths.two},{paths.one},{paths.two}"
     paths.flow = SimilarityFlow(spark, same_corpus, paths.gold, paths.output)
+    paths.results = FlowOutput(spark, paths.output)
     return paths
 
 
 def test_the_flow_writes_the_similarities_of_all_writable_pairs(finished, awkward_dir):
-    written = finished.flow.read_vectors()
+    written = finished.results.read_vectors()
     assert_matches_sql(written, duckdb_sql("writable_similarities"), awkward_dir)
 
 
@@ -59,16 +60,16 @@ def test_the_flow_writes_the_similarities_of_all_writable_pairs(finished, awkwar
     ],
 )
 def test_the_flow_keeps_its_stage_tables(finished, awkward_dir, stage, statement):
-    assert_matches_sql(finished.flow.stages.read(stage), duckdb_sql(statement), awkward_dir)
+    assert_matches_sql(finished.results.stages.read(stage), duckdb_sql(statement), awkward_dir)
 
 
 def test_the_flow_keeps_totals_and_what_it_sets_aside(finished, awkward_dir):
-    stored = finished.flow.stages
+    stored = finished.results.stages
     totals = run_sql(duckdb_sql("corpus_totals"), awkward_dir)[1][0]
     assert (stored.read_total("count_all_l"), stored.read_total("count_all_f")) == totals[:2]
     rejects = [(row[2] or "", row[3]) for row in run_sql(duckdb_sql("arc_rejects"), awkward_dir)[1]]
     assert_rows(stored.read(stages.REJECTED_LINES).select("line", "reason"), rejects)
-    written, aside = finished.flow.read_vectors(), stored.read(stages.UNWRITABLE_PAIRS)
+    written, aside = finished.results.read_vectors(), stored.read(stages.UNWRITABLE_PAIRS)
     assert 0 < aside.count() == stored.read(stages.SIMILARITIES).count() - written.count()
 
 
@@ -83,7 +84,7 @@ def test_the_flow_keeps_totals_and_what_it_sets_aside(finished, awkward_dir):
 )
 def test_files_are_sorted_and_share_no_key(finished, stage, key):
     seen = set()
-    for path in Path(finished.output, stage).glob("*.parquet"):
+    for path in Path(finished.results.stages.locations[stage]).glob("*.parquet"):
         keys = [tuple(row.values()) for row in pq.read_table(path, columns=key).to_pylist()]
         assert keys == sorted(keys) and seen.isdisjoint(keys)
         seen.update(keys)
@@ -92,7 +93,7 @@ def test_files_are_sorted_and_share_no_key(finished, stage, key):
 
 def test_resuming_a_finished_flow_changes_nothing(finished):
     before = files_under(finished.output)
-    assert finished.flow.run(resume=True) == []
+    assert finished.flow.run(resume=True).vector_folder() == finished.results.vector_folder()
     assert files_under(finished.output) == before
 
 
@@ -101,51 +102,46 @@ def test_stages_from_other_inputs_are_refused(spark, finished):
         SimilarityFlow(spark, finished.one, finished.gold, finished.output).run(resume=True)
 
 
-def test_a_restart_needs_no_corpus_and_redoes_no_finished_stage(spark, tmp_path, awkward_dir):
+@pytest.mark.parametrize("step", ["count_features", "measure_associations"])
+def test_a_restart_needs_no_corpus_and_redoes_no_finished_stage(
+    spark, tmp_path, awkward_dir, monkeypatch, step
+):
     paths = write_inputs(tmp_path)
-    broken = SimilarityFlow(spark, paths.corpus, paths.gold, paths.output)
+    flow = SimilarityFlow(spark, paths.corpus, paths.gold, paths.output)
+    run_step = getattr(stages.Stages, step)
 
-    def stop_halfway():
-        Path(paths.output, stages.ASSOCIATIONS).mkdir()
-        Path(paths.output, stages.ASSOCIATIONS, "part-0.parquet").write_text("cut off on purpose")
+    def stop_before_it_is_recorded(self):
+        run_step(self)
         raise OSError("made to fail")
 
-    broken.stages.measure_associations = stop_halfway
-    with pytest.raises(FlowError, match="assoc_measures"):
-        broken.run()
+    with monkeypatch.context() as patch, pytest.raises(FlowError, match="made to fail"):
+        patch.setattr(stages.Stages, step, stop_before_it_is_recorded)
+        flow.run()
+    stopped = FlowOutput(spark, paths.output)
     with pytest.raises(FlowError, match="not finished"):
-        broken.vector_folder()
+        stopped.vector_folder()
     written = files_under(paths.output)
-    kept = {path: time for path, time in written.items() if path.parent.name[0] in "12345"}
     Path(paths.one).unlink()
     Path(paths.two).unlink()
 
-    flow = SimilarityFlow(spark, paths.corpus, paths.gold, paths.output)
-    assert flow.run(resume=True)[:3] == ["assoc_measures", "gold_vectors", "pair_similarity"]
-    assert kept and kept.items() <= files_under(paths.output).items()
-    assert_matches_sql(flow.read_vectors(), duckdb_sql("writable_similarities"), awkward_dir)
+    resumed = flow.run(resume=True)
+    assert stages.PAIR_COUNTS in stopped.stages.locations
+    assert stopped.stages.locations.items() < resumed.stages.locations.items()
+    assert written.items() < files_under(paths.output).items()
+    assert_matches_sql(resumed.read_vectors(), duckdb_sql("writable_similarities"), awkward_dir)
 
 
-def test_a_second_run_leaves_nothing_of_the_first(spark, tmp_path):
+def test_a_second_run_uses_nothing_of_the_first_and_deletes_nothing(spark, tmp_path):
     paths = write_inputs(tmp_path)
-    SimilarityFlow(spark, paths.corpus, paths.gold, paths.output).run()
-    first = files_under(paths.output)
-    Path(paths.output, "notes.txt").write_text("the user's own")
+    first = SimilarityFlow(spark, paths.corpus, paths.gold, paths.output).run()
+    written = files_under(paths.output)
     Path(paths.one).write_text("")
 
-    flow = SimilarityFlow(spark, paths.one, paths.gold, paths.output)
-    flow.run()
-    assert flow.read_vectors().count() == 0
-    assert not first.items() & files_under(paths.output).items()
-    assert Path(paths.output, "notes.txt").exists()
-
-
-def test_a_folder_with_other_files_is_not_written_to(spark, tmp_path):
-    paths = write_inputs(tmp_path)
-    before = files_under(str(tmp_path))
-    with pytest.raises(FileExistsError):
-        SimilarityFlow(spark, paths.corpus, paths.gold, str(tmp_path)).run()
-    assert files_under(str(tmp_path)) == before
+    second = SimilarityFlow(spark, paths.one, paths.gold, paths.output).run()
+    assert second.read_vectors().count() == 0
+    assert set(first.stages.locations.values()).isdisjoint(second.stages.locations.values())
+    assert second.superseded_folders() == [str(Path(first.vector_folder()).parent)]
+    assert written.items() < files_under(paths.output).items()
 
 
 def test_failures_end_the_command_with_status_1(spark, tmp_path, caplog):
@@ -155,7 +151,9 @@ def test_failures_end_the_command_with_status_1(spark, tmp_path, caplog):
     assert "missing" in caplog.text and not Path(paths.output).exists()
     assert main([*command, paths.corpus, "--strict"]) == 1
     assert "Broken corpus line" in caplog.text and paths.two in caplog.text
-    assert not Path(paths.output, stages.PAIR_COUNTS).exists()
+    assert not FlowOutput(spark, paths.output).stages.locations
+    unfinished = ["--flow", paths.output, "--gold", paths.gold]
+    assert main(["classify", *unfinished, "--output", str(tmp_path / "classifier")]) == 1
 
 
 def test_a_strict_file_check_names_the_first_fatal_line(spark, awkward_dir):
@@ -185,17 +183,17 @@ def test_the_classifier_reports_and_reuses_its_data(spark, finished, awkward_dir
     with caplog.at_level(logging.INFO, "lexikin"):
         scores = classifier_flow.run_classifier(*arguments).collect()
     assert caplog.text.index("pmi_cosine") < caplog.text.index("actually related")
-    assert "kappa" in (tmp_path / classifier_flow.REPORT).read_text()
-    csv_folder = str(tmp_path / classifier_flow.TRAINING_CSV)
+    (run,) = tmp_path.glob("run-*")
+    assert "kappa" in (run / classifier_flow.REPORT).read_text()
+    csv_folder = run / classifier_flow.TRAINING_CSV
     expected = [row[2:] for row in run_sql(duckdb_sql("corpus_training_table"), awkward_dir)[1]]
-    assert_rows(read_training_csv(spark, csv_folder), expected)
+    assert_rows(read_training_csv(spark, str(csv_folder)), expected)
     assert sum(scores[0][2:6]) == scores[0].instances == len(expected)
 
-    before = files_under(csv_folder)
     assert_rows(classifier_flow.run_classifier(*arguments), scores)
-    assert files_under(csv_folder) == before
-    with pytest.raises(FlowError, match="other inputs"):
-        classifier_flow.run_classifier(spark, finished.one, finished.gold, str(tmp_path))
+    assert list(tmp_path.glob(f"*/{classifier_flow.TRAINING_CSV}")) == [csv_folder]
+    other = classifier_flow.run_classifier(spark, finished.one, finished.gold, str(tmp_path))
+    assert other.first().instances == 0
 
 
 def test_both_flows_in_turn_with_too_few_pairs_to_learn_from(spark, tmp_path):

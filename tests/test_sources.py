@@ -105,13 +105,13 @@ def open_sums(spark, folder) -> versioned.VersionedTable:
 
 
 def test_upserts_apply_once_and_survive_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_PARTS", 2)
-    for number in range(4):
+    monkeypatch.setattr(versioned, "PARTS_PER_MERGE", 2)
+    for number in range(5):
         change = table(spark, "key string, n bigint", [("all", 1), (f"own {number}", 1)])
         assert open_sums(spark, tmp_path).upsert(change, "feed", number)
         assert not open_sums(spark, tmp_path).upsert(change, "feed", number)
     final = open_sums(spark, tmp_path).read()
-    assert_rows(final, [("all", 4), *[(f"own {number}", 1) for number in range(4)]])
+    assert_rows(final, [("all", 5), *[(f"own {number}", 1) for number in range(5)]])
     assert len({Path(name).parent for name in final.inputFiles()}) == 2
 
 

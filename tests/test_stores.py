@@ -2,6 +2,7 @@
 
 from lexikin.operators.counts import Totals, count_corpus
 from lexikin.plans.stores import CountStore, SimilarityStore
+from lexikin.sources import versioned
 from tests.support import assert_rows, corpus, table
 
 DOG, CAT = (f"eats\t{word}/N/nsubj/2 eats/V/ROOT/0\t{{}}" for word in ("dog", "cat"))
@@ -22,6 +23,17 @@ def test_a_withdrawal_removes_a_row_only_with_its_last_token(spark, tmp_path):
     assert left.totals == Totals(0, 0)
 
 
+def test_a_withdrawal_survives_being_merged_with_later_changes_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "PARTS_PER_MERGE", 2)
+    stored = CountStore(spark, str(tmp_path))
+    withdrawn = corpus(spark, [DOG.format(5), BARKING])
+    stored.add("a", withdrawn)
+    stored.add("b", corpus(spark, [CAT.format(2)]))
+    stored.withdraw("a", withdrawn)
+    stored.add("c", corpus(spark, [DOG.format(1)]))
+    assert_rows(stored.counts().features, [("dog-nsubj", 1), ("cat-nsubj", 2)])
+
+
 def test_a_delivery_that_comes_out_of_turn_still_counts(spark, tmp_path):
     schema = "feed_id bigint, batch_no int, line string"
     messages = [(1, 2, DOG.format(3)), (1, 2, DOG.format(3)), (2, 1, DOG.format(4))]
