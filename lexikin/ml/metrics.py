@@ -101,6 +101,16 @@ def most_confident(predictions: DataFrame, by: Sequence[str], key: str, k: int)
     return top_per_group(usable(predictions), [*by, "outcome"], [doubt, key], k)
 
 
+def calibration(predictions: DataFrame, by: Sequence[str], n_bins: int) -> DataFrame:
+    """Per group and equal-width bin of ``p_true``, its mean beside the share of related rows."""
+    bin_no = F.expr(f"least(int(p_true * {n_bins}), {n_bins - 1}) AS bin_no")
+    return usable(predictions).groupBy(*by, bin_no).agg(
+        F.count("*").alias("n_rows"),
+        F.avg("p_true").alias("mean_p_true"),
+        F.expr("avg(double(label)) AS related_share"),
+    )
+
+
 def area_under_curve(scored: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     """Per group, ``n_related``, ``n_unrelated`` and the exact ROC ``auc`` of a score column.
 

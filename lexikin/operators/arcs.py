@@ -115,9 +115,9 @@ def _token_field(index: int) -> Column:
 
 
 def line_tokens(valid: DataFrame) -> DataFrame:
-    """One row per token of ``valid_lines``: ``position, word, label, is_arc, head_word``.
+    """One row per token of ``valid_lines``, with its ``position, word, label, head_index``.
 
-    A token is an arc if its head index names a token of its line. ``head_word`` is that token's
+    ``is_arc`` tells whether the head index names a token of the line. ``head_word`` is that token's
     word if the arc is kept, and null otherwise. Words are as written; stemming neither empties a
     word nor rids it of commas, so it cannot change which arcs are kept.
     """
@@ -131,7 +131,8 @@ def line_tokens(valid: DataFrame) -> DataFrame:
             "position",
             "_fields[0] AS word",
             "_fields[2] AS label",
-            "substring_index(get(_tokens, int(_fields[3]) - 1), '/', 1) AS head_word",
+            "int(_fields[3]) AS head_index",
+            "substring_index(get(_tokens, head_index - 1), '/', 1) AS head_word",
         )
         .withColumns(
             {

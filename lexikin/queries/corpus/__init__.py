@@ -30,6 +30,23 @@ def arc_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for the gap between the two corpus totals: per file, the tokens and weight by fate.
+
+    A token is ``kept`` as an arc, is a ``root``, has its head ``past_end``, or is an arc that is
+    ``dropped`` for an empty head or a comma.
+    """
+    fate = """
+        CASE WHEN head_word IS NOT NULL THEN 'kept' WHEN is_arc THEN 'dropped'
+             WHEN head_index = 0 THEN 'root' ELSE 'past_end' END AS fate
+    """
+    return (
+        arcs.line_tokens(arcs.valid_lines(inputs.corpus_lines(spark, data_dir)))
+        .groupBy("file_id", F.expr(fate))
+        .agg(F.count("*").alias("n_tokens"), checked_sum("total_count").alias("weight"))
+    )
+
+
 def corpus_file_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Count each corpus file's valid, dropped and fatal lines before a long run.
 

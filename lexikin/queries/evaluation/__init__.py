@@ -28,6 +28,16 @@ def classification_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scores(spark, data_dir, MODEL, metrics.ERRORS)
 
 
+def fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each model on each of its folds, to see whether a gap between models is just noise."""
+    return _scores(spark, data_dir, [*MODEL, "fold"], [*metrics.CELLS, *metrics.RATES])
+
+
+def calibration_curve(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
+    """Show whether each model's probabilities can be taken at face value."""
+    return metrics.calibration(_predictions(spark, data_dir), MODEL, n_bins)
+
+
 def prediction_examples(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """List each model's most confident predictions of each outcome."""
     examples = metrics.most_confident(_predictions(spark, data_dir), MODEL, "prediction_id", k)

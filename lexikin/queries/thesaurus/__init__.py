@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexikin.functions import ieee
 from lexikin.functions.columns import checked_sum
 from lexikin.ml.folds import SEED
 from lexikin.operators import arcs, clusters, counts, embeddings, graph, neighbours, senses
+from lexikin.operators.gold import PAIR
 from lexikin.queries import inputs
 from lexikin.sources.scratch import materialize
 from lexikin.sources.tables import store
@@ -18,6 +20,29 @@ def nearest_lexemes(
     return neighbours.thesaurus(inputs.profiles(spark, data_dir), k, threshold)
 
 
+def thesaurus_quality(
+    spark: SparkSession, data_dir: str, k: int = 10, threshold: float = 0.1
+) -> DataFrame:
+    """Measure the thesaurus against the gold standard, when cut after each number of neighbours.
+
+    A gold pair of two different lexemes is found if its second is a neighbour of its first.
+    """
+    judged = inputs.labels(spark, data_dir).where("l1 != l2")
+    n_related = judged.where("label").count()
+    ranks = nearest_lexemes(spark, data_dir, k, threshold).toDF("l1", "rank_no", "l2", "cosine")
+    return (
+        judged.join(ranks, PAIR)
+        .selectExpr("label", f"explode(sequence(rank_no, {k})) AS n_neighbours")
+        .groupBy("n_neighbours")
+        .agg(F.count("*").alias("n_found"), F.count_if("label").alias("n_related"))
+        .selectExpr(
+            "*",
+            "n_related / n_found AS precision_true",
+            f"{ieee.divide('n_related', str(n_related))} AS recall_true",
+        )
+    )
+
+
 def similar_lexeme_pairs(spark: SparkSession, data_dir: str, threshold: float = 0.1) -> DataFrame:
     """Find every two lexemes whose profiles reach a weighted Jaccard similarity."""
     return neighbours.similar_pairs(inputs.profiles(spark, data_dir), neighbours.JACCARD, threshold)

@@ -64,10 +64,10 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
-def physical_plan(result: DataFrame) -> str:
+def physical_plan(result: DataFrame, mode: str = "simple") -> str:
     """What ``explain`` prints."""
     with redirect_stdout(StringIO()) as printed:
-        result.explain()
+        result.explain(mode)
     return printed.getvalue()
 
 

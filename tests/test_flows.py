@@ -178,7 +178,7 @@ def test_listed_paths_are_measured_and_unknown_ones_reported(spark, tmp_path):
 
 
 def test_the_classifier_reports_and_reuses_its_data(spark, finished, awkward_dir, tmp_path, caplog):
-    vectors = finished.flow.vector_folder()
+    vectors = finished.results.vector_folder()
     arguments = (spark, vectors, finished.gold, str(tmp_path), "decision_tree")
     with caplog.at_level(logging.INFO, "lexikin"):
         scores = classifier_flow.run_classifier(*arguments).collect()
