@@ -27,7 +27,7 @@ SCHEMAS = {
 }
 
 # Tables whose rows cost far more to parse than to move.
-_COSTLY_TO_PARSE = {"arc_lines", "vector_lines", "documents"}
+_COSTLY_TO_PARSE = {"arc_lines", "gold_lines", "vector_lines", "documents"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
