@@ -55,7 +55,8 @@ ENDINGS = "al ance ence er ic able ible ant ement ment ent ion ou ism ate iti ou
 SHORTEST_STEMMED_WORD = 3
 
 # Conditions on a stem, read backwards. "y" is a vowel after a consonant, so the roles alternate
-# in a run of them. Every character that is not a vowel is a consonant.
+# in a run of them. Every character that is not a vowel is a consonant. A "syllable" is a vowel with
+# a consonant after it; their number is the measure m of the paper.
 _VOWEL = r"(?:[aeiou]|y(?=(?:yy)*+(?:[^aeiouy]|y[aeiou]|y\z)))"
 _CONSONANT = rf"(?!{_VOWEL})."
 _HAS_VOWEL = rf".*?{_VOWEL}"

@@ -4,8 +4,7 @@ A line is ``head word, fragment, total_count`` and any number of ``year,count``
 by tabs. The fragment is tokens separated by spaces, each ``word/tag/label/head index``. The index
 counts the line's tokens from 1, and 0 marks the root.
 
-Every function takes a table with a ``line`` column, batch or streaming, and keeps its other
-columns.
+A table of *lines* has a column ``line``. It may be a stream, and its other columns are kept.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +16,8 @@ from lexikin.functions.porter import stem
 # Lines whose structure is broken, as opposed to well-formed lines with an unusable parse.
 FATAL_REASONS = ("columns", "token_fields", "count")
 
+# A token is "full" with a fourth field, and "indexed" if that field is a head index. A fragment is
+# valid if all its tokens are indexed and the last, unless it is also the first, has a word.
 _THREE_FIELDS = "[^/ ]*/" * 3
 _FULL_TOKEN = f"{_THREE_FIELDS}/*[^/ ][^ ]*"
 _INDEXED_TOKEN = f"{_THREE_FIELDS}[0-9]{{1,9}}(?:/[^ ]*)?"
@@ -92,19 +93,27 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The root is the stem of the head word. The three arrays hold, in token order, the stem of each
     word, its head index and its feature.
     """
-    others = [name for name in lines.columns if name != "line"]
-    lexemes = F.transform(_token_field(0), stem)
-    return (
-        valid_lines(lines)
-        .withColumn("lexemes", lexemes)
-        .select(
-            *others,
-            stem("head_field").alias("root"),
-            "lexemes",
-            _token_field(3).cast("array<int>").alias("heads"),
-            F.zip_with("lexemes", _token_field(2), feature).alias("features"),
-            "total_count",
-        )
+    return _parse(valid_lines(lines), lines.drop("line").columns)
+
+
+def parse_or_reject(lines: DataFrame) -> DataFrame:
+    """``parse_lines`` and ``rejected_lines`` from one pass, each null in the other's columns."""
+    valid = F.isnull("fault")
+    checked = check_lines(lines).withColumn("fault", evaluated_once(F.col("reason")))
+    parsed_from = ("head_field", "fragment", "total_count")
+    fields = {name: F.when(valid, F.col(name)) for name in parsed_from}
+    rejection = {"line": F.when(~valid, F.col("line")), "reason": F.col("fault")}
+    return _parse(checked.withColumns(fields | rejection), [*lines.columns, "reason"])
+
+
+def _parse(checked: DataFrame, kept_columns: list[str]) -> DataFrame:
+    return checked.withColumn("lexemes", F.transform(_token_field(0), stem)).select(
+        *kept_columns,
+        stem("head_field").alias("root"),
+        "lexemes",
+        _token_field(3).cast("array<int>").alias("heads"),
+        F.zip_with("lexemes", _token_field(2), feature).alias("features"),
+        "total_count",
     )
 
 

@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexikin.operators import arcs, associations, counts, gold, similarity, vectors
 from lexikin.operators.counts import Totals
@@ -11,10 +12,12 @@ from lexikin.session import together
 from lexikin.sources import vector_files
 from lexikin.sources.files import Files, escape_glob
 from lexikin.sources.scratch import materialize
-from lexikin.sources.tables import store
+from lexikin.sources.tables import store, store_parts
 
 # Where each result lies within the output folder.
-PARSED_LINES = "1_parsed_lines"
+LINES = "1_lines"
+PARSED_LINES = f"{LINES}/status=parsed"
+REJECTED_LINES = f"{LINES}/status=quarantined"
 PAIR_COUNTS = "2_lexeme_feature_counts"
 FEATURE_COUNTS = "3_feature_counts"
 LEXEME_COUNTS = "4_lexeme_counts"
@@ -24,8 +27,7 @@ GOLD_VECTORS = "7_gold_vectors"
 SIMILARITIES = "8_pair_similarities"
 GOLD_PAIRS = "gold_pairs"
 VECTOR_FILES = "pair_vectors"
-REJECTED_LINES = "quarantine/corpus_lines"
-UNWRITABLE_PAIRS = "quarantine/pairs"
+UNWRITABLE_PAIRS = "unwritable_pairs"
 TOTAL = "totals/{}.txt"
 
 Written = TypeVar("Written")
@@ -61,17 +63,23 @@ class Stages:
         """Store a corpus total as a side file with one number."""
         self._write(TOTAL.format(name), lambda path: self._files.write_text(path, f"{total}\n"))
 
-    def quarantine_lines(self, lines: DataFrame) -> DataFrame:
-        """Store the corpus lines that are not valid, with their reasons."""
-        return self._store(arcs.rejected_lines(lines), REJECTED_LINES)
-
     def reformat(self, lines: DataFrame, strict: bool = False) -> DataFrame:
-        """Stage 1: the parsed lines, grouped by root. A hot root is split over several files."""
-        rejects = self.quarantine_lines(lines)
+        """Stage 1: the parsed lines, grouped by root, and a quarantine of the others.
+
+        A hot root is split over several files. With ``strict``, the lines are checked beforehand.
+        """
         if strict:
-            arcs.raise_on_fatal_line(rejects)
-        by_root = arcs.parse_lines(lines).hint("rebalance", "root").sortWithinPartitions("root")
-        return self._store(by_root, PARSED_LINES)
+            arcs.raise_on_fatal_line(arcs.rejected_lines(lines))
+        by_root = (
+            arcs.parse_or_reject(lines)
+            .hint("rebalance", "root")
+            .withColumn("status", F.expr("if(reason IS NULL, 'parsed', 'quarantined')"))
+            .sortWithinPartitions("status", "root")
+        )
+        parts = store_parts(by_root, f"{self.output}/{LINES}", "status", ["parsed", "quarantined"])
+        for name, (path, scan) in zip([PARSED_LINES, REJECTED_LINES], parts.items()):
+            self.locations[name], self._scans[name] = path, scan
+        return self.read(PARSED_LINES).drop("line", "reason")
 
     def count_pairs(self, observations: DataFrame) -> DataFrame:
         """Stage 2: the count of each lexeme with each feature."""
@@ -114,11 +122,14 @@ class Stages:
         totals = Totals(self.read_total("count_all_l"), self.read_total("count_all_f"))
         return self._store(associations.apply_measures(joined, totals), ASSOCIATIONS)
 
-    def build_vectors(self, measured: DataFrame, gold_lines: DataFrame) -> DataFrame:
-        """Stage 7: the gold pairs, and the packed vectors of their lexemes."""
+    def store_gold_pairs(self, gold_lines: DataFrame) -> DataFrame:
+        """The distinct stem pairs of the legal gold lines, for the last two stages."""
         gold.report_illegal_lines(gold_lines)
-        pairs = self._store(gold.distinct_pairs(gold.parse_gold(gold_lines)), GOLD_PAIRS)
-        packed = vectors.pack_vectors(vectors.named_by(pairs, measured))
+        return self._store(gold.distinct_pairs(gold.parse_gold(gold_lines)), GOLD_PAIRS)
+
+    def build_vectors(self, measured: DataFrame) -> DataFrame:
+        """Stage 7: the packed association vectors of the gold lexemes."""
+        packed = vectors.pack_vectors(vectors.named_by(self.read(GOLD_PAIRS), measured))
         return self._store(packed.sortWithinPartitions("lexeme", "first_feature_no"), GOLD_VECTORS)
 
     def compare_pairs(self) -> DataFrame:

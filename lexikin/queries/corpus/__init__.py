@@ -19,7 +19,8 @@ def reformat_arcs(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def arc_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every corpus line that cannot be used, with the reason."""
-    return inputs.stages(spark, output).quarantine_lines(inputs.corpus_lines(spark, data_dir))
+    rejects = arcs.rejected_lines(inputs.corpus_lines(spark, data_dir))
+    return store(rejects, f"{inputs.output_folder(spark, output)}/quarantine")
 
 
 def arc_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

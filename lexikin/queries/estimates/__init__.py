@@ -34,9 +34,8 @@ def approx_nearest_lexemes(
     spark: SparkSession, data_dir: str, k: int = 10, threshold: float = 0.1
 ) -> DataFrame:
     """Build the thesaurus from distinctive features alone. Cosines are exact; some are missed."""
-    profiles = inputs.profiles(spark, data_dir)
-    pairs = neighbours.likely_similar_pairs(profiles, neighbours.COSINE, threshold)
-    return neighbours.nearest(pairs, "cosine", k).select("lexeme", "neighbour", "rank_no", "cosine")
+    found = neighbours.thesaurus(inputs.profiles(spark, data_dir), k, threshold, exact=False)
+    return found.select("lexeme", "neighbour", "rank_no", "cosine")
 
 
 def approx_pair_similarity(

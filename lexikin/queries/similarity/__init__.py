@@ -18,10 +18,13 @@ from lexikin.sources.vector_files import format_vector_lines
 
 def gold_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the association vectors of the gold lexemes, and return them unfolded."""
-    packed = inputs.stages(spark, output).build_vectors(
-        inputs.associations(spark, data_dir), inputs.gold_lines(spark, data_dir)
+    stages = inputs.stages(spark, output)
+    _, measured = together(
+        spark,
+        lambda: stages.store_gold_pairs(inputs.gold_lines(spark, data_dir)),
+        lambda: inputs.associations(spark, data_dir),
     )
-    return vectors.unpack_vectors(packed)
+    return vectors.unpack_vectors(stages.build_vectors(measured))
 
 
 def pair_similarity(

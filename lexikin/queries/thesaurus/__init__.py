@@ -51,7 +51,7 @@ def similar_lexeme_pairs(spark: SparkSession, data_dir: str, threshold: float =
 def similarity_components(spark: SparkSession, data_dir: str, threshold: float = 0.1) -> DataFrame:
     """Group the lexemes into families that chains of similar profiles connect."""
     profiles = inputs.profiles(spark, data_dir)
-    edges = neighbours.similar_pairs(profiles, neighbours.JACCARD, threshold)
+    edges = neighbours.connecting_pairs(profiles, neighbours.JACCARD, threshold)
     return graph.connected_components(profiles.select("lexeme").distinct(), edges)
 
 

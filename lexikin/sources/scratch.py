@@ -15,8 +15,8 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexikin.sources.files import Files, TemporaryFolder
-from lexikin.sources.tables import empty_table, read_stored, store
+from lexikin.sources.files import TemporaryFolder
+from lexikin.sources.tables import store, store_parts
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -50,17 +50,7 @@ def materialize(table: DataFrame) -> DataFrame:
 
 def materialize_parts(table: DataFrame, by: str, values: Sequence[str]) -> list[DataFrame]:
     """Compute a table now, split on a column, and return a scan of the part for each value."""
-    spark = table.sparkSession
-    path = scratch_path(spark)
-    table.write.partitionBy(by).parquet(path)
-    written = Files(spark).names(path)
-    schema = table.drop(by).schema
-    return [
-        read_stored(spark, f"{path}/{by}={value}", schema)
-        if f"{by}={value}" in written
-        else empty_table(spark, schema)
-        for value in values
-    ]
+    return list(store_parts(table, scratch_path(table.sparkSession), by, values).values())
 
 
 def _application_folder(spark: SparkSession) -> TemporaryFolder:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lexikin.sources.files import escape_glob
+from lexikin.sources.files import Files, escape_glob
 
 # The tables of a data folder. The first column of each identifies a row or its copies.
 SCHEMAS = {
@@ -53,6 +53,20 @@ def store(table: DataFrame, path: str) -> DataFrame:
     return read_stored(table.sparkSession, path, table.schema)
 
 
+def store_parts(
+    table: DataFrame, path: str, by: str, values: Iterable[str]
+) -> dict[str, DataFrame]:
+    """Write a table split on a column. Return a scan of each value's part, by the part's path."""
+    spark = table.sparkSession
+    table.write.partitionBy(by).parquet(path)
+    schema = table.drop(by).schema
+    written = Files(spark).names(path)
+    parts = [f"{by}={value}" for value in values]
+    for missing in set(parts).difference(written):
+        empty_table(spark, schema).write.parquet(f"{path}/{missing}")
+    return {f"{path}/{part}": read_stored(spark, f"{path}/{part}", schema) for part in parts}
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, which the optimizer recognises as such."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

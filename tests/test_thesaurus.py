@@ -83,6 +83,17 @@ def test_the_thesaurus_breaks_ties_by_name(skewed):
     assert_rows(neighbours.thesaurus(skewed.profiles, 5, 0.1), expected)
 
 
+def test_a_large_group_of_equal_profiles_is_not_paired_up(spark):
+    names = [f"copy{n:05}" for n in range(20_000)]
+    profiles = profiles_of(spark, dict.fromkeys(names, {"f": 1.0, "g": 2.0}))
+    lists = neighbours.thesaurus(profiles, 2, 0.1)
+    assert lists.count() == 2 * len(names)
+    last = [(names[-1], 1, names[0], 1.0), (names[-1], 2, names[1], 1.0)]
+    assert_rows(lists.where(lists.lexeme == names[-1]), last)
+    star = neighbours.connecting_pairs(profiles, neighbours.JACCARD, 0.1)
+    assert_rows(star, [(names[0], name) for name in names[1:]])
+
+
 def test_a_threshold_that_every_pair_reaches_is_refused(skewed):
     with pytest.raises(ValueError, match="threshold"):
         neighbours.similar_pairs(skewed.profiles, neighbours.COSINE, 0)
