@@ -103,11 +103,12 @@ class Stages:
     def count_all(self, observations: DataFrame) -> None:
         """Stages 2 to 4 from one evaluation of the observations, side by side where they can."""
         stored = materialize(observations)
-        together(
-            self.spark,
-            lambda: (self.count_pairs(stored), self.count_features()),
-            lambda: self.count_lexemes(stored),
-        )
+
+        def count_arcs() -> None:
+            self.count_pairs(stored)
+            self.count_features()
+
+        together(self.spark, count_arcs, lambda: self.count_lexemes(stored))
 
     def join_lexeme_counts(self) -> DataFrame:
         """Stage 5: each co-occurrence with the count of its lexeme."""

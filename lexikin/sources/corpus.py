@@ -3,11 +3,12 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexikin.sources.files import Files, escape_glob
-from lexikin.sources.tables import empty_table, name_table
+from lexikin.sources.tables import empty_table
 
 # How every sequence file begins: a tag and the version of the format.
 SEQUENCE_FILE_MAGIC = b"SEQ\x06"
@@ -49,7 +50,7 @@ def measure_paths(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     if not paths:
         return empty_table(spark, "name string, n_lines bigint, n_bytes bigint")
     files = Files(spark)
-    locations = [[name, files.qualified(path)] for name, path in paths.items()]
+    listed = pa.table({"name": list(paths), "location": list(map(files.qualified, paths.values()))})
     per_file = (
         read_corpus(spark, list(paths.values()))
         .groupBy("file")
@@ -57,8 +58,7 @@ def measure_paths(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     )
     itself_or_folder = F.explode(F.array("file", F.regexp_replace("file", "/[^/]*$", "")))
     return (
-        name_table(spark, "entry", locations)
-        .selectExpr("entry[0] AS name", "entry[1] AS location")
+        spark.createDataFrame(listed)
         .join(per_file.withColumn("location", itself_or_folder), "location", "left")
         .groupBy("name")
         .agg(*[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("n_lines", "n_bytes")])

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lexikin.sources.journal import Journal, new_folder_name
+from lexikin.sources.journal import Journal, folders_besides, new_folder_name
 from lexikin.sources.tables import read_stored
 
 PARTS_PER_MERGE = 8
@@ -66,6 +66,11 @@ class VersionedTable:
         """Make these rows the whole table."""
         self._publish(rows, 0, [], {})
 
+    def superseded_folders(self) -> list[str]:
+        """The parts that are not in the current table. Removing them is up to the owner."""
+        current = [part["name"] for part in self._journal.latest.get("parts", [])]
+        return folders_besides(self.spark, self.folder, "part", current)
+
     def _publish(self, rows: DataFrame, upserts: int, kept: list[dict], applied: dict) -> None:
         name = new_folder_name("part")
         rows.write.partitionBy(self._partition_by).parquet(f"{self.folder}/{name}")

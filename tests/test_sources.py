@@ -113,6 +113,7 @@ def test_upserts_apply_once_and_survive_compaction(spark, tmp_path, monkeypatch)
     final = open_sums(spark, tmp_path).read()
     assert_rows(final, [("all", 5), *[(f"own {number}", 1) for number in range(5)]])
     assert len({Path(name).parent for name in final.inputFiles()}) == 2
+    assert len(open_sums(spark, tmp_path).superseded_folders()) == 3
 
 
 def test_a_failed_change_leaves_the_last_state_and_can_be_repeated(spark, tmp_path):
