@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexikin.session import shuffle_partitions
-from lexikin.sources.scratch import materialize
+from lexikin.sources.scratch import materialize, release
 
 DAMPING = 0.85
 EDGES_PER_BAND = 4096
@@ -18,29 +18,43 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``lexeme`` of ``nodes`` with its ``component`` and ``component_size``.
 
     Edges are undirected rows of ``l1, l2``, and a component is named after its smallest lexeme.
-    Large-star and small-star steps alternate until every component is a star (Kiveris et al.,
-    "Connected components in MapReduce and beyond", 2014). The number of steps grows with the
-    logarithm of the longest chain, and the number of edges never grows.
     """
-    links = materialize(
-        edges.where("l1 != l2")
-        .selectExpr("greatest(l1, l2) AS child", "least(l1, l2) AS parent")
-        .distinct()
-    )
-    while True:
-        parents = _smallest_parents(links)
-        if parents.where("n_links > 1").isEmpty():
-            break
-        links = _small_star(_large_star(links, parents))
+    links = component_stars(edges.select("l1", "l2"))
     members = materialize(
         nodes.join(links, F.col("lexeme") == F.col("child"), "left").selectExpr(
             "lexeme", "coalesce(parent, lexeme) AS component"
         )
     )
+    release(links)
     sizes = materialize(members.groupBy("component").agg(F.count("*").alias("component_size")))
     return members.join(sizes, "component").select("lexeme", "component", "component_size")
 
 
+def component_stars(edges: DataFrame) -> DataFrame:
+    """Link each node, as ``child``, to the smallest node of its component, as ``parent``.
+
+    Edges are undirected rows of two columns. The smallest node itself has no row. Large-star and
+    small-star steps alternate until every component is a star (Kiveris et al., "Connected
+    components in MapReduce and beyond", 2014). The number of steps grows with the logarithm of
+    the longest chain, and the number of edges never grows.
+    """
+    links = materialize(
+        edges.toDF("a", "b")
+        .where("a != b")
+        .selectExpr("greatest(a, b) AS child", "least(a, b) AS parent")
+        .distinct()
+    )
+    while True:
+        parents = _smallest_parents(links)
+        if parents.where("n_links > 1").isEmpty():
+            release(parents)
+            return links
+        handed = _large_star(links, parents)
+        release(links, parents)
+        links = _small_star(handed)
+        release(handed)
+
+
 def _smallest_parents(links: DataFrame) -> DataFrame:
     """For each node with a parent: the ``smallest``, and its ``n_links`` in either direction."""
     ends = links.selectExpr("stack(2, child, parent, parent, null) AS (node, parent)")
@@ -58,9 +72,14 @@ def _large_star(links: DataFrame, parents: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and its other parents, to its smallest parent."""
-    joined = links.join(_smallest_parents(links), F.col("child") == F.col("node"))
-    relinked = joined.selectExpr("if(parent = smallest, child, parent)", "smallest")
-    return materialize(relinked.toDF("child", "parent").distinct())
+    parents = _smallest_parents(links)
+    relinked = materialize(
+        links.join(parents, F.col("child") == F.col("node"))
+        .selectExpr("if(parent = smallest, child, parent) AS child", "smallest AS parent")
+        .distinct()
+    )
+    release(parents)
+    return relinked
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float = DAMPING) -> DataFrame:
@@ -82,7 +101,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = DAMPING) -> Da
     try:
         scores = nodes.select("lexeme", "n_bands", F.lit(1 / n_nodes).alias("score"))
         for _ in range(iterations):
-            scores = _pass_scores_on(scores, transitions, n_nodes, damping)
+            earlier, scores = scores, _pass_scores_on(scores, transitions, n_nodes, damping)
+            release(earlier)
     finally:
         transitions.unpersist()
     return scores.select("lexeme", "score")

@@ -80,15 +80,17 @@ class Files:
 
 
 class TemporaryFolder:
-    """A new, uniquely named folder. It is removed on request, or else when the JVM exits."""
+    """A folder with a new, unique name, which comes into being when it is first written to."""
 
     def __init__(self, spark: SparkSession, parent: str):
         self.path = f"{parent.rstrip('/')}/lexikin-{uuid.uuid4().hex}"
         self._file_system, self._location = Files(spark)._resolve(self.path)
+
+    def remove_on_exit(self) -> None:
+        """Make the folder now, and have it removed when the JVM exits."""
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         """Remove the folder and everything that was written into it."""
-        self._file_system.cancelDeleteOnExit(self._location)
         self._file_system.delete(self._location, True)

@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,12 +24,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _lock = Lock()
 _application_folders: dict[tuple[str, str | None], TemporaryFolder] = {}
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, name: str = "table") -> str:
     """A new path on shared storage that lasts until the application or ``scratch_scope`` ends."""
-    folder = _scoped_folder.get() or _application_folder(spark)
-    return f"{folder.path}/{name}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark).path}/{name}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -45,7 +46,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table now and return a scan of the stored result."""
-    return store(table, scratch_path(table.sparkSession))
+    folder = TemporaryFolder(table.sparkSession, _current_folder(table.sparkSession).path)
+    stored = store(table, folder.path)
+    _table_folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that ``materialize`` returned. Any other table is left alone."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            folder.remove()
 
 
 def materialize_parts(table: DataFrame, by: str, values: Sequence[str]) -> list[DataFrame]:
@@ -53,6 +64,10 @@ def materialize_parts(table: DataFrame, by: str, values: Sequence[str]) -> list[
     return list(store_parts(table, scratch_path(table.sparkSession), by, values).values())
 
 
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    return _scoped_folder.get() or _application_folder(spark)
+
+
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -60,10 +75,11 @@ def _application_folder(spark: SparkSession) -> TemporaryFolder:
     with _lock:
         if key not in _application_folders:
             _application_folders[key] = TemporaryFolder(spark, shared or _local_folder(spark))
+            _application_folders[key].remove_on_exit()
         return _application_folders[key]
 
 
 def _local_folder(spark: SparkSession) -> str:
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     return f"file:{tempfile.gettempdir()}"
