@@ -7,17 +7,28 @@ The folder holds Parquet tables: ``documents`` (doc_id, text, source), ``labels`
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexikin.llm.approximate_search import ListIndex
 from lexikin.llm.chats import format_chats
+from lexikin.llm.encoding import token_pieces
+from lexikin.llm.exact_search import NormIndex
+from lexikin.llm.jaccard_join import JaccardJoin
 from lexikin.llm.licences import scan_licences
 from lexikin.llm.mixing import Mix, plan_mix
+from lexikin.llm.packing import pack_pieces
+from lexikin.llm.ppm import train_ppm
 from lexikin.llm.quality import QualityRanking, rank_quality
+from lexikin.llm.scoring import score_texts, train_unigrams
+from lexikin.llm.search import usable_vectors
 from lexikin.llm.token_counts import count_tokens
 from lexikin.sources.files import escape_glob
 
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
+PACKING_TOKENIZER = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 2048
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
+QUANTISATION_STEPS = 1024
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +38,34 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_splices", "n_widenings")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each text by partial matching and by word frequencies, learnt from nine in ten."""
+    documents = read(spark, data_dir, "documents")
+    training = documents.where(~_held_out(10))
+    models = {"words": train_unigrams(training), "bytes": train_ppm(training)}
+    return score_texts(documents, models).select(
+        "doc_id",
+        _held_out(10),
+        F.col("words.n_keys").alias("n_tokens"),
+        "words.n_known",
+        F.lit(models["words"].n_trained).cast("long").alias("train_tokens"),
+        F.col("words.log10_p").alias("base_score"),
+        F.col("bytes.log10_p").alias("score"),
+        F.expr("-bytes.log10_p * log2(10) / bytes.n_keys AS bits_per_byte"),
+    )
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find about the 20 largest inner products of every twentieth vector with all others."""
+    vectors = read(spark, data_dir, "embeddings")
+    return ListIndex(vectors).search(vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connect the documents whose sets of 4-word shingles have a Jaccard similarity of 0.85."""
+    return JaccardJoin(read(spark, data_dir, "documents"), width=4, threshold=0.85).classes()
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words a mix as large as the corpus takes from each document."""
     return standard_mix(read(spark, data_dir, "documents")).report().drop("budget")
@@ -37,12 +76,24 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_chats(read(spark, data_dir, "conversations"))
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell where each piece of each document lies in the training sequences."""
+    return standard_packing(read(spark, data_dir, "documents"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document's quality, having learnt from four fifths of the labels."""
     scores = standard_ranking(read(spark, data_dir, "documents"), data_dir).scores()
     return scores.select("doc_id", _held_out(5), "score", "predicted", "utility")
 
 
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the 10 largest inner products of every hundredth quantised vector with all others."""
+    quantised = F.transform("embedding", lambda x: F.floor(x * QUANTISATION_STEPS))
+    vectors = usable_vectors(read(spark, data_dir, "embeddings")).withColumn("embedding", quantised)
+    return NormIndex(vectors).search(vectors.where("vec_id % 100 = 0"), k=10)
+
+
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the licences whose notices or terms each document holds."""
     return scan_licences(read(spark, data_dir, "documents"))
@@ -58,6 +109,12 @@ def standard_mix(documents: DataFrame) -> Mix:
     return plan_mix(documents, SOURCE_WEIGHTS, max_epochs=MAX_EPOCHS)
 
 
+def standard_packing(documents: DataFrame) -> DataFrame:
+    """The placed pieces of the documents, each with a checksum in place of its ids."""
+    pieces = token_pieces(documents, PACKING_TOKENIZER, SEQUENCE_TOKENS)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
 def standard_ranking(documents: DataFrame, data_dir: str) -> QualityRanking:
     """The ranking of the documents by those labels of the data folder that are not held out."""
     labels = read(documents.sparkSession, data_dir, "labels")
