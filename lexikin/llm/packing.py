@@ -66,10 +66,11 @@ def pack_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
     Only digests go through the steps. The ids join them when every piece has its place.
     """
     stored = materialize(pieces.selectExpr("doc_id", "length", "ids", "sha2(ids, 256) AS digest"))
+    if not stored.where(F.col("length") > capacity).isEmpty():
+        raise ValueError(f"A piece is longer than the capacity of {capacity}")
     contents = materialize(stored.select("digest", "ids").dropDuplicates(["digest"]))
     return (
         pack_pieces(stored.drop("ids"), capacity)
-        .where("sequence_id IS NOT NULL OR raise_error('A piece is longer than the capacity')")
         .join(contents, "digest")
         .groupBy("sequence_id")
         .agg(F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS pieces"))
