@@ -91,8 +91,7 @@ def block_ends(dimension: int) -> np.ndarray:
 class Side:
     """The queries or the candidates of a tile, with their directions in blocks of columns."""
 
-    def __init__(self, rows: pa.Table):
-        dimension = len(rows["direction"][0])
+    def __init__(self, rows: pa.Table, dimension: int):
         directions, ends = matrix(rows["direction"], dimension), block_ends(dimension)
         self.rows = rows
         self.ids, self.norms = rows["vec_id"].to_numpy(), rows["norm"].to_numpy()
@@ -105,10 +104,12 @@ class Tile:
     """A band of queries against a shard, with the best ``k`` of each query so far."""
 
     def __init__(self, queries: pa.Table, candidates: pa.Table, k: int):
-        self.queries, self.candidates, self._k = Side(queries), Side(candidates), k
+        dimension = len(queries["direction"][0])
+        self.queries, self.candidates = Side(queries, dimension), Side(candidates, dimension)
+        self._k = k
         self.floors = queries["floor"].fill_null(-np.inf).to_numpy().copy()
         # More than single precision can lose in a cosine.
-        self._rounding = 4 * np.finfo(np.float32).eps * (self.queries.vectors.shape[1] + 8)
+        self._rounding = 4 * np.finfo(np.float32).eps * (dimension + 8)
         self._best = (np.zeros(0, int), np.zeros(0, int), np.zeros(0, self.queries.vectors.dtype))
 
     def scan(self, asking: np.ndarray, chunk: np.ndarray, stays: Test) -> None:
