@@ -216,6 +216,7 @@ def _quantile_cut(
     shares = np.r_[0, np.cumsum(n_documents)] / n_documents.sum()
     if reject_share is None:
         errors = np.r_[0, np.cumsum(net_good)]
-        reject_share = shares[errors.argmin()]
+        best = np.flatnonzero(errors == errors.min())
+        reject_share = shares[best[len(best) // 2]] if net_good.min() < 0 else 0
     chosen = np.searchsorted(shares, max(reject_share, 0), side="right") - 1
     return float(cuts[chosen]), float(shares[chosen])
