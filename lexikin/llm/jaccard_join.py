@@ -7,11 +7,14 @@ are filtered by prefix, size and position, then expanded to pairs of members, wh
 their whole sets. Shingles that a single text holds match nothing, so prefixes that differ only in
 those count as equal, and a text whose prefix holds no others is done at once.
 
-Classes do not need every link. A first pass tries one partner for each prefix shingle, which
-connects a family of near copies with as many comparisons as it has members. The join then looks
+Classes do not need every link. A first pass tries the most central text of each prefix shingle,
+which connects most of a family of near copies with as many comparisons as it has members. While
+many texts stay outside, each tries a few random partners. The complete join comes last, and looks
 only at pairs that are not connected yet.
 """
 
+import itertools
+import math
 from fractions import Fraction
 from functools import cached_property
 
@@ -30,6 +33,12 @@ from lexikin.sources.scratch import release
 SHINGLE_WORDS = 5
 MIN_JACCARD = 0.8
 
+# In a random pass, a text meets about so many outsiders under each shingle.
+RANDOM_PARTNERS = 16
+
+# Random passes go on while each leaves no more than this share of the outsiders.
+USEFUL_PASS = 0.75
+
 
 class JaccardJoin:
     """The documents' shingle sets, stored and ready to be joined with each other.
@@ -88,7 +97,7 @@ class JaccardJoin:
         pairs = _expanded(group_pairs, members).where("group_a != group_b OR text_id_a < text_id_b")
         names = settle(self._texts().select("text_id", "copy_of"))
         return (
-            self._verified(settle(pairs))
+            self._verified(pairs)
             .join(_side(names, "a"), "text_id_a")
             .join(_side(names, "b"), "text_id_b")
             .selectExpr("sort_array(array(copy_of_a, copy_of_b)) AS ids", "jaccard")
@@ -123,58 +132,79 @@ class JaccardJoin:
 
     def _stars(self) -> DataFrame:
         """The components of the texts: from the likely links first, then from all missing ones."""
-        ends = ["text_id_a", "text_id_b"]
-        tried = self._likely_pairs()
-        stars = component_stars(self._verified(tried).select(*ends))
-        untried = settle(self._pairs_across(stars).join(tried, ends, "left_anti"))
-        further = self._verified(untried).select(*ends)
-        return stars if further.isEmpty() else component_stars(further.union(stars))
-
-    def _likely_pairs(self) -> DataFrame:
-        """Pair members with their leader, and leaders with whoever has a prefix shingle first."""
+        stars = component_stars(self._verified(self._central_pairs()).drop("jaccard"))
+        n_before = math.inf
+        for seed in itertools.count():
+            classified = _with_classes(self._linkable.drop("shared"), stars)
+            members = settle(classified.withColumn("group", F.xxhash64("group", "class")))
+            contested = self._contested(members)
+            crowded = contested.where(F.col("n_outside") > RANDOM_PARTNERS)
+            n_outside = crowded.agg(F.sum("n_outside")).first()[0]
+            if not n_outside or n_outside > USEFUL_PASS * n_before:
+                break
+            links = self._verified(self._random_pairs(members, crowded, seed)).drop("jaccard")
+            if links.isEmpty():
+                break
+            release(members, contested)
+            stars, n_before = component_stars(links.union(stars)), n_outside
+        group_pairs = self._pairs_across(_postings(_groups(members)).join(contested, "shingle"))
+        links = self._verified(_expanded(group_pairs, members)).drop("jaccard")
+        return stars if links.isEmpty() else component_stars(links.union(stars))
+
+    def _central_pairs(self) -> DataFrame:
+        """Pair members with their leader, and leaders with the most central of each shingle."""
         members = self._linkable.drop("shared")
         groups = _groups(members)
         postings = _postings(groups).drop("group")
-        first = "max(struct(rest / size, text_id, size, rest)) AS first"
-        firsts = settle(
+        centres = settle(
             postings.groupBy("shingle")
-            .agg(F.expr(first), F.count("*").alias("n_groups"))
+            .agg(F.expr("max(struct(centrality, text_id, size, rest))"), F.count("*"))
+            .toDF("shingle", "centre", "n_groups")
             .where("n_groups > 1")
-            .select("shingle", "first.text_id", "first.size", "first.rest")
+            .select("shingle", "centre.*")
         )
-        between = _side(postings, "a", "shingle").join(_side(firsts, "b", "shingle"), "shingle")
+        between = _side(postings, "a", "shingle").join(_side(centres, "b", "shingle"), "shingle")
         within = _side(members, "a", "group").join(_side(groups, "b", "group"), "group")
         pairs = settle(_ordered(between.where(self._may_link())).union(_ordered(within)).distinct())
-        release(groups, firsts)
+        release(groups, centres)
         return pairs
 
-    def _pairs_across(self, stars: DataFrame) -> DataFrame:
-        """All candidates from different classes. A shingle's largest class never meets itself."""
-        classified = _with_classes(self._linkable.drop("shared"), stars)
-        members = settle(classified.withColumn("group", F.xxhash64("group", "class")))
-        groups = _groups(members)
-        contested = settle(
-            _postings(groups)
+    def _contested(self, members: DataFrame) -> DataFrame:
+        """The shingles of several classes, with the ``largest`` and the promising texts outside."""
+        return settle(
+            _postings(members)
             .groupBy("shingle", "class")
-            .agg(F.expr("count(*) AS n_groups"), F.expr("min(size) AS size"))
+            .agg(F.count_if(self._is_promising()), F.count("*"), F.min("size"))
+            .toDF("shingle", "class", "n_promising", "n_texts", "size")
             .groupBy("shingle")
             .agg(
-                F.expr("max_by(class, struct(n_groups, class)) AS largest"),
+                F.expr("max_by(class, struct(n_promising, n_texts, class)) AS largest"),
+                F.expr("sum(n_promising) - max(n_promising) AS n_outside"),
                 F.expr("min(size) AS least_size"),
                 F.expr("count(*) AS n_classes"),
             )
             .where("n_classes > 1")
         )
+
+    def _random_pairs(self, members: DataFrame, crowded: DataFrame, seed: int) -> DataFrame:
+        """The texts that meet when those of each crowded shingle are dealt into small parts."""
+        lot = f"xxhash64({seed}, shingle, text_id)"
+        part = F.expr(f"xxhash64(shingle, pmod({lot}, ceil(n_outside / {RANDOM_PARTNERS})))")
+        postings = _postings(members).where(self._is_promising()).join(crowded, "shingle")
+        split = postings.withColumns({"shingle": part, "group": F.col("text_id")})
+        return self._pairs_across(split).toDF("text_id_a", "text_id_b")
+
+    def _pairs_across(self, contested_postings: DataFrame) -> DataFrame:
+        """Candidate groups of different classes. A shingle's largest class never meets itself."""
         postings = settle(
-            _postings(groups)
-            .join(contested, "shingle")
-            .where(self._is_enough("rest", "size + least_size"))
-            .selectExpr("shingle", "group", "class", "size", "rest", "class = largest AS in_largest")
+            contested_postings.where(self._is_enough("rest", "size + least_size")).selectExpr(
+                "shingle", "group", "class", "size", "rest", "class = largest AS in_largest"
+            )
         )
         is_across = F.expr("in_largest_b OR class_a < class_b")
-        group_pairs = self._group_pairs(postings.where("NOT in_largest"), postings, is_across)
-        release(groups, contested, postings)
-        return _ordered(_expanded(group_pairs, members))
+        pairs = self._group_pairs(postings.where("NOT in_largest"), postings, is_across)
+        release(postings)
+        return pairs
 
     def _group_pairs(self, left: DataFrame, right: DataFrame, wanted: Column) -> DataFrame:
         """The wanted pairs of groups that share a shingle early enough for their sizes."""
@@ -186,7 +216,8 @@ class JaccardJoin:
         """The pairs of texts whose whole sets reach the threshold, with their ``jaccard``."""
         sets = self._linkable.select("text_id", "size", "shared")
         return settle(
-            pairs.join(_side(sets, "a"), "text_id_a")
+            pairs.select("text_id_a", "text_id_b")
+            .join(_side(sets, "a"), "text_id_a")
             .join(_side(sets, "b"), "text_id_b")
             .withColumn("common", F.size(F.array_intersect("shared_a", "shared_b")))
             .where(self._is_enough("common", "size_a + size_b"))
@@ -197,14 +228,19 @@ class JaccardJoin:
         """Whether enough is left of both sets from the first shingle that they share."""
         return self._is_enough("least(rest_a, rest_b)", "size_a + size_b")
 
+    def _is_promising(self) -> Column:
+        """Whether a posting comes early enough in its set to link it with one of equal size."""
+        return self._is_enough("rest", "2 * size")
+
     def _is_enough(self, overlap: str, sizes: str) -> Column:
         return F.expr(f"{self._above + self._below}L * {overlap} >= {self._above}L * ({sizes})")
 
 
 def _groups(members: DataFrame) -> DataFrame:
-    """One row for each group, with the ``text_id`` of its leader."""
-    keys = members.drop("text_id").columns
-    return settle(members.groupBy(*keys).agg(F.min("text_id").alias("text_id")))
+    """One row for each group, with the ``text_id`` of its leader: the most central member."""
+    keys = members.drop("centrality", "text_id").columns
+    leader = F.expr("max(struct(centrality, text_id)) AS leader")
+    return settle(members.groupBy(*keys).agg(leader).select(*keys, "leader.*"))
 
 
 def _postings(groups: DataFrame) -> DataFrame:

@@ -49,6 +49,8 @@ def ranked_sets(dealt: TextBlocks, width: int, min_shared: float) -> DataFrame:
 
     ``shared`` lists the shingles that other texts may hold too, by the number of texts that do and
     then by hash. It is empty if they are less than the share ``min_shared`` of the set.
+    ``centrality``, the mean logarithm of those numbers, is highest at the heart of a family of
+    near copies.
 
     Shingles are counted under their bucket and 32 further bits. The few that fall together seem
     more common than they are, which changes their order but hides no overlap.
@@ -80,12 +82,13 @@ def ranked_sets(dealt: TextBlocks, width: int, min_shared: float) -> DataFrame:
                 "text_id": next_id + np.arange(len(rows)),
                 "size": sizes,
                 "shared": list_array(shingles[kept[order]], n_shared),
+                "centrality": segment_sums(np.log(counts[kept]), n_shared) / np.maximum(sizes, 1),
             }
             next_id += len(rows)
 
     lists = "keys array<int>, counts array<int>"
     replies = dealt.send(counted, lists).applyInArrow(_repeated, f"{ADDRESS}, {lists}")
-    schema = "digest binary, text_id long, size long, shared array<long>"
+    schema = "digest binary, text_id long, size long, shared array<long>, centrality double"
     return dealt.receive(replies, ranked, schema)
 
 

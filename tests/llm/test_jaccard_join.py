@@ -57,11 +57,13 @@ def test_classes_links_and_survivors_are_exact(spark, width, percent):
     assert_rows(join.keep_one(given), [row for row in given.collect() if row.doc_id in firsts])
 
 
-def test_a_large_family_of_near_copies_takes_few_comparisons(spark, monkeypatch):
+def test_a_large_family_without_a_common_centre_takes_few_comparisons(spark, monkeypatch):
+    """Copies with two edits link only to the few copies whose edit lies beside one of theirs."""
     rng = random.Random(5)
-    base = prose(rng, 300, 10**6).split()
-    edits = [rng.randrange(300) for _ in range(1500)]
-    rows = [(n, " ".join([*base[:at], f"own{n}", *base[at + 1 :]])) for n, at in enumerate(edits)]
+    rows = []
+    for n in range(2400):
+        edits = rng.sample(range(4, 146), 1 + n % 2)
+        rows.append((n, " ".join(f"own{n}" if at in edits else f"w{at}" for at in range(150))))
     compared, verify = [], JaccardJoin._verified
 
     def count_and_verify(join, pairs):
@@ -69,8 +71,9 @@ def test_a_large_family_of_near_copies_takes_few_comparisons(spark, monkeypatch)
         return verify(join, pairs)
 
     monkeypatch.setattr(JaccardJoin, "_verified", count_and_verify)
-    assert {row.component_id for row in JaccardJoin(documents(spark, rows)).classes().collect()} == {0}
-    assert sum(compared) < 20 * len(rows)
+    classes = JaccardJoin(documents(spark, rows), width=4, threshold=0.85).classes()
+    assert {row.component_id for row in classes.collect()} == {0}
+    assert sum(compared) < 0.1 * len(rows) ** 2 / 2
 
 
 def test_repeated_rows_and_rows_without_an_id(spark):
