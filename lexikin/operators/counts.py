@@ -15,10 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexikin.functions.columns import checked_sum, lower_case
+from lexikin.functions.columns import checked_sum
 from lexikin.functions.porter import stem
-from lexikin.operators import arcs
-from lexikin.sources.scratch import materialize_parts
+from lexikin.operators import arcs, dictionary
+from lexikin.sources.scratch import materialize, materialize_parts
 
 TALLY_KEY = ("grain", "lexeme", "feature")
 _GRAINS = ("pairs", "lexemes", "features", "count_all_l", "count_all_f")
@@ -54,40 +54,39 @@ def merge_tokens(
 ) -> DataFrame:
     """Observations from ``arcs.line_tokens``, with aggregates of the caller's choice.
 
-    Tokens are merged as written and stemmed afterwards, so the cost of stemming follows the
-    number of distinct arcs and not the size of the corpus.
+    Tokens are merged as written and stored. Each distinct word is then stemmed once, and the
+    merged tokens look their own and their head's lexeme up in that dictionary.
     """
-
-    def lexeme_of(word: str) -> Column:
-        # Never null, or a later join would push "stem is not null" down to every token.
-        return F.coalesce(stem(lower_case(word) if fold_case else word), F.lit(""))
-
+    merged = materialize(tokens.groupBy(*by, "word", "label", "head_word").agg(*sums))
+    words = merged.selectExpr("stack(2, word, head_word) AS word").dropna()
+    entries = materialize(dictionary.build(words, fold_case))
     return (
-        tokens.groupBy(*by, "word", "label", "head_word")
-        .agg(*sums)
+        merged.join(entries, "word")
+        .join(entries.toDF("head_word", "head"), "head_word", "left")
         .withColumns(
             {
-                "lexeme": lexeme_of("word"),
-                "head": lexeme_of("head_word"),
+                "head": F.coalesce("head", F.lit("")),
                 "kept": F.isnotnull("head_word"),
+                "feature": arcs.feature("lexeme", "label"),
             }
         )
-        .withColumn("feature", arcs.feature("lexeme", "label"))
         .drop("word", "head_word")
     )
 
 
 def observe_parsed(parsed: DataFrame) -> DataFrame:
-    """The observations in the output of ``arcs.parse_lines``, one for each token."""
-    tokens = parsed.select("*", F.posexplode("lexemes").alias("position", "lexeme")).selectExpr(
-        "lexeme",
-        "substring(features[position], length(lexeme) + 2) AS label",
-        "features[position] AS feature",
-        "get(lexemes, heads[position] - 1) AS head",
-        "total_count AS weight",
-        "1L AS n_tokens",
+    """The observations in the output of ``arcs.parse_lines``. Every arc has its ``head``."""
+    tokens = parsed.select("*", F.posexplode("lexemes").alias("position", "lexeme"))
+    return (
+        tokens.groupBy(
+            "lexeme",
+            F.expr("features[position] AS feature"),
+            F.expr("get(lexemes, heads[position] - 1) AS head"),
+        )
+        .agg(checked_sum("total_count").alias("weight"), F.count("*").alias("n_tokens"))
+        .withColumn("label", F.expr("substring(feature, length(lexeme) + 2)"))
+        .withColumn("kept", arcs.is_kept(F.col("head"), F.col("feature")))
     )
-    return tokens.withColumn("kept", arcs.is_kept(F.col("head"), F.col("feature")))
 
 
 def count_words(lines: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lexikin.operators import arcs, associations, counts, gold, similarity, vectors
 from lexikin.operators.counts import Totals
 from lexikin.session import together
-from lexikin.sources import vector_files
+from lexikin.sources import corpus, vector_files
 from lexikin.sources.files import Files, escape_glob
 from lexikin.sources.scratch import materialize
 from lexikin.sources.tables import store, store_parts
@@ -18,6 +18,8 @@ from lexikin.sources.tables import store, store_parts
 LINES = "1_lines"
 PARSED_LINES = f"{LINES}/status=parsed"
 REJECTED_LINES = f"{LINES}/status=quarantined"
+QUARANTINE = "quarantine"
+MERGED_TOKENS = "merged_tokens"
 PAIR_COUNTS = "2_lexeme_feature_counts"
 FEATURE_COUNTS = "3_feature_counts"
 LEXEME_COUNTS = "4_lexeme_counts"
@@ -26,7 +28,6 @@ ASSOCIATIONS = "6_associations"
 GOLD_VECTORS = "7_gold_vectors"
 SIMILARITIES = "8_pair_similarities"
 GOLD_PAIRS = "gold_pairs"
-VECTOR_FILES = "pair_vectors"
 UNWRITABLE_PAIRS = "unwritable_pairs"
 TOTAL = "totals/{}.txt"
 
@@ -56,20 +57,18 @@ class Stages:
         return self._scans[name]
 
     def read_total(self, name: str) -> int:
-        """The number in the side file of ``count_all_l`` or ``count_all_f``."""
+        """The number in the side file of a total, such as ``count_all_l`` or ``count_all_f``."""
         return int(self._files.read_text(self.locations[TOTAL.format(name)]))
 
     def write_total(self, name: str, total: int) -> None:
-        """Store a corpus total as a side file with one number."""
+        """Store a total as a side file with one number."""
         self._write(TOTAL.format(name), lambda path: self._files.write_text(path, f"{total}\n"))
 
-    def reformat(self, lines: DataFrame, strict: bool = False) -> DataFrame:
+    def reformat(self, lines: DataFrame) -> DataFrame:
         """Stage 1: the parsed lines, grouped by root, and a quarantine of the others.
 
-        A hot root is split over several files. With ``strict``, the lines are checked beforehand.
+        A hot root is split over several files.
         """
-        if strict:
-            arcs.raise_on_fatal_line(arcs.rejected_lines(lines))
         by_root = (
             arcs.parse_or_reject(lines)
             .hint("rebalance", "root")
@@ -81,6 +80,24 @@ class Stages:
             self.locations[name], self._scans[name] = path, scan
         return self.read(PARSED_LINES).drop("line", "reason")
 
+    def reformat_files(self, lines: DataFrame, strict: bool = False) -> None:
+        """Stage 1 for ``corpus.read_files``, with the file and line number of each rejected line.
+
+        With ``strict``, the first line of broken structure fails the stage.
+        """
+        self.reformat(lines)
+        rejected = self.read(REJECTED_LINES)
+        located = corpus.with_line_numbers(
+            rejected.select(*lines.columns, "reason"), self.read(PARSED_LINES).union(rejected)
+        )
+        quarantine = self._store(located, QUARANTINE)
+        if strict:
+            arcs.raise_on_fatal_line(quarantine)
+
+    def merge_tokens(self) -> DataFrame:
+        """The one pass over the parsed lines that feeds stages 2 and 4."""
+        return self._store(counts.observe_parsed(self.read(PARSED_LINES)), MERGED_TOKENS)
+
     def count_pairs(self, observations: DataFrame) -> DataFrame:
         """Stage 2: the count of each lexeme with each feature."""
         pairs = counts.count_pairs(observations).sortWithinPartitions("lexeme", "feature")
@@ -125,7 +142,7 @@ class Stages:
 
     def store_gold_pairs(self, gold_lines: DataFrame) -> DataFrame:
         """The distinct stem pairs of the legal gold lines, for the last two stages."""
-        gold.report_illegal_lines(gold_lines)
+        self.write_total("illegal_gold_lines", gold.report_illegal_lines(gold_lines))
         return self._store(gold.distinct_pairs(gold.parse_gold(gold_lines)), GOLD_PAIRS)
 
     def build_vectors(self, measured: DataFrame) -> DataFrame:
@@ -139,11 +156,11 @@ class Stages:
         compared = similarity.compare_vectors(self.read(GOLD_PAIRS), materialize(entries))
         return self._store(compared, SIMILARITIES)
 
-    def export_vectors(self) -> None:
+    def export_vectors(self, folder: str) -> None:
         """Write the similarities as text, setting aside the pairs that a line cannot name."""
         compared = self.read(SIMILARITIES)
         self._store(compared.where(~vector_files.is_writable_pair()), UNWRITABLE_PAIRS)
-        self._write(VECTOR_FILES, lambda path: vector_files.write_vector_folder(compared, path))
+        vector_files.write_vector_folder(compared, folder)
 
     def _store(self, table: DataFrame, name: str) -> DataFrame:
         self._scans[name] = self._write(name, lambda path: store(table, path))

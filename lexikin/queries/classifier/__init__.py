@@ -24,7 +24,9 @@ def cv_predictions(spark: SparkSession, data_dir: str, model: str = "random_fore
     return validation.cross_validate(data, models.MODELS[model])
 
 
-def holdout_predictions(spark: SparkSession, data_dir: str, max_listed: int = 1400) -> DataFrame:
+def holdout_predictions(
+    spark: SparkSession, data_dir: str, max_listed: int = validation.HOLDOUT_ROWS
+) -> DataFrame:
     """Train on the last nine tenths of the rows, and list the first predictions for inspection."""
     return validation.hold_out_first_rows(inputs.vector_training_data(spark, data_dir), max_listed)
 

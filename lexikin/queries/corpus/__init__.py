@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lexikin.functions.columns import checked_sum
 from lexikin.functions.porter import stem
-from lexikin.operators import arcs, counts, history
+from lexikin.operators import arcs, counts, dictionary, history
 from lexikin.queries import inputs
 from lexikin.sources.scratch import materialize
 from lexikin.sources.tables import read_table, store
@@ -94,13 +94,9 @@ def arcs_by_root(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lexeme_dictionary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the lexeme of every written word of the corpus."""
-    words = (
-        arcs.line_tokens(arcs.valid_lines(inputs.corpus_lines(spark, data_dir)))
-        .selectExpr("stack(2, word, head_field) AS word")
-        .distinct()
-    )
+    words = dictionary.written_words(inputs.corpus_lines(spark, data_dir))
     path = f"{inputs.output_folder(spark, output)}/lexeme_dictionary"
-    return store(words.withColumn("lexeme", stem("word")), path)
+    return store(dictionary.build(words), path)
 
 
 def stem_classes(spark: SparkSession, data_dir: str) -> DataFrame:

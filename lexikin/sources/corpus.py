@@ -4,9 +4,10 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexikin.session import run_concurrently
 from lexikin.sources.files import Files, escape_glob
 from lexikin.sources.tables import empty_table
 
@@ -14,52 +15,102 @@ from lexikin.sources.tables import empty_table
 SEQUENCE_FILE_MAGIC = b"SEQ\x06"
 
 
+class UnknownPathsError(FileNotFoundError):
+    """Some of the listed ``paths`` lead to no file."""
+
+    def __init__(self, paths: Sequence[str]):
+        super().__init__(f"Unknown input paths: {', '.join(paths)}")
+        self.paths = paths
+
+
 def split_path_list(listing: str) -> list[str]:
-    """The distinct paths of a comma-separated list, sorted. Empty pieces are dropped."""
-    return sorted(set(listing.split(",")) - {""})
+    """The distinct paths of a comma-separated list, in its order. Empty pieces are dropped."""
+    return [path for path in dict.fromkeys(listing.split(",")) if path]
 
 
 def require_paths(spark: SparkSession, paths: Sequence[str]) -> None:
-    """Raise ``FileNotFoundError``, naming every path that does not exist, if there is one."""
+    """Raise ``UnknownPathsError``, naming every path that does not exist, if there is one."""
     files = Files(spark)
     unknown = [path for path in paths if not files.exists(path)]
     if unknown:
-        raise FileNotFoundError(f"Unknown input paths: {', '.join(unknown)}")
+        raise UnknownPathsError(unknown)
 
 
-def read_corpus(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read many corpus paths as one table of ``file``, ``line_id`` and ``line``.
+def find_files(spark: SparkSession, paths: Sequence[str], patterns: bool = True) -> dict[str, str]:
+    """Each of the ``Files.data_files`` of the paths once, with its format: "sequence" or "text".
 
-    A path is a file, or a folder of files in one format, which is told from the first bytes.
-    ``line_id`` is the key of a record in a sequence file, and rises along a text file.
+    A path or pattern that leads to no file is an ``UnknownPathsError``.
     """
     if not paths:
         raise ValueError("The list of corpus paths is empty")
-    require_paths(spark, paths)
     files = Files(spark)
-    paths_by_reader = {}
-    for path in paths:
-        is_sequence = files.leading_bytes(path, len(SEQUENCE_FILE_MAGIC)) == SEQUENCE_FILE_MAGIC
-        reader = _read_sequence_files if is_sequence else _read_text_files
-        paths_by_reader.setdefault(reader, []).append(escape_glob(path))
-    return reduce(DataFrame.union, [read(spark, own) for read, own in paths_by_reader.items()])
+    found = run_concurrently(spark, lambda path: files.data_files(path, patterns), paths)
+    if unknown := [path for path, own in zip(paths, found) if not own]:
+        raise UnknownPathsError(unknown)
+
+    def format_of(file: str) -> str:
+        start = files.leading_bytes(file, len(SEQUENCE_FILE_MAGIC))
+        return "sequence" if start == SEQUENCE_FILE_MAGIC else "text"
+
+    distinct = sorted(set().union(*found))
+    return dict(zip(distinct, run_concurrently(spark, format_of, distinct)))
+
+
+def read_corpus(spark: SparkSession, paths: Sequence[str], patterns: bool = True) -> DataFrame:
+    """Read files, folders of any depth and wildcard patterns as one table; see ``read_files``."""
+    return read_files(spark, find_files(spark, paths, patterns))
+
+
+def read_files(spark: SparkSession, formats: Mapping[str, str]) -> DataFrame:
+    """Read each file in its own format, as rows of ``file``, ``split``, ``row_id`` and ``line``.
+
+    The two numbers put a file's lines in order; ``with_line_numbers`` turns them into positions.
+    ``line_id`` is the key of a record in a sequence file, and null in a text file.
+    """
+    scans = [
+        read(spark, own)
+        for kind, read in (("sequence", _read_sequence_files), ("text", _read_text_files))
+        if (own := [escape_glob(file) for file in formats if formats[file] == kind])
+    ]
+    return reduce(DataFrame.union, scans)
+
+
+def with_line_numbers(chosen: DataFrame, lines: DataFrame) -> DataFrame:
+    """Some rows of ``read_files``, with their ``line_no`` among all the lines of their file."""
+    splits = lines.groupBy("file", "split").agg(
+        F.count("*").alias("n_lines"), F.min("row_id").alias("first_row_id")
+    )
+    shifts = splits.select("file", "split", line_number_shift().alias("shift"))
+    return chosen.join(shifts, ["file", "split"]).select(
+        "file",
+        F.expr("row_id + shift AS line_no"),
+        *chosen.drop("file", "split", "row_id").columns,
+    )
+
+
+def line_number_shift() -> Column:
+    """What makes a ``row_id`` count from 1 in its file, for splits that know their extent.
+
+    The table has a row for each ``file`` and ``split``, with its ``n_lines`` and ``first_row_id``.
+    """
+    so_far = F.sum("n_lines").over(Window.partitionBy("file").orderBy("split"))
+    return so_far - F.col("n_lines") - F.col("first_row_id") + 1
 
 
 def measure_paths(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """Read named corpus paths as one input; give each ``name``, ``n_lines`` and ``n_bytes``."""
+    """Read named, literal paths as one input; give each ``name``, ``n_lines`` and ``n_bytes``."""
     if not paths:
         return empty_table(spark, "name string, n_lines bigint, n_bytes bigint")
-    files = Files(spark)
-    listed = pa.table({"name": list(paths), "location": list(map(files.qualified, paths.values()))})
     per_file = (
-        read_corpus(spark, list(paths.values()))
+        read_corpus(spark, list(paths.values()), patterns=False)
         .groupBy("file")
         .agg(F.count("*").alias("n_lines"), F.sum(F.octet_length("line")).alias("n_bytes"))
     )
-    itself_or_folder = F.explode(F.array("file", F.regexp_replace("file", "/[^/]*$", "")))
+    files = Files(spark)
+    listed = [{"name": n, "file": file} for n in paths for file in files.data_files(paths[n])]
     return (
-        spark.createDataFrame(listed)
-        .join(per_file.withColumn("location", itself_or_folder), "location", "left")
+        spark.createDataFrame(pa.Table.from_pylist(listed))
+        .join(per_file, "file", "left")
         .groupBy("name")
         .agg(*[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("n_lines", "n_bytes")])
     )
@@ -82,7 +133,9 @@ def write_sequence_files(lines: DataFrame, path: str) -> None:
 def _read_text_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.read.text(paths).select(
         F.expr("url_decode(replace(_metadata.file_path, '+', '%2B')) AS file"),
-        F.monotonically_increasing_id().alias("line_id"),
+        F.expr("_metadata.file_block_start AS split"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.expr("bigint(null) AS line_id"),
         F.col("value").alias("line"),
     )
 
@@ -98,7 +151,13 @@ def _read_sequence_files(spark: SparkSession, paths: list[str]) -> DataFrame:
         converters.stringWritableConverterFn(),
     )
     table = DataFrame(spark._jsparkSession.createDataset(records, encoder).toDF(), spark)
-    return table.selectExpr("input_file_name() AS file", "_1 AS line_id", "_2 AS line")
+    return table.selectExpr(
+        "input_file_name() AS file",
+        "input_file_block_start() AS split",
+        "monotonically_increasing_id() AS row_id",
+        "_1 AS line_id",
+        "_2 AS line",
+    )
 
 
 def _record_type(jvm):

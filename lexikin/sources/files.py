@@ -2,9 +2,12 @@
 
 import re
 import uuid
+from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
 
+_WILDCARD = re.compile(r"[*?\[]")
+
 
 def escape_glob(path: str) -> str:
     """The path in a form that Spark's readers take literally."""
@@ -36,21 +39,53 @@ class Files:
         file_system, location = self._resolve(path)
         return file_system.makeQualified(location).toString()
 
+    def data_files(self, path: str, patterns: bool = False) -> list[str]:
+        """The file at a path, or all files beneath a folder, with qualified paths and in order.
+
+        With ``patterns``, a path that does not exist as it is written may hold shell wildcards,
+        which match within one name. Names that begin with "_" or "." are passed over.
+        """
+        location = self.qualified(path)
+        if self.exists(location):
+            file_system, found = self._resolve(location)
+            matches = {location: file_system.getFileStatus(found).isDirectory()}
+        else:
+            matches = self._matches(location) if patterns and _WILDCARD.search(path) else {}
+        files = []
+        while matches:
+            location, is_folder = matches.popitem()
+            if is_folder:
+                matches |= self._visible(location)
+            elif not _is_hidden(location):
+                files.append(location)
+        return sorted(files)
+
+    def size(self, path: str) -> int:
+        """The number of bytes of a file, or of all files beneath a folder."""
+        file_system, location = self._resolve(path)
+        return file_system.getContentSummary(location).getLength()
+
     def leading_bytes(self, path: str, length: int) -> bytes:
-        """The start of a file, or of the first data file in a folder that is not empty."""
+        """The start of a file."""
+        file_system, location = self._resolve(path)
+        stream = file_system.open(location)
+        try:
+            return bytes(stream.readNBytes(length))
+        finally:
+            stream.close()
+
+    def move(self, path: str, new_path: str) -> None:
+        """Give a file or folder a path that is not taken yet."""
         file_system, location = self._resolve(path)
-        statuses = file_system.listStatusIterator(location)
-        while statuses.hasNext():
-            status = statuses.next()
-            hidden = status.getPath().getName().startswith(("_", "."))
-            if status.isFile() and status.getLen() > 0 and not hidden:
-                return self._read(status.getPath().toString(), length)
-        return b""
+        if self.exists(new_path):
+            raise FileExistsError(f"{new_path} exists already")
+        if not file_system.rename(location, self._hadoop.Path(new_path)):
+            raise OSError(f"Could not move {path} to {new_path}")
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         file_system, location = self._resolve(path)
-        return self._read(path, file_system.getFileStatus(location).getLen()).decode()
+        return self.leading_bytes(path, file_system.getFileStatus(location).getLen()).decode()
 
     def write_text(self, path: str, text: str) -> None:
         """Publish a new small file all at once."""
@@ -66,13 +101,23 @@ class Files:
         if not file_system.rename(draft, location):
             raise OSError(f"Could not publish {path}")
 
-    def _read(self, path: str, length: int) -> bytes:
-        file_system, location = self._resolve(path)
-        stream = file_system.open(location)
-        try:
-            return bytes(stream.readNBytes(length))
-        finally:
-            stream.close()
+    def _matches(self, pattern: str) -> dict[str, bool]:
+        """The paths that a pattern matches, and whether each is a folder."""
+        start = pattern.rindex("/", 0, _WILDCARD.search(pattern).start()) + 1
+        matches = {pattern[:start]: self.exists(pattern[:start])}
+        for name in pattern[start:].split("/"):
+            matches = {
+                path: is_folder
+                for folder in filter(matches.get, matches)
+                for path, is_folder in self._visible(folder).items()
+                if path != folder.rstrip("/") and fnmatchcase(path.rpartition("/")[2], name)
+            }
+        return matches
+
+    def _visible(self, folder: str) -> dict[str, bool]:
+        file_system, location = self._resolve(folder)
+        listed = {s.getPath().toString(): s.isDirectory() for s in file_system.listStatus(location)}
+        return {path: is_folder for path, is_folder in listed.items() if not _is_hidden(path)}
 
     def _resolve(self, path: str):
         location = self._hadoop.Path(path)
@@ -94,3 +139,7 @@ class TemporaryFolder:
     def remove(self) -> None:
         """Remove the folder and everything that was written into it."""
         self._file_system.delete(self._location, True)
+
+
+def _is_hidden(path: str) -> bool:
+    return path.rpartition("/")[2].startswith(("_", "."))

@@ -4,8 +4,11 @@ import math
 import random
 from collections import Counter
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
+from pyspark.ml import Estimator
+from pyspark.ml.feature import SQLTransformer
 
 from lexikin.ml import experiments, folds, metrics, models, validation
 from lexikin.ml.dataset import TrainingData
@@ -13,7 +16,7 @@ from lexikin.operators.similarity import SIMILARITY_COLUMNS
 from lexikin.queries import classifier, training
 from lexikin.queries.runs import corpus_size_comparison
 from lexikin.queries.sql import duckdb_sql
-from tests.support import area_under_curve, assert_rows, run_sql, table
+from tests.support import area_under_curve, assert_rows, run_sql, table, write_table
 
 SCHEMA = "id bigint, label boolean, " + ", ".join(f"{name} double" for name in SIMILARITY_COLUMNS)
 
@@ -203,6 +206,18 @@ def test_requested_pairs_are_scored_like_the_gold_standard(spark, medium_dir):
     assert sum(agreements) > 0.9 * len(agreements)
 
 
+def test_related_requests_score_higher_than_unrelated_ones(spark, medium_dir, tmp_path):
+    pairs = sorted(row[2:5] for row in exact("corpus_training_table", medium_dir))
+    asked = [row for label in (True, False) for row in [p for p in pairs if p[2] == label][:10]]
+    requests = [(n, datetime(2020, 1, 1), *row[:2]) for n, row in enumerate(asked)]
+    write_table(tmp_path / "pair_requests.parquet", "pair_requests", requests)
+    for name in ("arc_lines.parquet", "gold_lines.parquet"):
+        (tmp_path / name).symlink_to(f"{medium_dir}/{name}")
+    answers = classifier.score_pair_requests(spark, str(tmp_path)).collect()
+    scores = [row.p_true for row in sorted(answers)]
+    assert sum(scores[:10]) / 10 > 0.5 > sum(scores[10:]) / 10
+
+
 def test_proposed_pairs_are_new_and_look_related(spark, medium_dir):
     judged = {row[3:5]: row[5] for row in exact("judged_pairs", medium_dir)}
     rows = classifier.discover_related_pairs(spark, medium_dir).collect()
@@ -221,3 +236,27 @@ def test_each_run_is_judged_on_its_own_corpus(spark, awkward_dir):
     assert {name: report.valid_lines for name, report in reports.items()} == valid
     assert reports["nothing"][1:] == (0, 0, 0, *[None] * 9)
     assert_cells_add_up(reports["twice"])
+
+
+def test_a_run_over_all_files_learns_the_sample_tables(spark, medium_dir, tmp_path):
+    paths = ",".join(row[0] for row in run_sql("SELECT path FROM corpus_files", medium_dir)[1])
+    write_table(tmp_path / "run_configs.parquet", "run_configs", [("all", paths)])
+    for name in ("arc_lines.parquet", "gold_lines.parquet", "corpus_files.parquet"):
+        (tmp_path / name).symlink_to(f"{medium_dir}/{name}")
+    (report,) = corpus_size_comparison(spark, str(tmp_path)).collect()
+    assert report.instances >= 1000 and report.kappa >= 0.3
+
+
+def test_a_large_table_trains_in_several_tasks_on_rounded_but_unclamped_values(spark):
+    values = "array(0.1D + 0.2D, 0.3D, 1e39, 2e39, 1.7e308, double('nan'))[int(id % 6)] AS x"
+    rows = spark.range(20_000).selectExpr("id", "id % 2 = 0 AS label", values)
+    seen = []
+
+    class Recorder(Estimator):
+        def _fit(self, examples):
+            seen.extend(examples.selectExpr("spark_partition_id()", "input_x").distinct().collect())
+            return SQLTransformer()
+
+    models.fit(rows, ["id"], [*models.random_forest(["x"])[:-1], Recorder()])
+    assert len({row[0] for row in seen}) == 4
+    assert sorted({row[1] for row in seen}) == pytest.approx([0, 0.3, 1e39, 2e39, 1.7e308])
