@@ -12,8 +12,12 @@ from lexikin import queries
 from lexikin.ml.models import MODELS
 from lexikin.operators.arcs import FatalLineError
 from lexikin.plans.classifier_flow import run_classifier
+from lexikin.plans.flow_reports import analyse_errors, list_holdout
+from lexikin.plans.input_check import check_input_lists
 from lexikin.plans.similarity_flow import FlowError, FlowOutput, SimilarityFlow
+from lexikin.plans.stages import ASSOCIATIONS
 from lexikin.session import get_session
+from lexikin.sources.vector_index import VectorIndex
 from lexikin.streaming import feed, serving
 from lexikin.streaming.job import StreamJob
 
@@ -23,8 +27,13 @@ PLAIN_STREAMS = {
     "hourly-volume": feed.VolumeMonitor,
     "model-metrics": serving.ModelMonitor,
 }
-STREAMS_WITH_TABLE = {"new-lexemes": feed.NewLexemeDetector, "answers": serving.RequestAnswerer}
-SCORING_STREAM = "scores"
+# The jobs that build on something stored, and how each opens it.
+STREAMS_WITH_INPUT = {
+    "new-lexemes": (feed.NewLexemeDetector, lambda spark, path: spark.read.parquet(path)),
+    "answers": (serving.RequestAnswerer, VectorIndex),
+    "scores": (serving.VectorScorer, lambda spark, path: path),
+}
+FLOW_REPORTS = {"errors": analyse_errors, "holdout": list_holdout}
 
 _logger = logging.getLogger("lexikin")
 
@@ -51,6 +60,23 @@ def _flow(options: argparse.Namespace) -> None:
         _logger.info("No longer needed: %s", folder)
 
 
+def _scan(options: argparse.Namespace) -> None:
+    report = check_input_lists(get_session(), [options.corpus]).drop("input_list")
+    for row in report.orderBy("path").toLocalIterator():
+        if row.format is None:
+            raise FlowError(f"No file matches {row.path}")
+        print(json.dumps(row.asDict()))
+
+
+def _report(options: argparse.Namespace) -> None:
+    FLOW_REPORTS[options.kind](get_session(), options.flow, options.gold, options.output).show()
+
+
+def _index(options: argparse.Namespace) -> None:
+    flow = FlowOutput.finished(get_session(), options.flow)
+    VectorIndex.write(flow.stages.read(ASSOCIATIONS), options.output, options.buckets)
+
+
 def _classify(options: argparse.Namespace) -> None:
     spark = get_session()
     vectors = options.vectors or FlowOutput(spark, options.flow).vector_folder()
@@ -66,16 +92,17 @@ def _stream_job(spark: SparkSession, options: argparse.Namespace) -> StreamJob:
         return PLAIN_STREAMS[options.job](spark, options.output)
     if options.using is None:
         raise FlowError(f"The {options.job} job needs --using")
-    if options.job == SCORING_STREAM:
-        return serving.VectorScorer(spark, options.output, options.using)
-    return STREAMS_WITH_TABLE[options.job](spark, options.output, spark.read.parquet(options.using))
+    job, open_input = STREAMS_WITH_INPUT[options.job]
+    return job(spark, options.output, open_input(spark, options.using))
 
 
 def _query(options: argparse.Namespace) -> None:
     query = queries.available()[options.name]
     parameters = dict(options.set)
-    if options.output and "output" in inspect.signature(query).parameters:
+    if options.output:
         parameters["output"] = options.output
+    if unknown := parameters.keys() - inspect.signature(query).parameters:
+        raise FlowError(f"The query {options.name} takes no {', '.join(sorted(unknown))}")
     result = query(get_session(), options.data, **parameters)
     if options.result:
         result.write.parquet(options.result)
@@ -101,13 +128,30 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     flow = commands.add_parser("flow", help="from corpus files to 24 similarities per gold pair")
-    flow.add_argument("--corpus", required=True, help="comma-separated sequence or text files")
+    flow.add_argument("--corpus", required=True, help="comma-separated files, folders or patterns")
     flow.add_argument("--gold", required=True, help="the gold standard file")
     flow.add_argument("--output", required=True)
     flow.add_argument("--resume", action="store_true", help="keep the stages that are finished")
     flow.add_argument("--strict", action="store_true", help="fail on a line of broken structure")
     flow.set_defaults(run=_flow)
 
+    scan = commands.add_parser("scan", help="count the lines of each file that a flow would read")
+    scan.add_argument("--corpus", required=True, help="comma-separated files, folders or patterns")
+    scan.set_defaults(run=_scan)
+
+    report = commands.add_parser("report", help="list held-out predictions for a finished flow")
+    report.add_argument("kind", choices=FLOW_REPORTS)
+    report.add_argument("--flow", required=True, help="the output folder of a finished flow")
+    report.add_argument("--gold", required=True, help="the gold standard file")
+    report.add_argument("--output", required=True)
+    report.set_defaults(run=_report)
+
+    index = commands.add_parser("index", help="lay a flow's associations out for lookups")
+    index.add_argument("--flow", required=True, help="the output folder of a finished flow")
+    index.add_argument("--output", required=True)
+    index.add_argument("--buckets", type=int, help="by default, the number of shuffle partitions")
+    index.set_defaults(run=_index)
+
     classify = commands.add_parser("classify", help="cross-validate a model on pair vectors")
     source = classify.add_mutually_exclusive_group(required=True)
     source.add_argument("--vectors", help="a folder of pair-vector files")
@@ -119,10 +163,10 @@ def _parser() -> argparse.ArgumentParser:
     classify.set_defaults(run=_classify)
 
     stream = commands.add_parser("stream", help="process Parquet files as they arrive")
-    stream.add_argument("job", choices=[*PLAIN_STREAMS, *STREAMS_WITH_TABLE, SCORING_STREAM])
+    stream.add_argument("job", choices=[*PLAIN_STREAMS, *STREAMS_WITH_INPUT])
     stream.add_argument("--arrivals", required=True, help="the folder to watch")
     stream.add_argument("--output", required=True)
-    stream.add_argument("--using", help="the stored lexeme counts, associations or scorer")
+    stream.add_argument("--using", help="the stored lexeme counts, index or scorer")
     stream.add_argument("--interval", help='such as "5 minutes"; without it, catch up and stop')
     stream.set_defaults(run=_stream)
 

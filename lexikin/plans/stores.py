@@ -1,15 +1,17 @@
-"""Counts and similarities that are kept current without going back to the corpus."""
+"""Counts, lexemes and similarities that are kept current without going back to the corpus."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexikin.functions.columns import checked_sum
-from lexikin.operators import counts, requests
+from lexikin.operators import arcs, counts, dictionary, requests
 from lexikin.operators.associations import measure_associations
 from lexikin.operators.counts import Counts
-from lexikin.operators.gold import PAIR
+from lexikin.operators.gold import PAIR, pair_sides
 from lexikin.operators.similarity import SIMILARITY_COLUMNS, compare_associations
-from lexikin.sources.scratch import materialize
+from lexikin.sources.journal import new_folder_name
+from lexikin.sources.scratch import materialize, scratch_scope
+from lexikin.sources.vector_index import VectorIndex
 from lexikin.sources.versioned import VersionedTable
 
 
@@ -29,26 +31,68 @@ class CountStore:
 
     def add(self, name: str, lines: DataFrame, batch_no: int | None = None) -> bool:
         """Count further lines in. Return false if a change of this name was applied before."""
-        return self._apply(f"add {name}", counts.observe(lines), batch_no)
+        return self._apply(f"add {name}", lines, 1, batch_no)
 
     def withdraw(self, name: str, lines: DataFrame) -> bool:
-        """Take out lines that were added. Return false if this withdrawal was applied before."""
-        negated = {column: -F.col(column) for column in ("weight", "n_tokens")}
-        return self._apply(f"withdraw {name}", counts.observe(lines).withColumns(negated), None)
+        """Take out lines that were added. Return false if this withdrawal was applied before.
+
+        If the stored counts cannot have come from those lines, it is a ``ValueError``.
+        """
+        return self._apply(f"withdraw {name}", lines, -1, None)
 
     def merge_feed(self, feed: DataFrame) -> list[int]:
         """Add each delivery of a feed in turn, copies of a message once. Return the new ones."""
-        messages = feed.select("batch_no", "feed_id", "line").distinct()
-        offered = sorted(row.batch_no for row in feed.select("batch_no").distinct().collect())
-        return [
-            batch_no
-            for batch_no in offered
-            if self.add(f"batch {batch_no}", messages.where(f"batch_no = {batch_no}"), batch_no)
-        ]
+        return [no for no, lines in deliveries(feed).items() if self.add(f"batch {no}", lines, no)]
+
+    def _apply(self, change: str, lines: DataFrame, sign: int, batch_no: int | None) -> bool:
+        if self._tally.has_applied(change):
+            return False
+        with scratch_scope(lines.sparkSession):
+            signed = {column: F.col(column) * sign for column in ("weight", "n_tokens")}
+            tallied = counts.tally(counts.observe(lines)).withColumns(
+                signed | {"last_batch": F.lit(batch_no).cast("int")}
+            )
+            if sign < 0:
+                tallied = materialize(tallied)
+                left = _add_tallies(self._tally.read().unionByName(tallied))
+                if impossible := left.where("n_tokens <= 0").first():
+                    raise ValueError(f"Cannot {change}: it would leave {impossible.asDict()}")
+            return self._tally.upsert(tallied, change)
+
+
+class DictionaryStore:
+    """The ``lexeme`` of every written ``word``, and the delivery that brought it, if any.
+
+    Entries never change, so each word is stemmed once in the life of the store.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._entries = VersionedTable(spark, folder)
+
+    def read(self) -> DataFrame:
+        """The current entries."""
+        return self._entries.read()
+
+    def add(self, name: str, lines: DataFrame, batch_no: int | None = None) -> bool:
+        """Enter the missing words of further lines. Return false if this name came before."""
+        if self._entries.has_applied(name):
+            return False
+        words = dictionary.written_words(lines).distinct()
+        if self._entries.exists():
+            words = words.join(self.read(), "word", "left_anti")
+        entries = dictionary.build(words).withColumn("added_batch", F.lit(batch_no).cast("int"))
+        return self._entries.upsert(entries, name)
+
+    def look_up(self, lines: DataFrame) -> DataFrame:
+        """The ``arcs.line_tokens`` of the valid lines with their entries, or else nulls."""
+        return arcs.line_tokens(arcs.valid_lines(lines)).join(self.read(), "word", "left")
+
 
-    def _apply(self, change: str, observations: DataFrame, batch_no: int | None) -> bool:
-        tallied = counts.tally(observations).withColumn("last_batch", F.lit(batch_no).cast("int"))
-        return self._tally.upsert(tallied, change)
+def deliveries(feed: DataFrame) -> dict[int, DataFrame]:
+    """The distinct messages of each ``batch_no`` of a feed, in rising order."""
+    messages = feed.select("batch_no", "feed_id", "line").distinct()
+    offered = sorted(row.batch_no for row in feed.select("batch_no").distinct().collect())
+    return {batch_no: messages.where(f"batch_no = {batch_no}") for batch_no in offered}
 
 
 def _add_tallies(tallies: DataFrame) -> DataFrame:
@@ -63,11 +107,13 @@ def _add_tallies(tallies: DataFrame) -> DataFrame:
 class SimilarityStore:
     """The 24 similarities of the gold pairs and of the pairs that users have asked about.
 
-    It also keeps the associations that they rest on, from which further pairs are compared.
+    It also keeps the associations that they rest on, from which further pairs are compared. The
+    journal entry that publishes the similarities names their folder, so the two always agree.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._associations = VersionedTable(spark, f"{folder}/associations")
+        self._spark = spark
+        self._folder = folder
         self._similarities = VersionedTable(spark, f"{folder}/similarities")
         self._requests = VersionedTable(spark, f"{folder}/requests")
 
@@ -91,12 +137,13 @@ class SimilarityStore:
 
         The corpus totals enter every PMI and t-test, so no row can be carried over.
         """
-        self._associations.replace(measure_associations(current))
+        associations = new_folder_name("associations")
+        VectorIndex.write(measure_associations(current), f"{self._folder}/{associations}")
         pairs = gold_pairs.select(*PAIR, F.lit(True).alias("in_gold"))
         if self._requests.exists():
             asked = requests.asked_pairs(self._requests.read()).join(pairs, PAIR, "left_anti")
             pairs = materialize(pairs.union(asked.withColumn("in_gold", F.lit(False))))
-        self._similarities.replace(self._compare(pairs))
+        self._similarities.replace(self._compare(pairs, associations), note=associations)
 
     def extend(self, pair_requests: DataFrame) -> None:
         """Record the requests, and add the pairs among them that the table lacks.
@@ -109,10 +156,11 @@ class SimilarityStore:
         if unseen.isEmpty():
             return
         missing = requests.asked_pairs(unseen).join(self.read(), PAIR, "left_anti")
-        added = self._compare(materialize(missing.withColumn("in_gold", F.lit(False))))
-        self._similarities.upsert(added)
+        added = materialize(missing.withColumn("in_gold", F.lit(False)))
+        self._similarities.upsert(self._compare(added, self._similarities.note()))
         self._requests.upsert(unseen)
 
-    def _compare(self, pairs: DataFrame) -> DataFrame:
-        compared = compare_associations(pairs, self._associations.read())
+    def _compare(self, pairs: DataFrame, associations: str) -> DataFrame:
+        index = VectorIndex(self._spark, f"{self._folder}/{associations}")
+        compared = compare_associations(pairs, index.around(pair_sides(pairs)))
         return compared.join(pairs, PAIR).selectExpr(*PAIR, "in_gold", *SIMILARITY_COLUMNS)

@@ -2,26 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexikin.operators import arcs, counts, neighbours, sketches
+from lexikin.operators import counts, neighbours, sketches
 from lexikin.operators.associations import ASSOCIATIONS
-from lexikin.operators.gold import PAIR
 from lexikin.queries import inputs
 from lexikin.sources.scratch import materialize
-from lexikin.sources.tables import spread, store
+from lexikin.sources.tables import store
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
 
 def approx_vector_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each lexeme's number of features, to size a run before its counts exist."""
-    return sketches.estimate_vector_sizes(arcs.kept_arcs(inputs.corpus_lines(spark, data_dir)))
+    merged = sketches.merged_arcs(inputs.corpus_lines(spark, data_dir))
+    return sketches.estimate_vector_sizes(merged)
 
 
 def approx_heavy_features(
     spark: SparkSession, data_dir: str, min_share: float = 0.001
 ) -> DataFrame:
     """Find the features that dominate the corpus, in memory that is fixed for each task."""
-    return sketches.heavy_features(arcs.kept_arcs(inputs.corpus_lines(spark, data_dir)), min_share)
+    merged = sketches.merged_arcs(inputs.corpus_lines(spark, data_dir), with_heads=False)
+    return sketches.heavy_features(merged, min_share)
 
 
 def approx_assoc_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def approx_assoc_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_nearest_lexemes(
     spark: SparkSession, data_dir: str, k: int = 10, threshold: float = 0.1
 ) -> DataFrame:
-    """Build the thesaurus from distinctive features alone. Cosines are exact; some are missed."""
+    """Build the thesaurus by hashing, in linear time. Cosines are exact; some are missed."""
     found = neighbours.thesaurus(inputs.profiles(spark, data_dir), k, threshold, exact=False)
     return found.select("lexeme", "neighbour", "rank_no", "cosine")
 
@@ -45,5 +46,4 @@ def approx_pair_similarity(
     pair_counts = materialize(counts.count_pairs(inputs.observations(spark, data_dir)))
     path = f"{inputs.output_folder(spark, output)}/signatures"
     signatures = store(sketches.sign_vectors(pair_counts), path)
-    pairs = spread(inputs.stem_pairs(spark, data_dir), *PAIR)
-    return sketches.estimate_similarities(pairs, signatures)
+    return sketches.estimate_similarities(inputs.stem_pairs(spark, data_dir), signatures)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lexikin.operators.associations import join_counts
 from lexikin.operators.gold import PAIR
 from lexikin.operators.similarity import SIMILARITY_COLUMNS
-from lexikin.plans.stores import CountStore, SimilarityStore
+from lexikin.plans.stores import CountStore, DictionaryStore, SimilarityStore, deliveries
 from lexikin.queries import inputs
 from lexikin.sources.tables import read_table
 
@@ -45,6 +45,20 @@ def withdraw_file_counts(
     return join_counts(stored.counts()).select(*COUNT_COLUMNS)
 
 
+def lookup_feed_lexemes(
+    spark: SparkSession, data_dir: str, output: str | None = None, offers: int = 2
+) -> DataFrame:
+    """Give each token of the feed its lexeme from the stored dictionary, adding the new words."""
+    stored = DictionaryStore(spark, f"{inputs.output_folder(spark, output)}/dictionary")
+    stored.add("corpus", inputs.corpus_lines(spark, data_dir))
+    feed = read_table(spark, data_dir, "arc_feed")
+    for batch_no, lines in [*deliveries(feed).items()] * offers:
+        stored.add(f"batch {batch_no}", lines, batch_no)
+    return stored.look_up(feed.select("feed_id", "line").distinct()).selectExpr(
+        "feed_id", "position + 1 AS token_no", "word", "lexeme", "added_batch"
+    )
+
+
 def refresh_pair_similarity(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -26,20 +26,10 @@ SCHEMAS = {
     ),
 }
 
-# Tables whose rows cost far more to parse than to move.
-_COSTLY_TO_PARSE = {"arc_lines", "gold_lines", "vector_lines", "documents"}
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    table = read_stored(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
-    return spread(table, table.columns[0]) if name in _COSTLY_TO_PARSE else table
-
-
-def spread(scan: DataFrame, *key: str) -> DataFrame:
-    """Deal out an input that is too small to occupy every core. A larger one is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() < cores else scan
+    return read_stored(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -6,10 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lexikin.sources.files import Files
 from lexikin.sources.journal import Journal, folders_besides, new_folder_name
 from lexikin.sources.tables import read_stored
 
 PARTS_PER_MERGE = 8
+SMALL_PART_BYTES = 1 << 26
 
 
 class VersionedTable:
@@ -21,7 +23,8 @@ class VersionedTable:
     ``combine`` says how rows with one key in several parts add up, for instance by summing counts.
     It is applied on reading, so an upsert costs as much as its own rows. Whenever
     ``PARTS_PER_MERGE`` parts hold equally many upserts they become one, which keeps both the number
-    of parts and the rewriting of old rows logarithmic.
+    of parts and the rewriting of old rows logarithmic. A part that dwarfs the others, such as a
+    base corpus among daily deliveries, is not rewritten but waits for the next larger merge.
     """
 
     def __init__(
@@ -47,36 +50,50 @@ class VersionedTable:
             raise FileNotFoundError(f"No table has been stored in {self.folder}")
         return self._combine(self._scan(self._journal.latest["parts"]))
 
+    def note(self) -> str | None:
+        """What the last ``replace`` published together with its rows."""
+        return self._journal.latest.get("note")
+
+    def has_applied(self, source: str, sequence_no: int = 0) -> bool:
+        """Whether a change is in the table already."""
+        return self._journal.latest.get("applied", {}).get(source, -1) >= sequence_no
+
     def upsert(self, rows: DataFrame, source: str | None = None, sequence_no: int = 0) -> bool:
         """Combine rows into the table. Return false, and do nothing, for a change seen before."""
-        applied = self._journal.latest.get("applied", {})
-        if source in applied and applied[source] >= sequence_no:
+        if self.has_applied(source, sequence_no):
             return False
-        parts = kept = self._journal.latest.get("parts", [])
-        upserts = 1
-        while sum(part["upserts"] == upserts for part in kept) == PARTS_PER_MERGE - 1:
-            kept = [part for part in kept if part["upserts"] != upserts]
+        kept, merged, upserts = self._journal.latest.get("parts", []), [], 1
+        while len(due := [p for p in kept if p["upserts"] == upserts]) >= PARTS_PER_MERGE - 1:
             upserts *= PARTS_PER_MERGE
-        if merged := [part for part in parts if part not in kept]:
+            total = SMALL_PART_BYTES + sum(part.get("bytes", 0) for part in due)
+            large = [part for part in due if part.get("bytes", 0) > total / 2]
+            merged += [part for part in due if part not in large]
+            kept = [p for p in kept if p not in due] + [p | {"upserts": upserts} for p in large]
+        if merged:
             rows = self._combine(self._scan(merged).unionByName(rows))
-        self._publish(rows, upserts, kept, {} if source is None else {source: sequence_no})
+        applied = {} if source is None else {source: sequence_no}
+        self._publish(rows, upserts, kept, applied, self.note())
         return True
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, note: str | None = None) -> None:
         """Make these rows the whole table."""
-        self._publish(rows, 0, [], {})
+        self._publish(rows, 0, [], {}, note)
 
     def superseded_folders(self) -> list[str]:
         """The parts that are not in the current table. Removing them is up to the owner."""
         current = [part["name"] for part in self._journal.latest.get("parts", [])]
         return folders_besides(self.spark, self.folder, "part", current)
 
-    def _publish(self, rows: DataFrame, upserts: int, kept: list[dict], applied: dict) -> None:
+    def _publish(
+        self, rows: DataFrame, upserts: int, kept: list[dict], applied: dict, note: str | None
+    ) -> None:
         name = new_folder_name("part")
         rows.write.partitionBy(self._partition_by).parquet(f"{self.folder}/{name}")
+        n_bytes = Files(self.spark).size(f"{self.folder}/{name}")
         self._journal.append(
             {
-                "parts": [*kept, {"name": name, "upserts": upserts}],
+                "parts": [*kept, {"name": name, "upserts": upserts, "bytes": n_bytes}],
+                "note": note,
                 "applied": self._journal.latest.get("applied", {}) | applied,
                 "schema": rows.schema.jsonValue(),
             }

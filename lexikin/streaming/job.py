@@ -71,7 +71,10 @@ class StreamJob(ABC):
 
 
 class AppendedTable:
-    """A table to which each micro-batch adds a Parquet folder, and then a marker that names it."""
+    """A table to which each micro-batch adds a Parquet folder, and then a marker for it.
+
+    A marker's own name holds the batch number and the folder, so one listing finds the table.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -81,20 +84,21 @@ class AppendedTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows, unless that batch is in the table already."""
-        marker = f"{self._markers}/{batch_id}"
-        if not self._files.exists(marker):
+        if str(batch_id) not in self._parts():
             part = new_folder_name("part")
             rows.write.parquet(f"{self.folder}/{part}")
-            self._files.write_text(marker, part)
+            self._files.write_text(f"{self._markers}/{batch_id}={part}", "")
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
-        batch_ids = filter(str.isdigit, self._files.names(self._markers))
-        parts = [self._files.read_text(f"{self._markers}/{batch_id}") for batch_id in batch_ids]
+        parts = self._parts().values()
         if not parts:
             raise FileNotFoundError(f"No batch has been stored in {self.folder}")
         return self.spark.read.parquet(*[escape_glob(f"{self.folder}/{part}") for part in parts])
 
+    def _parts(self) -> dict[str, str]:
+        return dict(name.split("=") for name in self._files.names(self._markers) if name[0] != ".")
+
 
 class RunningTable:
     """A stored aggregate that each micro-batch corrects.

@@ -7,27 +7,29 @@ from lexikin.functions import ieee
 from lexikin.ml import metrics
 from lexikin.ml.models import Scorer
 from lexikin.operators import requests
-from lexikin.operators.gold import PAIR
+from lexikin.operators.gold import PAIR, pair_sides
 from lexikin.operators.similarity import SIMILARITY_COLUMNS, compare_associations
 from lexikin.sources import vector_files
 from lexikin.sources.scratch import materialize
+from lexikin.sources.vector_index import VectorIndex
 from lexikin.streaming.job import AppendedTable, RunningTable, StreamJob
 
 
 class RequestAnswerer(StreamJob):
-    """Answer each pair request once, with 24 similarities from a stored association table."""
+    """Answer each pair request once, with 24 similarities from an index of the associations."""
 
     input_table = "pair_requests"
     message_id = "request_id"
 
-    def __init__(self, spark: SparkSession, output: str, measured: DataFrame):
+    def __init__(self, spark: SparkSession, output: str, associations: VectorIndex):
         super().__init__(spark, output)
-        self.measured = measured
+        self.associations = associations
         self.answers = AppendedTable(spark, f"{output}/answers")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         stemmed = requests.stem_requests(batch)
-        compared = compare_associations(materialize(requests.asked_pairs(stemmed)), self.measured)
+        pairs = materialize(requests.asked_pairs(stemmed))
+        compared = compare_associations(pairs, self.associations.around(pair_sides(pairs)))
         self.answers.append(requests.attach_answers(stemmed, compared), batch_id)
 
     def result(self) -> DataFrame:

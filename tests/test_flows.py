@@ -1,5 +1,6 @@
 """The two flows, from files to files, through the library and the command line."""
 
+import json
 import logging
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,7 +10,7 @@ import pytest
 
 from lexikin.cli import main
 from lexikin.operators.arcs import FatalLineError
-from lexikin.plans import classifier_flow, stages
+from lexikin.plans import classifier_flow, flow_reports, stages
 from lexikin.plans.runs import scan_listed_paths
 from lexikin.plans.similarity_flow import FlowError, FlowOutput, SimilarityFlow
 from lexikin.queries.corpus import corpus_file_check
@@ -17,7 +18,7 @@ from lexikin.queries.sql import duckdb_sql
 from lexikin.sources.tables import SCHEMAS
 from lexikin.sources.training_csv import read_training_csv
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, assert_rows, run_sql, table
+from tests.support import area_under_curve, assert_matches_sql, assert_rows, run_sql, table
 
 
 def write_inputs(folder: Path) -> SimpleNamespace:
@@ -91,6 +92,44 @@ def test_files_are_sorted_and_share_no_key(finished, stage, key):
     assert seen
 
 
+def test_the_published_counters_are_those_of_the_corpus(finished, awkward_dir):
+    def count(name: str, counted: str = "*") -> int:
+        return run_sql(f"SELECT count({counted}) FROM ({duckdb_sql(name)})", awkward_dir)[1][0][0]
+
+    rows = sorted(finished.results.report().collect())
+    n_valid, n_cells = count("reformat_arcs"), count("lexeme_feature_counts")
+    n_arcs, n_vectors = count("tokens", "head"), count("gold_vectors", "DISTINCT lexeme")
+    n_illegal = len(awkward_tables()["gold_lines"]) - count("gold_pairs")
+    assert [row.stage for row in rows] == list(range(1, 9))
+    assert rows[0][1:4] == (n_valid, n_valid, count("arc_rejects"))
+    assert rows[1][1:4] == (n_arcs, n_cells, n_arcs - count("arc_pairs"))
+    assert rows[6][1:4] == (count("gold_vectors"), n_vectors, n_illegal)
+    assert rows[7].n_published == rows[7].rows_out - rows[7].n_set_aside
+    assert rows[7].n_published == count("writable_similarities")
+    counters = json.loads(Path(finished.output, "published/counters.json").read_text())
+    assert counters["seconds"] > sum(row.seconds for row in rows)
+    assert all(row.n_bytes for row in rows)
+
+
+def test_the_quarantine_tells_where_each_line_stands(finished):
+    rows = finished.results.stages.read(stages.QUARANTINE).collect()
+    assert len(rows) == finished.results.stages.read(stages.REJECTED_LINES).count() > 0
+    for row in rows:
+        lines = Path(row.file.removeprefix("file:")).read_text().split("\n")
+        assert lines[row.line_no - 1] == row.line
+
+
+def test_commands_that_start_from_files_or_a_finished_flow(spark, finished, tmp_path, capsys):
+    assert main(["scan", "--corpus", finished.corpus]) == 0
+    assert json.loads(capsys.readouterr().out.splitlines()[0])["n_lines"] == 300
+    assert main(["index", "--flow", finished.output, "--output", str(tmp_path / "index")]) == 0
+    options = ["--gold", finished.gold, "--output", str(tmp_path)]
+    assert main(["report", "holdout", "--flow", finished.output, *options]) == 0
+    listed = spark.read.parquet(str(tmp_path / "holdout")).where("predicted IS NOT NULL")
+    assert listed.count() == -(-finished.results.read_vectors().count() // 10)
+    assert main(["report", "errors", "--flow", str(tmp_path), *options]) == 1
+
+
 def test_resuming_a_finished_flow_changes_nothing(finished):
     before = files_under(finished.output)
     assert finished.flow.run(resume=True).vector_folder() == finished.results.vector_folder()
@@ -128,20 +167,35 @@ def test_a_restart_needs_no_corpus_and_redoes_no_finished_stage(
     assert stages.PAIR_COUNTS in stopped.stages.locations
     assert stopped.stages.locations.items() < resumed.stages.locations.items()
     assert written.items() < files_under(paths.output).items()
+    unfinished = stages.FEATURE_COUNTS if step == "count_features" else stages.ASSOCIATIONS
+    assert Path(resumed.superseded_folders()[0]).name == unfinished
     assert_matches_sql(resumed.read_vectors(), duckdb_sql("writable_similarities"), awkward_dir)
 
 
 def test_a_second_run_uses_nothing_of_the_first_and_deletes_nothing(spark, tmp_path):
     paths = write_inputs(tmp_path)
     first = SimilarityFlow(spark, paths.corpus, paths.gold, paths.output).run()
-    written = files_under(paths.output)
+    assert first.vector_folder() == f"{paths.output}/published/pair_vectors"
+    vector_files = {path.name for path in Path(first.vector_folder()).glob("part-*")}
+    Path(paths.output, "notes.txt").write_text("mine")
     Path(paths.one).write_text("")
 
     second = SimilarityFlow(spark, paths.one, paths.gold, paths.output).run()
-    assert second.read_vectors().count() == 0
+    assert second.vector_folder() == first.vector_folder() and second.read_vectors().count() == 0
     assert set(first.stages.locations.values()).isdisjoint(second.stages.locations.values())
-    assert second.superseded_folders() == [str(Path(first.vector_folder()).parent)]
-    assert written.items() < files_under(paths.output).items()
+    attempt, retired = map(Path, second.superseded_folders())
+    assert attempt == Path(first.stages.locations[stages.ASSOCIATIONS]).parent
+    assert {path.name for path in retired.glob("pair_vectors/part-*")} == vector_files
+    assert first.stages.read(stages.ASSOCIATIONS).count() > 0
+    assert Path(paths.output, "notes.txt").read_text() == "mine"
+
+
+def test_a_folder_of_the_fixed_name_that_no_flow_wrote_is_left_alone(spark, tmp_path):
+    paths = write_inputs(tmp_path)
+    Path(paths.output, "published").mkdir(parents=True)
+    with pytest.raises(FlowError, match="in the way"):
+        SimilarityFlow(spark, paths.corpus, paths.gold, paths.output).run()
+    assert [path.name for path in Path(paths.output).iterdir()] == ["published"]
 
 
 def test_failures_end_the_command_with_status_1(spark, tmp_path, caplog):
@@ -150,7 +204,7 @@ def test_failures_end_the_command_with_status_1(spark, tmp_path, caplog):
     assert main([*command, f"{paths.one},{tmp_path}/missing"]) == 1
     assert "missing" in caplog.text and not Path(paths.output).exists()
     assert main([*command, paths.corpus, "--strict"]) == 1
-    assert "Broken corpus line" in caplog.text and paths.two in caplog.text
+    assert "Broken corpus line" in caplog.text and f"{paths.two}', 'line_no': " in caplog.text
     assert not FlowOutput(spark, paths.output).stages.locations
     unfinished = ["--flow", paths.output, "--gold", paths.gold]
     assert main(["classify", *unfinished, "--output", str(tmp_path / "classifier")]) == 1
@@ -203,6 +257,28 @@ def test_both_flows_in_turn_with_too_few_pairs_to_learn_from(spark, tmp_path):
     assert_rows(scores, [(2, 1, *[None] * 9)])
 
 
+def test_the_flows_learn_the_sample_tables(spark, medium_dir, tmp_path):
+    for name in ("arc_lines", "gold_lines", "vector_lines"):
+        rows = run_sql(f"SELECT * FROM {name} ORDER BY 1", medium_dir)[1]
+        (tmp_path / name).write_text("".join(f"{row[-1] or ''}\n" for row in rows))
+    gold, output = str(tmp_path / "gold_lines"), tmp_path / "out"
+    from_vectors = (spark, str(tmp_path / "vector_lines"), gold, str(output / "vectors"))
+    assert classifier_flow.run_classifier(*from_vectors).first().kappa >= 0.3
+    from_corpus = (spark, f"{tmp_path}/arc_*", gold, str(output))
+    assert classifier_flow.run_corpus_to_classifier(*from_corpus).first().kappa >= 0.3
+
+    flow = str(next(output.glob("*/published")).parent)
+    before = files_under(flow)
+    rows = flow_reports.analyse_errors(spark, flow, gold, str(output)).collect()
+    assert area_under_curve(rows) >= 0.8 and files_under(flow) == before
+    labelled = [row[:5] for row in run_sql(duckdb_sql("corpus_training_table"), medium_dir)[1]]
+    overlaps = {row[:2]: row for row in run_sql(duckdb_sql("feature_overlap"), medium_dir)[1]}
+    expected = [(*row, overlaps[row[:2]][2], *overlaps[row[:2]][5:]) for row in labelled]
+    assert_rows([(*row[:5], *row[9:]) for row in rows], expected)
+    for row in rows:
+        assert row.outcome == "FT"[row.predicted == row.label] + "NP"[row.predicted]
+
+
 def test_a_query_from_the_command_line(spark, awkward_dir, tmp_path, capsys):
     result = str(tmp_path / "result")
     options = ["--data", awkward_dir, "--set", "k=2", "--result", result]
@@ -210,5 +286,6 @@ def test_a_query_from_the_command_line(spark, awkward_dir, tmp_path, capsys):
     assert spark.read.parquet(result).selectExpr("max(rank_no)").first()[0] == 2
     assert main(["query", "lexeme_counts", "--data", awkward_dir, "--output", str(tmp_path)]) == 0
     assert (tmp_path / "totals" / "count_all_l.txt").read_text().strip() in capsys.readouterr().out
+    assert main(["query", "top_features", "--data", awkward_dir, "--output", str(tmp_path)]) == 1
     assert main(["list"]) == 0
     assert "nearest_lexemes" in capsys.readouterr().out

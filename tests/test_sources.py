@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lexikin.operators.similarity import SIMILARITY_COLUMNS
+from lexikin.plans.input_check import check_input_lists
 from lexikin.queries.similarity import pair_vector_text
 from lexikin.queries.sql import duckdb_sql
 from lexikin.sources import corpus, scratch, training_csv, vector_files, versioned
@@ -37,13 +38,68 @@ def test_sequence_and_text_files_are_read_as_one_corpus(spark, tmp_path):
     expected = ["", "SEQUEL\tis a word", "first é", "first é", "second"]
     assert sorted(row.line for row in rows) == expected
     assert {row.line_id for row in rows if sequence in row.file} == {1, 2**40, 3}
-    header = Files(spark).leading_bytes(sequence, 80)
+    header = Files(spark).leading_bytes(Files(spark).data_files(sequence)[0], 80)
     assert b"LongWritable" in header and b"Text" in header
 
     sizes = corpus.measure_paths(spark, {"sequence": sequence, "text": str(text)})
     assert_rows(sizes, [("sequence", 3, 14), ("text", 2, 24)])
 
 
+@pytest.fixture(scope="module")
+def nested(spark, tmp_path_factory) -> Path:
+    """Files of both formats at three depths. Each has 300 lines, of which line 251 is broken."""
+    root = tmp_path_factory.mktemp("nested + 100%")
+    for name in ["a", "b.seq", "more/1/c.seq", "more/1/d", "more/12/e", "more/_f/1/g", "more/.h"]:
+        lines = [(n, name if n == 251 else f"{name}\tw/N/ROOT/0\t{n}") for n in range(1, 301)]
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).with_name("_SUCCESS").write_text("not a line\n")
+        if name.endswith(".seq"):
+            folder = tmp_path_factory.mktemp("sequence") / "parts"
+            records = table(spark, "line_id bigint, line string", lines).coalesce(1)
+            corpus.write_sequence_files(records, str(folder))
+            (root / name).write_bytes((folder / "part-00000").read_bytes())
+        else:
+            (root / name).write_text("".join(f"{line}\n" for _, line in lines))
+    return root
+
+
+@pytest.mark.parametrize(
+    "paths, names",
+    [
+        (["."], ["a", "b.seq", "more/1/c.seq", "more/1/d", "more/12/e"]),
+        (["more"], ["more/1/c.seq", "more/1/d", "more/12/e"]),
+        (["more/1", "more/*/d"], ["more/1/c.seq", "more/1/d"]),
+        (["*.seq", "*/1?", "[!b-z]"], ["a", "b.seq", "more/12/e"]),
+    ],
+)
+def test_folders_and_patterns_are_read_whole_and_once(spark, nested, paths, names):
+    lines = corpus.read_corpus(spark, [f"{nested}/{path}" for path in paths])
+    per_file = lines.groupBy("file", F.substring_index("line", "\t", 1)).count()
+    assert_rows(per_file, [(f"file:{nested}/{name}", name, 300) for name in names])
+
+
+def test_a_path_that_leads_to_no_file_is_refused_by_name(spark, nested, tmp_path):
+    for path in (f"{nested}/A*", f"{nested}/more/*/1", f"{nested}/a/*", str(tmp_path)):
+        with pytest.raises(corpus.UnknownPathsError) as refusal:
+            corpus.read_corpus(spark, [f"{nested}/a", path])
+        assert refusal.value.paths == [path]
+    with pytest.raises(corpus.UnknownPathsError):
+        corpus.read_corpus(spark, [f"{nested}/*"], patterns=False)
+
+
+def test_lines_are_located_in_their_files_across_splits(spark, nested):
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1500"):
+        lines = corpus.read_corpus(spark, [str(nested)])
+        broken = corpus.with_line_numbers(lines.where("line NOT LIKE '%ROOT%'"), lines)
+        assert [row.line_no for row in broken.collect()] == [251] * 5
+        expected = [
+            ("more/1", "more/1/c.seq", "sequence", 300, 299, 251),
+            ("more/1", "more/1/d", "text", 300, 299, 251),
+            ("a,z*,y*", "z*", None, None, None, None),
+        ]
+        assert_rows(check_input_lists(spark, ["more/1", "a,z*,y*"], str(nested)), expected)
+
+
 def test_all_unknown_corpus_paths_are_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="gone.*lost"):
         corpus.read_corpus(spark, [str(tmp_path / "gone"), str(tmp_path), str(tmp_path / "lost")])
@@ -116,6 +172,18 @@ def test_upserts_apply_once_and_survive_compaction(spark, tmp_path, monkeypatch)
     assert len(open_sums(spark, tmp_path).superseded_folders()) == 3
 
 
+def test_small_upserts_do_not_rewrite_a_large_part(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "PARTS_PER_MERGE", 3)
+    monkeypatch.setattr(versioned, "SMALL_PART_BYTES", 10_000)
+    stored = open_sums(spark, tmp_path)
+    stored.upsert(spark.range(9000).selectExpr("md5(string(id)) AS key", "1L AS n"))
+    base = set(stored.read().inputFiles())
+    for _ in range(3):
+        stored.upsert(table(spark, "key string, n bigint", [("a", 1)]))
+    assert base < set(stored.read().inputFiles()) and stored.superseded_folders()
+    assert stored.read().agg(F.sum("n")).first()[0] == 9003
+
+
 def test_a_failed_change_leaves_the_last_state_and_can_be_repeated(spark, tmp_path):
     stored = open_sums(spark, tmp_path)
     change = table(spark, "key string, n bigint", [("a", 1)])
@@ -145,3 +213,12 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_a_scope_removes_its_own
         assert Files(spark).exists(passing)
     assert not Files(spark).exists(passing)
     assert lasting.count() == 3 and shared in lasting.inputFiles()[0]
+
+
+def test_only_scratch_tables_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "own"))
+    own = spark.read.parquet(str(tmp_path / "own"))
+    passing = scratch.materialize(own)
+    file = passing.inputFiles()[0]
+    scratch.release(own, passing, passing)
+    assert own.count() == 3 and not Files(spark).exists(file)

@@ -1,7 +1,9 @@
 """Stored counts and similarities through a series of changes and reopenings."""
 
+import pytest
+
 from lexikin.operators.counts import Totals, count_corpus
-from lexikin.plans.stores import CountStore, SimilarityStore
+from lexikin.plans.stores import CountStore, DictionaryStore, SimilarityStore
 from lexikin.sources import versioned
 from tests.support import assert_rows, corpus, table
 
@@ -65,3 +67,37 @@ def test_a_refresh_also_covers_the_requested_pairs(spark, tmp_path):
         ("bark", "x", False, 1, 1.0),
     ]
     assert_rows(summary(), expected)
+
+
+@pytest.mark.parametrize("line", [CAT.format(5), DOG.format(4)])
+def test_lines_that_were_never_added_cannot_be_withdrawn(spark, tmp_path, line):
+    stored = CountStore(spark, str(tmp_path))
+    stored.add("a", corpus(spark, [DOG.format(5)]))
+    with pytest.raises(ValueError, match="Cannot withdraw a"):
+        stored.withdraw("a", corpus(spark, [line]))
+    assert stored.counts().totals == Totals(10, 5)
+
+
+def test_a_stop_inside_a_refresh_leaves_the_old_associations_in_force(spark, tmp_path, monkeypatch):
+    gold_pairs = table(spark, "l1 string, l2 string", [("eat", "x")])
+    stored = SimilarityStore(spark, str(tmp_path))
+    stored.refresh(gold_pairs, count_corpus(corpus(spark, [DOG.format(5)])))
+
+    def stop(*_, **__):
+        raise OSError("made to fail")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made to fail"):
+        patch.setattr(SimilarityStore, "_compare", stop)
+        stored.refresh(gold_pairs, count_corpus(corpus(spark, [DOG.format(9)])))
+    reopened = SimilarityStore(spark, str(tmp_path))
+    requests = table(spark, "request_id bigint, word1 string, word2 string", [(1, "eat", "y")])
+    reopened.extend(requests)
+    assert_rows(reopened.read().select("l2", "freq_manhattan"), [("x", 5.0), ("y", 5.0)])
+
+
+def test_dictionary_entries_never_change(spark, tmp_path):
+    DictionaryStore(spark, str(tmp_path)).add("corpus", corpus(spark, [DOG.format(1)]))
+    stored, delivery = DictionaryStore(spark, str(tmp_path)), corpus(spark, [BARKING, BARKING, "x"])
+    assert stored.add("first", delivery, 1) and not stored.add("first", delivery, 1)
+    assert stored.add("second", delivery, 2)
+    assert_rows(stored.read(), [("dog", "dog", None), ("eats", "eat", None), ("barks", "bark", 1)])

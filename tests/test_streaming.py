@@ -12,6 +12,7 @@ from lexikin.ml.models import Scorer
 from lexikin.queries import inputs
 from lexikin.sources.tables import read_table
 from lexikin.sources.vector_files import malformed_vector_lines, parse_vector_lines
+from lexikin.sources.vector_index import VectorIndex
 from lexikin.streaming import feed, serving
 from tests.support import area_under_curve, assert_rows, table, write_table
 
@@ -86,7 +87,7 @@ def test_a_new_lexeme_is_dated_by_its_earliest_message(spark, run):
     assert_rows(job.result(), [("dog", at(2, 1), 3, 16)])
 
 
-def test_each_request_is_answered_once(spark, run):
+def test_each_request_is_answered_once(spark, run, tmp_path):
     schema = "lexeme string, feature string, freq double, prob double, pmi double, ttest double"
     measured = table(spark, schema, [("dog", "f", *[3.0] * 4), ("cat", "f", *[1.0] * 4)])
     first = (1, at(1), "dogs", "cat")
@@ -94,7 +95,8 @@ def test_each_request_is_answered_once(spark, run):
         [first, (2, at(1), None, "cats")],
         [first, (3, at(0), "dog", "cats"), (4, at(1), "Dog", ""), (5, at(1), "yak", "cat")],
     ]
-    answers = run(serving.RequestAnswerer, deliveries, measured).result()
+    index = VectorIndex.write(measured, str(tmp_path / "index"))
+    answers = run(serving.RequestAnswerer, deliveries, index).result()
     expected = [
         (1, "dog", "cat", "ok", 2.0, 1.0),
         (2, None, "cat", "invalid", None, None),
