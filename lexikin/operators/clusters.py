@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lexikin.functions import ieee
 from lexikin.functions.columns import RANKING_DECIMALS
-from lexikin.sources.scratch import materialize
+from lexikin.sources.scratch import materialize, release
 
 EXPLORING_ITERATIONS = 6
 TOLERANCE = 0.01
@@ -39,10 +39,13 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int, seed: int) -> Cluster
     dealt = f"int(pmod(xxhash64({seed}, lexeme), {n_clusters})) AS cluster_no"
     assignment = materialize(units.select("lexeme").distinct().selectExpr("lexeme", dealt))
     cluster_sums = _per_cluster("sum(if(cluster_no = {}, value, 0))", n_clusters, "sums")
+    earlier = [assignment]
     for iteration in count():
         assigned = units.join(assignment, "lexeme")
         sums = materialize(assigned.groupBy("feature").agg(F.expr(cluster_sums)))
         members = materialize(_compare_with_centres(units, assignment, sums, n_clusters))
+        release(*earlier)
+        earlier = [sums, members]
         exploring = iteration < EXPLORING_ITERATIONS
         if not exploring and _has_settled(members):
             break

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexikin.sources.scratch import materialize
+from lexikin.sources.scratch import materialize, release
 
 OVERSAMPLING = 12
 MIN_GAIN = 0.02
@@ -34,8 +34,10 @@ def embed_profiles(profiles: DataFrame, dimensions: int, seed: int) -> DataFrame
     while True:
         basis = materialize(_rotate(by_lexeme, _principal_axes(by_lexeme, width)[1]))
         by_feature = _combine(matrix.join(basis, "lexeme"), ["feature"], width)
+        release(by_lexeme, basis)
         energies, axes = _principal_axes(by_feature, width)
         by_lexeme = _combine(matrix.join(by_feature, "feature"), ["lexeme"], width)
+        release(by_feature)
         previous, kept = kept, energies[:dimensions].sum()
         if kept <= previous * (1 + MIN_GAIN):
             break

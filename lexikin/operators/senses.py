@@ -10,10 +10,11 @@ Every group here is bounded by the number of neighbours that the thesaurus keeps
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexikin.functions.columns import ranking_value
+from lexikin.functions.columns import RANKING_DECIMALS, ranking_value
 from lexikin.operators.gold import PAIR
 from lexikin.operators.ordering import top_per_group
 from lexikin.operators.vectors import shared_features, vector_sizes
@@ -21,7 +22,6 @@ from lexikin.sources.scratch import materialize
 
 MIN_AGREED_FEATURES = 2
 MAX_COSINE_BETWEEN_SENSES = 0.25
-MAX_SWEEPS = 20
 
 _CLUSTER = ["lexeme", "label"]
 
@@ -58,20 +58,13 @@ def induce_senses(thesaurus: DataFrame, profiles: DataFrame, n_typical: int) ->
 
 def _cluster_neighbours(thesaurus: DataFrame) -> DataFrame:
     """The clusters of each lexeme that has several, with ``label`` counting from the strongest."""
-    links = materialize(
-        thesaurus.groupBy("lexeme")
-        .agg(F.collect_list(F.struct("neighbour", ranking_value("cosine").alias("cosine"))))
-        .toDF("neighbour", "links")
-    )
+    networks = _neighbour_links(thesaurus).groupBy("lexeme")
+    labels = networks.agg(F.collect_list(F.struct("node", "other", "weight")).alias("links"))
     own = Window.partitionBy("lexeme")
     strength = ranking_value(F.size("members") * F.col("mean_cosine"))
     return (
-        thesaurus.join(links, "neighbour", "left")
-        .groupBy("lexeme")
-        .agg(_in_rank_order("neighbour", "cosine", "links").alias("nodes"))
-        .withColumn("labels", _cluster_labels("nodes"))
-        .selectExpr("lexeme", "labels", "posexplode(nodes) AS (position, node)")
-        .selectExpr("lexeme", "labels[position] AS label", "node.*")
+        labels.select("lexeme", F.posexplode(_cluster_labels("links")).alias("rank_no", "label"))
+        .join(thesaurus, ["lexeme", "rank_no"])
         .groupBy(*_CLUSTER)
         .agg(
             _in_rank_order("neighbour")["neighbour"].alias("members"),
@@ -84,6 +77,23 @@ def _cluster_neighbours(thesaurus: DataFrame) -> DataFrame:
     )
 
 
+def _neighbour_links(thesaurus: DataFrame) -> DataFrame:
+    """The links among each lexeme's neighbours, both ways round, with their ranks as nodes.
+
+    The ``weight`` is the cosine as a whole number, so that sums of weights are exact.
+    """
+    nodes = thesaurus.selectExpr("lexeme", "neighbour AS one", "rank_no AS one_rank")
+    others = thesaurus.selectExpr("lexeme", "neighbour AS two", "rank_no AS two_rank")
+    weight = f"bigint(round(cosine * 1e{RANKING_DECIMALS})) AS weight"
+    return (
+        nodes.join(thesaurus.selectExpr("lexeme AS one", "neighbour AS two", weight), "one")
+        .join(others, ["lexeme", "two"])
+        .selectExpr("*", "stack(2, one_rank, two_rank, two_rank, one_rank) AS (node, other)")
+        .groupBy("lexeme", "node", "other")
+        .agg(F.max("weight").alias("weight"))
+    )
+
+
 def _gather_evidence(clusters: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per cluster and feature, its ``support`` of the members' cosines and their number."""
     pairs = materialize(clusters.selectExpr("lexeme AS l1", "label", "explode(members) AS l2"))
@@ -122,27 +132,29 @@ def _in_rank_order(*columns: str) -> Column:
     return F.sort_array(F.collect_list(F.struct("rank_no", *columns)))
 
 
-def _cluster_labels(nodes: str) -> Column:
-    """A cluster label for each node. In turn, each takes the label with most of its link weight."""
+def _cluster_labels(links: str) -> Column:
+    """A cluster label for each node of a network, at the position of the node's number.
 
-    def whisper(network: list[dict]) -> np.ndarray:
-        index = {node["neighbour"]: position for position, node in enumerate(network)}
-        weights = np.zeros((len(network), len(network)))
-        for own, node in enumerate(network):
-            for link in node["links"] or []:
-                if (other := index.get(link["neighbour"])) is not None:
-                    weights[own, other] = weights[other, own] = link["cosine"]
-        labels = np.arange(len(network))
-        for _ in range(MAX_SWEEPS):
-            before = labels.copy()
-            for own in np.flatnonzero(weights.any(axis=1)):
-                labels[own] = np.bincount(labels, weights[own]).argmax()
-            if np.array_equal(labels, before):
-                break
-        return labels
+    In turn, each node takes the label with most of its link weight, and keeps its own on a tie.
+    Every change adds to the weight within clusters, so the sweeps reach a fixed point. A step
+    moves the same node of all the networks of a batch at once.
+    """
 
     @F.arrow_udf("array<bigint>")
-    def label_networks(networks: pa.Array) -> pa.Array:
-        return pa.array(map(whisper, networks.to_pylist()), pa.list_(pa.int64()))
-
-    return label_networks(nodes)
+    def whisper(networks: pa.Array) -> pa.Array:
+        network = pc.list_parent_indices(networks).to_numpy()
+        node, other, weight = (column.to_numpy() for column in networks.flatten().flatten())
+        n_nodes, rows = node.max(initial=0) + 1, np.arange(len(networks))
+        links_of = [np.flatnonzero(node == number) for number in range(n_nodes)]
+        labels, before = np.tile(np.arange(n_nodes), (len(networks), 1)), None
+        while not np.array_equal(labels, before):
+            before = labels.copy()
+            for number, own in enumerate(links_of):
+                votes = np.zeros_like(labels)
+                np.add.at(votes, (network[own], labels[network[own], other[own]]), weight[own])
+                gains = votes.max(axis=1) > votes[rows, labels[:, number]]
+                labels[gains, number] = votes.argmax(axis=1)[gains]
+        offsets = pa.array(range(0, labels.size + 1, n_nodes), pa.int32())
+        return pa.ListArray.from_arrays(offsets, labels.ravel().astype(np.int64))
+
+    return whisper(links)

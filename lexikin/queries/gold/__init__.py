@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexikin.operators import counts, gold
+from lexikin.operators import counts, gold, paths
 from lexikin.operators.gold import PAIR
 from lexikin.operators.graph import connected_components
 from lexikin.operators.vectors import vector_sizes, with_sides
@@ -67,6 +67,12 @@ def gold_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pair_dependency_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the dependency paths that join the two words of each gold pair in the corpus."""
+    judged = inputs.labels(spark, data_dir).selectExpr("l1", "l2", "label AS related")
+    return paths.count_paths(judged, inputs.corpus_lines(spark, data_dir))
+
+
 def related_word_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close the related pairs transitively, and count the unrelated pairs inside each group."""
     labels = inputs.labels(spark, data_dir)

@@ -4,22 +4,22 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from lexikin import queries
-from lexikin.operators import counts
-from lexikin.sources.tables import SCHEMAS, read_stored
-from tests.support import physical_plan, setting
+from lexikin.sources.vector_index import VectorIndex
+from tests.support import physical_plan, setting, table
 
 
 @pytest.fixture
 def plans_of(spark, small_dir, monkeypatch):
     """All plans that a query runs, when no table is small enough to be broadcast by its size."""
-    plans = []
+    plans, modes = [], []
     write = DataFrameWriter.parquet
 
     def record_and_write(writer, path):
-        plans.append(physical_plan(writer._df))
+        plans.append(physical_plan(writer._df, *modes))
         write(writer, path)
 
-    def run(name):
+    def run(name, *mode):
+        modes[:] = mode
         with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
             last = physical_plan(queries.available()[name](spark, small_dir))
         return "\n".join([*plans, last])
@@ -28,7 +28,17 @@ def plans_of(spark, small_dir, monkeypatch):
     return run
 
 
-@pytest.mark.parametrize("name", ["pair_similarity", "gold_vectors", "nearest_lexemes"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "pair_similarity",
+        "gold_vectors",
+        "nearest_lexemes",
+        "approx_nearest_lexemes",
+        "feature_overlap",
+        "pair_dependency_paths",
+    ],
+)
 def test_the_corpus_is_scanned_once_and_nothing_is_forced_onto_one_machine(plans_of, name):
     plans = plans_of(name)
     scans = [line for line in plans.splitlines() if "FileScan" in line and "line:string" in line]
@@ -37,12 +47,24 @@ def test_the_corpus_is_scanned_once_and_nothing_is_forced_onto_one_machine(plans
         assert operator not in plans
 
 
-def test_counting_reads_only_the_text_and_stems_after_merging(spark, small_dir):
-    lines = read_stored(spark, f"{small_dir}/arc_lines.parquet", SCHEMAS["arc_lines"])
-    pairs = counts.count_pairs(counts.observe(lines)).where("lexeme IS NOT NULL")
-    per_token, after_merging = physical_plan(pairs, "formatted").split(") Exchange", 1)
-    assert "ReadSchema: struct<line:string>" in per_token
-    assert "regexp_replace" in after_merging and "regexp_replace" not in per_token
+def test_counting_reads_only_the_text_and_stems_only_the_distinct_words(plans_of):
+    plans = plans_of("lexeme_feature_counts", "formatted").split("== Physical Plan ==")
+    assert "ReadSchema: struct<line:string>" in plans[1]
+    (stemming,) = [plan for plan in plans if "regexp_replace" in plan]
+    assert stemming.index("hashpartitioning(word#") < stemming.index("regexp_replace")
+
+
+def test_a_lookup_reads_only_its_buckets_and_a_hot_lexeme_has_several_files(spark, tmp_path):
+    vectors = spark.range(0, 60_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, 'hot', string(id % 500)) AS lexeme", "md5(string(id)) AS feature"
+    )
+    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k"):
+        index = VectorIndex.write(vectors, str(tmp_path / "index"), n_buckets=16)
+    found = index.around(table(spark, "lexeme string", [("hot",)]))
+    assert "PartitionFilters: [isnotnull(bucket" in physical_plan(found)
+    assert found.where("lexeme = 'hot'").count() == 20_000 and found.count() < 25_000
+    files = found.where("lexeme = 'hot'").selectExpr("input_file_name()").distinct().collect()
+    assert len(files) > 1 and len({row[0].rpartition("/")[0] for row in files}) == 1
 
 
 def test_the_filter_on_predictions_reaches_the_scan(plans_of):

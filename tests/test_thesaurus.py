@@ -2,11 +2,13 @@
 
 import itertools
 import random
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import numpy as np
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lexikin.operators import clusters, embeddings, graph, neighbours, senses
 from lexikin.queries import inputs
@@ -94,6 +96,33 @@ def test_a_large_group_of_equal_profiles_is_not_paired_up(spark):
     assert_rows(star, [(names[0], name) for name in names[1:]])
 
 
+@pytest.mark.parametrize("metric", [neighbours.COSINE, neighbours.JACCARD], ids=lambda m: m.name)
+def test_a_feature_that_all_share_but_that_links_none_pairs_nothing(spark, monkeypatch, metric):
+    vectors = {f"w{n}": {"all": 1.0} | {f"{n}-{i}": 1.0 for i in range(10)} for n in range(4000)}
+    join, n_joined = neighbours.tiled_join, []
+
+    def counted_join(*arguments):
+        joined = join(*arguments)
+        n_joined.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(neighbours, "tiled_join", counted_join)
+    assert neighbours.similar_pairs(profiles_of(spark, vectors), metric, 0.1).isEmpty()
+    assert n_joined == [0]
+
+
+def test_hashed_candidates_grow_with_the_lexemes_despite_a_heavy_common_feature(spark):
+    def candidates(n_lexemes: int) -> set:
+        own = [{f"{n // 2}-{i}": 1.0 for i in range(4)} for n in range(n_lexemes)]
+        profiles = profiles_of(spark, {f"{n:04}": {"all": 2.0} | v for n, v in enumerate(own)})
+        return set(neighbours.hashed_candidates(profiles, neighbours.COSINE).collect())
+
+    few, many = candidates(1000), candidates(4000)
+    assert len(many) < 4.5 * len(few)
+    assert len(many) <= 4000 * neighbours.N_HASHES * (neighbours.BUCKET_LEXEMES - 1) / 2
+    assert {(f"{n:04}", f"{n + 1:04}") for n in range(0, 4000, 2)} <= many
+
+
 def test_a_threshold_that_every_pair_reaches_is_refused(skewed):
     with pytest.raises(ValueError, match="threshold"):
         neighbours.similar_pairs(skewed.profiles, neighbours.COSINE, 0)
@@ -224,3 +253,19 @@ def test_senses_are_closer_within_than_between(spark, sample, medium_dir):
         for (sense1, i), (sense2, j) in itertools.combinations(labelled, 2):
             (within if sense1 == sense2 else between).append(cosines[i, j])
     assert np.mean(within) > 3 * np.mean(between)
+
+
+def test_sense_labels_settle_however_long_that_takes(spark):
+    chain = [(0, n, n + 1, n) for n in range(1, 40)]
+    rng = random.Random(5)
+    possible = [(no, a, b, 1) for no in range(1, 50) for a in range(9) for b in range(a)]
+    tied = rng.sample(possible, len(possible) // 3)
+    links = [link for no, a, b, w in chain + tied for link in ((no, a, b, w), (no, b, a, w))]
+    networks = table(spark, "no int, node int, other int, weight bigint", links).groupBy("no")
+    listed = networks.agg(F.collect_list(F.struct("node", "other", "weight")).alias("links"))
+    labels = dict(listed.select("no", senses._cluster_labels("links")).collect())
+    assert len(set(labels[0][1:])) == 1
+    votes = defaultdict(Counter)
+    for no, node, other, weight in links:
+        votes[no, node][labels[no][other]] += weight
+    assert all(own[labels[no][node]] == max(own.values()) for (no, node), own in votes.items())
