@@ -50,7 +50,8 @@ class _Lists:
         seeds = random.permutation(np.unique(sample, axis=0))[:n_lists]
         lists = cls(seeds, np.zeros(len(seeds)))
         for _ in range(KMEANS_STEPS):
-            _, own, sizes = np.unique(lists.nearest(sample), return_inverse=True, return_counts=True)
+            own = np.unique(lists.nearest(sample), return_inverse=True)[1]
+            sizes = np.bincount(own)
             centres = np.column_stack([np.bincount(own, axis) / sizes for axis in sample.T])
             variances = np.bincount(own, ((sample - centres[own]) ** 2).mean(axis=1)) / sizes
             lists = cls(centres, np.sqrt(variances))
@@ -82,7 +83,7 @@ class ListIndex:
         seed: int = 0,
     ):
         vectors = _nonzero(vectors)
-        n_rows, dimension = vectors.selectExpr("count(*)", "ifnull(max(size(embedding)), 1)").first()
+        n_rows, dimension = search.shape(vectors)
         random = np.random.default_rng(seed)
         sample = search.matrix(_sample(vectors, n_rows, sample_rows)["embedding"], dimension)
         n_lists = max(min(math.isqrt(n_rows), len(sample) // SAMPLE_ROWS_PER_LIST), 1)
@@ -155,7 +156,8 @@ class ListIndex:
         queries = _nonzero(queries)
         sample = _sample(queries, queries.count(), TRIAL_QUERIES)
         dimension = len(self._rotation)
-        trial, trial_ids = search.matrix(sample["embedding"], dimension), sample["vec_id"].to_numpy()
+        trial = search.matrix(sample["embedding"], dimension)
+        trial_ids = sample["vec_id"].to_numpy()
 
         def best_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

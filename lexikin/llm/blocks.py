@@ -151,7 +151,8 @@ def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     seen = set()
     for batch in batches:
         places = {digest: n for n, digest in enumerate(batch["digest"].to_pylist())}
-        yield batch.take(pa.array([n for digest, n in places.items() if digest not in seen], "int32"))
+        new = [n for digest, n in places.items() if digest not in seen]
+        yield batch.take(pa.array(new, pa.int32()))
         seen.update(places)
 
 

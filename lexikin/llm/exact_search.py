@@ -35,8 +35,8 @@ class NormIndex:
 
     def __init__(self, vectors: DataFrame, shard_rows: int = SHARD_ROWS):
         vectors = search.usable_vectors(vectors)
-        n_rows, dimension = vectors.selectExpr("count(*)", "max(size(embedding))").first()
-        self._rotation = _singular_axes(vectors, dimension or 1)
+        n_rows, dimension = search.shape(vectors)
+        self._rotation = _singular_axes(vectors, dimension)
         rotated = materialize(search.with_directions(vectors, self._rotation))
         placed = number_rows(rotated, [F.desc("norm"), "vec_id"], "place")
         self._rows = placed.withColumn("shard", F.expr(f"(place - 1) div {shard_rows}"))

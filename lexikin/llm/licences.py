@@ -106,10 +106,12 @@ def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[
 def _passages() -> Column:
     """The distinct passages of ``text`` with their bigrams, if it has ``candidates``."""
     cut = F.concat(F.array("text"), *[F.split("text", pattern) for pattern in PASSAGE_BREAKS])
-    return F.transform(
-        F.when(F.size("candidates") > 0, F.array_distinct(cut)).otherwise(F.array()),
-        lambda text: F.struct(text.alias("text"), F.array_distinct(_bigrams(text)).alias("bigrams")),
-    )
+
+    def with_bigrams(text: Column) -> Column:
+        return F.struct(text.alias("text"), F.array_distinct(_bigrams(text)).alias("bigrams"))
+
+    texts = F.when(F.size("candidates") > 0, F.array_distinct(cut)).otherwise(F.array())
+    return F.transform(texts, with_bigrams)
 
 
 def _matches(passage: Column, ratio: float, min_dice: float) -> Column:

@@ -86,7 +86,7 @@ def pack_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
 def _count_by_size(rows: DataFrame, capacity: int) -> np.ndarray:
     """How many waiting pieces, and how many gaps, there are of each size."""
     counts = np.zeros((2, capacity + 1), np.int64)
-    for is_gap, size, n in rows.groupBy(F.expr("sequence_id IS NOT NULL"), "size").count().collect():
+    for is_gap, size, n in rows.groupBy(F.isnotnull("sequence_id"), "size").count().collect():
         counts[int(is_gap), size] = n
     return counts
 

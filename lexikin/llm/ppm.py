@@ -59,7 +59,7 @@ def train_ppm(
     Without training texts every symbol costs 8 bits.
     """
     if not 0 <= order <= MAX_ORDER or escape not in ESCAPE_METHODS:
-        raise ValueError(f"The order is 0 to {MAX_ORDER}, and the escape one of {[*ESCAPE_METHODS]}")
+        raise ValueError(f"The order is 0 to {MAX_ORDER}, and the escape in {[*ESCAPE_METHODS]}")
     discount, escape_weight = ESCAPE_METHODS[escape]
     keys_of = partial(_longest_edges, order=order, normalise=normalise)
     counted = settle(

@@ -41,12 +41,13 @@ class Features:
         n_words = np.maximum(words.per_text, 1)
         owners = segment_owners(words.per_text)
         hashed = (words.hashes() % WORD_SLOTS).astype(np.int64)
-        cells, counts = np.unique(owners * WORD_SLOTS + hashed, return_counts=True)
+        owned = owners * WORD_SLOTS + hashed
+        cells, counts = np.unique(owned, return_counts=True)
         text_of_cell, slots = np.divmod(cells, WORD_SLOTS)
         n_slots = np.bincount(text_of_cell, minlength=len(texts))
 
         is_pair = owners[1:] == owners[:-1]
-        pairs = np.sort(((owners[1:] * WORD_SLOTS + hashed[1:]) * WORD_SLOTS + hashed[:-1])[is_pair])
+        pairs = np.sort((owned[1:] * WORD_SLOTS + hashed[:-1])[is_pair])
         repeated_pairs = pairs[1:][pairs[1:] == pairs[:-1]] // WORD_SLOTS**2
         doubled_words = owners[1:][is_pair & (words.indices[1:] == words.indices[:-1])]
         lengths = pc.binary_length(words.vocabulary).to_numpy()[words.indices]

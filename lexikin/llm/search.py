@@ -45,6 +45,11 @@ def usable_vectors(table: DataFrame) -> DataFrame:
     )
 
 
+def shape(vectors: DataFrame) -> tuple[int, int]:
+    """The number of vectors, and the dimension of the longest; 1 at least."""
+    return tuple(vectors.selectExpr("count(*)", "greatest(max(size(embedding)), 1)").first())
+
+
 def one_per_id(vectors: DataFrame) -> DataFrame:
     """Each id once, with the greatest of its vectors."""
     return vectors.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
@@ -172,7 +177,8 @@ def search_twice(
     order = [F.desc("score"), "vec_id"]
     unbounded = first_probes(queries).withColumn("floor", F.lit(None).cast("double"))
     first = materialize(top_per_group(_scanned(index, unbounded, scan, k), ["query_id"], order, k))
-    floors = first.where(f"rank_no = {k}").selectExpr("query_id AS vec_id", "double(score) AS floor")
+    last = first.where(F.col("rank_no") == k)
+    floors = last.selectExpr("query_id AS vec_id", "double(score) AS floor")
     bounded = later_probes(materialize(queries.join(floors, "vec_id", "left")))
     found = first.drop("rank_no").union(_scanned(index, bounded, scan, k))
     ranked = top_per_group(found, ["query_id"], order, k)

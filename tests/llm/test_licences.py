@@ -11,7 +11,7 @@ from tests.support import assert_rows, physical_plan
 
 
 def bigrams(text: str) -> set:
-    found = [word.lower().replace("licenc", "licens") for word in regex.findall("[A-Za-z0-9]+", text)]
+    found = regex.sub("[^A-Za-z0-9]", " ", text).lower().replace("licenc", "licens").split()
     return set(zip(found, found[1:]))
 
 
@@ -19,7 +19,8 @@ def plain_scan(rows: list[tuple], min_dice: float = 0.8) -> list[tuple]:
     templates = [(licence, bigrams(text)) for licence, text in standard_templates()]
     results = []
     for doc_id, text in rows:
-        passages = {part for cut in ["(?!)", *PASSAGE_BREAKS] for part in regex.split(cut, text or "")}
+        text = text or ""
+        passages = {text, *(part for cut in PASSAGE_BREAKS for part in regex.split(cut, text))}
         matches = sorted(
             (-dice, licence, len(passage.encode()), passage)
             for passage, own in zip(passages, map(bigrams, passages))
@@ -52,7 +53,7 @@ def test_pruning_loses_no_match_among_damaged_notices(spark):
 def test_each_template_is_told_from_its_relatives_within_a_comment(spark):
     templates = standard_templates()
     commented = [text.upper().replace("\n", "\n * ") for _, text in templates]
-    rows = [(n, f"/* (c) 2001 A\n *\n * {text}\n */\nint main;") for n, text in enumerate(commented)]
+    rows = enumerate(f"/* (c) 2001 A\n *\n * {text}\n */\nint main;" for text in commented)
     scanned = scan_licences(documents(spark, rows)).select("doc_id", "licence", "dice")
     assert_rows(scanned, [(n, licence, 1.0) for n, (licence, _) in enumerate(templates)])
 

@@ -23,7 +23,8 @@ def test_the_excess_of_full_sources_is_shared_again_and_again(spark):
     sizes = {"B": 10, "a": 60, "é": 900, None: 30}
     rows = [(n, "w " * size, source) for n, (source, size) in enumerate(sizes.items())]
     report = plan_mix(documents(spark, rows), (5, 2, 1)).report()
-    expected = [("B", 10, 30.0, 30), ("a", 60, 180.0, 180), (None, 30, 90.0, 90), ("é", 900, 700.0, 900)]
+    expected = [("B", 10, 30.0, 30), ("a", 60, 180.0, 180), (None, 30, 90.0, 90)]
+    expected.append(("é", 900, 700.0, 900))
     assert_rows(report.select("source", "source_size", "target", "taken"), expected)
 
 

@@ -29,7 +29,8 @@ def test_the_decisions_of_each_stage_take_effect(spark, medium_dir, monkeypatch)
     assert raw[0].asDict().keys() == mixed[0].asDict().keys()
 
     ids = [row.doc_id for row in good]
-    fates = Counter((q, n in ids) for n, q in stored_rows(medium_dir, "labels", "doc_id", "quality"))
+    labels = stored_rows(medium_dir, "labels", "doc_id", "quality")
+    fates = Counter((quality, doc_id in ids) for doc_id, quality in labels)
     assert fates[1, False] <= 0.01 * fates[1, True] and fates[0, True] <= 0.05 * fates[0, False]
 
     links = jaccard_links([shingles(row.text, 5) for row in good], 80)

@@ -74,7 +74,8 @@ def test_the_approximate_search_keeps_its_recall_on_uneven_vectors(spark, monkey
     monkeypatch.setattr(search, "BAND_QUERIES", 100)
     rows = list(enumerate(uneven_vectors(4000, 32).tolist()))
     given = embeddings(spark, rows)
-    index, asked = ListIndex(given, sample_rows=1000, shard_rows=500), given.where("vec_id % 10 = 0")
+    index = ListIndex(given, sample_rows=1000, shard_rows=500)
+    asked = given.where("vec_id % 10 = 0")
     n_probes = index.probes_for_recall(asked, k=10)
     found = index.search(asked, 10, n_probes)
     recall = assert_good_approximation(found.collect(), rows, rows[::10], 10)
@@ -98,7 +99,8 @@ def test_both_scans_abandon_most_pairs_early(spark, monkeypatch):
     approximate_search._scan_lists(approximate, approximate_search.TEST_MARGIN)
     n_pairs = 2 * 40 * len(vectors)
     assert n_products[8] < 0.2 * 3 * n_pairs and n_products[32] < 0.08 * n_pairs
-    agreed = exact.result().join(approximate.result(), ["query_id", "vec_id"], join_type="left semi")
+    pair = ["query_id", "vec_id"]
+    agreed = exact.result().join(approximate.result(), pair, join_type="left semi")
     assert len(agreed) >= 0.98 * 200
 
 
@@ -122,7 +124,7 @@ def test_no_candidates_or_no_queries(spark, index):
 def test_integer_scores_are_exact_up_to_the_end_of_their_range(spark):
     rows = [(0, [2**31, 1]), (1, [2**31, 0]), (2, [2**31, 1]), (3, [2**40, 0]), (4, [-(2**62), 0])]
     given = embeddings(spark, rows, pa.int64())
-    found = NormIndex(given).search(given.where("vec_id = 0"), k=4).select("rank", "vec_id", "score")
+    found = NormIndex(given).search(given.where("vec_id = 0"), k=4).drop("query_id")
     assert_rows(found, [(1, 3, 2**63 - 1), (2, 2, 2**62 + 1), (3, 1, 2**62), (4, 4, 1 - 2**63)])
 
 

@@ -17,6 +17,7 @@ from tests.support import assert_rows, physical_plan
 
 FILES = ["piece_bpe_32k.model", "word_bpe_49k.json", "byte_bpe_50k.json"]
 BITS = [*"ab1.' \n\té𓀀中▁", "  ", "é", "'s", "the", "ing", "aaaaaaa", "<s>", "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(BITS), min_size=20).map("".join)
 
 loaded = cache(load_tokenizer)
 
@@ -33,7 +34,7 @@ def library_count(name: str):
 
 @pytest.mark.parametrize("name", FILES)
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from(BITS), min_size=20).map("".join), st.integers(4, 30), st.integers(1, 4))
+@given(TEXTS, st.integers(4, 30), st.integers(1, 4))
 def test_the_count_does_not_depend_on_the_chunks(name, text, chunk, overlap):
     assert spliced_count(loaded(name), text, chunk, overlap)[0] == library_count(name)(text)
 
