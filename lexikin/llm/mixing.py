@@ -135,10 +135,11 @@ def _targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
 def _thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """Add to each target the lot below which the documents make up its last, partial epoch."""
     unsettled = targets.selectExpr("*", "0L AS boundary", "target - epochs * source_size AS wanted")
+    nearest = "first_lot + int(2 * wanted > words)"
+    threshold = f"if(target > epochs * source_size, {nearest}, 0) AS threshold"
     settled = []
     for shift in range(LOT_BITS - BUCKET_BITS, -1, -BUCKET_BITS):
         narrowed = materialize(_narrow(sizes, unsettled, shift))
-        threshold = "first_lot + int(2 * wanted > words) AS threshold"
         settled.append(narrowed.where("is_one_lot").selectExpr(*targets.columns, threshold))
         unsettled = narrowed.where("NOT is_one_lot").select(*unsettled.columns)
         if unsettled.isEmpty():

@@ -49,12 +49,14 @@ def test_thresholds_are_those_of_a_sort_and_budgets_nest(spark, monkeypatch):
 def test_odd_rows_are_taken_as_the_report_says(spark):
     rows = [(n, text, "odd") for n, text in enumerate(ODD_TEXTS)]
     rows += [(20, "x y", None)] * 2 + [(None, "z", None), (21, None, "void"), (22, "w " * 99_999)]
+    rows += [(n, "", "odd") for n in range(100, 200)]
     given = documents(spark, rows)
     mix = plan_mix(given, (1,))
     report = mix.report().collect()
     assert_rows([row[:2] for row in report], [(row[0], len(words(row[1]))) for row in rows])
     copies = {row.doc_id: row.copies for row in report}
     assert (copies[20], copies[None], copies[21], copies[22]) == (3, 3, 0, 1)
+    assert max(copies.values()) == 3
     expected = [row for row in given.collect() for _ in range(copies[row.doc_id])]
     assert_rows(mix.take(given), expected)
 
