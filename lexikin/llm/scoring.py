@@ -19,12 +19,16 @@ from lexikin.llm import blocks
 from lexikin.llm.blocks import ADDRESS, BLOCK_BYTES, KeyTable, TextBlocks, pack, unpack
 from lexikin.llm.sharing import settle
 from lexikin.llm.texts import Words, segment_sums, slices, text_column
+from lexikin.sources.scratch import release
 
 # The keys of some texts in a row, and how many each text has.
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 _END_OF_TEXT = 0
 
+# A key's bucket follows from its remainder by this prime, in the plan and in the tasks alike.
+_BUCKET_PRIME = 1_000_000_007
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -76,14 +80,16 @@ def score_texts(
     """Score every whole text under several models, for the price of one shuffle of the texts.
 
     Each input row, repeated or without an id, gives its ``doc_id`` and, under each model's name,
-    a struct of ``n_keys``, ``n_known`` and ``log10_p``. Equal texts are scored once. A null text
-    is scored as the empty one, which is just its end.
+    a struct of ``n_keys``, ``n_known`` and ``log10_p``. Each distinct key is priced once, and
+    equal texts are scored once. A null text is scored as the empty one, which is just its end.
     """
     dealt = TextBlocks.of(documents, block_bytes)
-    replies = reduce(
-        DataFrame.union,
-        [_prices(dealt, model).withColumn("model", F.lit(name)) for name, model in models.items()],
-    )
+    replies = []
+    for name, model in models.items():
+        keys = settle(count_keys(documents, model.keys_of, block_bytes).select("key"))
+        prices = settle(model.price(keys))
+        release(keys)
+        replies.append(_look_up(dealt, model.keys_of, prices).withColumn("model", F.lit(name)))
     readers = {name: (model.keys_of, model.unknown) for name, model in models.items()}
 
     def scored(block: int, texts: pa.RecordBatch, parcels: pa.Table) -> Iterator[dict]:
@@ -94,7 +100,8 @@ def score_texts(
         yield {"digest": texts["digest"], **sums}
 
     fields = [f"`{name}` struct<n_keys: long, n_known: long, log10_p: double>" for name in models]
-    scores = settle(dealt.receive(replies, scored, ", ".join(["digest binary", *fields])))
+    schema = ", ".join(["digest binary", *fields])
+    scores = settle(dealt.receive(reduce(DataFrame.union, replies), scored, schema))
     return dealt.rows.join(scores, "digest").drop("digest")
 
 
@@ -104,28 +111,24 @@ def _word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys, words.per_text + 1
 
 
-def _prices(dealt: TextBlocks, model: LanguageModel) -> DataFrame:
-    """Parcels for each block with the prices of its keys. Each distinct key is priced once."""
-    keys_of, n = model.keys_of, dealt.n
+def _look_up(dealt: TextBlocks, keys_of: KeysOf, prices: DataFrame) -> DataFrame:
+    """Parcels for each block with the prices of those of its keys that have one."""
+    n = dealt.n
 
     def asked(block: int, texts: pa.RecordBatch) -> pa.Table:
         keys, _ = blocks.tally(keys_of(rows["text"])[0] for rows in slices(texts))
-        return pack(block, blocks.bucket_of(keys, n), keys=keys)
-
-    def distinct(bucket: tuple, parcels: pa.Table) -> pa.Table:
-        keys = pc.unique(pc.list_flatten(parcels["keys"]))
-        return pa.table({"receiver": pa.repeat(bucket[0], len(keys)), "key": keys})
+        return pack(block, keys % _BUCKET_PRIME % n, keys=keys)
 
     def answered(bucket: tuple, parcels: pa.Table, priced: pa.Table) -> pa.Table:
         keys = unpack(parcels, "keys")
-        prices = KeyTable(priced["key"].to_numpy(), priced["log10_p"].to_numpy(), np.nan)[keys]
-        known = ~np.isnan(prices)
+        found = KeyTable(priced["key"].to_numpy(), priced["log10_p"].to_numpy(), np.nan)[keys]
+        known = ~np.isnan(found)
         askers = blocks.senders(parcels, "keys")[known]
-        return pack(bucket[0].as_py(), askers, keys=keys[known], prices=prices[known])
+        return pack(bucket[0].as_py(), askers, keys=keys[known], prices=found[known])
 
+    by_bucket = prices.selectExpr("*", f"int(pmod(key, {_BUCKET_PRIME}) % {n}) AS receiver")
     questions = dealt.send(asked, "keys array<long>")
-    priced = model.price(questions.applyInArrow(distinct, "receiver int, key long"))
-    return questions.cogroup(blocks.deliver(priced, n)).applyInArrow(
+    return questions.cogroup(blocks.deliver(by_bucket, n)).applyInArrow(
         answered, f"{ADDRESS}, keys array<long>, prices array<double>"
     )
 
