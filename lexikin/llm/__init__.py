@@ -5,7 +5,8 @@ Other columns are ignored whatever their names, except by the filters, which pas
 A null text is an empty text. A word is a run of anything but ASCII white space.
 
 Nothing outside this package imports it. Its functions travel to the tasks by value, so executors
-need the third-party libraries but no copy of the package.
+need the third-party libraries but no copy of the package. For that, its modules import names from
+each other and never a whole module, which would travel with all that it imports.
 """
 
 import sys

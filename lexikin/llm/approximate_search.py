@@ -22,8 +22,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexikin.llm import search
-from lexikin.llm.search import CHUNK_ROWS, SHARD_ROWS, Tile
+from lexikin.llm.search import (
+    CHUNK_ROWS,
+    SHARD_ROWS,
+    Tile,
+    block_ends,
+    matrix,
+    one_per_id,
+    search_twice,
+    shape,
+    usable_vectors,
+    with_directions,
+)
 from lexikin.llm.texts import list_array, segment_owners
 from lexikin.operators.ordering import top_per_group
 from lexikin.sources.scratch import materialize
@@ -83,15 +93,15 @@ class ListIndex:
         seed: int = 0,
     ):
         vectors = _nonzero(vectors)
-        n_rows, dimension = search.shape(vectors)
+        n_rows, dimension = shape(vectors)
         random = np.random.default_rng(seed)
-        sample = search.matrix(_sample(vectors, n_rows, sample_rows)["embedding"], dimension)
+        sample = matrix(_sample(vectors, n_rows, sample_rows)["embedding"], dimension)
         n_lists = max(min(math.isqrt(n_rows), len(sample) // SAMPLE_ROWS_PER_LIST), 1)
         lists = _Lists.fit(sample if len(sample) else np.zeros((1, dimension)), n_lists, random)
         self._lists, self._shard_rows = lists, shard_rows
         self._rotation = np.linalg.qr(random.standard_normal((dimension, dimension))).Q
         listed = materialize(
-            search.with_directions(
+            with_directions(
                 vectors, self._rotation, lambda rows: {"list": lists.nearest(rows)}, ("list long",)
             )
         )
@@ -124,10 +134,10 @@ class ListIndex:
             is_probed = (np.arange(len(sizes)) < n_probes) | (n_before <= k)
             return {"lists": list_array(order[is_probed], is_probed.sum(axis=1))}
 
-        asked = search.with_directions(
-            search.one_per_id(_nonzero(queries)), self._rotation, probed, ("lists array<long>",)
+        asked = with_directions(
+            one_per_id(_nonzero(queries)), self._rotation, probed, ("lists array<long>",)
         )
-        return search.search_twice(
+        return search_twice(
             self._rows,
             materialize(asked),
             partial(self._probes, F.slice("lists", 1, 1)),
@@ -156,14 +166,14 @@ class ListIndex:
         queries = _nonzero(queries)
         sample = _sample(queries, queries.count(), TRIAL_QUERIES)
         dimension = len(self._rotation)
-        trial = search.matrix(sample["embedding"], dimension)
+        trial = matrix(sample["embedding"], dimension)
         trial_ids = sample["vec_id"].to_numpy()
 
         def best_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 batch = batch.sort_by("vec_id")
                 ids = batch["vec_id"].to_numpy()
-                scores = np.einsum("ij,kj->ik", trial, search.matrix(batch["embedding"], dimension))
+                scores = np.einsum("ij,kj->ik", trial, matrix(batch["embedding"], dimension))
                 scores[trial_ids[:, None] == ids] = -np.inf
                 best = np.argsort(-scores, axis=1, stable=True)[:, :k]
                 numbers, best = np.repeat(np.arange(len(trial)), best.shape[1]), best.ravel()
@@ -196,7 +206,7 @@ class ListIndex:
 
 
 def _nonzero(table: DataFrame) -> DataFrame:
-    usable = search.usable_vectors(table).where("exists(embedding, x -> x != 0)")
+    usable = usable_vectors(table).where("exists(embedding, x -> x != 0)")
     return usable.withColumn("embedding", F.col("embedding").cast("array<double>"))
 
 
@@ -209,7 +219,7 @@ def _sample(vectors: DataFrame, n_rows: int, most: int) -> pa.Table:
 
 def _scan_lists(tile: Tile, margin: float) -> None:
     dimension = tile.queries.vectors.shape[1]
-    seen = search.block_ends(dimension)
+    seen = block_ends(dimension)
     allowed = seen / dimension * (1 + margin * np.sqrt(1 / seen - 1 / dimension)) ** 2
 
     def may_be_near(block, cosines, query_tails, candidate_tails, needed) -> np.ndarray:

@@ -14,8 +14,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexikin.llm import search
-from lexikin.llm.search import CHUNK_ROWS, SHARD_ROWS, Tile
+from lexikin.llm.search import (
+    CHUNK_ROWS,
+    SHARD_ROWS,
+    Tile,
+    matrix,
+    one_per_id,
+    search_twice,
+    shape,
+    usable_vectors,
+    with_directions,
+)
 from lexikin.operators.ordering import number_rows
 from lexikin.sources.scratch import materialize
 
@@ -34,10 +43,10 @@ class NormIndex:
     """
 
     def __init__(self, vectors: DataFrame, shard_rows: int = SHARD_ROWS):
-        vectors = search.usable_vectors(vectors)
-        n_rows, dimension = search.shape(vectors)
+        vectors = usable_vectors(vectors)
+        n_rows, dimension = shape(vectors)
         self._rotation = _singular_axes(vectors, dimension)
-        rotated = materialize(search.with_directions(vectors, self._rotation))
+        rotated = materialize(with_directions(vectors, self._rotation))
         placed = number_rows(rotated, [F.desc("norm"), "vec_id"], "place")
         self._rows = placed.withColumn("shard", F.expr(f"(place - 1) div {shard_rows}"))
         self._n_shards = -(-n_rows // shard_rows)
@@ -52,12 +61,12 @@ class NormIndex:
         id. Of several queries with one id, the greatest vector is asked. Without queries or
         candidates there are no rows.
         """
-        queries = search.one_per_id(search.usable_vectors(queries))
+        queries = one_per_id(usable_vectors(queries))
         if dict(queries.dtypes)["embedding"] != dict(self._rows.dtypes)["embedding"]:
             raise ValueError("Queries and index must both hold integers, or neither")
-        return search.search_twice(
+        return search_twice(
             self._rows,
-            materialize(search.with_directions(queries, self._rotation)),
+            materialize(with_directions(queries, self._rotation)),
             lambda asked: asked.withColumn("shard", F.lit(0).cast("long")),
             self._shards_within_reach,
             _scan_by_length,
@@ -81,7 +90,7 @@ def _singular_axes(vectors: DataFrame, dimension: int) -> np.ndarray:
     def gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((dimension, dimension))
         for batch in batches:
-            rows = search.matrix(batch["embedding"], dimension).astype(float)
+            rows = matrix(batch["embedding"], dimension).astype(float)
             total += rows.T @ rows
         yield pa.record_batch({"cell": np.arange(total.size), "part": total.ravel()})
 

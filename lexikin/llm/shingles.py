@@ -7,8 +7,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from lexikin.llm import blocks
-from lexikin.llm.blocks import ADDRESS, SCRAMBLE, KeyTable, TextBlocks, pack, unpack
+from lexikin.llm.blocks import (
+    ADDRESS,
+    SCRAMBLE,
+    KeyTable,
+    TextBlocks,
+    bucket_of,
+    pack,
+    senders,
+    unpack,
+)
 from lexikin.llm.texts import (
     Words,
     list_array,
@@ -58,7 +66,7 @@ def ranked_sets(dealt: TextBlocks, width: int, min_shared: float) -> DataFrame:
     n = dealt.n
 
     def counter_of(shingles: np.ndarray) -> np.ndarray:
-        return blocks.bucket_of(shingles, n) << 32 | shingles & _LOW_BITS
+        return bucket_of(shingles, n) << 32 | shingles & _LOW_BITS
 
     def counted(block: int, texts: pa.RecordBatch) -> pa.Table:
         parts = (counter_of(shingle_sets(rows["text"], width)[0]) for rows in slices(texts))
@@ -66,7 +74,7 @@ def ranked_sets(dealt: TextBlocks, width: int, min_shared: float) -> DataFrame:
         return pack(block, counters >> 32, keys=counters.astype("i4"), counts=counts.astype("i4"))
 
     def ranked(block: int, texts: pa.RecordBatch, parcels: pa.Table) -> Iterator[dict]:
-        buckets = blocks.senders(parcels, "keys").astype(np.int64)
+        buckets = senders(parcels, "keys").astype(np.int64)
         counters = buckets << 32 | unpack(parcels, "keys").view(np.uint32)
         n_holders = KeyTable(counters, unpack(parcels, "counts"), default=1)
         next_id = block << 32
@@ -101,5 +109,5 @@ def _repeated(bucket: tuple, parcels: pa.Table) -> pa.Table:
     sums = segment_sums(unpack(parcels, "counts")[places], lengths)
     totals = np.repeat(sums.clip(max=np.iinfo(np.int32).max).astype(np.int32), lengths)
     repeated = np.flatnonzero(totals > 1)
-    askers = blocks.senders(parcels, "keys")[places[repeated]]
+    askers = senders(parcels, "keys")[places[repeated]]
     return pack(bucket[0].as_py(), askers, keys=keys[repeated], counts=totals[repeated])
