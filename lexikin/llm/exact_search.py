@@ -64,10 +64,12 @@ class NormIndex:
         queries = one_per_id(usable_vectors(queries))
         if dict(queries.dtypes)["embedding"] != dict(self._rows.dtypes)["embedding"]:
             raise ValueError("Queries and index must both hold integers, or neither")
+        rotated = with_directions(queries, self._rotation)
+        at_first_shard = materialize(rotated.selectExpr("*", "0L AS shard"))
         return search_twice(
             self._rows,
-            materialize(with_directions(queries, self._rotation)),
-            lambda asked: asked.withColumn("shard", F.lit(0).cast("long")),
+            at_first_shard,
+            lambda asked: asked,
             self._shards_within_reach,
             _scan_by_length,
             k,
