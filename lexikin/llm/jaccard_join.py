@@ -117,7 +117,8 @@ class JaccardJoin:
     @cached_property
     def _classified(self) -> DataFrame:
         """Each distinct text with the smallest id of its class, and the text that has that id."""
-        texts = settle(_with_classes(self._texts(), self._stars()))
+        joined = self._texts().join(self._stars().toDF("text_id", "class"), "text_id", "left")
+        texts = settle(joined.withColumn("class", F.coalesce("class", "text_id")))
         firsts = settle(
             texts.groupBy("class").agg(
                 F.expr("min(copy_of) AS component_id"),
@@ -132,24 +133,23 @@ class JaccardJoin:
 
     def _stars(self) -> DataFrame:
         """The components of the texts: from the likely links first, then from all missing ones."""
-        stars = component_stars(self._verified(self._central_pairs()).drop("jaccard"))
-        n_before = math.inf
+        own_class = F.struct("centrality", "text_id")
+        members = self._linkable.drop("shared").withColumn("class", own_class)
+        links, n_before = self._verified(self._central_pairs()), math.inf
         for seed in itertools.count():
-            classified = _with_classes(self._linkable.drop("shared"), stars)
-            members = settle(classified.withColumn("group", F.xxhash64("group", "class")))
+            members = _merged(members, links)
             contested = self._contested(members)
             crowded = contested.where(F.col("n_outside") > RANDOM_PARTNERS)
             n_outside = crowded.agg(F.sum("n_outside")).first()[0]
             if not n_outside or n_outside > USEFUL_PASS * n_before:
                 break
-            links = self._verified(self._random_pairs(members, crowded, seed)).drop("jaccard")
+            links, n_before = self._verified(self._random_pairs(members, crowded, seed)), n_outside
             if links.isEmpty():
                 break
-            release(members, contested)
-            stars, n_before = component_stars(links.union(stars)), n_outside
+        members = members.withColumn("group", F.xxhash64("group", "class"))
         group_pairs = self._pairs_across(_postings(_groups(members)).join(contested, "shingle"))
         links = self._verified(_expanded(group_pairs, members)).drop("jaccard")
-        return stars if links.isEmpty() else component_stars(links.union(stars))
+        return component_stars(links.union(members.select("text_id", "class.text_id")))
 
     def _central_pairs(self) -> DataFrame:
         """Pair members with their leader, and leaders with the most central of each shingle."""
@@ -259,9 +259,27 @@ def _expanded(group_pairs: DataFrame, members: DataFrame) -> DataFrame:
     return tiled_join(halves, right, "group_b", ["text_id_a"], ["text_id_b"])
 
 
-def _with_classes(texts: DataFrame, stars: DataFrame) -> DataFrame:
-    joined = texts.join(stars.toDF("text_id", "class"), "text_id", "left")
-    return joined.withColumn("class", F.coalesce("class", "text_id"))
+def _merged(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Let each ``class`` take the name of the most central one that it is linked with, twice over.
+
+    Texts of one class are then connected, which is all that the next pass relies on.
+    """
+    classes = members.select("text_id", "class")
+    best = settle(
+        links.join(_side(classes, "a"), "text_id_a")
+        .join(_side(classes, "b"), "text_id_b")
+        .selectExpr("stack(2, class_a, class_b, class_b, class_a) AS (class, linked)")
+        .groupBy("class")
+        .agg(F.max("linked").alias("linked"))
+    )
+
+    def renamed(texts: DataFrame) -> DataFrame:
+        joined = texts.join(best.toDF("class", "name"), "class", "left")
+        return joined.withColumn("class", F.greatest("class", "name")).drop("name")
+
+    merged = settle(renamed(renamed(members)))
+    release(members, links, best)
+    return merged
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
