@@ -115,24 +115,31 @@ def bucket_of(keys: np.ndarray, n: int) -> np.ndarray:
 
 
 def sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, and the sum of the counts of each."""
-    order = np.argsort(keys)
+    """The distinct keys in order, and the sum of the counts of each. Sorted runs merge fastest."""
+    order = np.argsort(keys, stable=True)
     keys = keys[order]
     starts = run_starts(keys)
     return keys[starts], np.add.reduceat(counts[order], starts)
 
 
 def tally(parts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of one or more arrays in order, and how often each occurs."""
-    keys, counts = zip(*(np.unique(part, return_counts=True) for part in parts))
-    return sum_by_key(np.concatenate(keys), np.concatenate(counts))
+    """The distinct keys of some arrays in order, and how often each occurs.
+
+    The parts are merged whenever they outweigh the total so far, which bounds the memory.
+    """
+    held = [(np.zeros(0, np.int64),) * 2]
+    for part in parts:
+        held.append(np.unique(part, return_counts=True))
+        if sum(len(keys) for keys, _ in held[1:]) > len(held[0][0]):
+            held = [sum_by_key(*map(np.concatenate, zip(*held)))]
+    return sum_by_key(*map(np.concatenate, zip(*held)))
 
 
 class KeyTable:
     """Values by distinct 64-bit keys. Most are found by one probe, the others by bisection."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray, default: float):
-        order = np.argsort(keys)
+        order = np.argsort(keys, stable=True)
         self._absent = len(keys)
         self._keys = np.append(keys[order], np.iinfo(np.int64).max)
         self._values = np.append(values[order], np.array(default, values.dtype))

@@ -120,7 +120,7 @@ def _suffixes(order: int) -> Column:
 
 
 def _price(edges: DataFrame, escapes: DataFrame, order: int, keys: DataFrame) -> DataFrame:
-    looked_up = keys.join(edges.withColumnRenamed("edge", "key"), "key", "left")
+    looked_up = settle(keys.join(edges.withColumnRenamed("edge", "key"), "key", "left"))
     backed_off = (
         looked_up.where("log10_p IS NULL")
         .select(*keys.columns, _suffixes(order))
@@ -135,4 +135,6 @@ def _price(edges: DataFrame, escapes: DataFrame, order: int, keys: DataFrame) ->
             )
         )
     )
-    return looked_up.where("log10_p IS NOT NULL").unionByName(backed_off)
+    priced = settle(looked_up.where("log10_p IS NOT NULL").unionByName(backed_off))
+    release(looked_up)
+    return priced

@@ -7,7 +7,7 @@ probability. A text's score is the sum of the prices.
 import math
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,24 +15,42 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexikin.llm import blocks
-from lexikin.llm.blocks import ADDRESS, BLOCK_BYTES, KeyTable, TextBlocks, pack, unpack
+from lexikin.llm.blocks import (
+    ADDRESS,
+    BLOCK_BYTES,
+    KeyTable,
+    TextBlocks,
+    block_count,
+    bucket_of,
+    deliver,
+    pack,
+    senders,
+    sum_by_key,
+    tally,
+    unpack,
+)
 from lexikin.llm.sharing import settle
 from lexikin.llm.texts import Words, segment_sums, slices, text_column
-from lexikin.sources.scratch import release
 
 # The keys of some texts in a row, and how many each text has.
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 _END_OF_TEXT = 0
 
+# A key for every byte takes far more room than the text, so the slices are small here.
+_SLICE_BYTES = 1 << 20
+
 # A key's bucket follows from its remainder by this prime, in the plan and in the tasks alike.
 _BUCKET_PRIME = 1_000_000_007
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``price`` adds ``log10_p`` to the rows whose ``key`` it knows. Others cost ``unknown``."""
+    """How a model reads a text, and what its keys cost.
+
+    ``price`` turns a table of ``key`` into one of ``key`` and ``log10_p``, which may hold further
+    keys. Those that it lacks cost ``unknown``.
+    """
 
     keys_of: KeysOf
     price: Callable[[DataFrame], DataFrame]
@@ -43,19 +61,19 @@ class LanguageModel:
 def count_keys(documents: DataFrame, keys_of: KeysOf, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Each ``key`` of the texts with its ``count``. Repeated texts count as often as they occur."""
     texts = documents.select(text_column().alias("text"))
-    n = blocks.block_count(texts, F.octet_length("text"), block_bytes)
+    n = block_count(texts, F.octet_length("text"), block_bytes)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            keys, counts = blocks.tally(keys_of(rows["text"])[0] for rows in slices(batch))
-            yield from pack(0, blocks.bucket_of(keys, n), keys=keys, counts=counts).to_batches()
+            keys, counts = _tally(batch, keys_of)
+            yield from pack(0, bucket_of(keys, n), keys=keys, counts=counts).to_batches()
 
     def summed(parcels: pa.Table) -> pa.Table:
-        keys, counts = blocks.sum_by_key(unpack(parcels, "keys"), unpack(parcels, "counts"))
+        keys, counts = sum_by_key(unpack(parcels, "keys"), unpack(parcels, "counts"))
         return pa.table({"key": keys, "count": counts})
 
     parcels = texts.mapInArrow(counted, f"{ADDRESS}, keys array<long>, counts array<long>")
-    return blocks.deliver(parcels, n).applyInArrow(summed, "key long, count long")
+    return deliver(parcels, n).applyInArrow(summed, "key long, count long")
 
 
 def train_unigrams(
@@ -71,7 +89,7 @@ def train_unigrams(
     mass = n_tokens + smoothing * (n_distinct + 1)
     prices = counts.select("key", F.log10((F.col("count") + smoothing) / mass).alias("log10_p"))
     unknown = math.log10(smoothing / mass)
-    return LanguageModel(_word_keys, lambda keys: keys.join(prices, "key"), unknown, n_tokens)
+    return LanguageModel(_word_keys, lambda keys: prices, unknown, n_tokens)
 
 
 def score_texts(
@@ -86,11 +104,9 @@ def score_texts(
     dealt = TextBlocks.of(documents, block_bytes)
     replies = []
     for name, model in models.items():
-        keys = settle(count_keys(documents, model.keys_of, block_bytes).select("key"))
-        prices = settle(model.price(keys))
-        release(keys)
+        prices = model.price(count_keys(documents, model.keys_of, block_bytes).select("key"))
         replies.append(_look_up(dealt, model.keys_of, prices).withColumn("model", F.lit(name)))
-    readers = {name: (model.keys_of, model.unknown) for name, model in models.items()}
+    readers = {name: (model.keys_of, model.unknown, dealt.n) for name, model in models.items()}
 
     def scored(block: int, texts: pa.RecordBatch, parcels: pa.Table) -> Iterator[dict]:
         sums = {
@@ -111,34 +127,40 @@ def _word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys, words.per_text + 1
 
 
-def _look_up(dealt: TextBlocks, keys_of: KeysOf, prices: DataFrame) -> DataFrame:
-    """Parcels for each block with the prices of those of its keys that have one."""
-    n = dealt.n
+def _tally(texts: pa.RecordBatch, keys_of: KeysOf) -> tuple[np.ndarray, np.ndarray]:
+    return tally(keys_of(rows["text"])[0] for rows in slices(texts, _SLICE_BYTES))
 
-    def asked(block: int, texts: pa.RecordBatch) -> pa.Table:
-        keys, _ = blocks.tally(keys_of(rows["text"])[0] for rows in slices(texts))
-        return pack(block, keys % _BUCKET_PRIME % n, keys=keys)
+
+def _questions(keys_of: KeysOf, n: int, block: int, texts: pa.RecordBatch) -> pa.Table:
+    """A block's distinct keys, as parcels in the order of their buckets."""
+    keys, _ = _tally(texts, keys_of)
+    return pack(block, keys % _BUCKET_PRIME % n, keys=keys)
+
+
+def _look_up(dealt: TextBlocks, keys_of: KeysOf, prices: DataFrame) -> DataFrame:
+    """The answers to each block's ``_questions``: a price or NaN for each key, in their order."""
 
     def answered(bucket: tuple, parcels: pa.Table, priced: pa.Table) -> pa.Table:
-        keys = unpack(parcels, "keys")
-        found = KeyTable(priced["key"].to_numpy(), priced["log10_p"].to_numpy(), np.nan)[keys]
-        known = ~np.isnan(found)
-        askers = blocks.senders(parcels, "keys")[known]
-        return pack(bucket[0].as_py(), askers, keys=keys[known], prices=found[known])
-
-    by_bucket = prices.selectExpr("*", f"int(pmod(key, {_BUCKET_PRIME}) % {n}) AS receiver")
-    questions = dealt.send(asked, "keys array<long>")
-    return questions.cogroup(blocks.deliver(by_bucket, n)).applyInArrow(
-        answered, f"{ADDRESS}, keys array<long>, prices array<double>"
+        table = KeyTable(priced["key"].to_numpy(), priced["log10_p"].to_numpy(), np.nan)
+        found = table[unpack(parcels, "keys")]
+        return pack(bucket[0].as_py(), senders(parcels, "keys"), prices=found)
+
+    by_bucket = prices.selectExpr("*", f"int(pmod(key, {_BUCKET_PRIME}) % {dealt.n}) AS receiver")
+    return (
+        dealt.send(partial(_questions, keys_of, dealt.n), "keys array<long>")
+        .cogroup(deliver(by_bucket, dealt.n))
+        .applyInArrow(answered, f"{ADDRESS}, prices array<double>")
     )
 
 
 def _sum_prices(
-    texts: pa.RecordBatch, parcels: pa.Table, keys_of: KeysOf, unknown: float
+    texts: pa.RecordBatch, answers: pa.Table, keys_of: KeysOf, unknown: float, n: int
 ) -> pa.ChunkedArray:
-    table = KeyTable(unpack(parcels, "keys"), unpack(parcels, "prices"), np.nan)
+    """Each text's sums. The block works its questions out again, so answers need not carry them."""
+    asked = unpack(_questions(keys_of, n, 0, texts), "keys")
+    table = KeyTable(asked, unpack(answers.sort_by("sender"), "prices"), np.nan)
     parts = []
-    for rows in slices(texts):
+    for rows in slices(texts, _SLICE_BYTES):
         keys, n_keys = keys_of(rows["text"])
         prices = table[keys]
         is_unknown = np.isnan(prices)

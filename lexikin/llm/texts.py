@@ -44,10 +44,10 @@ def map_slices(
     return table.mapInArrow(computed, schema)
 
 
-def slices(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Runs of rows with about ``SLICE_BYTES`` of ``text`` each. No text is cut."""
+def slices(rows: pa.RecordBatch, n_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with about ``n_bytes`` of ``text`` each. No text is cut."""
     sizes = pc.binary_length(rows["text"]).to_numpy().astype(np.int64)
-    starts = run_starts((np.cumsum(sizes) - sizes) // SLICE_BYTES)
+    starts = run_starts((np.cumsum(sizes) - sizes) // n_bytes)
     for start, end in zip(starts, [*starts[1:], len(rows)]):
         yield rows.slice(start, end - start)
 

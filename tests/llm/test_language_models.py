@@ -83,6 +83,7 @@ def test_nothing_to_learn_from_and_nothing_to_score(spark):
     scored = score_texts(documents(spark, [(1, "a b")]), models).select("words.*", "bytes.log10_p")
     assert_rows(scored, [(3, 0, 0.0, -4 * math.log10(256))])
     assert score_texts(nothing, models).isEmpty()
+    assert score_texts(nothing, {"words": train_unigrams(documents(spark, [(1, "a")]))}).isEmpty()
 
 
 def test_copies_reach_their_block_once(spark):
