@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import pyarrow as pa
@@ -22,6 +23,9 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
+# Standard output belongs to the whole process, so only one thread at a time may redirect it.
+_stdout_lock = Lock()
+
 
 def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
     """An Arrow table from a flat schema in Spark's notation."""
@@ -66,7 +70,7 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
 
 def physical_plan(result: DataFrame, mode: str = "simple") -> str:
     """What ``explain`` prints."""
-    with redirect_stdout(StringIO()) as printed:
+    with _stdout_lock, redirect_stdout(StringIO()) as printed:
         result.explain(mode)
     return printed.getvalue()
 
