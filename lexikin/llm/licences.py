@@ -5,10 +5,15 @@ reaches a threshold t. Then |A| lies between t / (2 - t) and (2 - t) / t times |
 no less than the lower bound. A text is first held against that as a whole, which leaves most texts
 without a candidate template. Only the others are cut into passages, and a passage is compared only
 with the candidates of a fitting size. Neither step loses a match, and nothing is shuffled.
+
+A licence may also span paragraphs or lie within a sentence, so each candidate's best *window* is
+sought among the runs of consecutive words, wherever they start. A window with fewer bigrams than
+the template must end where a line or sentence does. It could otherwise stop just short of the words
+that name another licence, and every SPDX tag would match that of MIT.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from configparser import ConfigParser, ExtendedInterpolation
 from importlib.resources import files
 
@@ -24,6 +29,8 @@ MIN_DICE = 0.8
 PASSAGE_BREAKS = [r"\n[^\p{L}\p{N}\n]*\n", r"[\r\n]+", r"[.!?]\s+"]
 
 _TEMPLATES = "array<struct<licence: string, bigrams: array<string>>>"
+_WINDOWS = "array<struct<first: int, size: int, shared: int>>"
+_BEST_WINDOW = "struct<minus_dice: double, length: int, first: int>"
 _ROUNDING = 1e-9
 
 
@@ -39,13 +46,14 @@ def scan_licences(
     templates: Sequence[tuple[str, str]] | None = None,
     min_dice: float = MIN_DICE,
 ) -> DataFrame:
-    """Compare each whole text, and each of its paragraphs, lines and sentences, with templates.
+    """Compare each whole text, and its paragraphs, lines, sentences and windows, with templates.
 
     Words are runs of ASCII letters and digits, in lower case and with "licence" as "license".
     Each input row, repeated or without an id, gives one row: ``doc_id``, the best ``licence``, its
     ``dice`` and the ``passage`` that reached it, and ``licences``, the names of all that match,
-    best first. Ties go to the smaller name, then to the shorter passage. A text without a match,
-    such as a null or empty one, has an empty list and nulls.
+    best first. Ties go to the larger template, since one licence may contain another, then to the
+    smaller name, to a passage between breaks before a window, and to the shorter passage. A text
+    without a match, such as a null or empty one, has an empty list and nulls.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
@@ -63,12 +71,18 @@ def scan_licences(
 
     hits = F.expr(f"array_distinct(filter(bigrams, bigram -> bigram IN ({known_list})))")
     candidates = F.filter(F.from_json(F.lit(json.dumps(prepared)), _TEMPLATES), is_candidate)
-    matches = F.flatten(F.transform(_passages(), lambda p: _matches(p, ratio, min_dice)))
+    words = F.regexp_extract_all("text", F.lit("[A-Za-z0-9]+[^A-Za-z0-9]*"), 0)
+    matches = F.concat(
+        F.flatten(F.transform(_passages(), lambda p: _matches(p, ratio, min_dice))),
+        F.flatten(F.transform("candidates", lambda t: _window_matches(t, ratio, min_dice))),
+    )
     return (
         id_and_text(documents)
         .withColumn("bigrams", _bigrams(F.col("text")))
         .select("doc_id", "text", evaluated_once(hits).alias("hits"))
         .withColumn("candidates", evaluated_once(candidates))
+        .withColumn("words", evaluated_once(F.when(F.size("candidates") > 0, words)))
+        .withColumn("steps", evaluated_once(F.when(F.size("candidates") > 0, _steps())))
         .withColumn("matches", evaluated_once(F.sort_array(matches)))
         .selectExpr(
             "doc_id",
@@ -88,8 +102,12 @@ def _bigrams(text: Column) -> Column:
         firsts, seconds = (F.slice(words, start, F.size(words) - 1) for start in (1, 2))
         return F.zip_with(firsts, seconds, lambda a, b: F.concat(a, F.lit(" "), b))
 
-    # As the argument of a lambda, the words are computed once.
-    return F.transform(F.array(words), neighbours)[0]
+    return _let(words, neighbours)
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value which, as the argument of a lambda, is computed once."""
+    return F.transform(F.array(value), body)[0]
 
 
 def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[dict]:
@@ -123,12 +141,104 @@ def _matches(passage: Column, ratio: float, min_dice: float) -> Column:
 
     def compared(template: Column) -> Column:
         shared = F.size(F.array_intersect(passage.bigrams, template.bigrams))
-        return F.struct(
-            (-2 * shared / (size + F.size(template.bigrams))).alias("minus_dice"),
-            template.licence.alias("licence"),
-            F.octet_length(passage.text).alias("n_bytes"),
-            passage.text.alias("passage"),
-        )
+        return _match(template, _minus_dice(template, size, shared), passage.text, is_window=False)
 
     scored = F.transform(F.filter("candidates", fits), compared)
     return F.filter(scored, lambda match: -match.minus_dice >= min_dice)
+
+
+def _minus_dice(template: Column, size: Column, shared: Column) -> Column:
+    return -2 * shared / (size + F.size(template.bigrams))
+
+
+def _match(template: Column, minus_dice: Column, passage: Column, is_window: bool) -> Column:
+    return F.struct(
+        minus_dice.alias("minus_dice"),
+        (-F.size(template.bigrams)).alias("minus_size"),
+        template.licence.alias("licence"),
+        F.lit(is_window).alias("is_window"),
+        F.octet_length(passage).alias("n_bytes"),
+        passage.alias("passage"),
+    )
+
+
+def _steps() -> Column:
+    """Each ``bigram`` of ``text`` in order, with its position ``at`` and the one it was last
+    ``seen_at``, or -1. ``is_end`` tells whether a break or the end of the text follows it.
+    """
+    placed = F.transform(
+        _bigrams(F.col("text")), lambda bigram, at: F.struct(bigram.alias("bigram"), at.alias("at"))
+    )
+
+    def linked(by_bigram: Column) -> Column:
+        def step(own: Column, index: Column) -> Column:
+            before = F.get(by_bigram, index - 1)
+            at_break = F.get("words", own.at + 1).rlike("|".join(PASSAGE_BREAKS))
+            return F.struct(
+                own.at.alias("at"),
+                own.bigram.alias("bigram"),
+                F.when(before.bigram == own.bigram, before.at).otherwise(-1).alias("seen_at"),
+                (at_break | (own.at == F.size(by_bigram) - 1)).alias("is_end"),
+            )
+
+        return F.transform(by_bigram, step)
+
+    return F.sort_array(_let(F.sort_array(placed), linked))
+
+
+def _window_matches(template: Column, ratio: float, min_dice: float) -> Column:
+    """The template's best window as a list of one match, or of none if it falls short."""
+
+    def quoted(window: Column) -> Column:
+        leading = F.array_join(F.slice("words", window.first + 1, window.length), "")
+        last = F.regexp_extract(F.get("words", window.first + window.length), "[A-Za-z0-9]+", 0)
+        return _match(template, window.minus_dice, F.concat(leading, last), is_window=True)
+
+    best = F.array(_best_window(template, ratio))
+    return F.transform(F.filter(best, lambda window: -window.minus_dice >= min_dice), quoted)
+
+
+def _best_window(template: Column, ratio: float) -> Column:
+    """The window that is closest to a template, found in one pass over the ``steps``.
+
+    A window opens at each bigram of the template. It closes once it has too many other bigrams to
+    match, or once its first bigram recurs, since a later window then does as well. So no more are
+    open than the template has bigrams, however long or repetitive the text.
+    """
+    n_bigrams = F.size(template.bigrams)
+
+    def state(windows: Column, best: Column) -> Column:
+        return F.struct(windows.alias("windows"), best.alias("best"))
+
+    def window(first: Column, size: Column, shared: Column) -> Column:
+        return F.struct(first.alias("first"), size.alias("size"), shared.alias("shared"))
+
+    def advance(so_far: Column, step: Column) -> Column:
+        def stays_open(own: Column) -> Column:
+            may_match = (own.size - own.shared + n_bigrams) * ratio <= n_bigrams
+            return may_match & (own.first != step.seen_at)
+
+        def extended(is_hit: Column) -> Column:
+            def grown(own: Column) -> Column:
+                larger = window(own.first, own.size + 1, own.shared + is_hit.cast("int"))
+                return F.when(own.first > step.seen_at, larger).otherwise(own)
+
+            kept = F.filter(F.transform(so_far.windows, grown), stays_open)
+            opened = F.array(window(step.at, F.lit(1), F.lit(1)))
+            return F.when(is_hit, F.concat(kept, opened)).otherwise(kept)
+
+        def scored(own: Column) -> Column:
+            score = F.struct(
+                _minus_dice(template, own.size, own.shared).alias("minus_dice"),
+                (step.at - own.first + 1).alias("length"),
+                own.first.alias("first"),
+            )
+            return F.when(step.is_end | (own.size >= n_bigrams), score)
+
+        def judged(windows: Column) -> Column:
+            return state(windows, F.least(so_far.best, F.array_min(F.transform(windows, scored))))
+
+        return _let(_let(F.array_contains(template.bigrams, step.bigram), extended), judged)
+
+    start = state(F.array().cast(_WINDOWS), F.lit(None).cast(_BEST_WINDOW))
+    return F.aggregate("steps", start, advance, lambda last: last.best)

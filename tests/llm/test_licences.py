@@ -1,6 +1,7 @@
 """The pruned licence scan against the comparison of every passage with every template."""
 
 import random
+from itertools import combinations, pairwise
 
 import regex
 
@@ -15,20 +16,47 @@ def bigrams(text: str) -> set:
     return set(zip(found, found[1:]))
 
 
+def windows(text: str, words: list, pairs: list[tuple], template: set, min_dice: float):
+    """The negated score, length, start and text of each matching window."""
+    for first in (at for at, pair in enumerate(pairs) if pair in template):
+        own = set()
+        for last in range(first, len(pairs)):
+            if (own and pairs[last] == pairs[first]) or len(own) * min_dice > 2 * len(template):
+                break
+            own.add(pairs[last])
+            dice = 2 * len(own & template) / (len(own) + len(template))
+            if dice >= min_dice and (len(own) >= len(template) or is_end(text, words, last + 1)):
+                yield -dice, last - first, first, text[words[first].start() : words[last + 1].end()]
+
+
+def is_end(text: str, words: list, at: int) -> bool:
+    if at == len(words) - 1:
+        return True
+    gap = text[words[at].end() : words[at + 1].start()]
+    return any(regex.search(cut, gap) for cut in PASSAGE_BREAKS)
+
+
 def plain_scan(rows: list[tuple], min_dice: float = 0.8) -> list[tuple]:
     templates = [(licence, bigrams(text)) for licence, text in standard_templates()]
     results = []
     for doc_id, text in rows:
         text = text or ""
         passages = {text, *(part for cut in PASSAGE_BREAKS for part in regex.split(cut, text))}
-        matches = sorted(
-            (-dice, licence, len(passage.encode()), passage)
+        matches = [
+            (-dice, -len(template), licence, False, len(passage.encode()), passage)
             for passage, own in zip(passages, map(bigrams, passages))
             for licence, template in templates
             if (dice := 2 * len(own & template) / (len(own) + len(template))) >= min_dice
-        )
-        best = (matches[0][1], -matches[0][0], matches[0][3]) if matches else (None,) * 3
-        results.append((doc_id, *best, list(dict.fromkeys(match[1] for match in matches))))
+        ]
+        words = list(regex.finditer("[A-Za-z0-9]+", text))
+        pairs = list(pairwise(word[0].lower().replace("licenc", "licens") for word in words))
+        distinct = set(pairs)
+        for licence, template in (entry for entry in templates if entry[1] & distinct):
+            for score, _, _, run in sorted(windows(text, words, pairs, template, min_dice))[:1]:
+                matches.append((score, -len(template), licence, True, len(run.encode()), run))
+        matches.sort()
+        best = (matches[0][2], -matches[0][0], matches[0][5]) if matches else (None,) * 3
+        results.append((doc_id, *best, list(dict.fromkeys(match[2] for match in matches))))
     return results
 
 
@@ -58,6 +86,51 @@ def test_each_template_is_told_from_its_relatives_within_a_comment(spark):
     assert_rows(scanned, [(n, licence, 1.0) for n, (licence, _) in enumerate(templates)])
 
 
+def test_licences_across_paragraphs_and_within_sentences_of_long_texts(spark):
+    # Made up for the test: licence wordings amid invented prose.
+    rng = random.Random(5)
+    bsd2, bsd3 = (dict(standard_templates())[f"BSD-{n}-Clause"] for n in (2, 3))
+    bsd2, bsd3 = (regex.sub(r"\s(?=\d\. |THIS SOFTWARE IS)", "\n\n", text) for text in (bsd2, bsd3))
+    notices = [
+        bsd2,
+        f"(c) 2001 A. All rights reserved.\n\n{bsd2}",
+        bsd3,
+        "This project is licensed under the MIT License.",
+        "and, being licensed under the MIT License, it",
+        "SPDX-License-Identifier: Zlib",
+        "Licensed under the Apache License, Version 1.1.",
+    ]
+    rows = enumerate(f"{prose(rng, 3000)} {notice} {prose(rng, 3000)}" for notice in notices)
+    expected = [
+        (0, "BSD-2-Clause", 1.0, bsd2.rstrip(".")),
+        (1, "BSD-2-Clause", 1.0, bsd2.rstrip(".")),
+        (2, "BSD-3-Clause", 1.0, bsd3.rstrip(".")),
+        (3, "MIT", 1.0, "licensed under the MIT License"),
+        (4, "MIT", 1.0, "licensed under the MIT License"),
+        (5, None, None, None),
+        (6, None, None, None),
+    ]
+    assert_rows(scan_licences(documents(spark, rows)).drop("licences"), expected)
+
+
+def test_the_best_window_of_a_repetitive_text_is_the_best_of_all_runs(spark):
+    rng = random.Random(8)
+    wording = "w1 w2 w1 w3 w2 w4 w1"
+    template = bigrams(wording)
+    rows = [(n, prose(rng, 30, vocabulary=7)) for n in range(200)]
+    expected = [(-1, 1.0)]
+    for doc_id, text in rows:
+        words = text.split()
+        scores = [
+            2 * len(own & template) / (len(own) + len(template))
+            for start, end in combinations(range(len(words) + 1), 2)
+            if len(own := bigrams(" ".join(words[start:end]))) >= len(template) or end == len(words)
+        ]
+        expected.append((doc_id, max(scores) if max(scores) >= 0.6 else None))
+    given = documents(spark, [*rows, (-1, f"{wording} a b c d e f " * 5000)])
+    assert_rows(scan_licences(given, [("A", wording)], 0.6).select("doc_id", "dice"), expected)
+
+
 def test_own_templates_ties_and_empty_tables(spark):
     given = documents(spark, [(1, "Our licence: do no harm")])
     templates = [("B", "our license do no harm"), ("A", "OUR LICENCE, DO NO HARM!"), ("C", "word")]
