@@ -34,7 +34,7 @@ def approx_assoc_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_nearest_lexemes(
     spark: SparkSession, data_dir: str, k: int = 10, threshold: float = 0.1
 ) -> DataFrame:
-    """Build the thesaurus by hashing, in linear time. Cosines are exact; some are missed."""
+    """Build the thesaurus by hashing, and complete it if its measured recall is too low."""
     found = neighbours.thesaurus(inputs.profiles(spark, data_dir), k, threshold, exact=False)
     return found.select("lexeme", "neighbour", "rank_no", "cosine")
 

@@ -123,6 +123,32 @@ def test_hashed_candidates_grow_with_the_lexemes_despite_a_heavy_common_feature(
     assert {(f"{n:04}", f"{n + 1:04}") for n in range(0, 4000, 2)} <= many
 
 
+def test_the_approximate_thesaurus_keeps_its_recall_in_a_large_family(spark):
+    rng = random.Random(4)
+    vectors = {f"w{n:04}": {f"f{i}": rng.uniform(1, 4) for i in range(3)} for n in range(3000)}
+    family = dense_form(profiles_of(spark, vectors))
+    cosines = all_scores(family, neighbours.COSINE)
+    np.fill_diagonal(cosines, 0)
+    nearest = np.argsort(-cosines.round(9), kind="stable")[:, :10]
+    wanted = {(i, j) for i, row in enumerate(nearest) for j in row}
+    rows = neighbours.thesaurus(family.profiles, 10, 0.1, exact=False).collect()
+    found = [(int(row.lexeme[1:]), int(row.neighbour[1:])) for row in rows]
+    recall = len(wanted.intersection(found)) / len(wanted)
+    assert recall >= 0.8
+    assert len(set(found)) == len(found) == len(wanted)
+    assert [row.cosine for row in rows] == pytest.approx([cosines[pair] for pair in found])
+
+
+def test_hashed_lists_with_enough_recall_need_no_exact_search(spark, monkeypatch):
+    vectors = {f"{n:04}": {f"pair{n // 2}": 2.0, f"own{n}": 1.0} for n in range(2000)}
+    vectors |= {f"copy{n}": {"same": 1.0} for n in range(5)}
+    monkeypatch.setattr(neighbours, "similar_pairs", lambda *_: pytest.fail("searched exactly"))
+    lists = neighbours.thesaurus(profiles_of(spark, vectors), 1, 0.1, exact=False)
+    expected = [(f"{n:04}", 1, f"{n ^ 1:04}", 0.8) for n in range(2000)]
+    expected += [(f"copy{n}", 1, "copy0" if n else "copy1", 1.0) for n in range(5)]
+    assert_rows(lists, expected)
+
+
 def test_a_threshold_that_every_pair_reaches_is_refused(skewed):
     with pytest.raises(ValueError, match="threshold"):
         neighbours.similar_pairs(skewed.profiles, neighbours.COSINE, 0)
