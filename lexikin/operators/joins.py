@@ -1,4 +1,4 @@
-"""A many-to-many join whose work is spread evenly, however hot a key is."""
+"""Joins whose work is spread evenly, however hot a key is."""
 
 from collections.abc import Sequence
 
@@ -11,6 +11,29 @@ from lexikin.sources.scratch import materialize
 TILE_ROWS = 256
 
 
+def lookup_join(
+    rows: DataFrame, entries: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An "inner" or "left" join with at most one entry for each key. Both sides should be stored.
+
+    A key is hot if it has more rows than half of an even shuffle partition. There are thus at most
+    two hot keys for each partition, and their entries are broadcast. The other rows are shuffled.
+    """
+    keyed = rows.withColumn("_key", F.struct(*key))
+    most = rows.count() / (2 * shuffle_partitions(rows.sparkSession))
+    hot = materialize(
+        rows.groupBy(*key)
+        .agg(F.count("*").alias("_rows"))
+        .where(F.col("_rows") > most)
+        .join(entries.withColumn("_found", F.lit(True)), list(key), "left")
+        .withColumn("_key", F.struct(*key))
+        .drop("_rows", *key)
+    )
+    hot_entries = (hot if how == "left" else hot.where("_found")).drop("_found")
+    others = keyed.join(F.broadcast(hot), "_key", "left_anti").join(entries, list(key), how)
+    return others.unionByName(keyed.join(F.broadcast(hot_entries), "_key")).drop("_key")
+
+
 def tiled_join(
     left: DataFrame,
     right: DataFrame,

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from lexikin.operators.joins import tiled_join
+from lexikin.operators.joins import lookup_join, tiled_join
 from lexikin.operators.ordering import number_rows, running_totals, top_per_group
 from tests.support import assert_rows, physical_plan, setting, table
 
@@ -49,6 +49,17 @@ def test_a_tiled_join_is_a_join_and_spreads_its_hot_key(spark):
     assert per_task.agg(F.max("count")).first()[0] < 120 * 90 / 3
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_is_a_join_and_leaves_the_rows_of_hot_keys_where_they_are(spark, how):
+    keys = "element_at(array('hot', 'hot', 'unmatched', null, string(id % 99)), int(id % 5) + 1)"
+    rows = spark.range(0, 3000, 1, 8).selectExpr("id", f"{keys} AS key")
+    entries = table(spark, "value int, key string", enumerate(["hot", None, *map(str, range(50))]))
+    joined = lookup_join(rows, entries, ["key"], how)
+    assert_rows(joined, rows.join(entries, "key", how).collect())
+    per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert per_task.agg(F.max("count")).first()[0] <= 3000 / 8
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     rows = table(spark, "g int, n int", [(n % 2, n) for n in range(50)]).repartition(4)
     top = top_per_group(rows, ["g"], [F.desc("n")], 2)
