@@ -1,6 +1,10 @@
 """What the steps of an operator hand on: objects for the workers, and stored tables."""
 
 import pickle
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +13,10 @@ from lexikin.sources.scratch import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_lock = Lock()
+_settling: Counter[SparkSession] = Counter()
+_own_settings: dict[SparkSession, str] = {}
+
 
 class _ByValue:
     def __init__(self, value: object):
@@ -25,10 +33,22 @@ def share(spark: SparkSession, value: object) -> Broadcast:
 
 def settle(table: DataFrame) -> DataFrame:
     """``materialize`` a table, and free its shuffle files at once and not at some later time."""
-    settings = table.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _prompt_cleanup(table.sparkSession):
         return materialize(table)
+
+
+@contextmanager
+def _prompt_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Turn the setting on. The last of the threads that want it restores the session's own."""
+    with _lock:
+        _own_settings.setdefault(spark, spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        _settling[spark] += 1
+    try:
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        with _lock:
+            _settling[spark] -= 1
+            if not _settling[spark]:
+                del _settling[spark]
+                spark.conf.set(_SHUFFLE_CLEANUP, _own_settings.pop(spark))
