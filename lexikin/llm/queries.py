@@ -1,7 +1,7 @@
 """The operators with their production parameters, each over the whole tables of a data folder.
 
-The folder holds Parquet tables: ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality),
-``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role, text).
+The folder holds Parquet tables: ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
+quality), ``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role, text).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,18 +9,22 @@ from pyspark.sql import functions as F
 
 from lexikin.llm.approximate_search import ListIndex
 from lexikin.llm.chats import format_chats
+from lexikin.llm.collocations import rank_collocations
 from lexikin.llm.encoding import token_pieces
 from lexikin.llm.exact_search import NormIndex
 from lexikin.llm.jaccard_join import JaccardJoin
 from lexikin.llm.licences import scan_licences
 from lexikin.llm.mixing import Mix, plan_mix
 from lexikin.llm.packing import pack_pieces
+from lexikin.llm.phrases import count_phrases
 from lexikin.llm.ppm import train_ppm
 from lexikin.llm.quality import QualityRanking, rank_quality
 from lexikin.llm.scoring import score_texts, train_unigrams
 from lexikin.llm.search import usable_vectors
 from lexikin.llm.token_counts import count_tokens
+from lexikin.llm.whitening import Grid, fit_whitening, identity_error, whiten
 from lexikin.sources.files import escape_glob
+from lexikin.sources.scratch import materialize
 
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
@@ -29,6 +33,9 @@ SEQUENCE_TOKENS = 2048
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
 QUANTISATION_STEPS = 1024
+WHITENING_GRID = Grid(steps=64, offset=1_000_000)
+WHITENED_COMPONENTS = 32
+LISTED_COLLOCATIONS = 2000
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +106,33 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licences(read(spark, data_dir, "documents"))
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each vector's coordinates on the principal components, in standard deviations.
+
+    A ``deviation`` beyond 64 bits, as from some fifty million vectors on, is null.
+    """
+    vectors = read(spark, data_dir, "embeddings")
+    whitening = fit_whitening(vectors, WHITENED_COMPONENTS, WHITENING_GRID)
+    whitened = materialize(whiten(vectors, whitening))
+    explained = F.lit(whitening.explained.tolist()).cast("array<double>")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(whitening.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long"),
+        F.col("col").alias("whitened"),
+        F.get(explained, "pos").alias("explained"),
+        F.lit(identity_error(whitened, len(whitening.explained))).alias("identity_error"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each language's strongest collocations of two or three words that occur ten times."""
+    counts = count_phrases(read(spark, data_dir, "documents"), max_words=3, min_count=10)
+    ranked = rank_collocations(counts, absorbing_percent=50, top=LISTED_COLLOCATIONS)
+    return ranked.toDF("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder, with all its columns."""
     return spark.read.parquet(escape_glob(f"{data_dir}/{name}.parquet"))

@@ -15,7 +15,8 @@ from lexikin.session import get_session, run_concurrently
 
 spark = get_session(settings={"spark.master": "local[4]", "spark.sql.shuffle.partitions": "2"})
 names = '''token_counts language_model_scores approximate_neighbours near_duplicate_classes
-    packed_pieces quality_scores top_inner_products'''.split()
+    packed_pieces quality_scores top_inner_products whitened_embeddings phrase_collocations
+'''.split()
 rows = run_concurrently(spark, lambda n: getattr(queries, n)(spark, sys.argv[2]).collect(), names)
 assert all(rows)
 """
