@@ -2,7 +2,7 @@
 
 Most word sequences occur once, so spelling them all out would shuffle many times the corpus.
 
-1. The texts are stored in blocks of bounded size, each word as its number in the block's vocabulary.
+1. The texts are stored in blocks of bounded size, each word as its number in a list of the words.
 2. A block takes the fingerprints of all its n-grams from one prefix polynomial. It sends each
    fingerprint to a bucket, with its count there and a pointer to an occurrence.
 3. A bucket sums the counts, and returns the pointers of the frequent fingerprints.
@@ -29,7 +29,8 @@ from lexikin.session import shuffle_partitions
 from lexikin.sources.scratch import materialize, release
 
 UNKNOWN_LANGUAGE = "und"
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
+_BATCH_PARCELS = 16
 
 # The characters that end a piece of text. No phrase runs across one.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -76,13 +77,16 @@ def count_phrases(
     n_buckets = max(n_blocks, shuffle_partitions(documents.sparkSession))
     to_buckets, to_blocks = Route(n_buckets, 5, fan_out), Route(n_blocks, 3, fan_out)
 
+    def parcels_of(block: _Block, number: int) -> pa.Table:
+        fingerprints, *pointers = block.ngrams(max_words, fingerprint_bits)
+        buckets = ((fingerprints & 0xFFFFFFFF) * n_buckets >> 32).astype(np.int32)
+        rests = (fingerprints.view(np.int64) >> 32).astype(np.int32)
+        return to_buckets.pack(number, buckets, [rests, np.full_like(rests, number), *pointers])
+
     def fingerprinted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, number in enumerate(batch["block"].to_pylist()):
-                fingerprints, *pointers = _Block(batch, row).ngrams(max_words, fingerprint_bits)
-                high, low = (fingerprints >> 32).astype(np.uint32), fingerprints & 0xFFFFFFFF
-                columns = [high.view(np.int32), np.full(len(high), number, np.int32), *pointers]
-                yield from to_buckets.pack(number, low * n_buckets >> 32, columns).to_batches()
+                yield from parcels_of(_Block(batch, row), number).to_batches(_BATCH_PARCELS)
 
     def frequent(bucket: tuple, parcels: pa.Table) -> pa.Table:
         _, elements = to_buckets.unpack(parcels)

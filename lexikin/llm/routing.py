@@ -44,8 +44,10 @@ class Route:
         addresses = receivers // branches ** (self.n_relays - passed)
         order = np.argsort(addresses.astype(np.min_scalar_type(self.n_receivers)), stable=True)
         starts = run_starts(addresses[order])
-        elements = np.stack([column[order] for column in (receivers, *columns)], dtype=np.int32)
-        parcels = [_byte_planes(part) for part in np.split(elements, starts, axis=1)[1:]]
+        parcels = [
+            _byte_planes(np.stack([column[own] for column in (receivers, *columns)], dtype="i4"))
+            for own in np.split(order, starts)[1:]
+        ]
         return pa.table(
             {
                 "address": pa.array(addresses[order[starts]], pa.int32()),
