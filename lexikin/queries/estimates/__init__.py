@@ -34,11 +34,18 @@ def approx_assoc_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_nearest_lexemes(
     spark: SparkSession, data_dir: str, k: int = 10, threshold: float = 0.1
 ) -> DataFrame:
-    """Build the thesaurus by hashing, and complete it if its measured recall is too low."""
+    """Build the thesaurus by hashing and by the neighbours of neighbours, with checked recall."""
     found = neighbours.thesaurus(inputs.profiles(spark, data_dir), k, threshold, exact=False)
     return found.select("lexeme", "neighbour", "rank_no", "cosine")
 
 
+def thesaurus_recall(
+    spark: SparkSession, data_dir: str, k: int = 10, threshold: float = 0.1
+) -> DataFrame:
+    """Measure the approximate thesaurus against exact lists, by the size of the hash buckets."""
+    return neighbours.audit_thesaurus(inputs.profiles(spark, data_dir), k, threshold)
+
+
 def approx_pair_similarity(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -7,10 +7,13 @@ from lexikin.functions import ieee
 from lexikin.functions.columns import checked_sum
 from lexikin.ml.folds import SEED
 from lexikin.operators import arcs, clusters, counts, embeddings, graph, neighbours, senses
+from lexikin.operators.associations import measure_associations
 from lexikin.operators.gold import PAIR
+from lexikin.operators.pairing import JACCARD
+from lexikin.operators.smoothing import estimate_from_neighbours
 from lexikin.queries import inputs
 from lexikin.sources.scratch import materialize
-from lexikin.sources.tables import store
+from lexikin.sources.tables import read_table, store
 
 
 def nearest_lexemes(
@@ -43,15 +46,28 @@ def thesaurus_quality(
     )
 
 
+def unseen_feature_estimates(
+    spark: SparkSession, data_dir: str, k: int = 10, threshold: float = 0.1
+) -> DataFrame:
+    """Estimate from the thesaurus how likely the feed's combinations are that the corpus lacks."""
+    corpus = inputs.corpus_counts(spark, data_dir)
+    messages = read_table(spark, data_dir, "arc_feed").select("feed_id", "line").distinct()
+    feed = counts.count_pairs(counts.observe(messages)).withColumnRenamed("count_lf", "count_feed")
+    unseen = materialize(feed.join(corpus.pairs, ["lexeme", "feature"], "left_anti"))
+    measured = measure_associations(corpus)
+    thesaurus = neighbours.thesaurus(neighbours.build_profiles(measured), k, threshold)
+    return estimate_from_neighbours(unseen, thesaurus, measured)
+
+
 def similar_lexeme_pairs(spark: SparkSession, data_dir: str, threshold: float = 0.1) -> DataFrame:
     """Find every two lexemes whose profiles reach a weighted Jaccard similarity."""
-    return neighbours.similar_pairs(inputs.profiles(spark, data_dir), neighbours.JACCARD, threshold)
+    return neighbours.similar_pairs(inputs.profiles(spark, data_dir), JACCARD, threshold)
 
 
 def similarity_components(spark: SparkSession, data_dir: str, threshold: float = 0.1) -> DataFrame:
     """Group the lexemes into families that chains of similar profiles connect."""
     profiles = inputs.profiles(spark, data_dir)
-    edges = neighbours.connecting_pairs(profiles, neighbours.JACCARD, threshold)
+    edges = neighbours.connecting_pairs(profiles, JACCARD, threshold)
     return graph.connected_components(profiles.select("lexeme").distinct(), edges)
 
 

@@ -10,7 +10,20 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexikin.operators import clusters, embeddings, graph, neighbours, senses
+from lexikin.operators import (
+    clusters,
+    embeddings,
+    graph,
+    likely_neighbours,
+    neighbours,
+    pair_search,
+    pairing,
+    senses,
+)
+from lexikin.operators.likely_neighbours import LikelyNeighbours
+from lexikin.operators.pair_search import PairSearch
+from lexikin.operators.pairing import COSINE, JACCARD, Metric
+from lexikin.operators.smoothing import estimate_from_neighbours
 from lexikin.queries import inputs
 from lexikin.queries.thesaurus import lexeme_clusters, lexeme_embeddings, word_senses
 from lexikin.sources.scratch import materialize
@@ -58,14 +71,64 @@ def skewed(spark) -> Dense:
     return dense_form(profiles_of(spark, vectors))
 
 
-def all_scores(dense: Dense, metric: neighbours.Metric) -> np.ndarray:
-    if metric is neighbours.COSINE:
+def all_scores(dense: Dense, metric: Metric) -> np.ndarray:
+    if metric is COSINE:
         return dense.units @ dense.units.T
     rows = dense.weights
     return np.array([np.minimum(row, rows).sum(1) / np.maximum(row, rows).sum(1) for row in rows])
 
 
-@pytest.mark.parametrize("metric", [neighbours.COSINE, neighbours.JACCARD], ids=lambda m: m.name)
+def plain_lists(dense: Dense, k: int, threshold: float = 0.1) -> list[tuple]:
+    cosines = all_scores(dense, COSINE)
+    np.fill_diagonal(cosines, 0)
+    rounded = cosines.round(9)
+    return [
+        (dense.lexemes[i], rank_no, dense.lexemes[j], cosines[i, j])
+        for i, row in enumerate(np.argsort(-rounded, kind="stable")[:, :k])
+        for rank_no, j in enumerate(row, 1)
+        if rounded[i, j] >= threshold
+    ]
+
+
+def family_of(n_lexemes: int) -> dict[str, dict[str, float]]:
+    """Profiles that all have the same three features, at unequal weights."""
+    rng = random.Random(4)
+    return {f"w{n:04}": {f"f{i}": rng.uniform(1, 4) for i in range(3)} for n in range(n_lexemes)}
+
+
+def count_results(monkeypatch, module, name: str) -> list[int]:
+    """A list that gains the number of rows of each table that a function returns."""
+    function, counts = getattr(module, name), []
+
+    def counted(*arguments):
+        result = function(*arguments)
+        counts.append(result.count())
+        return result
+
+    monkeypatch.setattr(module, name, counted)
+    return counts
+
+
+@pytest.fixture
+def n_joined(monkeypatch) -> list[int]:
+    """The rows that each join of the exact search sends into the shuffle of pairs."""
+    return count_results(monkeypatch, pairing, "matches")
+
+
+@pytest.fixture
+def n_searched(monkeypatch) -> list[int]:
+    """The number of lexemes for which each exact search makes lists."""
+    nearest, counts = PairSearch.nearest, []
+
+    def counted(search, k, threshold, owners=None):
+        counts.append((owners or search.lexemes).count())
+        return nearest(search, k, threshold, owners)
+
+    monkeypatch.setattr(PairSearch, "nearest", counted)
+    return counts
+
+
+@pytest.mark.parametrize("metric", [COSINE, JACCARD], ids=lambda m: m.name)
 @pytest.mark.parametrize("threshold", [0.1, 0.3, 1.0])
 def test_no_similar_pair_is_missed(skewed, metric, threshold):
     scores, present = all_scores(skewed, metric), skewed.weights > 0
@@ -78,7 +141,7 @@ def test_no_similar_pair_is_missed(skewed, metric, threshold):
 
 def test_the_thesaurus_breaks_ties_by_name(skewed):
     expected = []
-    for lexeme, cosines in zip(skewed.lexemes, all_scores(skewed, neighbours.COSINE)):
+    for lexeme, cosines in zip(skewed.lexemes, all_scores(skewed, COSINE)):
         ranked = sorted(zip(-cosines.round(9), skewed.lexemes, cosines))
         near = [(name, cosine) for key, name, cosine in ranked if name != lexeme and -key >= 0.1]
         expected += [(lexeme, rank_no, *entry) for rank_no, entry in enumerate(near[:5], 1)]
@@ -92,66 +155,134 @@ def test_a_large_group_of_equal_profiles_is_not_paired_up(spark):
     assert lists.count() == 2 * len(names)
     last = [(names[-1], 1, names[0], 1.0), (names[-1], 2, names[1], 1.0)]
     assert_rows(lists.where(lists.lexeme == names[-1]), last)
-    star = neighbours.connecting_pairs(profiles, neighbours.JACCARD, 0.1)
+    star = neighbours.connecting_pairs(profiles, JACCARD, 0.1)
     assert_rows(star, [(names[0], name) for name in names[1:]])
 
 
-@pytest.mark.parametrize("metric", [neighbours.COSINE, neighbours.JACCARD], ids=lambda m: m.name)
-def test_a_feature_that_all_share_but_that_links_none_pairs_nothing(spark, monkeypatch, metric):
+@pytest.mark.parametrize("metric", [COSINE, JACCARD], ids=lambda m: m.name)
+def test_a_feature_that_all_share_but_that_links_none_pairs_nothing(spark, n_joined, metric):
     vectors = {f"w{n}": {"all": 1.0} | {f"{n}-{i}": 1.0 for i in range(10)} for n in range(4000)}
-    join, n_joined = neighbours.tiled_join, []
+    assert neighbours.similar_pairs(profiles_of(spark, vectors), metric, 0.1).isEmpty()
+    assert set(n_joined) == {0}
 
-    def counted_join(*arguments):
-        joined = join(*arguments)
-        n_joined.append(joined.count())
-        return joined
 
-    monkeypatch.setattr(neighbours, "tiled_join", counted_join)
-    assert neighbours.similar_pairs(profiles_of(spark, vectors), metric, 0.1).isEmpty()
-    assert n_joined == [0]
+@pytest.mark.parametrize("deep_cost", [0, 100], ids=["shallow", "deep"])
+def test_lists_and_pairs_stay_exact_over_many_waves(skewed, monkeypatch, deep_cost):
+    monkeypatch.setattr(pair_search, "FIRST_WAVE_PAIRS", 0)
+    monkeypatch.setattr(pairing, "BAND_ENTRIES", 5)
+    monkeypatch.setattr(pair_search, "_DEEP_COST", deep_cost)
+    assert_rows(PairSearch(skewed.profiles, COSINE).nearest(4, 0.1), plain_lists(skewed, 4))
+    found = PairSearch(skewed.profiles, JACCARD).pairs(0.2).select("l1", "l2")
+    wanted = np.argwhere(np.triu(all_scores(skewed, JACCARD).round(9) >= 0.2, 1))
+    assert_rows(found, [(skewed.lexemes[i], skewed.lexemes[j]) for i, j in wanted])
+
+
+@pytest.mark.parametrize("spread", [0, 3], ids=["tied", "unequal"])
+def test_a_heavy_feature_of_all_costs_each_lexeme_a_few_bands(spark, n_joined, spread):
+    rng = random.Random(6)
+    vectors = {
+        f"{n:04}": {"all": 2 + spread * rng.random(), f"pair{n // 2}": 2.0} for n in range(3000)
+    }
+    dense = dense_form(profiles_of(spark, vectors))
+    assert_rows(PairSearch(dense.profiles, COSINE).nearest(10, 0.1), plain_lists(dense, 10))
+    assert sum(n_joined) < 3000 * 3 * pairing.BAND_ENTRIES
+
+
+def test_floors_spare_the_exact_search_most_pairs_of_a_family(spark, n_joined):
+    family = dense_form(profiles_of(spark, family_of(3000)))
+    assert_rows(neighbours.thesaurus(family.profiles, 10, 0.1), plain_lists(family, 10))
+    assert sum(n_joined) < 0.15 * 3 * 3000 * 2999 / 2
+
+
+def test_tails_leave_fewer_rows_to_shuffle_than_prefixes_and_sizes(sample, n_joined):
+    masses, n_lexemes = sample.weights.sum(axis=1), (sample.weights > 0).sum(axis=0)
+    weights = sample.weights[:, np.argsort(-n_lexemes, kind="stable")]
+    in_prefix = (weights > 0) & (weights.cumsum(axis=1) > 0.1 * masses[:, None])
+    present, common = (weights > 0).astype("f4"), ((weights > 0) & ~in_prefix).astype("f4")
+    sizes_allow = np.minimum.outer(masses, masses) >= 0.1 * np.maximum.outer(masses, masses)
+    by_prefixes = np.triu((present @ present.T - common @ common.T) * sizes_allow, 1).sum()
+    assert not neighbours.similar_pairs(sample.profiles, JACCARD, 0.1).isEmpty()
+    assert sum(n_joined) < 0.85 * by_prefixes
 
 
 def test_hashed_candidates_grow_with_the_lexemes_despite_a_heavy_common_feature(spark):
     def candidates(n_lexemes: int) -> set:
         own = [{f"{n // 2}-{i}": 1.0 for i in range(4)} for n in range(n_lexemes)]
         profiles = profiles_of(spark, {f"{n:04}": {"all": 2.0} | v for n, v in enumerate(own)})
-        return set(neighbours.hashed_candidates(profiles, neighbours.COSINE).collect())
+        draws = likely_neighbours.draw_features(PairSearch(profiles, COSINE))
+        return set(likely_neighbours.hashed_candidates(draws).collect())
 
     few, many = candidates(1000), candidates(4000)
-    assert len(many) < 4.5 * len(few)
-    assert len(many) <= 4000 * neighbours.N_HASHES * (neighbours.BUCKET_LEXEMES - 1) / 2
+    per_lexeme = likely_neighbours.N_HASHES * (likely_neighbours.BUCKET_LEXEMES - 1) / 2
+    assert len(many) < 4.5 * len(few) and len(many) <= 4000 * per_lexeme
     assert {(f"{n:04}", f"{n + 1:04}") for n in range(0, 4000, 2)} <= many
 
 
-def test_the_approximate_thesaurus_keeps_its_recall_in_a_large_family(spark):
-    rng = random.Random(4)
-    vectors = {f"w{n:04}": {f"f{i}": rng.uniform(1, 4) for i in range(3)} for n in range(3000)}
-    family = dense_form(profiles_of(spark, vectors))
-    cosines = all_scores(family, neighbours.COSINE)
-    np.fill_diagonal(cosines, 0)
-    nearest = np.argsort(-cosines.round(9), kind="stable")[:, :10]
-    wanted = {(i, j) for i, row in enumerate(nearest) for j in row}
+def test_the_approximate_thesaurus_keeps_its_recall_in_a_large_family(spark, n_searched):
+    family = dense_form(profiles_of(spark, family_of(3000)))
+    cosines = all_scores(family, COSINE)
+    wanted = {(int(row[0][1:]), int(row[2][1:])) for row in plain_lists(family, 10)}
     rows = neighbours.thesaurus(family.profiles, 10, 0.1, exact=False).collect()
     found = [(int(row.lexeme[1:]), int(row.neighbour[1:])) for row in rows]
-    recall = len(wanted.intersection(found)) / len(wanted)
-    assert recall >= 0.8
+    assert len(wanted.intersection(found)) >= 0.98 * len(wanted)
+    (n_audited,) = n_searched
+    assert n_audited < 0.1 * len(family.lexemes)
     assert len(set(found)) == len(found) == len(wanted)
     assert [row.cosine for row in rows] == pytest.approx([cosines[pair] for pair in found])
 
 
-def test_hashed_lists_with_enough_recall_need_no_exact_search(spark, monkeypatch):
+def test_the_refinement_scores_twice_the_pairs_for_twice_the_family(spark, monkeypatch):
+    n_proposed = count_results(monkeypatch, pair_search, "second_neighbours")
+
+    def n_scored(n_lexemes: int) -> int:
+        search = PairSearch(profiles_of(spark, family_of(n_lexemes)), COSINE)
+        seeds = likely_neighbours.hashed_candidates(likely_neighbours.draw_features(search))
+        n_proposed.clear()
+        search.refine(seeds, 10, 0.1)
+        return seeds.count() + sum(n_proposed)
+
+    assert n_scored(3000) < 2.5 * n_scored(1500)
+
+
+def test_hashed_lists_with_enough_recall_need_no_exact_search(spark, n_searched):
     vectors = {f"{n:04}": {f"pair{n // 2}": 2.0, f"own{n}": 1.0} for n in range(2000)}
     vectors |= {f"copy{n}": {"same": 1.0} for n in range(5)}
-    monkeypatch.setattr(neighbours, "similar_pairs", lambda *_: pytest.fail("searched exactly"))
     lists = neighbours.thesaurus(profiles_of(spark, vectors), 1, 0.1, exact=False)
     expected = [(f"{n:04}", 1, f"{n ^ 1:04}", 0.8) for n in range(2000)]
     expected += [(f"copy{n}", 1, "copy0" if n else "copy1", 1.0) for n in range(5)]
     assert_rows(lists, expected)
+    assert n_searched == [likely_neighbours.SAMPLED_LEXEMES]
+
+
+def test_a_badly_served_family_cannot_hide_and_is_alone_searched_exactly(
+    spark, monkeypatch, n_searched
+):
+    monkeypatch.setattr(pair_search, "second_neighbours", lambda lists: lists.limit(0))
+    vectors = {f"{n:04}": {f"pair{n // 2}": 1.0} for n in range(8000)}
+    search = PairSearch(profiles_of(spark, vectors | family_of(600)), COSINE)
+    unrefined = LikelyNeighbours(search, 1, 0.1)
+    assert_rows(unrefined.audit().select("n_lexemes", "suffices"), [(8000, True), (600, False)])
+    expected = plain_lists(dense_form(profiles_of(spark, family_of(600))), 1)
+    assert_rows(unrefined.completed().where("lexeme LIKE 'w%'"), expected)
+    assert n_searched == [2 * likely_neighbours.SAMPLED_LEXEMES, 600]
+
+
+def test_an_unseen_combination_gets_the_weighted_mean_of_the_neighbours(spark):
+    lists = [("cat", "dog", 0.5), ("cat", "fox", 0.25), ("cat", "owl", 0.25)]
+    known = [("dog", "run", 0.4), ("fox", "run", 0.0), ("owl", "run", np.nan), ("new", "run", 1.0)]
+    asked = [("cat", "run"), ("cat", "fly"), ("new", "run")]
+    estimates = estimate_from_neighbours(
+        table(spark, "lexeme string, feature string", asked),
+        table(spark, "lexeme string, neighbour string, cosine double", lists),
+        table(spark, "lexeme string, feature string, prob double", known),
+    )
+    expected = [(3, 2, 0.2), (3, 0, 0.0), (0, 0, None)]
+    assert_rows(estimates, [(*key, *values) for key, values in zip(asked, expected)])
 
 
 def test_a_threshold_that_every_pair_reaches_is_refused(skewed):
     with pytest.raises(ValueError, match="threshold"):
-        neighbours.similar_pairs(skewed.profiles, neighbours.COSINE, 0)
+        neighbours.similar_pairs(skewed.profiles, COSINE, 0)
 
 
 def test_components_of_a_long_chain_a_hub_and_single_nodes(spark):
@@ -247,7 +378,7 @@ def test_only_the_word_between_two_groups_has_senses(spark):
 
 
 def test_two_unrelated_words_merged_into_one_are_told_apart(spark, sample):
-    cosines = all_scores(sample, neighbours.COSINE)
+    cosines = all_scores(sample, COSINE)
     near = cosines >= 0.15
     connected = np.argsort(-near.sum(axis=1), kind="stable")
     first = connected[0]
@@ -268,7 +399,7 @@ def test_two_unrelated_words_merged_into_one_are_told_apart(spark, sample):
 
 
 def test_senses_are_closer_within_than_between(spark, sample, medium_dir):
-    cosines = all_scores(sample, neighbours.COSINE)
+    cosines = all_scores(sample, COSINE)
     found = sorted(word_senses(spark, medium_dir).collect())
     within, between = [], []
     for _, own in itertools.groupby(found, key=lambda row: row.lexeme):
