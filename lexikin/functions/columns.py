@@ -1,5 +1,8 @@
 """Small column helpers shared by the operators."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +28,11 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def array_literal(values: Sequence, element_type: str) -> Column:
+    """A long constant array. It reaches the JVM as one string, which the optimizer parses once."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def checked_sum(count: Column | str) -> Column:
     """The sum of non-null counts. It fails beyond 64 bits, even where ANSI mode is off."""
     return F.coalesce(F.try_sum(count), F.raise_error("A sum of counts does not fit in 64 bits"))

@@ -7,6 +7,8 @@ counts the line's tokens from 1, and 0 marks the root.
 A table of *lines* has a column ``line``. It may be a stream, and its other columns are kept.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ _THREE_COLUMNS = r"^[^\t]*\t[^\t]*\t+[^\t]"
 _INTEGER = r"^[+-]?[0-9]+\z"
 _YEAR_ENTRY = r"(?<![^\t])[0-9]{4},[0-9]{1,12}(?![^\t])"
 
+Stemmer = Callable[[Column], Column]
+
 
 class FatalLineError(ValueError):
     """A strict run met a corpus line whose structure is broken."""
@@ -93,23 +97,23 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The root is the stem of the head word. The three arrays hold, in token order, the stem of each
     word, its head index and its feature.
     """
-    return _parse(valid_lines(lines), lines.drop("line").columns)
+    return _parse(valid_lines(lines), lines.drop("line").columns, stem)
 
 
-def parse_or_reject(lines: DataFrame) -> DataFrame:
+def parse_or_reject(lines: DataFrame, stemmer: Stemmer = stem) -> DataFrame:
     """``parse_lines`` and ``rejected_lines`` from one pass, each null in the other's columns."""
     valid = F.isnull("fault")
     checked = check_lines(lines).withColumn("fault", evaluated_once(F.col("reason")))
     parsed_from = ("head_field", "fragment", "total_count")
     fields = {name: F.when(valid, F.col(name)) for name in parsed_from}
     rejection = {"line": F.when(~valid, F.col("line")), "reason": F.col("fault")}
-    return _parse(checked.withColumns(fields | rejection), [*lines.columns, "reason"])
+    return _parse(checked.withColumns(fields | rejection), [*lines.columns, "reason"], stemmer)
 
 
-def _parse(checked: DataFrame, kept_columns: list[str]) -> DataFrame:
-    return checked.withColumn("lexemes", F.transform(_token_field(0), stem)).select(
+def _parse(checked: DataFrame, kept_columns: list[str], stemmer: Stemmer) -> DataFrame:
+    return checked.withColumn("lexemes", F.transform(_token_field(0), stemmer)).select(
         *kept_columns,
-        stem("head_field").alias("root"),
+        stemmer(F.col("head_field")).alias("root"),
         "lexemes",
         _token_field(3).cast("array<int>").alias("heads"),
         F.zip_with("lexemes", _token_field(2), feature).alias("features"),

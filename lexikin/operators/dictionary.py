@@ -1,11 +1,19 @@
 """The dictionary from written words to lexemes, which lets each distinct word be stemmed once."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from lexikin.functions.columns import lower_case
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lexikin.functions.columns import array_literal, lower_case
 from lexikin.functions.porter import stem
 from lexikin.operators import arcs
 
+# The frequent words travel with the plan. With their lexemes, they have 4 MiB at the very most.
+FREQUENT_WORD_SLOTS = 1 << 16
+FREQUENT_WORD_BYTES = 32
+
 
 def written_words(lines: DataFrame) -> DataFrame:
     """Each head word and token ``word`` of the valid lines, with repeats."""
@@ -17,3 +25,39 @@ def build(words: DataFrame, fold_case: bool = False) -> DataFrame:
     """Each distinct ``word`` with its ``lexeme``."""
     lexeme = stem(lower_case("word") if fold_case else "word")
     return words.select("word").distinct().withColumn("lexeme", lexeme)
+
+
+@dataclass(frozen=True)
+class FrequentWords:
+    """A dictionary of bounded size, which every task has and which needs no join.
+
+    A word's hash gives its slot, and each slot holds the most frequent of its words.
+    """
+
+    words: Sequence[str]
+    lexemes: Sequence[str]
+
+    @classmethod
+    def of(cls, lines: DataFrame, n_slots: int = FREQUENT_WORD_SLOTS) -> "FrequentWords":
+        """The frequent words of some corpus lines. Which lines bears on the speed alone."""
+        entries = (
+            written_words(lines)
+            .where(f"octet_length(word) <= {FREQUENT_WORD_BYTES} AND is_valid_utf8(word)")
+            .groupBy("word")
+            .count()
+            .groupBy(_slot(F.col("word"), n_slots).alias("slot"))
+            .agg(F.max_by("word", F.struct("count", "word")).alias("word"))
+            .withColumn("lexeme", stem("word"))
+        )
+        filled = {slot: (word, lexeme) for slot, word, lexeme in entries.collect()}
+        return cls(*zip(*(filled.get(slot, ("", "")) for slot in range(n_slots))))
+
+    def stem(self, word: Column) -> Column:
+        """The same as ``porter.stem``, which runs only for the words that are not held here."""
+        slot = _slot(word, len(self.words))
+        words, lexemes = array_literal(self.words, "string"), array_literal(self.lexemes, "string")
+        return F.when(F.get(words, slot) == word, F.get(lexemes, slot)).otherwise(stem(word))
+
+
+def _slot(word: Column, n_slots: int) -> Column:
+    return F.pmod(F.hash(word), F.lit(n_slots))

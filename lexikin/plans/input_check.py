@@ -26,7 +26,7 @@ def check_input_lists(
     with a piece that matches no file, which a flow would refuse, has one row with that piece.
     """
     root = Files(spark).qualified(root)
-    listed, formats = [], {}
+    listed, files = [], {}
     for input_list in input_lists:
         pieces = {_beneath(root, piece): piece for piece in corpus.split_path_list(input_list)}
         try:
@@ -34,9 +34,10 @@ def check_input_lists(
         except corpus.UnknownPathsError as refusal:
             listed.append((input_list, pieces[refusal.paths[0]]))
             continue
-        formats |= found
-        listed += [(input_list, file.removeprefix(f"{root}/"), found[file], file) for file in found]
-    counted = _count_lines(spark, formats) if formats else empty_table(spark, _COUNTED)
+        files |= found
+        for file in found:
+            listed.append((input_list, file.removeprefix(f"{root}/"), found[file].format, file))
+    counted = _count_lines(spark, files) if files else empty_table(spark, _COUNTED)
     rows = pa.Table.from_pylist([dict(zip(_LISTED.names, row)) for row in listed], _LISTED)
     zero_if_found = F.when(F.isnotnull("file"), 0)
     return (
@@ -51,10 +52,10 @@ def _beneath(root: str, path: str) -> str:
     return path if ":/" in path else posixpath.join(root, path)
 
 
-def _count_lines(spark: SparkSession, formats: dict[str, str]) -> DataFrame:
+def _count_lines(spark: SparkSession, files: corpus.CorpusFiles) -> DataFrame:
     fatal_row = F.when(F.col("reason").isin(*arcs.FATAL_REASONS), F.col("row_id"))
     return (
-        arcs.check_lines(corpus.read_files(spark, formats))
+        arcs.check_lines(corpus.read_files(spark, files))
         .groupBy("file", "split")
         .agg(
             F.count("*").alias("n_lines"),

@@ -6,8 +6,10 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexikin.functions.porter import stem
 from lexikin.operators import arcs, associations, counts, gold, similarity, vectors
 from lexikin.operators.counts import Totals
+from lexikin.operators.dictionary import FrequentWords
 from lexikin.session import together
 from lexikin.sources import corpus, vector_files
 from lexikin.sources.files import Files, escape_glob
@@ -31,6 +33,8 @@ GOLD_PAIRS = "gold_pairs"
 UNWRITABLE_PAIRS = "unwritable_pairs"
 TOTAL = "totals/{}.txt"
 
+WORD_SAMPLE_BYTES = 1 << 26
+
 Written = TypeVar("Written")
 
 
@@ -64,13 +68,13 @@ class Stages:
         """Store a total as a side file with one number."""
         self._write(TOTAL.format(name), lambda path: self._files.write_text(path, f"{total}\n"))
 
-    def reformat(self, lines: DataFrame) -> DataFrame:
+    def reformat(self, lines: DataFrame, stemmer: arcs.Stemmer = stem) -> DataFrame:
         """Stage 1: the parsed lines, grouped by root, and a quarantine of the others.
 
         A hot root is split over several files.
         """
         by_root = (
-            arcs.parse_or_reject(lines)
+            arcs.parse_or_reject(lines, stemmer)
             .hint("rebalance", "root")
             .withColumn("status", F.expr("if(reason IS NULL, 'parsed', 'quarantined')"))
             .sortWithinPartitions("status", "root")
@@ -80,12 +84,17 @@ class Stages:
             self.locations[name], self._scans[name] = path, scan
         return self.read(PARSED_LINES).drop("line", "reason")
 
-    def reformat_files(self, lines: DataFrame, strict: bool = False) -> None:
-        """Stage 1 for ``corpus.read_files``, with the file and line number of each rejected line.
+    def reformat_files(self, files: corpus.CorpusFiles, strict: bool = False) -> None:
+        """Stage 1 for corpus files, with the file and line number of each rejected line.
 
-        With ``strict``, the first line of broken structure fails the stage.
+        With ``strict``, the first line of broken structure fails the stage. In a corpus that is
+        large enough to repay it, the frequent words of a sample are stemmed once beforehand.
         """
-        self.reformat(lines)
+        lines, stemmer = corpus.read_files(self.spark, files), stem
+        if sum(file.n_bytes for file in files.values()) > 4 * WORD_SAMPLE_BYTES:
+            sample = corpus.sample_lines(self.spark, files, WORD_SAMPLE_BYTES)
+            stemmer = FrequentWords.of(sample).stem
+        self.reformat(lines, stemmer)
         rejected = self.read(REJECTED_LINES)
         located = corpus.with_line_numbers(
             rejected.select(*lines.columns, "reason"), self.read(PARSED_LINES).union(rejected)

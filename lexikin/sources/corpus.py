@@ -1,9 +1,13 @@
 """Corpus files: Hadoop sequence files of 64-bit keys and text values, or plain text."""
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
+from math import ceil
+from typing import NamedTuple
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +18,19 @@ from lexikin.sources.tables import empty_table
 # How every sequence file begins: a tag and the version of the format.
 SEQUENCE_FILE_MAGIC = b"SEQ\x06"
 
+FILES_PER_TASK = 256
+SAMPLED_FILES = 256
+
+
+class CorpusFile(NamedTuple):
+    """A file's ``format``, "sequence" or "text", and its size."""
+
+    format: str
+    n_bytes: int
+
+
+CorpusFiles = Mapping[str, CorpusFile]
+
 
 class UnknownPathsError(FileNotFoundError):
     """Some of the listed ``paths`` lead to no file."""
@@ -36,24 +53,20 @@ def require_paths(spark: SparkSession, paths: Sequence[str]) -> None:
         raise UnknownPathsError(unknown)
 
 
-def find_files(spark: SparkSession, paths: Sequence[str], patterns: bool = True) -> dict[str, str]:
-    """Each of the ``Files.data_files`` of the paths once, with its format: "sequence" or "text".
+def find_files(spark: SparkSession, paths: Sequence[str], patterns: bool = True) -> CorpusFiles:
+    """Each file of the ``Files.listings`` of the paths once, by its qualified path.
 
     A path or pattern that leads to no file is an ``UnknownPathsError``.
     """
     if not paths:
         raise ValueError("The list of corpus paths is empty")
-    files = Files(spark)
-    found = run_concurrently(spark, lambda path: files.data_files(path, patterns), paths)
+    found = Files(spark).listings(paths, patterns)
     if unknown := [path for path, own in zip(paths, found) if not own]:
         raise UnknownPathsError(unknown)
-
-    def format_of(file: str) -> str:
-        start = files.leading_bytes(file, len(SEQUENCE_FILE_MAGIC))
-        return "sequence" if start == SEQUENCE_FILE_MAGIC else "text"
-
-    distinct = sorted(set().union(*found))
-    return dict(zip(distinct, run_concurrently(spark, format_of, distinct)))
+    return {
+        file: CorpusFile("sequence" if start == SEQUENCE_FILE_MAGIC else "text", n_bytes)
+        for file, start, n_bytes in sorted(_starts_and_sizes(spark, sorted(set().union(*found))))
+    }
 
 
 def read_corpus(spark: SparkSession, paths: Sequence[str], patterns: bool = True) -> DataFrame:
@@ -61,7 +74,7 @@ def read_corpus(spark: SparkSession, paths: Sequence[str], patterns: bool = True
     return read_files(spark, find_files(spark, paths, patterns))
 
 
-def read_files(spark: SparkSession, formats: Mapping[str, str]) -> DataFrame:
+def read_files(spark: SparkSession, files: CorpusFiles) -> DataFrame:
     """Read each file in its own format, as rows of ``file``, ``split``, ``row_id`` and ``line``.
 
     The two numbers put a file's lines in order; ``with_line_numbers`` turns them into positions.
@@ -70,11 +83,18 @@ def read_files(spark: SparkSession, formats: Mapping[str, str]) -> DataFrame:
     scans = [
         read(spark, own)
         for kind, read in (("sequence", _read_sequence_files), ("text", _read_text_files))
-        if (own := [escape_glob(file) for file in formats if formats[file] == kind])
+        if (own := [escape_glob(file) for file in files if files[file].format == kind])
     ]
     return reduce(DataFrame.union, scans)
 
 
+def sample_lines(spark: SparkSession, files: CorpusFiles, n_bytes: int) -> DataFrame:
+    """About so many bytes of lines, from up to ``SAMPLED_FILES`` files spread over all of them."""
+    chosen = {name: files[name] for name in list(files)[:: ceil(len(files) / SAMPLED_FILES)]}
+    fraction = n_bytes / max(sum(file.n_bytes for file in chosen.values()), n_bytes)
+    return read_files(spark, chosen).select("line").sample(fraction, seed=0)
+
+
 def with_line_numbers(chosen: DataFrame, lines: DataFrame) -> DataFrame:
     """Some rows of ``read_files``, with their ``line_no`` among all the lines of their file."""
     splits = lines.groupBy("file", "split").agg(
@@ -106,8 +126,8 @@ def measure_paths(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
         .groupBy("file")
         .agg(F.count("*").alias("n_lines"), F.sum(F.octet_length("line")).alias("n_bytes"))
     )
-    files = Files(spark)
-    listed = [{"name": n, "file": file} for n in paths for file in files.data_files(paths[n])]
+    listings = zip(paths, Files(spark).listings(list(paths.values())))
+    listed = [{"name": name, "file": file} for name, own in listings for file in own]
     return (
         spark.createDataFrame(pa.Table.from_pylist(listed))
         .join(per_file, "file", "left")
@@ -130,6 +150,36 @@ def write_sequence_files(lines: DataFrame, path: str) -> None:
     ).saveAsSequenceFile(path, jvm.scala.Option.empty())
 
 
+def _starts_and_sizes(spark: SparkSession, files: Sequence[str]) -> list[tuple[str, bytes, int]]:
+    """Each file with its first bytes and its size. Tasks open the files, through Arrow.
+
+    Spark has no reader that stops after a file's start. So on a file system that only Hadoop's
+    clients can reach, and only there, the driver reads those bytes in place of a scan of it all.
+    """
+    length = len(SEQUENCE_FILE_MAGIC)
+
+    def in_task(own: Iterable[str]) -> Iterator[tuple[str, bytes, int]]:
+        systems, unreachable = {}, set()
+        for file in own:
+            root, path = re.fullmatch("(?s)([^/]*(?://[^/]*)?)(/.*)", file).groups()
+            try:
+                if root not in systems.keys() | unreachable:
+                    systems[root] = FileSystem.from_uri(re.sub("^s3a:", "s3:", root) + "/")
+                if root not in unreachable:
+                    system, prefix = systems[root]
+                    with system.open_input_file(prefix.rstrip("/") + path) as stream:
+                        yield file, stream.read(length), stream.size()
+            except (OSError, pa.ArrowException):
+                unreachable.add(root)
+
+    def on_driver(file: str) -> tuple[str, bytes, int]:
+        return file, Files(spark).leading_bytes(file, length), Files(spark).size(file)
+
+    dealt = spark.sparkContext.parallelize(files, ceil(len(files) / FILES_PER_TASK))
+    opened = dealt.mapPartitions(in_task).collect()
+    return opened + run_concurrently(spark, on_driver, set(files) - {row[0] for row in opened})
+
+
 def _read_text_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.read.text(paths).select(
         F.expr("url_decode(replace(_metadata.file_path, '+', '%2B')) AS file"),
@@ -143,8 +193,10 @@ def _read_text_files(spark: SparkSession, paths: list[str]) -> DataFrame:
 def _read_sequence_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     encoder, class_tags = _record_type(spark._jvm)
     converters = spark._jvm.org.apache.spark.WritableConverter
+    # Hadoop cuts this list at commas outside braces, escaped or not, so those go by their codes.
+    coded = [re.sub(r",|\\[{}]", lambda m: rf"[\x{ord(m[0][-1]):x}]", path) for path in paths]
     records = spark._jsc.sc().sequenceFile(
-        ",".join(paths),
+        ",".join(coded),
         spark.sparkContext.defaultParallelism,
         *class_tags,
         converters.longWritableConverterFn(),

@@ -2,10 +2,15 @@
 
 import re
 import uuid
+from collections.abc import Collection, Sequence
+from datetime import datetime, timezone
 from fnmatch import fnmatchcase
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+from lexikin.session import run_concurrently
+
 _WILDCARD = re.compile(r"[*?\[]")
 
 
@@ -14,10 +19,16 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def new_folder_name(prefix: str) -> str:
+    """A name that no other attempt has, and that sorts by time."""
+    return f"{prefix}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
 class Files:
     """Hadoop file system calls for metadata. Tables go through Spark's readers and writers."""
 
     def __init__(self, spark: SparkSession):
+        self._spark = spark
         self._context = spark.sparkContext
         self._hadoop = self._context._jvm.org.apache.hadoop.fs
         self._configuration = self._context._jsc.hadoopConfiguration()
@@ -39,26 +50,19 @@ class Files:
         file_system, location = self._resolve(path)
         return file_system.makeQualified(location).toString()
 
-    def data_files(self, path: str, patterns: bool = False) -> list[str]:
-        """The file at a path, or all files beneath a folder, with qualified paths and in order.
+    def data_files(self, path: str) -> list[str]:
+        """The ``listings`` of one literal path."""
+        return self.listings([path])[0]
+
+    def listings(self, paths: Sequence[str], patterns: bool = False) -> list[list[str]]:
+        """For each path, the file there or all files beneath the folder; qualified and in order.
 
         With ``patterns``, a path that does not exist as it is written may hold shell wildcards,
         which match within one name. Names that begin with "_" or "." are passed over.
         """
-        location = self.qualified(path)
-        if self.exists(location):
-            file_system, found = self._resolve(location)
-            matches = {location: file_system.getFileStatus(found).isDirectory()}
-        else:
-            matches = self._matches(location) if patterns and _WILDCARD.search(path) else {}
-        files = []
-        while matches:
-            location, is_folder = matches.popitem()
-            if is_folder:
-                matches |= self._visible(location)
-            elif not _is_hidden(location):
-                files.append(location)
-        return sorted(files)
+        found = run_concurrently(self._spark, lambda path: self._expanded(path, patterns), paths)
+        beneath = self._beneath({path for own in found for path in own if own[path]})
+        return [sorted(file for path in own for file in beneath.get(path, [path])) for own in found]
 
     def size(self, path: str) -> int:
         """The number of bytes of a file, or of all files beneath a folder."""
@@ -101,6 +105,27 @@ class Files:
         if not file_system.rename(draft, location):
             raise OSError(f"Could not publish {path}")
 
+    def _expanded(self, path: str, patterns: bool) -> dict[str, bool]:
+        """The folders and visible files that a path or pattern names, and which are folders."""
+        location = self.qualified(path)
+        if not self.exists(location):
+            return self._matches(location) if patterns and _WILDCARD.search(path) else {}
+        file_system, found = self._resolve(location)
+        is_folder = file_system.getFileStatus(found).isDirectory()
+        return {location: is_folder} if is_folder or not _is_hidden(location) else {}
+
+    def _beneath(self, folders: Collection[str]) -> dict[str, list[str]]:
+        """The visible files beneath each folder. Spark walks wide trees on its executors."""
+        files = {folder: [] for folder in folders}
+        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        for url in reader.load(list(map(escape_glob, folders))).inputFiles() if folders else []:
+            file = parent = unquote(url).replace(":///", ":/", 1)
+            while parent and not _is_hidden(parent):
+                parent = parent.rpartition("/")[0]
+                for folder in files.keys() & {parent, f"{parent}/"}:
+                    files[folder].append(file)
+        return {folder: sorted(set(own)) for folder, own in files.items()}
+
     def _matches(self, pattern: str) -> dict[str, bool]:
         """The paths that a pattern matches, and whether each is a folder."""
         start = pattern.rindex("/", 0, _WILDCARD.search(pattern).start()) + 1
@@ -127,8 +152,9 @@ class Files:
 class TemporaryFolder:
     """A folder with a new, unique name, which comes into being when it is first written to."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent.rstrip('/')}/lexikin-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "lexikin"):
+        self.name = new_folder_name(prefix)
+        self.path = f"{parent.rstrip('/')}/{self.name}"
         self._file_system, self._location = Files(spark)._resolve(self.path)
 
     def remove_on_exit(self) -> None:
@@ -140,6 +166,17 @@ class TemporaryFolder:
         """Remove the folder and everything that was written into it."""
         self._file_system.delete(self._location, True)
 
+    def keep_only(self, kept: Collection[str], within: str = "") -> None:
+        """Remove all that was written into the folder, but for some paths relative to it."""
+        location = self._location.suffix(f"/{within}")
+        is_written = self._file_system.exists(location)
+        for status in self._file_system.listStatus(location) if is_written else []:
+            name = within + status.getPath().getName()
+            if any(path.startswith(f"{name}/") for path in kept):
+                self.keep_only(kept, f"{name}/")
+            elif name not in kept and not _is_hidden(name):
+                self._file_system.delete(status.getPath(), True)
+
 
 def _is_hidden(path: str) -> bool:
     return path.rpartition("/")[2].startswith(("_", "."))

@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lexikin.sources.files import Files
-from lexikin.sources.journal import Journal, folders_besides, new_folder_name
+from lexikin.sources.files import Files, new_folder_name
+from lexikin.sources.journal import Journal, folders_besides
 from lexikin.sources.tables import read_stored
 
 PARTS_PER_MERGE = 8

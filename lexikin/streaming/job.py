@@ -6,8 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lexikin.sources.files import Files, escape_glob
-from lexikin.sources.journal import new_folder_name
+from lexikin.sources.files import Files, escape_glob, new_folder_name
 from lexikin.sources.scratch import scratch_path, scratch_scope
 from lexikin.sources.tables import SCHEMAS, read_stored
 from lexikin.sources.versioned import VersionedTable

@@ -15,6 +15,7 @@ from lexikin.plans.runs import scan_listed_paths
 from lexikin.plans.similarity_flow import FlowError, FlowOutput, SimilarityFlow
 from lexikin.queries.corpus import corpus_file_check
 from lexikin.queries.sql import duckdb_sql
+from lexikin.sources.corpus import find_files
 from lexikin.sources.tables import SCHEMAS
 from lexikin.sources.training_csv import read_training_csv
 from tests.awkward import awkward_tables
@@ -141,19 +142,26 @@ def test_stages_from_other_inputs_are_refused(spark, finished):
         SimilarityFlow(spark, finished.one, finished.gold, finished.output).run(resume=True)
 
 
-@pytest.mark.parametrize("step", ["count_features", "measure_associations"])
+@pytest.mark.parametrize(
+    "step, stop, seen",
+    [
+        ("count_features", SystemExit, SystemExit),
+        ("measure_associations", SystemExit, SystemExit),
+        ("count_lexemes", OSError, FlowError),
+    ],
+)
 def test_a_restart_needs_no_corpus_and_redoes_no_finished_stage(
-    spark, tmp_path, awkward_dir, monkeypatch, step
+    spark, tmp_path, awkward_dir, monkeypatch, step, stop, seen
 ):
     paths = write_inputs(tmp_path)
     flow = SimilarityFlow(spark, paths.corpus, paths.gold, paths.output)
     run_step = getattr(stages.Stages, step)
 
-    def stop_before_it_is_recorded(self):
-        run_step(self)
-        raise OSError("made to fail")
+    def stop_before_it_is_recorded(*arguments):
+        run_step(*arguments)
+        raise stop("made to fail")
 
-    with monkeypatch.context() as patch, pytest.raises(FlowError, match="made to fail"):
+    with monkeypatch.context() as patch, pytest.raises(seen, match="made to fail"):
         patch.setattr(stages.Stages, step, stop_before_it_is_recorded)
         flow.run()
     stopped = FlowOutput(spark, paths.output)
@@ -167,8 +175,12 @@ def test_a_restart_needs_no_corpus_and_redoes_no_finished_stage(
     assert stages.PAIR_COUNTS in stopped.stages.locations
     assert stopped.stages.locations.items() < resumed.stages.locations.items()
     assert written.items() < files_under(paths.output).items()
-    unfinished = stages.FEATURE_COUNTS if step == "count_features" else stages.ASSOCIATIONS
-    assert Path(resumed.superseded_folders()[0]).name == unfinished
+    if stop is SystemExit:
+        unfinished = stages.FEATURE_COUNTS if step == "count_features" else stages.ASSOCIATIONS
+        assert Path(resumed.superseded_folders()[0]).name == unfinished
+    else:
+        assert resumed.superseded_folders() == []
+        assert [path.name for path in written if path.match("totals/c*")] == ["count_all_f.txt"]
     assert_matches_sql(resumed.read_vectors(), duckdb_sql("writable_similarities"), awkward_dir)
 
 
@@ -190,6 +202,15 @@ def test_a_second_run_uses_nothing_of_the_first_and_deletes_nothing(spark, tmp_p
     assert Path(paths.output, "notes.txt").read_text() == "mine"
 
 
+def test_frequent_words_change_no_row_of_stage_one(spark, finished, tmp_path, monkeypatch):
+    monkeypatch.setattr(stages, "WORD_SAMPLE_BYTES", 3000)
+    monkeypatch.setattr(stages, "stem", lambda _: pytest.fail("stemmed without the dictionary"))
+    again = stages.Stages(spark, str(tmp_path))
+    again.reformat_files(find_files(spark, [finished.one, finished.two]))
+    parsed, usual = (own.read(stages.PARSED_LINES) for own in (again, finished.results.stages))
+    assert_rows(parsed.drop("row_id"), usual.drop("row_id").collect())
+
+
 def test_a_folder_of_the_fixed_name_that_no_flow_wrote_is_left_alone(spark, tmp_path):
     paths = write_inputs(tmp_path)
     Path(paths.output, "published").mkdir(parents=True)

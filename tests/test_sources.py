@@ -100,6 +100,25 @@ def test_lines_are_located_in_their_files_across_splits(spark, nested):
         assert_rows(check_input_lists(spark, ["more/1", "a,z*,y*"], str(nested)), expected)
 
 
+def test_the_driver_opens_no_corpus_file_and_any_name_will_do(spark, nested, tmp_path, monkeypatch):
+    names = ["a,b", "c{", "d}e,f", "g[1]*", *(f"wide/{n}/part" for n in range(40))]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes((nested / ("a" if "/" in name else "b.seq")).read_bytes())
+    monkeypatch.setattr(Files, "leading_bytes", lambda *_: pytest.fail("opened by the driver"))
+    found = corpus.read_corpus(spark, [str(tmp_path)]).groupBy("file").agg(F.count("line_id"))
+    assert_rows(found, [(f"file:{tmp_path}/{name}", 0 if "/" in name else 300) for name in names])
+
+
+def test_a_file_system_that_only_hadoop_reaches_is_read_too(spark, nested):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.far.link./in", nested.as_uri())
+    folder = "viewfs://far/in/more/1"
+    files = corpus.find_files(spark, [folder])
+    formats = {name: file.format for name, file in files.items()}
+    assert formats == {f"{folder}/c.seq": "sequence", f"{folder}/d": "text"}
+    assert corpus.read_files(spark, files).count() == 600
+
+
 def test_all_unknown_corpus_paths_are_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="gone.*lost"):
         corpus.read_corpus(spark, [str(tmp_path / "gone"), str(tmp_path), str(tmp_path / "lost")])
