@@ -74,7 +74,7 @@ def _report(options: argparse.Namespace) -> None:
 
 def _index(options: argparse.Namespace) -> None:
     flow = FlowOutput.finished(get_session(), options.flow)
-    VectorIndex.write(flow.stages.read(ASSOCIATIONS), options.output, options.buckets)
+    VectorIndex.write(flow.stages.read(ASSOCIATIONS), options.output, options.group_rows)
 
 
 def _classify(options: argparse.Namespace) -> None:
@@ -149,7 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     index = commands.add_parser("index", help="lay a flow's associations out for lookups")
     index.add_argument("--flow", required=True, help="the output folder of a finished flow")
     index.add_argument("--output", required=True)
-    index.add_argument("--buckets", type=int, help="by default, the number of shuffle partitions")
+    index.add_argument("--group-rows", type=int, help="the fewest rows that a lookup reads at once")
     index.set_defaults(run=_index)
 
     classify = commands.add_parser("classify", help="cross-validate a model on pair vectors")

@@ -10,12 +10,18 @@ from pyspark.sql import functions as F
 
 from lexikin.functions.columns import checked_sum, evaluated_once
 from lexikin.operators import arcs
-from lexikin.operators.gold import PAIR
+from lexikin.operators.bloom import BloomFilter
+from lexikin.operators.gold import PAIR, pair_sides
+from lexikin.operators.joins import tiled_join
+from lexikin.operators.vectors import with_sides
 from lexikin.sources.scratch import materialize
 
+# A line with more of the wanted lexemes than this is not cut into all pairs of them.
+MAX_PAIRED_LEXEMES = 32
+
 # The token numbers from a token up to its root, which end in 0 unless they loop or leave the line.
 _CHAIN = """
-    aggregate(heads, array({}), (chain, unused) -> if(
+    aggregate(heads, array(token), (chain, unused) -> if(
         element_at(chain, -1) BETWEEN 1 AND size(heads),
         array_append(chain, element_at(heads, element_at(chain, -1))),
         chain
@@ -41,35 +47,66 @@ _STEPS = f"""
 def count_paths(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """For each of the stored pairs and each ``path``, its ``n_occurrences`` and ``count_path``.
 
-    An occurrence is two tokens of a valid line that hang from the same root. Equal lines are
-    merged first. Only the lexemes of a line's token pairs meet the wanted pairs; the trees are
-    fetched, and the paths worked out, for the matches alone.
+    An occurrence is two tokens of a valid line that hang from the same root. Only the lexemes of
+    the ``wanted_trees`` meet the pairs; the trees are fetched, and the paths worked out, for the
+    matches alone.
     """
-    trees = materialize(
-        arcs.parse_lines(lines.select("line"))
-        .groupBy("lexemes", "heads", "features")
-        .agg(F.count("*").alias("n_lines"), checked_sum("total_count").alias("weight"))
-        .withColumn("tree", F.expr("unhex(md5(to_json(struct(lexemes, heads, features))))"))
-    )
-    matches = (
-        trees.selectExpr("tree", "array_distinct(lexemes) AS held")
-        .selectExpr("*", "explode(held) AS l1")
-        .selectExpr("tree", "l1", "explode(held) AS l2")
-        .join(pairs, PAIR)
-    )
-    tokens = "explode(filter(sequence(1, size(heads)), n -> lexemes[n - 1] = l{0})) AS token{0}"
-    chains = {f"chain{n}": F.expr(_CHAIN.format(f"token{n}")) for n in (1, 2)}
+    sizes = materialize(pair_sides(pairs).groupBy("lexeme").agg(F.count("*").alias("n_pairs")))
+    trees = materialize(wanted_trees(lines, BloomFilter.of(sizes.select("lexeme"))))
+    tokens = "filter(sequence(1, size(heads)), n -> lexemes[n - 1] = l{})"
+    chains = [F.expr(f"transform({tokens.format(side)}, token -> {_CHAIN})") for side in (1, 2)]
     has_one_root = "element_at(chain1, -1) = 0 AND slice(chain1, -2, 2) = slice(chain2, -2, 2)"
     return (
-        materialize(matches)
+        materialize(_pairs_held(pairs, sizes, trees))
         .join(trees, "tree")
-        .selectExpr("*", tokens.format(1))
-        .selectExpr("*", tokens.format(2))
-        .where("token1 != token2")
-        .withColumns(chains)
+        .withColumn("chains2", evaluated_once(chains[1]))
+        .withColumn("chain1", F.explode(chains[0]))
+        .withColumn("chain2", F.explode("chains2"))
+        .where("chain1[0] != chain2[0]")
         .withColumn("steps", evaluated_once(F.expr(f"if({has_one_root}, {_STEPS}, null)")))
         .where("steps IS NOT NULL")
         .withColumn("path", F.expr("array_join(slice(steps, 1, size(steps) - 1), ' ')"))
         .groupBy(*pairs.columns, "path")
         .agg(F.sum("n_lines").alias("n_occurrences"), checked_sum("weight").alias("count_path"))
     )
+
+
+def wanted_trees(lines: DataFrame, wanted: BloomFilter) -> DataFrame:
+    """The distinct parses with two tokens that may be wanted, and those tokens' lexemes, ``held``.
+
+    All other lines are dropped where they are read.
+    """
+    return (
+        arcs.parse_lines(lines.select("line"))
+        .withColumn("held", evaluated_once(F.filter("lexemes", wanted.might_hold)))
+        .where("size(held) > 1")
+        .groupBy("lexemes", "heads", "features", F.array_distinct("held").alias("held"))
+        .agg(F.count("*").alias("n_lines"), checked_sum("total_count").alias("weight"))
+        .withColumn("tree", F.expr("unhex(md5(to_json(struct(lexemes, heads, features))))"))
+    )
+
+
+def _pairs_held(pairs: DataFrame, sizes: DataFrame, trees: DataFrame) -> DataFrame:
+    """The pairs, once for each ``tree`` that holds both their lexemes.
+
+    A tree with few lexemes looks up every two of them. One with many starts from the pairs of which
+    it holds the lexeme that stands in fewer, so its cost follows the pairs and not its own square.
+    """
+    is_large = F.size("held") > MAX_PAIRED_LEXEMES
+    in_small = (
+        trees.where(~is_large)
+        .selectExpr("tree", "held", "explode(held) AS l1")
+        .selectExpr("tree", "l1", "explode(held) AS l2")
+        .join(pairs, PAIR)
+    )
+    held = trees.where(is_large).selectExpr("tree", "explode(held) AS lexeme")
+    if held.isEmpty():
+        return in_small
+    anchored = with_sides(pairs, sizes).selectExpr(
+        *pairs.columns,
+        "if(n_pairs1 <= n_pairs2, l1, l2) AS lexeme",
+        "if(n_pairs1 <= n_pairs2, l2, l1) AS other",
+    )
+    reached = tiled_join(held, anchored, "lexeme", ["tree"], ["other"])
+    in_large = reached.join(held.toDF("tree", "other"), ["tree", "other"])
+    return in_small.unionByName(in_large.drop("lexeme", "other"))

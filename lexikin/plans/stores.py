@@ -9,7 +9,7 @@ from lexikin.operators.associations import measure_associations
 from lexikin.operators.counts import Counts
 from lexikin.operators.gold import PAIR, pair_sides
 from lexikin.operators.similarity import SIMILARITY_COLUMNS, compare_associations
-from lexikin.sources.journal import new_folder_name
+from lexikin.sources.files import new_folder_name
 from lexikin.sources.scratch import materialize, scratch_scope
 from lexikin.sources.vector_index import VectorIndex
 from lexikin.sources.versioned import VersionedTable
@@ -162,5 +162,5 @@ class SimilarityStore:
 
     def _compare(self, pairs: DataFrame, associations: str) -> DataFrame:
         index = VectorIndex(self._spark, f"{self._folder}/{associations}")
-        compared = compare_associations(pairs, index.around(pair_sides(pairs)))
+        compared = compare_associations(pairs, index.look_up(pair_sides(pairs)))
         return compared.join(pairs, PAIR).selectExpr(*PAIR, "in_gold", *SIMILARITY_COLUMNS)

@@ -1,41 +1,82 @@
-"""Sparse vectors stored for lookups: in hash buckets of the lexeme, and sorted within them."""
+"""Sparse vectors stored for lookups, so that the bytes read follow the vectors asked for.
+
+Rows are sorted by a hash of their lexeme, its *key*, into files of bounded size. A manifest has
+each file's first and last key, and so tells which files to open. The wanted keys are pushed into
+the scan of those, where the footers tell in the same way which row groups to read.
+"""
 
 import json
+from bisect import bisect_left, bisect_right
+from functools import reduce
+from math import isqrt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexikin.session import shuffle_partitions
-from lexikin.sources.files import Files
+from lexikin.sources.files import Files, escape_glob
+from lexikin.sources.scratch import materialize, release
 from lexikin.sources.tables import read_stored
 
-LAYOUT_FILE = "_layout.json"
+MANIFEST_FILE = "_manifest.json"
+GROUPS_PER_FILE = 64
+MIN_GROUP_ROWS = 128
+
+# Parquet holds a long IN list against its ends alone, so the keys go as short chains of ORs.
+KEYS_PER_SCAN = 256
+
+# A lookup of more lexemes than this is a plain semi-join.
+MAX_PUSHED_KEYS = 64 * KEYS_PER_SCAN
+
+# Both would cost a further read for each row group, to tell what the footer has told already.
+_READING = {"parquet.filter.dictionary.enabled": False, "parquet.filter.columnindex.enabled": False}
 
 
 class VectorIndex:
-    """A table of vectors of which a lookup reads only the buckets that it needs."""
+    """A table of vectors of which a lookup reads only the row groups that it needs."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        layout = json.loads(Files(spark).read_text(f"{folder}/{LAYOUT_FILE}"))
-        self._n_buckets = layout["n_buckets"]
-        self._rows = read_stored(spark, folder, layout["schema"])
+        manifest = json.loads(Files(spark).read_text(f"{folder}/{MANIFEST_FILE}"))
+        self._files = manifest["files"]
+        reader = spark.read.schema(manifest["schema"]).options(**_READING)
+        self._rows = reader.parquet(escape_glob(folder))
 
     @classmethod
-    def write(cls, vectors: DataFrame, folder: str, n_buckets: int | None = None) -> "VectorIndex":
-        """Store vectors in a new folder. The bucket of a hot lexeme is split over several files."""
+    def write(cls, vectors: DataFrame, folder: str, group_rows: int | None = None) -> "VectorIndex":
+        """Store vectors in a new folder. A long vector runs over several tasks and files.
+
+        By default, the rows of a group and the number of files grow with the root of the table.
+        """
         spark = vectors.sparkSession
-        n_buckets = n_buckets or shuffle_partitions(spark)
-        dealt = vectors.withColumn("bucket", _bucket(n_buckets)).hint("rebalance", "bucket")
-        dealt.sortWithinPartitions("bucket", "lexeme").write.partitionBy("bucket").parquet(folder)
-        layout = {"n_buckets": n_buckets, "schema": dealt.schema.toDDL()}
-        Files(spark).write_text(f"{folder}/{LAYOUT_FILE}", json.dumps(layout))
+        keyed = materialize(vectors.withColumn("key", F.xxhash64("lexeme")))
+        group_rows = group_rows or max(isqrt(keyed.count()) // 8, MIN_GROUP_ROWS)
+        layout = {
+            "maxRecordsPerFile": group_rows * GROUPS_PER_FILE,
+            "parquet.block.row.count.limit": group_rows,
+        }
+        keyed.orderBy("key", "lexeme", "feature").write.options(**layout).parquet(folder)
+        release(keyed)
+        files = read_stored(spark, folder, keyed.schema).groupBy("_metadata.file_name")
+        ranges = files.agg(F.min("key"), F.max("key")).collect()
+        manifest = {"schema": keyed.schema.toDDL(), "files": sorted(ranges)}
+        Files(spark).write_text(f"{folder}/{MANIFEST_FILE}", json.dumps(manifest))
         return cls(spark, folder)
 
-    def around(self, wanted: DataFrame) -> DataFrame:
-        """All rows of the buckets in which the vector of a wanted ``lexeme`` would lie."""
-        buckets = [row[0] for row in wanted.select(_bucket(self._n_buckets)).distinct().collect()]
-        return self._rows.where(F.col("bucket").isin(buckets)).drop("bucket")
-
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The vectors of the wanted values of ``lexeme``, and of any others with their keys."""
+        wanted_keys = wanted.select(F.xxhash64("lexeme").alias("key")).distinct()
+        keys = sorted(row.key for row in wanted_keys.take(MAX_PUSHED_KEYS + 1))
+        if len(keys) > MAX_PUSHED_KEYS:
+            return self._rows.join(wanted_keys, "key", "left_semi").drop("key")
+        starts = range(0, len(keys), KEYS_PER_SCAN)
+        scans = [self._scan(keys[start : start + KEYS_PER_SCAN]) for start in starts]
+        return reduce(DataFrame.union, scans or [self._scan([])])
 
-def _bucket(n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64("lexeme"), F.lit(n_buckets)).cast("int")
+    def _scan(self, keys: list[int]) -> DataFrame:
+        names = [
+            f"'{name}'"
+            for name, first, last in self._files
+            if bisect_left(keys, first) < bisect_right(keys, last)
+        ]
+        has_key = " OR ".join(f"key = {key}L" for key in keys)
+        is_wanted = f"_metadata.file_name IN ({', '.join(names)}) AND ({has_key})"
+        return self._rows.where(is_wanted if names else "false").drop("key")

@@ -29,7 +29,7 @@ class RequestAnswerer(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         stemmed = requests.stem_requests(batch)
         pairs = materialize(requests.asked_pairs(stemmed))
-        compared = compare_associations(pairs, self.associations.around(pair_sides(pairs)))
+        compared = compare_associations(pairs, self.associations.look_up(pair_sides(pairs)))
         self.answers.append(requests.attach_answers(stemmed, compared), batch_id)
 
     def result(self) -> DataFrame:
