@@ -2,6 +2,7 @@
 
 import math
 import random
+import weakref
 from collections import Counter
 from dataclasses import replace
 from datetime import datetime
@@ -10,7 +11,7 @@ import pytest
 from pyspark.ml import Estimator
 from pyspark.ml.feature import SQLTransformer
 
-from lexikin.ml import experiments, folds, metrics, models, validation
+from lexikin.ml import experiments, folds, memory, metrics, models, validation
 from lexikin.ml.dataset import TrainingData
 from lexikin.operators.similarity import SIMILARITY_COLUMNS
 from lexikin.queries import classifier, training
@@ -94,6 +95,39 @@ def test_a_fold_is_never_in_its_own_training_rows(spark):
     assert area_under_curve(validation.cross_validate(noise).collect()) < 0.65
 
 
+def test_a_budget_bounds_the_forests_on_the_driver_and_changes_no_prediction(spark, monkeypatch):
+    data = validation.with_folds(made_up_data(spark, [n % 3 == 0 for n in range(150)], signal=0.5))
+    fit, held, peaks = models.fit, [], []
+
+    def watched(*arguments):
+        held.append(nodes := [0])
+        model = fit(*arguments)
+        nodes[0] = model.stages[-1].totalNumNodes
+        peaks.append((len(held), memory.NODE_BYTES * sum(own[0] for own in held)))
+        weakref.finalize(model.stages[-1], held.remove, nodes)
+        return model
+
+    def small_forest() -> models.Stages:
+        *features, forest = models.random_forest()
+        return [*features, forest.setNumTrees(10)]
+
+    unbounded = validation.cross_validate(data, small_forest).collect()
+    monkeypatch.setattr(models, "fit", watched)
+    budget = memory.MemoryBudget(1800 * memory.NODE_BYTES)
+    assert_rows(validation.cross_validate(data, small_forest, budget), unbounded, tolerance=0)
+    n_forests, n_bytes = map(max, zip(*peaks))
+    assert peaks[0][0] == 1 < n_forests <= 5 and n_bytes <= budget.n_bytes and not held
+
+
+@pytest.mark.parametrize("model", [models.logistic_regression, models.multilayer_perceptron])
+def test_an_optimiser_that_runs_out_of_iterations_is_reported(spark, caplog, model):
+    data = made_up_data(spark, [n % 3 == 0 for n in range(60)], signal=3)
+    models.fit(data.rows, data.key, model(max_iterations=300))
+    assert "converged" not in caplog.text
+    models.fit(data.rows, data.key, model(max_iterations=2))
+    assert "had not converged after 2 iterations" in caplog.text
+
+
 @pytest.mark.parametrize("labels", [[], [True, False] * 4, [True] + [False] * 20])
 def test_too_little_data_gives_counts_but_no_scores(spark, labels):
     predictions = validation.cross_validate(validation.with_folds(made_up_data(spark, labels)))
