@@ -8,7 +8,7 @@ only kind that adaptive execution splits when a key is hot.
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from threading import Lock
@@ -52,6 +52,15 @@ def materialize(table: DataFrame, group_rows: int | None = None) -> DataFrame:
     return stored
 
 
+def materialize_alone(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the result of a job, and remove all other scratch tables that it makes."""
+    folder = TemporaryFolder(spark, _current_folder(spark).path)
+    with scratch_scope(spark):
+        stored = store(job(), folder.path)
+    _table_folders[stored] = folder
+    return stored
+
+
 def release(*tables: DataFrame) -> None:
     """Remove the files of tables that ``materialize`` returned. Any other table is left alone."""
     for table in tables:
