@@ -3,9 +3,9 @@
 A service that logs the whole history at every request leaves many conversations that are the
 beginning of another. Each prefix of each conversation gets a rolling hash. A conversation whose
 last hash is also found before the end of another one is such a snapshot, and an anti-join removes
-it. Only hashes move until then; the texts are shuffled once, to be rendered.
+it. Only hashes move until then, and only the texts of the conversations that stay are gathered.
 
-Conversations are handled in parts of so many turn numbers, so none has to fit into one task.
+The hashes are rolled in stretches of so many turn numbers, which has no bearing on the result.
 """
 
 from collections.abc import Callable
@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexikin.llm.texts import text_column
-from lexikin.sources.scratch import materialize, release
+from lexikin.sources.scratch import materialize
 
-PART_TURNS = 1024
+STRETCH_TURNS = 1024
 UNKNOWN_ROLE = "unknown"
 
-_PART = ["conv_id", "part"]
+_STRETCH = ["conv_id", "stretch"]
+_MESSAGE = ["conv_id", "turn", "role", "digest"]
 _HASHES = ["hash_1", "hash_2"]
 
 
@@ -34,18 +35,24 @@ class ChatTemplate:
 
 
 def format_chats(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), max_turns: int | None = None
 ) -> DataFrame:
     """Render the ``maximal_conversations`` of rows of ``conv_id``, ``turn``, ``role``, ``text``.
 
-    Each gives ``conv_id``, ``n_turns``, ``n_copies``, the rendered ``text`` and its
+    Each gives one row: ``conv_id``, ``n_turns``, ``n_copies``, the rendered ``text`` and its
     ``trained_spans``: where, in characters from 0 and without the ``end``, the text and footer of
-    each turn of a trained role lie. A conversation whose turn numbers pass a multiple of
-    ``part_turns`` has several rows, whose texts follow each other in the order of ``part``.
+    each turn of a trained role lie. That row must fit into a task. With ``max_turns``, a
+    conversation of more messages than that goes on in further rows, numbered from 0 in ``part``.
     """
-    messages = _messages(turns, part_turns)
-    kept = _maximal_parts(messages)
-    ordered = F.expr("array_sort(collect_set(struct(turn, role, digest, text))) AS messages")
+    messages = _messages(turns)
+    prefixes = _prefix_hashes(messages)
+    kept = _maximal(prefixes)
+    is_long = F.col("n_turns") > max_turns if max_turns else F.lit(False)
+    gathered = _gathered(messages.join(kept.where(~is_long), "conv_id"), part="0L")
+    if not kept.where(is_long).isEmpty():
+        placed = prefixes.select(*_MESSAGE, "position").join(kept.where(is_long), "conv_id")
+        part = f"(position - 1) div {max_turns}"
+        gathered = gathered.union(_gathered(messages.join(placed, _MESSAGE), part))
     rendered = F.transform(
         "messages",
         lambda message: F.struct(
@@ -54,23 +61,17 @@ def format_chats(
             message.role.isin(*template.trained_roles).alias("is_trained"),
         ),
     )
-    return (
-        messages.groupBy(*_PART)
-        .agg(ordered)
-        .join(kept, _PART)
-        .withColumn("rendered", rendered)
-        .select(
-            "conv_id",
-            F.col("part_no").alias("part"),
-            "n_turns",
-            "n_copies",
-            F.expr("array_join(transform(rendered, r -> r.header || r.body), '') AS text"),
-            _trained_spans(F.col("rendered")).alias("trained_spans"),
-        )
+    return gathered.withColumn("rendered", rendered).select(
+        "conv_id",
+        "part",
+        "n_turns",
+        "n_copies",
+        F.expr("array_join(transform(rendered, r -> r.header || r.body), '') AS text"),
+        _trained_spans(F.col("rendered")).alias("trained_spans"),
     )
 
 
-def maximal_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+def maximal_conversations(turns: DataFrame) -> DataFrame:
     """``conv_id``, ``n_turns`` and ``n_copies`` of the conversations that no other one continues.
 
     A conversation is its roles and texts in the order of ``turn``; the numbers themselves do not
@@ -79,11 +80,15 @@ def maximal_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> Dat
     A null turn counts as -1, a null role is "unknown", and a null text is empty. A row without a
     ``conv_id`` belongs to no conversation.
     """
-    parts = _maximal_parts(_messages(turns, part_turns))
-    return parts.where("part_no = 0").select("conv_id", "n_turns", "n_copies")
+    return _maximal(_prefix_hashes(_messages(turns)))
 
 
-def _messages(turns: DataFrame, part_turns: int) -> DataFrame:
+def _gathered(messages: DataFrame, part: str) -> DataFrame:
+    rows = messages.groupBy("conv_id", F.expr(part).alias("part"), "n_turns", "n_copies")
+    return rows.agg(F.expr("array_sort(collect_set(struct(turn, role, digest, text))) AS messages"))
+
+
+def _messages(turns: DataFrame) -> DataFrame:
     return (
         turns.where("conv_id IS NOT NULL")
         .select(
@@ -92,13 +97,12 @@ def _messages(turns: DataFrame, part_turns: int) -> DataFrame:
             F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE)).alias("role"),
             text_column().alias("text"),
         )
-        .selectExpr("*", f"turn div {part_turns} AS part", "unhex(sha2(text, 256)) AS digest")
+        .selectExpr("*", f"turn div {STRETCH_TURNS} AS stretch", "unhex(sha2(text, 256)) digest")
     )
 
 
-def _maximal_parts(messages: DataFrame) -> DataFrame:
-    """The parts of the maximal conversations, numbered from 0 in ``part_no``."""
-    prefixes = _prefix_hashes(messages)
+def _maximal(prefixes: DataFrame) -> DataFrame:
+    """A stored table of the ``maximal_conversations``."""
     last = F.max(F.struct("position", *_HASHES)).alias("last")
     whole = (
         prefixes.groupBy("conv_id")
@@ -110,14 +114,7 @@ def _maximal_parts(messages: DataFrame) -> DataFrame:
         "position - 1 AS position", *[f"{name} ^ own_{name} AS {name}" for name in _HASHES]
     )
     maximal = whole.join(continued.distinct(), ["position", *_HASHES], "left_anti")
-    part_no = F.row_number().over(Window.partitionBy("conv_id").orderBy("part")) - 1
-    parts = materialize(
-        maximal.join(prefixes.select(*_PART).distinct(), "conv_id").select(
-            *_PART, part_no.alias("part_no"), F.col("position").alias("n_turns"), "n_copies"
-        )
-    )
-    release(prefixes)
-    return parts
+    return materialize(maximal.selectExpr("conv_id", "position AS n_turns", "n_copies"))
 
 
 def _prefix_hashes(messages: DataFrame) -> DataFrame:
@@ -131,7 +128,7 @@ def _prefix_hashes(messages: DataFrame) -> DataFrame:
     hashed = numbered.withColumns({f"own_{name}": value for name, value in own.items()})
     terms = {name: F.col(f"own_{name}") for name in _HASHES}
     rolled = _running(hashed, terms, F.bit_xor, lambda a, b: a.bitwiseXOR(b))
-    return materialize(rolled.drop("turn", "role", "digest"))
+    return materialize(rolled)
 
 
 def _running(
@@ -140,16 +137,16 @@ def _running(
     total: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Add running totals along each conversation: within a part, plus those of earlier parts."""
-    parts = Window.partitionBy("conv_id").orderBy("part")
-    earlier = parts.rowsBetween(Window.unboundedPreceding, -1)
+    """Add running totals along each conversation: within a stretch, plus those of the earlier."""
+    stretches = Window.partitionBy("conv_id").orderBy("stretch")
+    earlier = stretches.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        messages.groupBy(*_PART)
+        messages.groupBy(*_STRETCH)
         .agg(*[total(term).alias(name) for name, term in terms.items()])
         .withColumns({name: F.ifnull(total(F.col(name)).over(earlier), F.lit(0)) for name in terms})
     )
-    so_far = Window.partitionBy(*_PART).orderBy("turn", "role", "digest")
-    return messages.join(carried, _PART).withColumns(
+    so_far = Window.partitionBy(*_STRETCH).orderBy("turn", "role", "digest")
+    return messages.join(carried, _STRETCH).withColumns(
         {name: combine(F.col(name), total(term).over(so_far)) for name, term in terms.items()}
     )
 

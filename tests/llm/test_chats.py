@@ -3,7 +3,7 @@
 import random
 from collections import defaultdict
 
-from lexikin.llm import queries
+from lexikin.llm import chats, queries
 from lexikin.llm.chats import ChatTemplate, format_chats, maximal_conversations
 from tests.llm.support import stored_rows, with_clashes
 from tests.support import assert_rows, physical_plan, table
@@ -15,7 +15,8 @@ def rendered(messages) -> str:
     return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in messages)
 
 
-def test_only_maximal_conversations_are_rendered_also_across_parts(spark):
+def test_only_maximal_conversations_are_rendered_also_across_parts(spark, monkeypatch):
+    monkeypatch.setattr(chats, "STRETCH_TURNS", 6)
     rng = random.Random(4)
     logs = {0: [("user", "hi")]}
     for conv_id in range(1, 250):
@@ -29,10 +30,11 @@ def test_only_maximal_conversations_are_rendered_also_across_parts(spark):
         for n, message in enumerate(log)
     ]
     rng.shuffle(rows)
-    formatted = format_chats(with_clashes(table(spark, SCHEMA, rows + rows[:99])), part_turns=6)
+    formatted = format_chats(with_clashes(table(spark, SCHEMA, rows + rows[:99])), max_turns=6)
 
     texts, trained, facts = defaultdict(str), defaultdict(list), {}
     for row in sorted(formatted.collect()):
+        assert row.text.count("<|im_start|>") == min(row.n_turns - 6 * row.part, 6)
         texts[row.conv_id] += row.text
         trained[row.conv_id] += [row.text[start:end] for start, end in row.trained_spans]
         facts[row.conv_id] = (row.n_turns, row.n_copies)
@@ -53,6 +55,17 @@ def test_only_maximal_conversations_are_rendered_also_across_parts(spark):
     assert not any(word in physical_plan(formatted) for word in ("Python", "Arrow", "Cartesian"))
 
 
+def test_a_conversation_is_one_row_whatever_its_turn_numbers(spark):
+    numbers = {1: [1023, 1024], 2: [1_700_000_000_000, 1_700_000_004_000], 3: range(-5, 2995)}
+    logs = {
+        conv_id: [(["user", "assistant"][n % 2], f"{conv_id} {n}") for n in range(len(own))]
+        for conv_id, own in numbers.items()
+    }
+    rows = [(n, turn, *message) for n in logs for turn, message in zip(numbers[n], logs[n])]
+    formatted = format_chats(table(spark, SCHEMA, rows)).select("conv_id", "part", "text")
+    assert_rows(formatted, [(conv_id, 0, rendered(log)) for conv_id, log in logs.items()])
+
+
 def test_nulls_tied_turns_and_long_texts(spark):
     long = "x" * 2_000_000
     rows = [
