@@ -6,6 +6,7 @@ documents. Preferences fix no zero, so the line between good and poor is drawn a
 quantile of the utilities of all documents.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -22,16 +23,18 @@ from lexikin.sources.scratch import materialize
 SAMPLE_PER_LABEL = 4_000
 PAIRS_PER_DOCUMENT = 16
 RIDGE = 1e-3
+NEWTON_STEPS = 25
 MIN_SCORE = 0.3
 
 # Quantiles are exact on this grid, which bounds the size of the histogram of utilities.
 MAX_UTILITY = 64
 STEPS_PER_UNIT = 256
 
-_NEWTON_STEPS = 25
 _CONJUGATE_STEPS = 30
 _GRADIENT_TOLERANCE = 1e-4
 
+_logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class QualityRanking:
@@ -55,6 +58,10 @@ class QualityRanking:
             "doc_id", score.alias("score"), predicted.alias("predicted"), "utility"
         )
 
+    def kept(self) -> DataFrame:
+        """What ``keep`` gives for the ranked documents, if they were carried, without scoring."""
+        return self.utilities.where(F.col("utility") >= self.cut).select("document.*")
+
     def keep(self, documents: DataFrame) -> DataFrame:
         """The documents that reach the cut, with all their columns. Nothing is shuffled."""
         return documents.where(utility(self.weights) >= self.cut)
@@ -66,6 +73,8 @@ def rank_quality(
     reject_share: float | None = None,
     sample_per_label: int = SAMPLE_PER_LABEL,
     seed: int = 0,
+    max_steps: int = NEWTON_STEPS,
+    carry: bool = False,
 ) -> QualityRanking:
     """Learn from ``labels``, rows of ``doc_id`` and ``quality``, and rank every document.
 
@@ -75,7 +84,9 @@ def rank_quality(
 
     Labels that are null, not 0 or 1, contradict each other or have no document are ignored.
     Without both labels there is no preference, and all documents pass unless every label is 0.
-    Null and empty texts, repeated rows and rows without an id are ranked like any other.
+    Null and empty texts, repeated rows and rows without an id are ranked like any other. A task
+    must hold the longest text some thirty times over. With ``carry``, the documents are stored
+    beside their utilities, for ``kept``.
     """
     texts = id_and_text(documents)
     labels = materialize(
@@ -90,8 +101,11 @@ def rank_quality(
     n_pairs = PAIRS_PER_DOCUMENT * max(len(good), len(poor)) if len(good) and len(poor) else 0
     winners = random.permutation(n_pairs) % max(len(good), 1)
     losers = random.permutation(n_pairs) % max(len(poor), 1) + len(good)
-    weights = fit_preferences(_as_features(pa.concat_tables([good, poor])), winners, losers)
-    utilities = materialize(texts.select("doc_id", utility(weights).alias("utility")))
+    features = _as_features(pa.concat_tables([good, poor]))
+    weights = fit_preferences(features, winners, losers, max_steps)
+    columns = [F.col("doc_id").cast("long"), utility(weights).alias("utility")]
+    carried = [F.struct("*").alias("document")] if carry else []
+    utilities = materialize(documents.select(*columns, *carried))
     return QualityRanking(weights, utilities, *_quantile_cut(utilities, labels, reject_share))
 
 
@@ -102,15 +116,18 @@ def utility(weights: np.ndarray) -> Column:
     def text_utility(texts: pa.Array) -> pa.Array:
         parts = slices(pa.record_batch({"text": texts}))
         found = [Features.of(rows["text"]).times(weights) for rows in parts]
-        return pa.array(np.concatenate([[], *found]).clip(-MAX_UTILITY, MAX_UTILITY))
+        return pa.array(np.concatenate([[], *found]))
 
     return text_utility(text_column())
 
 
-def fit_preferences(features: Features, winners: np.ndarray, losers: np.ndarray) -> np.ndarray:
+def fit_preferences(
+    features: Features, winners: np.ndarray, losers: np.ndarray, max_steps: int = NEWTON_STEPS
+) -> np.ndarray:
     """The weights of least logistic loss on the pairs' feature differences, with a ridge penalty.
 
-    The differences are never formed: each step goes through the documents' own features.
+    The differences are never formed: each step goes through the documents' own features. It is
+    reported in the log if ``max_steps`` of Newton's method end short of the optimum.
     """
     n_texts, n_statistics = features.statistics.shape
     weights = np.zeros(WORD_SLOTS + n_statistics)
@@ -130,11 +147,14 @@ def fit_preferences(features: Features, winners: np.ndarray, losers: np.ndarray)
     def loss(at: np.ndarray) -> float:
         return np.logaddexp(0, -margins(at)).mean() + RIDGE / 2 * (at @ at)
 
-    for _ in range(_NEWTON_STEPS):
+    for n_steps in range(max_steps + 1):
         upsets = np.exp(-np.logaddexp(0, margins(weights)))
         descent = mean_difference(upsets) - RIDGE * weights
         if np.linalg.norm(descent) < _GRADIENT_TOLERANCE:
             break
+        if n_steps == max_steps:
+            _logger.warning("The quality weights had not converged after %d steps", max_steps)
+            break
         curvature = upsets * (1 - upsets)
         step = _solve(lambda v: mean_difference(curvature * margins(v)) + RIDGE * v, descent)
         while loss(weights + step) > loss(weights):
@@ -203,16 +223,18 @@ def _quantile_cut(
     utilities: DataFrame, labels: DataFrame, reject_share: float | None
 ) -> tuple[float, float]:
     """The cut, midway between two steps of the grid that hold documents, and the share below it."""
+    on_grid = F.expr(f"least(greatest(utility, -{MAX_UTILITY}), {MAX_UTILITY})")
+    balance = F.expr("count_if(quality = 1) - count_if(quality = 0)")
     histogram = (
         utilities.join(labels, "doc_id", "left")
-        .groupBy(F.round(F.col("utility") * STEPS_PER_UNIT) / STEPS_PER_UNIT)
-        .agg(F.count("*"), F.expr("count_if(quality = 1) - count_if(quality = 0)"))
+        .groupBy(F.round(on_grid * STEPS_PER_UNIT) / STEPS_PER_UNIT)
+        .agg(F.count("*"), balance, F.min("utility"), F.max("utility"))
         .collect()
     )
     if not histogram:
         return 0.0, 0.0
-    steps, n_documents, net_good = np.array(sorted(histogram), float).T
-    cuts = np.r_[steps[0] - 1, (steps[1:] + steps[:-1]) / 2, steps[-1] + 1]
+    steps, n_documents, net_good, least, greatest = np.array(sorted(histogram), float).T
+    cuts = np.r_[least[0] - 1, (steps[1:] + steps[:-1]) / 2, greatest[-1] + 1]
     shares = np.r_[0, np.cumsum(n_documents)] / n_documents.sum()
     if reject_share is None:
         errors = np.r_[0, np.cumsum(net_good)]

@@ -32,6 +32,7 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
+TURNS_PER_ROW = 65_536
 QUANTISATION_STEPS = 1024
 WHITENING_GRID = Grid(steps=64, offset=1_000_000)
 WHITENED_COMPONENTS = 32
@@ -80,7 +81,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render the conversations that no other one continues, with the spans to train on."""
-    return format_chats(read(spark, data_dir, "conversations"))
+    return format_chats(read(spark, data_dir, "conversations"), max_turns=TURNS_PER_ROW)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,10 +150,10 @@ def standard_packing(documents: DataFrame) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def standard_ranking(documents: DataFrame, data_dir: str) -> QualityRanking:
+def standard_ranking(documents: DataFrame, data_dir: str, carry: bool = False) -> QualityRanking:
     """The ranking of the documents by those labels of the data folder that are not held out."""
     labels = read(documents.sparkSession, data_dir, "labels")
-    return rank_quality(documents, labels.where(~_held_out(5)))
+    return rank_quality(documents, labels.where(~_held_out(5)), carry=carry)
 
 
 def _held_out(one_in: int) -> Column:
