@@ -39,7 +39,7 @@ class NormIndex:
 
     A row without an id, or whose vector is null or holds a null or non-finite component, takes no
     part. Zero vectors do. Shorter vectors are filled up with zeros. Integer vectors have integer
-    scores, which stop at ±(2^63 - 1).
+    scores, and are ranked by the exact ones. The scores that are shown stop at ±(2^63 - 1).
     """
 
     def __init__(self, vectors: DataFrame, shard_rows: int = SHARD_ROWS):

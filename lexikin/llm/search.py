@@ -136,17 +136,26 @@ class Tile:
             self._offer(left, candidates.ids[right], self._exact_scores(left, right))
 
     def result(self) -> pa.Table:
-        """``query_id``, ``vec_id`` and ``score`` of the best pairs."""
+        """``query_id``, ``vec_id`` and ``score`` of the best pairs.
+
+        An integer score stops at the end of its range. ``beyond`` then sorts as the exact one does.
+        """
         asking, ids, scores = self._best
-        return pa.table({"query_id": self.queries.ids[asking], "vec_id": ids, "score": scores})
+        beyond = [None] * len(ids)
+        if scores.dtype == object:
+            beyond = [f"{s + 2**191:048x}" if abs(s) >= _LONG_MAX else None for s in scores]
+            scores = scores.clip(-_LONG_MAX, _LONG_MAX).astype(np.int64)
+        columns = {"query_id": self.queries.ids[asking], "vec_id": ids, "score": scores}
+        return pa.table(columns | {"beyond": pa.array(beyond, pa.string())})
 
     def _exact_scores(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         queries, candidates = self.queries, self.candidates
         scores = _products(queries.vectors, candidates.vectors, left, right)
-        if scores.dtype.kind == "i":
-            for n in np.flatnonzero(queries.norms[left] * candidates.norms[right] > _LONG_MAX / 2):
-                exact = queries.vectors[left[n]].astype(object) @ candidates.vectors[right[n]]
-                scores[n] = max(-_LONG_MAX, min(exact, _LONG_MAX))
+        may_wrap = queries.norms[left] * candidates.norms[right] > _LONG_MAX / 2
+        if scores.dtype.kind == "i" and may_wrap.any():
+            scores = scores.astype(object)
+            for n in np.flatnonzero(may_wrap):
+                scores[n] = queries.vectors[left[n]].astype(object) @ candidates.vectors[right[n]]
         return scores
 
     def _offer(self, *pairs: np.ndarray) -> None:
@@ -174,10 +183,10 @@ def search_twice(
     """
     if k < 1:
         raise ValueError("A search must ask for one neighbour at least")
-    order = [F.desc("score"), "vec_id"]
+    order = [F.desc("score"), F.desc("beyond"), "vec_id"]
     unbounded = first_probes(queries).withColumn("floor", F.lit(None).cast("double"))
     first = materialize(top_per_group(_scanned(index, unbounded, scan, k), ["query_id"], order, k))
-    last = first.where(F.col("rank_no") == k)
+    last = first.where(f"rank_no = {k} AND (beyond IS NULL OR score > 0)")
     floors = last.selectExpr("query_id AS vec_id", "double(score) AS floor")
     bounded = later_probes(materialize(queries.join(floors, "vec_id", "left")))
     found = first.drop("rank_no").union(_scanned(index, bounded, scan, k))
@@ -204,7 +213,7 @@ def _scanned(index: DataFrame, probes: DataFrame, scan: Callable, k: int) -> Dat
     return (
         tiles(probes, "pmod(xxhash64(vec_id), n_bands)")
         .cogroup(tiles(index, "explode(sequence(0L, n_bands - 1))"))
-        .applyInArrow(scanned, f"query_id long, vec_id long, score {score_type}")
+        .applyInArrow(scanned, f"query_id long, vec_id long, score {score_type}, beyond string")
     )
 
 

@@ -128,6 +128,15 @@ def test_integer_scores_are_exact_up_to_the_end_of_their_range(spark):
     assert_rows(found, [(1, 3, 2**63 - 1), (2, 2, 2**62 + 1), (3, 1, 2**62), (4, 4, 1 - 2**63)])
 
 
+@pytest.mark.parametrize("sign", [1, -1])
+def test_products_beyond_64_bits_are_ranked_exactly(spark, sign):
+    rows = [(0, [sign * 2**40, sign]), *((n, [2**40 + n // 3, n % 3]) for n in range(1, 10))]
+    given = embeddings(spark, rows, pa.int64())
+    found = NormIndex(given, shard_rows=4).search(given.where("vec_id = 0"), k=3).drop("query_id")
+    best = [9, 8, 7] if sign > 0 else [1, 2, 3]
+    assert_rows(found, [(rank, n, sign * (2**63 - 1)) for rank, n in enumerate(best, 1)])
+
+
 def test_the_exact_query_matches_its_sql(spark, medium_dir):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{medium_dir}/embeddings.parquet").create_view("embeddings")
