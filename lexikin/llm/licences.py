@@ -10,6 +10,9 @@ A licence may also span paragraphs or lie within a sentence, so each candidate's
 sought among the runs of consecutive words, wherever they start. A window with fewer bigrams than
 the template must end where a line or sentence does. It could otherwise stop just short of the words
 that name another licence, and every SPDX tag would match that of MIT.
+
+Of a long text, only the *region* that can hold a match is cut up and walked. A match says that the
+wording is a licence's; ``licence_names`` then tells which of its relatives is meant.
 """
 
 import json
@@ -21,6 +24,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexikin.functions.columns import evaluated_once
+from lexikin.llm.licence_names import (
+    MARKS,
+    READ_ON_CHARACTERS,
+    marks,
+    name_of,
+    prevailing,
+    with_families,
+)
 from lexikin.llm.texts import id_and_text
 
 MIN_DICE = 0.8
@@ -28,7 +39,21 @@ MIN_DICE = 0.8
 # What ends a paragraph, a line and a sentence. A line of comment marks alone ends a paragraph.
 PASSAGE_BREAKS = [r"\n[^\p{L}\p{N}\n]*\n", r"[\r\n]+", r"[.!?]\s+"]
 
-_TEMPLATES = "array<struct<licence: string, bigrams: array<string>>>"
+# The editions of the Creative Commons licences, and the words in which their notices differ.
+CREATIVE_COMMONS = [
+    {"version": "2.0", "scope": "Generic", "no_derivatives": "NoDerivs"},
+    {"version": "2.5", "scope": "Generic", "no_derivatives": "NoDerivs"},
+    {"version": "3.0", "scope": "Unported", "no_derivatives": "NoDerivs"},
+    {"version": "4.0", "scope": "International", "no_derivatives": "NoDerivatives"},
+]
+
+BLOCK_WORDS = 512
+
+_TEMPLATES = (
+    "array<struct<licence: string, bigrams: array<string>,"
+    f" marks: {MARKS}, family: string, versions: array<string>>>"
+)
+_WORD = "[A-Za-z0-9]++[^A-Za-z0-9]*+"
 _WINDOWS = "array<struct<first: int, size: int, shared: int>>"
 _BEST_WINDOW = "struct<minus_dice: double, length: int, first: int>"
 _ROUNDING = 1e-9
@@ -38,7 +63,13 @@ def standard_templates() -> list[tuple[str, str]]:
     """The licence name and text of each template that comes with the library."""
     parser = ConfigParser(interpolation=ExtendedInterpolation())
     parser.read_string(files(__package__).joinpath("licence_templates.ini").read_text("utf-8"))
-    return [(licence, text) for licence in parser.sections() for text in parser[licence].values()]
+    templates = [
+        (licence.format(**edition), text.format(**edition))
+        for licence in parser.sections()
+        for edition in CREATIVE_COMMONS
+        for text in [f"SPDX-License-Identifier: {licence}", *parser[licence].values()]
+    ]
+    return list(dict.fromkeys(templates))
 
 
 def scan_licences(
@@ -50,10 +81,12 @@ def scan_licences(
 
     Words are runs of ASCII letters and digits, in lower case and with "licence" as "license".
     Each input row, repeated or without an id, gives one row: ``doc_id``, the best ``licence``, its
-    ``dice`` and the ``passage`` that reached it, and ``licences``, the names of all that match,
-    best first. Ties go to the larger template, since one licence may contain another, then to the
-    smaller name, to a passage between breaks before a window, and to the shorter passage. A text
-    without a match, such as a null or empty one, has an empty list and nulls.
+    ``dice`` and the ``passage`` that reached it, and ``licences``, the names of all that the text
+    holds, best first. A version that is missing or that no template has is named "unknown", as in
+    "GPL-unknown". Ties go to the larger template, since one licence may contain another, then to
+    the smaller name, to a passage between breaks before a window, and to the shorter passage. A
+    text without a match, such as a null or empty one, has an empty list and nulls. A task must hold
+    the longest text some thirty times over.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
@@ -61,7 +94,7 @@ def scan_licences(
         documents.sparkSession, standard_templates() if templates is None else templates
     )
     known = sorted({bigram for template in prepared for bigram in template["bigrams"]})
-    known_list = ", ".join(f"'{bigram}'" for bigram in ["", *known])
+    is_known = f"bigram -> bigram IN ({', '.join(map(repr, ['', *known]))})"
     ratio = min_dice / (2 - min_dice) - _ROUNDING
 
     def is_candidate(template: Column) -> Column:
@@ -69,9 +102,9 @@ def scan_licences(
         shared = F.array_intersect("hits", template.bigrams)
         return (F.size("hits") >= needed) & (F.size(shared) >= needed)
 
-    hits = F.expr(f"array_distinct(filter(bigrams, bigram -> bigram IN ({known_list})))")
+    hits = F.expr(f"array_distinct(filter(bigrams, {is_known}))")
     candidates = F.filter(F.from_json(F.lit(json.dumps(prepared)), _TEMPLATES), is_candidate)
-    words = F.regexp_extract_all("text", F.lit("[A-Za-z0-9]+[^A-Za-z0-9]*"), 0)
+    words = F.regexp_extract_all("text", F.lit(_WORD), 0)
     matches = F.concat(
         F.flatten(F.transform(_passages(), lambda p: _matches(p, ratio, min_dice))),
         F.flatten(F.transform("candidates", lambda t: _window_matches(t, ratio, min_dice))),
@@ -81,9 +114,12 @@ def scan_licences(
         .withColumn("bigrams", _bigrams(F.col("text")))
         .select("doc_id", "text", evaluated_once(hits).alias("hits"))
         .withColumn("candidates", evaluated_once(candidates))
+        .withColumn("region", evaluated_once(F.when(F.size("candidates") > 0, _region(ratio))))
+        .selectExpr("doc_id", "region AS text", "candidates")
         .withColumn("words", evaluated_once(F.when(F.size("candidates") > 0, words)))
         .withColumn("steps", evaluated_once(F.when(F.size("candidates") > 0, _steps())))
-        .withColumn("matches", evaluated_once(F.sort_array(matches)))
+        .withColumn("known", evaluated_once(F.expr(f"transform(steps.bigram, {is_known})")))
+        .withColumn("matches", evaluated_once(_let(_best_of_each(matches), prevailing)))
         .selectExpr(
             "doc_id",
             "get(matches, 0).licence AS licence",
@@ -116,9 +152,66 @@ def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[
     rows = (
         spark.range(1, numPartitions=1)
         .select(F.inline(F.from_json(F.lit(listed), "array<struct<licence string, text string>>")))
-        .select("licence", F.array_distinct(_bigrams(F.col("text"))).alias("bigrams"))
+        .withColumn("bigrams", F.array_distinct(_bigrams(F.col("text"))))
+        .select("licence", "bigrams", marks(F.col("text")).alias("marks"))
     )
-    return [row.asDict() for row in rows.collect() if row.bigrams]
+    return with_families([row.asDict(recursive=True) for row in rows.collect() if row.bigrams])
+
+
+def _region(ratio: float) -> Column:
+    """``text`` without the blocks of words at its ends in which no match can lie.
+
+    A block with more distinct bigrams than any match may have cannot lie within one. If all blocks
+    are like that, a match lies within two neighbours, which then hold enough of its template. One
+    more block is kept on each side, so that a passage that is cut there does not come to match.
+    """
+    largest = F.array_max(F.transform("candidates", lambda t: F.size(t.bigrams))) / ratio
+
+    def may_match(hits: Column) -> Column:
+        def is_held(template: Column) -> Column:
+            shared = F.array_intersect(hits, template.bigrams)
+            return F.size(shared) >= F.size(template.bigrams) * ratio
+
+        return F.exists("candidates", is_held)
+
+    def summary(bigrams: Column) -> Column:
+        is_varied = (F.size(F.array_distinct(bigrams)) > largest).alias("is_varied")
+        return F.struct(is_varied, F.array_intersect(bigrams, "hits").alias("hits"))
+
+    def trimmed(blocks: Column) -> Column:
+        def summed_up(block: Column, n: Column) -> Column:
+            next_word = F.regexp_substr(F.get(blocks, n + 1), F.lit(_WORD))
+            return _let(_bigrams(F.concat_ws("", block, next_word)), summary)
+
+        def kept(summaries: Column) -> Column:
+            def if_live(own: Column, n: Column) -> Column:
+                following = F.coalesce(F.get(summaries, n + 1).hits, own.hits)
+                return F.when(_let(F.array_union(own.hits, following), may_match), n)
+
+            def around(live: Column) -> Column:
+                span = F.array_min(live) - 1, F.array_max(live) + 2
+                return F.array_join(F.filter(blocks, lambda _, n: n.between(*span)), "")
+
+            inner = F.slice(summaries, 2, F.size(summaries) - 2)
+            live = F.array_compact(F.transform(summaries, if_live))
+            return F.when(F.forall(inner, lambda own: own.is_varied), _let(live, around))
+
+        return F.when(F.size(blocks) > 4, _let(F.transform(blocks, summed_up), kept))
+
+    block = F.lit(f"[^A-Za-z0-9]*+(?:{_WORD}){{1,{BLOCK_WORDS}}}+")
+    return F.coalesce(_let(F.regexp_extract_all("text", block, 0), trimmed), "text")
+
+
+def _best_of_each(matches: Column) -> Column:
+    """The best match of each licence that is named, best first."""
+
+    def firsts(ranked: Column) -> Column:
+        def first(name: Column) -> Column:
+            return F.get(ranked, F.array_position(ranked.licence, name).cast("int") - 1)
+
+        return F.transform(F.array_distinct(ranked.licence), first)
+
+    return _let(F.sort_array(F.filter(matches, lambda match: match.licence.isNotNull())), firsts)
 
 
 def _passages() -> Column:
@@ -140,11 +233,14 @@ def _matches(passage: Column, ratio: float, min_dice: float) -> Column:
         return size.between(F.size(template.bigrams) * ratio, F.size(template.bigrams) / ratio)
 
     def compared(template: Column) -> Column:
+        def if_close(minus_dice: Column) -> Column:
+            match = _match(template, minus_dice, passage.text, is_window=False)
+            return F.when(-minus_dice >= min_dice, match)
+
         shared = F.size(F.array_intersect(passage.bigrams, template.bigrams))
-        return _match(template, _minus_dice(template, size, shared), passage.text, is_window=False)
+        return _let(_minus_dice(template, size, shared), if_close)
 
-    scored = F.transform(F.filter("candidates", fits), compared)
-    return F.filter(scored, lambda match: -match.minus_dice >= min_dice)
+    return F.array_compact(F.transform(F.filter("candidates", fits), compared))
 
 
 def _minus_dice(template: Column, size: Column, shared: Column) -> Column:
@@ -152,14 +248,21 @@ def _minus_dice(template: Column, size: Column, shared: Column) -> Column:
 
 
 def _match(template: Column, minus_dice: Column, passage: Column, is_window: bool) -> Column:
-    return F.struct(
-        minus_dice.alias("minus_dice"),
-        (-F.size(template.bigrams)).alias("minus_size"),
-        template.licence.alias("licence"),
-        F.lit(is_window).alias("is_window"),
-        F.octet_length(passage).alias("n_bytes"),
-        passage.alias("passage"),
-    )
+    def placed(start: Column) -> Column:
+        read_on = F.substr("text", start, F.length(passage) + READ_ON_CHARACTERS)
+        return F.struct(
+            minus_dice.alias("minus_dice"),
+            (-F.size(template.bigrams)).alias("minus_size"),
+            _let(_let(read_on, marks), lambda found: name_of(template, found)).alias("licence"),
+            F.lit(is_window).alias("is_window"),
+            F.octet_length(passage).alias("n_bytes"),
+            passage.alias("passage"),
+            start.alias("start"),
+            (start + F.length(passage)).alias("end"),
+            template.family.alias("family"),
+        )
+
+    return _let(F.position(passage, "text"), placed)
 
 
 def _steps() -> Column:
@@ -238,7 +341,9 @@ def _best_window(template: Column, ratio: float) -> Column:
         def judged(windows: Column) -> Column:
             return state(windows, F.least(so_far.best, F.array_min(F.transform(windows, scored))))
 
-        return _let(_let(F.array_contains(template.bigrams, step.bigram), extended), judged)
+        is_hit = F.get("known", step.at) & F.array_contains(template.bigrams, step.bigram)
+        is_idle = (F.size(so_far.windows) == 0) & ~is_hit
+        return F.when(is_idle, so_far).otherwise(_let(_let(is_hit, extended), judged))
 
     start = state(F.array().cast(_WINDOWS), F.lit(None).cast(_BEST_WINDOW))
     return F.aggregate("steps", start, advance, lambda last: last.best)

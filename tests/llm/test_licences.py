@@ -1,15 +1,20 @@
 """The pruned licence scan against the comparison of every passage with every template."""
 
 import random
+from functools import cache
 from itertools import combinations, pairwise
 
 import regex
+from pyspark.sql import functions as F
 
-from lexikin.llm import queries
+from lexikin.llm import licences, queries
+from lexikin.llm.licence_names import BEFORE_VERSION, QUALIFIERS, READ_ON_CHARACTERS
 from lexikin.llm.licences import PASSAGE_BREAKS, scan_licences, standard_templates
 from tests.llm.support import ODD_TEXTS, documents, prose, stored_rows
 from tests.support import assert_rows, physical_plan
 
+TEMPLATES = standard_templates()
+
 
 def bigrams(text: str) -> set:
     found = regex.sub("[^A-Za-z0-9]", " ", text).lower().replace("licenc", "licens").split()
@@ -36,8 +41,39 @@ def is_end(text: str, words: list, at: int) -> bool:
     return any(regex.search(cut, gap) for cut in PASSAGE_BREAKS)
 
 
+@cache
+def marks(text: str) -> tuple[str, list[bool]]:
+    found = regex.search(rf"(?a)(?:{BEFORE_VERSION})\W*(\d(?:\.\d+)?)(?!\d)", text.lower())
+    before = text.lower()[: found.end() if found else None]
+    qualifiers = [bool(regex.search(f"(?a){pattern}", before)) for pattern in QUALIFIERS]
+    return found[1].removesuffix(".0") if found else "", qualifiers
+
+
+def unknown(licence: str) -> str:
+    return regex.sub(r"(-\d.*|-unknown)?$", "-unknown", licence, count=1)
+
+
+def name_in(text: str, passage: str, licence: str, wording: str) -> str | None:
+    version, qualifiers = marks(text[text.index(passage) :][: len(passage) + READ_ON_CHARACTERS])
+    if not marks(wording)[0] or (version, qualifiers) == marks(wording):
+        return licence
+    family = [marks(own)[0] for name, own in TEMPLATES if unknown(name) == unknown(licence)]
+    is_relative = qualifiers != marks(wording)[1] or (version and version in family)
+    return None if is_relative else unknown(licence)
+
+
+def prevailing(text: str, matches: list[tuple]) -> list[tuple]:
+    named = [(*m[:2], name, *m[3:]) for m in matches if (name := name_in(text, m[5], *m[2]))]
+    best = sorted({match[2]: match for match in sorted(named, reverse=True)}.values())
+    spans = {m: set(range(start := text.index(m[5]), start + len(m[5]))) for m in best}
+    known = [match for match in best if match[2] != unknown(match[2])]
+    outdone = [own for own in best for m in known if m[:2] < own[:2] and spans[m] & spans[own]]
+    told = [unknown(match[2]) for match in known]
+    return [own for own in best if own not in outdone and own[2] not in told]
+
+
 def plain_scan(rows: list[tuple], min_dice: float = 0.8) -> list[tuple]:
-    templates = [(licence, bigrams(text)) for licence, text in standard_templates()]
+    templates = [(licence, bigrams(licence[1])) for licence in TEMPLATES]
     results = []
     for doc_id, text in rows:
         text = text or ""
@@ -54,7 +90,7 @@ def plain_scan(rows: list[tuple], min_dice: float = 0.8) -> list[tuple]:
         for licence, template in (entry for entry in templates if entry[1] & distinct):
             for score, _, _, run in sorted(windows(text, words, pairs, template, min_dice))[:1]:
                 matches.append((score, -len(template), licence, True, len(run.encode()), run))
-        matches.sort()
+        matches = prevailing(text, matches)
         best = (matches[0][2], -matches[0][0], matches[0][5]) if matches else (None,) * 3
         results.append((doc_id, *best, list(dict.fromkeys(match[2] for match in matches))))
     return results
@@ -82,8 +118,8 @@ def test_each_template_is_told_from_its_relatives_within_a_comment(spark):
     templates = standard_templates()
     commented = [text.upper().replace("\n", "\n * ") for _, text in templates]
     rows = enumerate(f"/* (c) 2001 A\n *\n * {text}\n */\nint main;" for text in commented)
-    scanned = scan_licences(documents(spark, rows)).select("doc_id", "licence", "dice")
-    assert_rows(scanned, [(n, licence, 1.0) for n, (licence, _) in enumerate(templates)])
+    scanned = scan_licences(documents(spark, rows)).drop("passage")
+    assert_rows(scanned, [(n, name, 1.0, [name]) for n, (name, _) in enumerate(templates)])
 
 
 def test_licences_across_paragraphs_and_within_sentences_of_long_texts(spark):
@@ -110,7 +146,53 @@ def test_licences_across_paragraphs_and_within_sentences_of_long_texts(spark):
         (5, None, None, None),
         (6, None, None, None),
     ]
-    assert_rows(scan_licences(documents(spark, rows)).drop("licences"), expected)
+    listed = [[name] if name else [] for _, name, *_ in expected]
+    listed[1].append("LicenseRef-All-Rights-Reserved")
+    scanned = scan_licences(documents(spark, rows))
+    assert_rows(scanned, [(*row, names) for row, names in zip(expected, listed)])
+
+
+def test_relatives_and_versions_are_named_as_a_reader_would(spark):
+    # Made up for the test: notices as they are found, and versions that do not exist.
+    commons = "This work is licensed under a Creative Commons Attribution{} License."
+    gnu = (
+        "This {} is free software; you can redistribute it and/or modify it under the\nterms of the"
+        " GNU {}General Public License as published by the Free Software Foundation; either\n"
+        "version {} of the License, or (at your option) any later version."
+    )
+    cases = {
+        gnu.format("program", "", 3): ["GPL-3.0"],
+        gnu.format("library", "Lesser ", 2.1): ["LGPL-2.1"],
+        gnu.format("program", "Lesser ", 2.1): ["LGPL-2.1"],
+        gnu.format("library", "", 2): ["GPL-2.0"],
+        gnu.format("program", "", 4): ["GPL-unknown"],
+        gnu.format("program", "Affero ", 2): ["AGPL-unknown"],
+        commons.format("-NonCommercial 4.0 International"): ["CC-BY-NC-4.0"],
+        commons.format("-\nNonCommercial 3.0 Unported"): ["CC-BY-NC-3.0"],
+        commons.format("-\nNon-Commercial 4.0 International"): ["CC-BY-NC-4.0"],
+        commons.format("-\nNonCommercial 5.0 International"): ["CC-BY-NC-unknown"],
+        commons.format("-\nNoncommercial-Share Alike 7.7 Atlantis"): [],
+        "SPDX-License-Identifier: AGPL-3.0": ["AGPL-3.0"],
+        "SPDX-License-Identifier: LGPL-3.0-or-later": ["LGPL-3.0"],
+        f"{gnu.format('program', '', 2)}\n\n{gnu.format('program', '', 3)}": ["GPL-2.0", "GPL-3.0"],
+        "Licensed under CC BY 4.0. Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0", "CC-BY-4.0"],
+        "Released under the MIT License. Licensed under CC BY-SA 3.0.": ["CC-BY-SA-3.0", "MIT"],
+    }
+    scanned = scan_licences(documents(spark, enumerate(cases))).drop("dice", "passage")
+    expected = [(n, next(iter(names), None), names) for n, names in enumerate(cases.values())]
+    assert_rows(scanned, expected)
+
+
+def test_only_the_region_around_a_notice_is_walked(spark):
+    words = [f"w{n}" for n in range(40 * licences.BLOCK_WORDS)]
+    places = [0, 20 * licences.BLOCK_WORDS - 1, len(words)]
+    rows = [(at, " ".join([*words[:at], "do no harm", *words[at:]])) for at in places]
+    given = documents(spark, rows).selectExpr("*", "array('do no', 'no harm') AS hits")
+    regions = given.withColumn("candidates", F.expr("array(struct(hits AS bigrams))"))
+    for (region,) in regions.select(licences._region(2 / 3)).collect():
+        assert "do no harm" in region and len(region.split()) <= 5 * licences.BLOCK_WORDS
+    scanned = scan_licences(given, [("A", "do no harm")]).select("doc_id", "licence")
+    assert_rows(scanned, [(at, "A") for at in places])
 
 
 def test_the_best_window_of_a_repetitive_text_is_the_best_of_all_runs(spark):
