@@ -7,6 +7,9 @@ are filtered by prefix, size and position, then expanded to pairs of members, wh
 their whole sets. Shingles that a single text holds match nothing, so prefixes that differ only in
 those count as equal, and a text whose prefix holds no others is done at once.
 
+Pages from one template share prefixes without being similar. Small bitmaps of their sets tell most
+of them apart within the joins, of groups and of members, before any pair is shuffled.
+
 Classes do not need every link. A first pass tries the most central text of each prefix shingle,
 which connects most of a family of near copies with as many comparisons as it has members. While
 many texts stay outside, each tries a few random partners. The complete join comes last, and looks
@@ -23,10 +26,9 @@ from pyspark.sql import functions as F
 
 from lexikin.llm.blocks import BLOCK_BYTES, TextBlocks, text_digest
 from lexikin.llm.sharing import settle
-from lexikin.llm.shingles import ranked_sets
-from lexikin.llm.texts import WORD, text_column
+from lexikin.llm.shingles import BITMAP_WORDS, ranked_sets
 from lexikin.operators.graph import component_stars
-from lexikin.operators.joins import tiled_join
+from lexikin.operators.joins import lookup_join, tiled_join
 from lexikin.operators.ordering import top_per_group
 from lexikin.sources.scratch import release
 
@@ -39,6 +41,9 @@ RANDOM_PARTNERS = 16
 # Random passes go on while each leaves no more than this share of the outsiders.
 USEFUL_PASS = 0.75
 
+# An outline has the bits that are set in all, and in any, of the bitmaps of some texts.
+_OWN_OUTLINE = "struct(n_shared, bitmap AS in_all, bitmap AS in_any)"
+
 
 class JaccardJoin:
     """The documents' shingle sets, stored and ready to be joined with each other.
@@ -46,7 +51,8 @@ class JaccardJoin:
     Words have A-Z in lower case, and shingles are told apart by 64-bit hashes. A text of fewer
     than ``width`` words is one shingle. A null text or one without words has an empty set and no
     links, not even to its copies. The threshold is taken as a decimal fraction, and reaching it
-    exactly is enough. Rows are linked through their texts alone, whatever their ids.
+    exactly is enough. Rows are linked through their texts alone, whatever their ids. A task must
+    hold the longest text some twenty times over.
     """
 
     def __init__(
@@ -79,7 +85,7 @@ class JaccardJoin:
         ``component_id`` is the smallest id that links lead to, and ``copy_of`` the smallest with
         the same text; null ids do not count. A text without words has its own id in both.
         """
-        return self._rows.join(self._classified, "digest").selectExpr(
+        return lookup_join(self._rows, self._classified, ["digest"]).selectExpr(
             "doc_id",
             "size AS n_shingles",
             "if(size = 0, doc_id, component_id) AS component_id",
@@ -92,9 +98,10 @@ class JaccardJoin:
         A text goes by the id that ``classes`` gives as ``copy_of``, and the smaller comes first.
         """
         members = self._linkable.drop("shared")
-        postings = _postings(_groups(members))
+        postings = _postings(_groups(members, _group_outline()))
         group_pairs = self._group_pairs(postings, postings, F.expr("group_a <= group_b"))
-        pairs = _expanded(group_pairs, members).where("group_a != group_b OR text_id_a < text_id_b")
+        is_once = "group_a != group_b OR text_id_a < text_id_b"
+        pairs = self._expanded(group_pairs, members).where(is_once)
         names = settle(self._texts().select("text_id", "copy_of"))
         return (
             self._verified(pairs)
@@ -105,14 +112,26 @@ class JaccardJoin:
         )
 
     def keep_one(self, documents: DataFrame) -> DataFrame:
-        """Of the joined documents, one row of each class with all its columns: the smallest id."""
-        has_words = text_column().rlike(WORD)
-        digested = documents.where(has_words).select(
-            text_digest().alias("digest"), F.struct("*").alias("document")
+        """Of the joined documents, one row of each class with all its columns: the smallest id.
+
+        The choice is made on ids and digests. A text moves only if the rows that go are too many
+        to broadcast, and then by its id and digest together, so that copies do not meet.
+        """
+        rows = settle(self._rows.groupBy("doc_id", "digest").agg(F.count("*").alias("n_rows")))
+        surplus = settle(
+            lookup_join(rows, self._classified.where("size > 0"), ["digest"])
+            .withColumn("is_first", F.expr("text_id = first_text AND doc_id <=> copy_of"))
+            .where("NOT is_first OR n_rows > 1")
+            .select(F.struct("doc_id", "digest").alias("key"), "is_first")
         )
-        firsts = top_per_group(digested, ["digest"], [F.col("document.doc_id").asc_nulls_last()], 1)
-        kept = firsts.join(self._classified.where("text_id != first_text"), "digest", "left_anti")
-        return kept.select("document.*").union(documents.where(~has_words))
+        key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_digest().alias("digest"))
+        keyed = documents.select(key.alias("key"), F.struct("*").alias("document"))
+        kept = keyed.join(surplus, "key", "left_anti").select("document")
+        if not surplus.where("is_first").isEmpty():
+            repeated = keyed.join(surplus.where("is_first"), "key", "left_semi")
+            any_order = [F.xxhash64(F.to_json("document"))]
+            kept = kept.union(top_per_group(repeated, ["key"], any_order, 1).select("document"))
+        return kept.select("document.*")
 
     @cached_property
     def _classified(self) -> DataFrame:
@@ -125,7 +144,7 @@ class JaccardJoin:
                 F.expr("min(struct(isnull(copy_of), copy_of, text_id)).text_id AS first_text"),
             )
         )
-        return texts.join(firsts, "class")
+        return settle(texts.join(firsts, "class"))
 
     def _texts(self) -> DataFrame:
         names = self._rows.groupBy("digest").agg(F.min("doc_id").alias("copy_of"))
@@ -147,8 +166,9 @@ class JaccardJoin:
             if links.isEmpty():
                 break
         members = members.withColumn("group", F.xxhash64("group", "class"))
-        group_pairs = self._pairs_across(_postings(_groups(members)).join(contested, "shingle"))
-        links = self._verified(_expanded(group_pairs, members)).drop("jaccard")
+        postings = _postings(_groups(members, _group_outline()))
+        group_pairs = self._pairs_across(postings.join(contested, "shingle"))
+        links = self._verified(self._expanded(group_pairs, members)).drop("jaccard")
         return component_stars(links.union(members.select("text_id", "class.text_id")))
 
     def _central_pairs(self) -> DataFrame:
@@ -191,15 +211,16 @@ class JaccardJoin:
         lot = f"xxhash64({seed}, shingle, text_id)"
         part = F.expr(f"xxhash64(shingle, pmod({lot}, ceil(n_outside / {RANDOM_PARTNERS})))")
         postings = _postings(members).where(self._is_promising()).join(crowded, "shingle")
-        split = postings.withColumns({"shingle": part, "group": F.col("text_id")})
+        alone = {"group": F.col("text_id"), "outline": F.expr(_OWN_OUTLINE)}
+        split = postings.withColumns(alone | {"shingle": part})
         return self._pairs_across(split).toDF("text_id_a", "text_id_b")
 
     def _pairs_across(self, contested_postings: DataFrame) -> DataFrame:
         """Candidate groups of different classes. A shingle's largest class never meets itself."""
         postings = settle(
-            contested_postings.where(self._is_enough("rest", "size + least_size")).selectExpr(
-                "shingle", "group", "class", "size", "rest", "class = largest AS in_largest"
-            )
+            contested_postings.where(self._is_enough("rest", "size + least_size"))
+            .withColumn("in_largest", F.expr("class = largest"))
+            .select("shingle", "group", "class", "size", "rest", "outline", "in_largest")
         )
         is_across = F.expr("in_largest_b OR class_a < class_b")
         pairs = self._group_pairs(postings.where("NOT in_largest"), postings, is_across)
@@ -210,7 +231,16 @@ class JaccardJoin:
         """The wanted pairs of groups that share a shingle early enough for their sizes."""
         sides = _side(left, "a", "shingle"), _side(right, "b", "shingle")
         met = tiled_join(*sides, "shingle", ["group_a"], ["group_b"])
-        return settle(met.where(wanted & self._may_link()).select("group_a", "group_b").distinct())
+        possible = met.where(wanted & self._may_link() & self._outlines_agree())
+        return settle(possible.select("group_a", "group_b").distinct())
+
+    def _expanded(self, group_pairs: DataFrame, members: DataFrame) -> DataFrame:
+        """The members of one group of a pair with those of the other that their bitmaps allow."""
+        outlined = members.selectExpr("group", "text_id", "size", f"{_OWN_OUTLINE} AS outline")
+        left, right = (_side(outlined, side) for side in "ab")
+        halves = settle(tiled_join(group_pairs, left, "group_a", ["group_b"], ["text_id_a"]))
+        pairs = tiled_join(halves, right, "group_b", ["text_id_a"], ["text_id_b"])
+        return pairs.where(self._outlines_agree())
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs of texts whose whole sets reach the threshold, with their ``jaccard``."""
@@ -228,6 +258,16 @@ class JaccardJoin:
         """Whether enough is left of both sets from the first shingle that they share."""
         return self._is_enough("least(rest_a, rest_b)", "size_a + size_b")
 
+    def _outlines_agree(self) -> Column:
+        """Whether enough is left of both sets without a shingle for each bit that must differ."""
+        differing = " + ".join(
+            f"bit_count(outline_{one}.in_all[{n}] & ~outline_{other}.in_any[{n}])"
+            for one, other in ("ab", "ba")
+            for n in range(BITMAP_WORDS)
+        )
+        twice_the_overlap = f"(outline_a.n_shared + outline_b.n_shared - ({differing}))"
+        return self._is_enough(twice_the_overlap, "2 * (size_a + size_b)")
+
     def _is_promising(self) -> Column:
         """Whether a posting comes early enough in its set to link it with one of equal size."""
         return self._is_enough("rest", "2 * size")
@@ -236,11 +276,20 @@ class JaccardJoin:
         return F.expr(f"{self._above + self._below}L * {overlap} >= {self._above}L * ({sizes})")
 
 
-def _groups(members: DataFrame) -> DataFrame:
+def _groups(members: DataFrame, *aggregates: Column) -> DataFrame:
     """One row for each group, with the ``text_id`` of its leader: the most central member."""
-    keys = members.drop("centrality", "text_id").columns
+    keys = members.drop("centrality", "text_id", "bitmap").columns
     leader = F.expr("max(struct(centrality, text_id)) AS leader")
-    return settle(members.groupBy(*keys).agg(leader).select(*keys, "leader.*"))
+    groups = members.groupBy(*keys).agg(leader, *aggregates)
+    return settle(groups.select("*", "leader.*").drop("leader"))
+
+
+def _group_outline() -> Column:
+    in_all, in_any = (
+        F.array(*[combine(F.col("bitmap")[n]) for n in range(BITMAP_WORDS)])
+        for combine in (F.bit_and, F.bit_or)
+    )
+    return F.struct("n_shared", in_all.alias("in_all"), in_any.alias("in_any")).alias("outline")
 
 
 def _postings(groups: DataFrame) -> DataFrame:
@@ -248,17 +297,10 @@ def _postings(groups: DataFrame) -> DataFrame:
     return (
         groups.select("*", F.posexplode("prefix").alias("position", "shingle"))
         .withColumn("rest", F.col("n_shared") - F.col("position"))
-        .drop("prefix", "position", "n_shared")
+        .drop("prefix", "position")
     )
 
 
-def _expanded(group_pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Every member of one group of a pair with every member of the other."""
-    left, right = (_side(members.select("group", "text_id"), side) for side in "ab")
-    halves = settle(tiled_join(group_pairs, left, "group_a", ["group_b"], ["text_id_a"]))
-    return tiled_join(halves, right, "group_b", ["text_id_a"], ["text_id_b"])
-
-
 def _merged(members: DataFrame, links: DataFrame) -> DataFrame:
     """Let each ``class`` take the name of the most central one that it is linked with, twice over.
 

@@ -27,6 +27,8 @@ from lexikin.llm.texts import (
     slices,
 )
 
+BITMAP_WORDS = 16
+
 _LOW_BITS = (1 << 32) - 1
 
 
@@ -58,7 +60,8 @@ def ranked_sets(dealt: TextBlocks, width: int, min_shared: float) -> DataFrame:
     ``shared`` lists the shingles that other texts may hold too, by the number of texts that do and
     then by hash. It is empty if they are less than the share ``min_shared`` of the set.
     ``centrality``, the mean logarithm of those numbers, is highest at the heart of a family of
-    near copies.
+    near copies. Each of them flips one bit of the ``bitmap``, so two bitmaps differ in no more
+    places than the two lists do (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
 
     Shingles are counted under their bucket and 32 further bits. The few that fall together seem
     more common than they are, which changes their order but hides no overlap.
@@ -90,14 +93,23 @@ def ranked_sets(dealt: TextBlocks, width: int, min_shared: float) -> DataFrame:
                 "text_id": next_id + np.arange(len(rows)),
                 "size": sizes,
                 "shared": list_array(shingles[kept[order]], n_shared),
+                "bitmap": _bitmaps(shingles[kept], n_shared),
                 "centrality": segment_sums(np.log(counts[kept]), n_shared) / np.maximum(sizes, 1),
             }
             next_id += len(rows)
 
     lists = "keys array<int>, counts array<int>"
     replies = dealt.send(counted, lists).applyInArrow(_repeated, f"{ADDRESS}, {lists}")
-    schema = "digest binary, text_id long, size long, shared array<long>, centrality double"
-    return dealt.receive(replies, ranked, schema)
+    sets = "size long, shared array<long>, bitmap array<long>, centrality double"
+    return dealt.receive(replies, ranked, f"digest binary, text_id long, {sets}")
+
+
+def _bitmaps(shingles: np.ndarray, per_text: np.ndarray) -> pa.ListArray:
+    """``BITMAP_WORDS`` words for each text that has any of the shingles."""
+    words, bits = np.divmod(bucket_of(shingles, 64 * BITMAP_WORDS), 64)
+    bitmaps = np.zeros((np.count_nonzero(per_text), BITMAP_WORDS), np.int64)
+    np.bitwise_xor.at(bitmaps, (segment_owners(per_text[per_text > 0]), words), 1 << bits)
+    return list_array(bitmaps.ravel(), np.where(per_text > 0, BITMAP_WORDS, 0))
 
 
 def _repeated(bucket: tuple, parcels: pa.Table) -> pa.Table:

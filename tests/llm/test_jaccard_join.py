@@ -76,6 +76,28 @@ def test_a_large_family_without_a_common_centre_takes_few_comparisons(spark, mon
     assert sum(compared) < 0.1 * len(rows) ** 2 / 2
 
 
+@pytest.mark.parametrize("n_values", [3, 2])
+def test_few_pages_of_one_template_are_verified_and_no_link_is_lost(spark, monkeypatch, n_values):
+    """Made-up pages of 200 words, of which every tenth is one of a few values."""
+    rng = random.Random(6)
+    pages = [
+        [f"w{at}" if at % 10 else f"{at}-{rng.randrange(n_values)}" for at in range(5, 205)]
+        for _ in range(700)
+    ]
+    pages += [[*page[:-1], "edited"] for page in pages[:20]]
+    rows = list(enumerate(map(" ".join, pages)))
+    compared, verify = [], JaccardJoin._verified
+
+    def count_and_verify(join, pairs):
+        compared.append(pairs.count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", count_and_verify)
+    classes = JaccardJoin(documents(spark, rows), width=4, threshold=0.85).classes()
+    assert_rows(classes.drop("copy_of"), expected_classes(rows, 4, 85))
+    assert sum(compared) < 0.05 * len(rows) ** 2 / 2
+
+
 def test_repeated_rows_and_rows_without_an_id(spark):
     rows = [(7, "a b"), (7, "a b"), (None, "A  B"), (None, "c"), (7, "d"), (8, ""), (8, None)]
     given = documents(spark, rows)
