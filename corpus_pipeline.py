@@ -1,35 +1,58 @@
 """From raw documents to packed training sequences, in four stages.
 
 Each stage takes all that the one before has kept, and its result is stored as Parquet in the
-cluster's checkpoint folder. All but the last return the columns that they were given.
+cluster's checkpoint folder. All but the last return the columns that they were given, whatever
+their names. An empty table gives an empty one. No text is cut short, so a task must hold the
+longest some thirty times over.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lexikin.llm import queries
+from lexikin.llm.encoding import token_pieces
 from lexikin.llm.jaccard_join import JaccardJoin
-from lexikin.llm.sharing import settle
-from lexikin.sources.scratch import release
+from lexikin.llm.packing import pack_sequences
+from lexikin.llm.sharing import prompt_cleanup
+from lexikin.sources.scratch import materialize_alone, release
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier, trained on ``labels``, rejects."""
-    return queries.standard_ranking(docs, sf_dir).keep(docs)
+    """Drop the documents that the quality classifier, trained on ``labels``, rejects.
+
+    Each text is scored once, a null one as the empty text. Only the text counts, so copies,
+    repeated rows and rows without an id share its fate, and so do texts of equal score.
+    """
+    return queries.standard_ranking(docs, sf_dir, carry=True).kept()
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each class of documents whose 5-word shingles overlap by 0.8."""
+    """Keep the smallest id of each class of documents whose 5-word shingles overlap by 0.8.
+
+    A null id comes last, and of repeated rows one stays. Null texts and those without words are
+    no copies of anything, and all stay.
+    """
     return JaccardJoin(docs).keep_one(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its weight. Repeats keep their id."""
+    """Leave out or repeat documents until each source has its weight. Repeats keep their id.
+
+    The rows without a source are one more source. A null or empty text weighs nothing, and is
+    drawn like the others. Repeated rows are taken equally often.
+    """
     return queries.standard_mix(docs).take(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, repeats included, in a training sequence."""
-    return queries.standard_packing(docs)
+    """Give the training sequences with their token ids, and the pieces that each is made of.
+
+    Every row is packed, also without an id, and repeats are told apart by their number in
+    ``copies``. A null or empty text is the end token alone, and a long one has several pieces.
+    """
+    pieces = token_pieces(docs, queries.PACKING_TOKENIZER, queries.SEQUENCE_TOKENS)
+    return pack_sequences(pieces, queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -41,9 +64,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` of a data folder."""
+    """Apply the stages to the ``documents`` of a data folder. Only the last result stays stored."""
     docs = queries.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        given, docs = docs, settle(stage(spark, docs, sf_dir))
-        release(given)
+    with prompt_cleanup(spark):
+        for _, stage in STAGES:
+            given, docs = docs, materialize_alone(spark, partial(stage, spark, docs, sf_dir))
+            release(given)
     return docs

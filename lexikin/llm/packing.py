@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexikin.operators.ordering import number_rows
+from lexikin.operators.ordering import number_rows, running_totals
 from lexikin.sources.scratch import materialize, scratch_path, scratch_scope
 from lexikin.sources.tables import store
 
@@ -61,24 +61,34 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def pack_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Pack ``token_pieces``: each ``sequence_id`` with its ``ids``, ``doc_ids`` and ``offsets``.
+    """Pack ``token_pieces`` into training sequences: each ``sequence_id`` with all its ``ids``.
 
-    Only digests go through the steps. The ids join them when every piece has its place.
+    Four lists tell of its pieces in their order: ``doc_ids``, the numbers of the ``pieces`` in
+    their documents, their ``offsets`` here, and ``copies``, which numbers equal rows from 1.
+    Only hashes go through the steps. The ids join them when every piece has its place.
     """
-    stored = materialize(pieces.selectExpr("doc_id", "length", "ids", "sha2(ids, 256) AS digest"))
+    stored = materialize(
+        pieces.select("doc_id", "piece", "length", "ids").withColumns(
+            {"hash": F.xxhash64("ids"), "row": F.monotonically_increasing_id()}
+        )
+    )
     if not stored.where(F.col("length") > capacity).isEmpty():
         raise ValueError(f"A piece is longer than the capacity of {capacity}")
-    contents = materialize(stored.select("digest", "ids").dropDuplicates(["digest"]))
+    light = stored.selectExpr("struct(doc_id, piece, hash) AS origin", "length", "row")
+    numbered = running_totals(light, ["origin"], ["row"], {"copy": F.lit(1)})
     return (
-        pack_pieces(stored.drop("ids"), capacity)
-        .join(contents, "digest")
+        pack_pieces(numbered.select("copy", *light.columns), capacity)
+        .join(stored.select("row", "ids"), "row")
+        .repartition("sequence_id")
         .groupBy("sequence_id")
-        .agg(F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS pieces"))
+        .agg(F.expr("sort_array(collect_list(struct(offset, origin.*, copy, ids))) AS held"))
         .selectExpr(
             "sequence_id",
-            "aggregate(pieces.ids, X'', (joined, own) -> joined || own) AS ids",
-            "pieces.doc_id AS doc_ids",
-            "pieces.offset AS offsets",
+            "aggregate(held.ids, X'', (joined, own) -> joined || own) AS ids",
+            "held.doc_id AS doc_ids",
+            "held.piece AS pieces",
+            "held.offset AS offsets",
+            "held.copy AS copies",
         )
     )
 

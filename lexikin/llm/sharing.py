@@ -33,13 +33,13 @@ def share(spark: SparkSession, value: object) -> Broadcast:
 
 def settle(table: DataFrame) -> DataFrame:
     """``materialize`` a table, and free its shuffle files at once and not at some later time."""
-    with _prompt_cleanup(table.sparkSession):
+    with prompt_cleanup(table.sparkSession):
         return materialize(table)
 
 
 @contextmanager
-def _prompt_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Turn the setting on. The last of the threads that want it restores the session's own."""
+def prompt_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Free shuffle files as each job ends. The last thread out restores the session's setting."""
     with _lock:
         _own_settings.setdefault(spark, spark.conf.get(_SHUFFLE_CLEANUP))
         spark.conf.set(_SHUFFLE_CLEANUP, "true")

@@ -1,14 +1,43 @@
 """Each stage of the pipeline is held to what it should do with its own input."""
 
-import zlib
+import random
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
+from pyspark.sql import Row
 
 import corpus_pipeline
-from tests.llm.support import jaccard_links, shingles, smallest_reachable, stored_rows, words
+from lexikin.llm.sharing import settle
+from lexikin.session import run_concurrently
+from lexikin.sources.files import Files
+from lexikin.sources.scratch import scratch_path
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    jaccard_links,
+    prose,
+    shingles,
+    smallest_reachable,
+    stored_rows,
+    words,
+)
 from tests.llm.test_packing import assert_well_packed, plain_pieces
-from tests.support import assert_rows
+from tests.support import assert_rows, table
+
+
+def assert_sequences_hold(sequences: list, rows: list) -> None:
+    """The sequences have every piece of every row, with the repeats numbered, and little room."""
+    found, placed = [], []
+    for own in sequences:
+        parts = np.split(np.frombuffer(own.ids, "<u4"), own.offsets[1:])
+        found += zip(own.doc_ids, own.pieces, map(bytes, parts), own.copies)
+        for offset, ids in zip(own.offsets, parts):
+            placed.append(Row(sequence_id=own.sequence_id, offset=offset, length=len(ids)))
+    pieces = plain_pieces([(row.doc_id, row.text) for row in rows], 2048)
+    repeats = Counter((doc_id, piece, ids) for doc_id, piece, _, _, ids in pieces)
+    assert_rows(found, [(*own, n + 1) for own in repeats for n in range(repeats[own])])
+    assert_well_packed(placed, 2048)
 
 
 def test_the_decisions_of_each_stage_take_effect(spark, medium_dir, monkeypatch):
@@ -23,7 +52,10 @@ def test_the_decisions_of_each_stage_take_effect(spark, medium_dir, monkeypatch)
 
     stages = [(name, recording(stage)) for name, stage in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    scratch = scratch_path(spark).rpartition("/")[0]
+    n_tables = len(Files(spark).names(scratch))
     packed = corpus_pipeline.run(spark, medium_dir).collect()
+    assert len(Files(spark).names(scratch)) == n_tables + 1
     raw, good, unique, mixed = inputs
     assert set(raw) > set(good) > set(unique) > set(mixed)
     assert raw[0].asDict().keys() == mixed[0].asDict().keys()
@@ -44,9 +76,35 @@ def test_the_decisions_of_each_stage_take_effect(spark, medium_dir, monkeypatch)
     assert abs(taken.total() / sum(len(words(row.text)) for row in unique) - 1) < 0.02
     assert max(Counter(mixed).values()) <= 3
 
-    pieces = plain_pieces([(row.doc_id, row.text) for row in mixed], 2048)
-    assert_rows([row[:5] for row in packed], [(*own[:4], zlib.crc32(own[4])) for own in pieces])
-    assert_well_packed(packed, 2048)
+    assert_sequences_hold(packed, mixed)
+
+
+def test_each_stage_on_odd_rows_and_clashing_columns(spark, tmp_path):
+    long = prose(random.Random(1), 30_000, 10**6)
+    texts = [*ODD_TEXTS, long, "spam spam spam", "a fine text"]
+    rows = [(n, text, ["web", None][n % 2]) for n, text in enumerate(texts)]
+    rows += [*rows[:4], (None, "spam spam spam", "web"), (None, "A fine text", None)]
+    given = documents(spark, rows)
+    everything = given.collect()
+    labels = table(spark, "doc_id bigint, quality int", [(10, 0), (11, 1)])
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    good, unique, mixed, packed = run_concurrently(
+        spark, lambda own: own[1](spark, given, str(tmp_path)).collect(), corpus_pipeline.STAGES
+    )
+
+    kept_texts = {row.text or "" for row in good}
+    assert "a fine text" in kept_texts and "spam spam spam" not in kept_texts
+    assert_rows(good, [row for row in everything if (row.text or "") in kept_texts])
+    assert_rows(unique, everything[: len(texts) + 3])
+    repeats = Counter(everything)
+    assert mixed and all(n / repeats[row] in (1, 2, 3) for row, n in Counter(mixed).items())
+    assert_sequences_hold(packed, everything)
+
+
+def test_jobs_side_by_side_leave_the_session_as_it_was(spark):
+    before = spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+    run_concurrently(spark, lambda n: settle(spark.range(10**n).distinct()), range(6))
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == before
 
 
 def test_empty_tables(spark, small_dir, tmp_path):
