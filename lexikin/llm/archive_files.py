@@ -115,10 +115,10 @@ def read_records(
             yield pa.RecordBatch.from_pylist(held, arrow_schema)
 
     root = F.lit(Files(spark).qualified(path).rstrip("/") + "/")
-    name = F.when(F.startswith("path", root), F.substr("path", F.length(root) + 1))
+    relative, last = F.substr("path", F.length(root) + 1), F.substring_index("path", "/", -1)
+    name = F.when(F.startswith("path", root), relative).otherwise(last)
     files = spark.read.load(escape_glob(path), "binaryFile", recursiveFileLookup=True)
-    named = files.select(name.otherwise(F.substring_index("path", "/", -1)).alias("file"), "content")
-    return named.mapInArrow(parsed, schema)
+    return files.select(name.alias("file"), "content").mapInArrow(parsed, schema)
 
 
 def write_records(

@@ -51,7 +51,8 @@ def token_pieces(
 
     Each piece has ``doc_id``, its number ``piece``, the ``start`` of its ids in the document,
     their ``length``, and the ``ids`` as little-endian 32-bit numbers. A null or empty text is the
-    end alone. Repeated rows and rows without an id give pieces of their own.
+    end alone. Repeated rows and rows without an id give pieces of their own. A task must hold the
+    longest text some thirty times over.
     """
     tokenizer = load_tokenizer(tokenizer_path)
     if not isinstance(tokenizer, WordTokenizer) or max_length < 1:

@@ -100,6 +100,7 @@ def score_texts(
     Each input row, repeated or without an id, gives its ``doc_id`` and, under each model's name,
     a struct of ``n_keys``, ``n_known`` and ``log10_p``. Each distinct key is priced once, and
     equal texts are scored once. A null text is scored as the empty one, which is just its end.
+    A task must hold the longest text some fifty times over.
     """
     dealt = TextBlocks.of(documents, block_bytes)
     replies = []

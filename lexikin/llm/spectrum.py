@@ -36,7 +36,7 @@ _GUARD_DIGITS = 25
 
 @dataclass(frozen=True)
 class Root:
-    """An interval ``(low, high]`` that holds ``multiplicity`` roots and has ``n_above`` above it."""
+    """An interval ``(low, high]`` that holds ``multiplicity`` roots, with ``n_above`` beyond."""
 
     low: Fraction
     high: Fraction
@@ -60,7 +60,7 @@ def eigenpairs(
 
 
 def characteristic_polynomial(spark: SparkSession, matrix: np.ndarray) -> list[int]:
-    """``det(xI - matrix)``. Its coefficients are sums of principal minors, which Hadamard bounds."""
+    """``det(xI - matrix)``. Its coefficients sum principal minors, which the diagonal bounds."""
     primes = _primes_beyond(2 * prod(1 + entry for entry in matrix.diagonal()))
     residues = _in_tasks(spark, lambda prime: polynomial_modulo(matrix, prime), primes, "long")
     coefficients, modulus = np.zeros(len(matrix) + 1, object), 1
@@ -105,7 +105,7 @@ def largest_roots(polynomial: Sequence[int], count: int) -> list[Root]:
 
 
 def null_space(matrix: np.ndarray, root: Root, n_vectors: int) -> np.ndarray:
-    """Orthonormal rows that ``matrix - root`` takes to 0, by solving with a shift just beside it."""
+    """Orthonormal rows that ``matrix - root`` takes to 0, by solving with a shift beside it."""
     width = root.high - root.low
     shift = root.high + width
     digits = int(matrix.trace() / width).bit_length() // 3 + _GUARD_DIGITS

@@ -69,7 +69,7 @@ def labelled_digest(content: Column) -> Column:
 def mark_revisits(
     records: DataFrame, min_bytes: int = 1, precedence: Column | None = None
 ) -> DataFrame:
-    """Of the HTTP responses with one payload of ``min_bytes`` or more, turn all but one to revisits.
+    """Of the HTTP responses with one payload of ``min_bytes`` or more, make all but one revisits.
 
     The one with the greatest ``precedence`` stays, by default the earliest. Null comes last, and
     ties go to the greatest ``record_id``; rows with one id share their fate. A revisit keeps its
@@ -143,8 +143,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     Field names match in any case, and the values of a repeated field are joined by commas.
     ``is_intact`` tells whether the block has the SHA-1 that it declares, and is null without one.
     """
-    fields = ", ".join(f"{name} string" for name in FIELD_NAMES)
-    found = read_records(spark, path, lambda: _header, f"{fields}, other_fields map<string, string>")
+    fields = [*(f"{name} string" for name in FIELD_NAMES), "other_fields map<string, string>"]
+    found = read_records(spark, path, lambda: _header, ", ".join(fields))
     block, declared = F.concat("http_head", "payload"), F.upper("block_digest")
     in_hex = F.concat(F.lit("sha1:"), F.sha1(block))
     computed = F.when(F.length(declared) > 37, in_hex).otherwise(labelled_digest(block))
@@ -177,8 +177,8 @@ def list_payloads(records: DataFrame, label: Column) -> DataFrame:
     revisits = captures.where("record_type = 'revisit'").drop("payload_bytes", "payload_sha1")
     originals = (
         whole.groupBy(F.col("record_id").alias("refers_to"))
-        .agg(F.expr("max(struct(payload_bytes, payload_sha1, label AS original_label)) AS original"))
-        .select("refers_to", "original.*")
+        .agg(F.expr("max(struct(payload_bytes, payload_sha1, label AS original_label)) AS own"))
+        .select("refers_to", "own.*")
     )
     followed = lookup_join(revisits, originals, ["refers_to"], "left")
     return whole.unionByName(followed, allowMissingColumns=True)

@@ -73,9 +73,10 @@ def fit_whitening(
     """Find up to ``n_components`` principal components of all the usable ``embedding`` vectors.
 
     A vector is usable unless it is null, or has an entry that is null, not finite or beyond 62 bits
-    on the grid. Repeated rows all count. Vectors are filled up with zeros, or cut, to ``dimension``,
-    by default that of the longest. Directions without variance cannot be whitened and are left out,
-    so an empty table, or copies of one vector, have no component. See ``eigenpairs`` for ties.
+    on the grid. Repeated rows all count. Vectors are filled up with zeros, or cut, to the
+    ``dimension``, by default that of the longest. Directions without variance cannot be whitened
+    and are left out, so an empty table, or copies of one vector, have no component. For tied
+    variances, see ``eigenpairs``.
     """
     vectors = _usable(embeddings, grid).select("embedding")
     dimension = dimension or shape(vectors)[1]
@@ -138,7 +139,7 @@ def identity_error(whitened: DataFrame, n_components: int) -> float:
 
 
 def _usable(embeddings: DataFrame, grid: Grid) -> DataFrame:
-    vectors = embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding::array<double> embedding")
+    vectors = embeddings.selectExpr("cast(vec_id AS bigint)", "cast(embedding AS array<double>)")
     return vectors.where(F.forall("embedding", lambda c: F.abs(c) < _GRID_LIMIT / grid.steps))
 
 
@@ -182,7 +183,7 @@ def _exact_products(points: np.ndarray) -> np.ndarray:
 
 
 def _limbs(integers: np.ndarray) -> Iterator[np.ndarray]:
-    """The digits of integers to the base 2^_LIMB_BITS, lowest first, each with its number's sign."""
+    """The digits of integers to the base 2^_LIMB_BITS, lowest first, with their numbers' signs."""
     signs, rest = np.sign(integers), abs(integers)
     while rest.any():
         yield signs * (rest & ((1 << _LIMB_BITS) - 1))
