@@ -2,7 +2,7 @@
 
 A table of all keys is too large to broadcast, and a row for every occurrence too much to shuffle.
 So the distinct texts are dealt into blocks of bounded size, and the keys into as many buckets. A
-block sends each bucket one parcel with its distinct keys, and gets one parcel back. A key that
+block sends its distinct keys to their buckets, along a ``Route``, and gets answers back. A key that
 every text holds is then no more work for its bucket than one entry for each block.
 
 Blocks and buckets follow from hashes alone, so a task that is run again gives the same parcels.
@@ -13,16 +13,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from lexikin.llm.texts import id_and_text, list_array, run_starts, text_column
+from lexikin.llm.routing import FAN_OUT, PARCEL, Route, by_number, deliver
+from lexikin.llm.texts import id_and_text, run_starts, text_column
 from lexikin.session import shuffle_partitions
 from lexikin.sources.scratch import materialize
 
 BLOCK_BYTES = 1 << 24
-ADDRESS = "sender int, receiver int"
 
 # An odd number near 2^64 divided by the golden ratio. It spreads keys over a product's top bits.
 SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
@@ -57,17 +56,20 @@ class TextBlocks:
             digested.select("digest", "text")
             .mapInArrow(_first_copies, "digest binary, text string")
             .withColumn("block", F.pmod(F.hash("digest"), F.lit(n)))
-            .repartitionById(n, "block")
-            .dropDuplicates(["block", "digest"])
         )
-        return cls(rows.drop("n_bytes"), texts, n)
+        distinct = by_number(texts, "block", n).dropDuplicates(["block", "digest"])
+        return cls(rows.drop("n_bytes"), distinct, n)
 
-    def send(self, parcels: Callable[[int, pa.RecordBatch], pa.Table], schema: str) -> GroupedData:
+    def route(self, *kinds: str) -> Route:
+        """The way of columns from the blocks to the buckets, or back."""
+        return Route(self.n, kinds, FAN_OUT)
+
+    def send(self, parcels: Callable[[int, pa.RecordBatch], pa.Table], route: Route) -> GroupedData:
         """The parcels that each block makes of its texts, by the bucket that receives them."""
         sent = self.texts.groupBy("block").applyInArrow(
-            lambda key, texts: parcels(key[0].as_py(), _in_order(texts)), f"{ADDRESS}, {schema}"
+            lambda key, texts: parcels(key[0].as_py(), _in_order(texts)), PARCEL
         )
-        return deliver(sent, self.n)
+        return deliver(sent, route)
 
     def receive(
         self,
@@ -75,38 +77,14 @@ class TextBlocks:
         finish: Callable[[int, pa.RecordBatch, pa.Table], Iterable[dict]],
         schema: str,
     ) -> DataFrame:
-        """The columns that ``finish`` makes of each block's texts and the parcels it gets back."""
+        """The columns that ``finish`` makes of each block's texts and its ``relayed`` replies."""
 
         def finished(key: tuple, texts: pa.Table, parcels: pa.Table) -> pa.Table:
             parts = finish(key[0].as_py(), _in_order(texts), parcels)
             return pa.concat_tables(map(pa.table, parts))
 
-        paired = self.texts.groupBy("block").cogroup(deliver(replies, self.n))
-        return paired.applyInArrow(finished, schema)
-
-
-def deliver(table: DataFrame, n: int) -> GroupedData:
-    """Rows grouped by their ``receiver``, each of ``n`` in a partition of its own."""
-    return table.repartitionById(n, "receiver").groupBy("receiver")
-
-
-def pack(sender: int, receivers: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """One parcel for each receiver, with its elements of each column as a list."""
-    order = np.argsort(receivers.astype(np.min_scalar_type(receivers.max(initial=0))), stable=True)
-    lengths = np.bincount(receivers)
-    present = np.flatnonzero(lengths).astype(np.int32)
-    lists = {name: list_array(values[order], lengths[present]) for name, values in columns.items()}
-    return pa.table({"sender": np.full_like(present, sender), "receiver": present, **lists})
-
-
-def unpack(parcels: pa.Table, name: str) -> np.ndarray:
-    """The elements of one column of all parcels in a row."""
-    return pc.list_flatten(parcels[name]).to_numpy()
-
-
-def senders(parcels: pa.Table, name: str) -> np.ndarray:
-    """The sender of each element that ``unpack`` gives."""
-    return np.repeat(parcels["sender"].to_numpy(), pc.list_value_length(parcels[name]).to_numpy())
+        by_block = by_number(replies, "address", self.n).groupBy("address")
+        return self.texts.groupBy("block").cogroup(by_block).applyInArrow(finished, schema)
 
 
 def bucket_of(keys: np.ndarray, n: int) -> np.ndarray:

@@ -39,6 +39,9 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 
+# A pointer is the start of an n-gram in its block and its width. The count there goes with it.
+_POINTER = ["i4", "i2", "i4"]
+
 _BLOCK = (
     "vocabulary array<string>, words binary, piece_lengths binary,"
     " langs array<string>, lang_lengths array<long>"
@@ -75,13 +78,13 @@ def count_phrases(
     stored = _store_blocks(documents, block_bytes)
     blocks, n_blocks = _numbered(stored)
     n_buckets = max(n_blocks, shuffle_partitions(documents.sparkSession))
-    to_buckets, to_blocks = Route(n_buckets, 5, fan_out), Route(n_blocks, 3, fan_out)
+    to_buckets = Route(n_buckets, ["u4", *_POINTER], fan_out)
+    to_blocks = Route(n_blocks, _POINTER, fan_out)
 
     def parcels_of(block: _Block, number: int) -> pa.Table:
         fingerprints, *pointers = block.ngrams(max_words, fingerprint_bits)
         buckets = ((fingerprints & 0xFFFFFFFF) * n_buckets >> 32).astype(np.int32)
-        rests = (fingerprints.view(np.int64) >> 32).astype(np.int32)
-        return to_buckets.pack(number, buckets, [rests, np.full_like(rests, number), *pointers])
+        return to_buckets.pack(number, buckets, (fingerprints >> 32).astype("u4"), *pointers)
 
     def fingerprinted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,18 +92,20 @@ def count_phrases(
                 yield from parcels_of(_Block(batch, row), number).to_batches(_BATCH_PARCELS)
 
     def frequent(bucket: tuple, parcels: pa.Table) -> pa.Table:
-        _, elements = to_buckets.unpack(parcels)
-        kept = elements[1:, _sums_by_key(elements[0], elements[-1]) >= min_count]
-        return to_blocks.pack(bucket[0].as_py(), kept[0], kept[1:])
+        mail = to_buckets.unpack(parcels)
+        fingerprints, *pointers = mail.columns
+        kept = np.flatnonzero(_sums_by_key(fingerprints, pointers[-1]) >= min_count)
+        columns = [column[kept] for column in (mail.senders(), *pointers)]
+        return to_blocks.pack(bucket[0].as_py(), *columns)
 
     def spelled(block: pa.Table, parcels: pa.Table) -> pa.Table:
-        pointers = to_blocks.unpack(parcels)[1] if len(parcels) else np.zeros((3, 0), np.int32)
-        return _Block(block, 0).spell(max_words, *pointers)
+        return _Block(block, 0).spell(max_words, *to_blocks.unpack(parcels).columns)
 
     sent = deliver(blocks.mapInArrow(fingerprinted, PARCEL), to_buckets)
     returned = settle(sent.applyInArrow(frequent, PARCEL))
     phrases = settle(
-        by_number(blocks, "block")
+        by_number(blocks, "block", n_blocks)
+        .groupBy("block")
         .cogroup(deliver(returned, to_blocks))
         .applyInArrow(spelled, "lang string, phrase string, count long")
         .groupBy("lang", "phrase")
@@ -165,7 +170,8 @@ class _Block:
             is_new |= np.diff(self.words.indices[n:][starts], prepend=-1) != 0
         firsts = np.flatnonzero(is_new)
         counts = np.diff(firsts, append=len(starts)).astype(np.int32)
-        return fingerprints[order[firsts]], starts[firsts], np.full_like(counts, width), counts
+        widths = np.full(len(counts), width, np.int16)
+        return fingerprints[order[firsts]], starts[firsts], widths, counts
 
 
 def _store_blocks(documents: DataFrame, block_bytes: int) -> DataFrame:

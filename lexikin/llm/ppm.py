@@ -22,8 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexikin.llm.blocks import BLOCK_BYTES
-from lexikin.llm.scoring import LanguageModel, count_keys
+from lexikin.llm.scoring import KeysOf, LanguageModel, Learner
 from lexikin.llm.sharing import settle
 from lexikin.llm.texts import text_bytes
 from lexikin.sources.scratch import release
@@ -45,14 +44,8 @@ ESCAPE_METHODS = {
 _UNIFORM = -math.log10(N_SYMBOLS)
 
 
-def train_ppm(
-    documents: DataFrame,
-    order: int = ORDER,
-    escape: str = "D",
-    normalise: bool = True,
-    block_bytes: int = BLOCK_BYTES,
-) -> LanguageModel:
-    """Build the trie of all contexts of up to ``order`` bytes of all texts, for ``score_texts``.
+def ppm_learner(order: int = ORDER, escape: str = "D", normalise: bool = True) -> Learner:
+    """What builds the trie of all contexts of up to ``order`` bytes of the training texts.
 
     With ``normalise``, a text is its words with A-Z in lower case and single spaces between them.
     Repeated texts count each time; a null or empty one teaches only that a text may end at once.
@@ -60,11 +53,14 @@ def train_ppm(
     """
     if not 0 <= order <= MAX_ORDER or escape not in ESCAPE_METHODS:
         raise ValueError(f"The order is 0 to {MAX_ORDER}, and the escape in {[*ESCAPE_METHODS]}")
-    discount, escape_weight = ESCAPE_METHODS[escape]
     keys_of = partial(_longest_edges, order=order, normalise=normalise)
+    return Learner(keys_of, partial(_fit, keys_of, order, escape))
+
+
+def _fit(keys_of: KeysOf, order: int, escape: str, counts: DataFrame) -> LanguageModel:
+    discount, escape_weight = ESCAPE_METHODS[escape]
     counted = settle(
-        count_keys(documents, keys_of, block_bytes)
-        .select("count", _suffixes(order))
+        counts.select("count", _suffixes(order))
         .groupBy("edge", "shorter")
         .agg(F.sum("count").alias("count"))
     )

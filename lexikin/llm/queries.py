@@ -17,9 +17,9 @@ from lexikin.llm.licences import scan_licences
 from lexikin.llm.mixing import Mix, plan_mix
 from lexikin.llm.packing import pack_pieces
 from lexikin.llm.phrases import count_phrases
-from lexikin.llm.ppm import train_ppm
+from lexikin.llm.ppm import ppm_learner
 from lexikin.llm.quality import QualityRanking, rank_quality
-from lexikin.llm.scoring import score_texts, train_unigrams
+from lexikin.llm.scoring import train_and_score, unigram_learner
 from lexikin.llm.search import usable_vectors
 from lexikin.llm.token_counts import count_tokens
 from lexikin.llm.whitening import Grid, fit_whitening, identity_error, whiten
@@ -48,10 +48,9 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each text by partial matching and by word frequencies, learnt from nine in ten."""
-    documents = read(spark, data_dir, "documents")
-    training = documents.where(~_held_out(10))
-    models = {"words": train_unigrams(training), "bytes": train_ppm(training)}
-    return score_texts(documents, models).select(
+    learners = {"words": unigram_learner(), "bytes": ppm_learner()}
+    models, scores = train_and_score(read(spark, data_dir, "documents"), ~_held_out(10), learners)
+    return scores.select(
         "doc_id",
         _held_out(10),
         F.col("words.n_keys").alias("n_tokens"),

@@ -1,4 +1,4 @@
-"""Sending columns of 32-bit integers to numbered receivers, in parcels that stay large.
+"""Sending columns of numbers to numbered receivers, in parcels that stay large.
 
 A row for each element costs too much to shuffle, so a sender packs its elements into parcels. One
 parcel for each receiver will not do either: receivers grow with the corpus, and the parcels would
@@ -16,19 +16,40 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
-from lexikin.llm.texts import run_starts
+from lexikin.llm.texts import run_starts, segment_positions
 from lexikin.session import shuffle_partitions
 
 FAN_OUT = 4096
-PARCEL = "address int, relay int, elements binary"
+PARCEL = "address int, relay int, runs binary, elements binary"
+
+# A run is what one sender has for one receiver. Its elements stay together and in their order.
+_RUN = np.dtype([("sender", "i4"), ("receiver", "i4"), ("length", "i4")])
+
+
+@dataclass(frozen=True)
+class Mail:
+    """The ``runs`` of some parcels, and the ``columns`` of their elements in a row."""
+
+    runs: np.ndarray
+    columns: Sequence[np.ndarray]
+
+    def senders(self) -> np.ndarray:
+        """The sender of each element."""
+        return np.repeat(self.runs["sender"], self.runs["length"])
+
+    def order_by(self, field: str) -> tuple[np.ndarray, np.ndarray]:
+        """The runs by "sender" or by "receiver", and the positions of their elements."""
+        order, lengths = np.argsort(self.runs[field], stable=True), self.runs["length"]
+        starts = np.cumsum(lengths) - lengths
+        return self.runs[order], segment_positions(starts[order], lengths[order])
 
 
 @dataclass(frozen=True)
 class Route:
-    """The way of ``n_columns`` columns to the receivers from 0 to ``n_receivers - 1``."""
+    """The way of columns of some ``kinds`` to the receivers from 0 to ``n_receivers - 1``."""
 
     n_receivers: int
-    n_columns: int
+    kinds: Sequence[str]
     fan_out: int = FAN_OUT
 
     @property
@@ -36,51 +57,76 @@ class Route:
         """How many relays an element passes."""
         return next(n for n in count() if self.fan_out ** (n + 1) >= self.n_receivers)
 
-    def pack(
-        self, sender: int, receivers: np.ndarray, columns: Sequence[np.ndarray], passed: int = 0
+    def pack(self, sender: int, receivers: np.ndarray, *columns: np.ndarray) -> pa.Table:
+        """The parcels that take each element to its receiver."""
+        receivers = receivers.astype(np.min_scalar_type(self.n_receivers))
+        order = np.argsort(receivers, stable=True)
+        starts = run_starts(receivers[order])
+        runs = np.empty(len(starts), _RUN)
+        runs["sender"], runs["receiver"] = sender, receivers[order[starts]]
+        runs["length"] = np.diff(starts, append=len(order))
+        return self._parcels(sender, 0, runs, order, columns)
+
+    def repack(self, relay: int, passed: int, parcels: pa.Table) -> pa.Table:
+        """What a relay, which is the last of so many ``passed``, makes of its parcels."""
+        mail = self.unpack(parcels)
+        return self._parcels(relay, passed, *mail.order_by("receiver"), mail.columns)
+
+    def unpack(self, parcels: pa.Table) -> Mail:
+        """The content of any number of parcels."""
+        ends = np.cumsum([np.dtype(kind).itemsize for kind in self.kinds])
+        contents = [b"", *(parcel.as_buffer() for parcel in parcels["elements"])]
+        planes = np.hstack([np.frombuffer(own, np.uint8).reshape(ends[-1], -1) for own in contents])
+        columns = [
+            np.stack(own, axis=1).reshape(-1).view(kind)
+            for own, kind in zip(np.split(planes, ends[:-1]), self.kinds)
+        ]
+        return Mail(np.frombuffer(b"".join(parcels["runs"].to_pylist()), _RUN), columns)
+
+    def _parcels(
+        self, origin: int, passed: int, runs: np.ndarray, order: np.ndarray, columns: Sequence
     ) -> pa.Table:
-        """The parcels that take each element to its receiver, after ``passed`` relays."""
         branches = ceil(self.n_receivers ** (1 / (self.n_relays + 1)))
-        addresses = receivers // branches ** (self.n_relays - passed)
-        order = np.argsort(addresses.astype(np.min_scalar_type(self.n_receivers)), stable=True)
-        starts = run_starts(addresses[order])
-        parcels = [
-            _byte_planes(np.stack([column[own] for column in (receivers, *columns)], dtype="i4"))
-            for own in np.split(order, starts)[1:]
+        addresses = runs["receiver"] // branches ** (self.n_relays - passed)
+        firsts = run_starts(addresses)
+        typed = [column.astype(kind, copy=False) for column, kind in zip(columns, self.kinds)]
+        elements = [
+            b"".join(_byte_planes(column[own]) for column in typed)
+            for own in np.split(order, (np.cumsum(runs["length"]) - runs["length"])[firsts])[1:]
         ]
+        labels = [own.tobytes() for own in np.split(runs, firsts)[1:]]
         return pa.table(
             {
-                "address": pa.array(addresses[order[starts]], pa.int32()),
-                "relay": np.full(len(starts), sender // branches, np.int32),
-                "elements": pa.array(parcels, pa.binary()),
+                "address": addresses[firsts],
+                "relay": np.full(len(firsts), origin // branches, np.int32),
+                "runs": pa.array(labels, pa.binary()),
+                "elements": pa.array(elements, pa.binary()),
             }
         )
 
-    def unpack(self, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The receivers and the columns of the elements of some parcels."""
-        shape = (1 + self.n_columns, 4, -1)
-        planes = [np.frombuffer(parcel.as_buffer(), np.uint8) for parcel in parcels["elements"]]
-        joined = np.concatenate([part.reshape(shape) for part in planes], axis=2)
-        elements = joined.swapaxes(1, 2).copy().view(np.int32)[..., 0]
-        return elements[0], elements[1:]
-
 
 def deliver(parcels: DataFrame, route: Route) -> GroupedData:
-    """Take packed parcels through the relays, and group them by the receiver, their ``address``."""
+    """Take packed parcels through the ``relayed`` shuffles, and group them by their receiver."""
+    return by_number(relayed(parcels, route), "address", route.n_receivers).groupBy("address")
+
+
+def relayed(parcels: DataFrame, route: Route) -> DataFrame:
+    """Packed parcels as they leave the last relay, with their receiver as their ``address``."""
 
     def relay(passed: int) -> Callable[[tuple, pa.Table], pa.Table]:
-        return lambda key, held: route.pack(key[1].as_py(), *route.unpack(held), passed)
+        return lambda key, held: route.repack(key[1].as_py(), passed, held)
 
     for passed in range(1, route.n_relays + 1):
         parcels = parcels.groupBy("address", "relay").applyInArrow(relay(passed), PARCEL)
-    return by_number(parcels, "address")
+    return parcels
 
 
-def by_number(table: DataFrame, number: str) -> GroupedData:
-    """Rows grouped by a number from 0 on, with the groups dealt in turn to the partitions."""
-    return table.repartitionById(shuffle_partitions(table.sparkSession), number).groupBy(number)
+def by_number(table: DataFrame, number: str, n: int) -> DataFrame:
+    """Rows partitioned by a number under ``n``. Where those are very many, they take turns."""
+    most = max(shuffle_partitions(table.sparkSession), FAN_OUT)
+    return table.repartitionById(min(n, most), number)
 
 
-def _byte_planes(columns: np.ndarray) -> bytes:
-    """Each column's first bytes, then its second and so on, which lets small numbers compress."""
-    return columns[..., None].view(np.uint8).swapaxes(1, 2).tobytes()
+def _byte_planes(column: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on, which lets small numbers compress."""
+    return column[:, None].view(np.uint8).T.copy().tobytes()

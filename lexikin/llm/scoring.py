@@ -5,32 +5,30 @@ probability. A text's score is the sum of the prices.
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexikin.llm.blocks import (
-    ADDRESS,
     BLOCK_BYTES,
     KeyTable,
     TextBlocks,
     block_count,
     bucket_of,
-    deliver,
-    pack,
-    senders,
     sum_by_key,
     tally,
-    unpack,
 )
+from lexikin.llm.routing import PARCEL, Route, by_number, deliver, relayed
 from lexikin.llm.sharing import settle
 from lexikin.llm.texts import Words, segment_sums, slices, text_column
+from lexikin.operators.joins import lookup_join
 
 # The keys of some texts in a row, and how many each text has.
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -58,38 +56,35 @@ class LanguageModel:
     n_trained: int
 
 
-def count_keys(documents: DataFrame, keys_of: KeysOf, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Each ``key`` of the texts with its ``count``. Repeated texts count as often as they occur."""
-    texts = documents.select(text_column().alias("text"))
-    n = block_count(texts, F.octet_length("text"), block_bytes)
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            keys, counts = _tally(batch, keys_of)
-            yield from pack(0, bucket_of(keys, n), keys=keys, counts=counts).to_batches()
-
-    def summed(parcels: pa.Table) -> pa.Table:
-        keys, counts = sum_by_key(unpack(parcels, "keys"), unpack(parcels, "counts"))
-        return pa.table({"key": keys, "count": counts})
+@dataclass(frozen=True)
+class Learner:
+    """How a model reads a text, and how it is made from each ``key`` and its training ``count``."""
 
-    parcels = texts.mapInArrow(counted, f"{ADDRESS}, keys array<long>, counts array<long>")
-    return deliver(parcels, n).applyInArrow(summed, "key long, count long")
+    keys_of: KeysOf
+    fit: Callable[[DataFrame], LanguageModel]
 
 
-def train_unigrams(
-    documents: DataFrame, smoothing: float = 0.1, block_bytes: int = BLOCK_BYTES
-) -> LanguageModel:
+def unigram_learner(smoothing: float = 0.1) -> Learner:
     """The baseline: words with A-Z in lower case and one end of text, each drawn on its own.
 
     Every count is raised by ``smoothing``, and so is that of one more token for all unseen ones.
     Words are told apart by 64-bit hashes. Without training texts every token has probability 1.
     """
-    counts = settle(count_keys(documents, _word_keys, block_bytes))
-    n_tokens, n_distinct = counts.selectExpr("ifnull(sum(count), 0)", "count(*)").first()
-    mass = n_tokens + smoothing * (n_distinct + 1)
-    prices = counts.select("key", F.log10((F.col("count") + smoothing) / mass).alias("log10_p"))
-    unknown = math.log10(smoothing / mass)
-    return LanguageModel(_word_keys, lambda keys: prices, unknown, n_tokens)
+
+    def fit(counts: DataFrame) -> LanguageModel:
+        n_tokens, n_distinct = counts.selectExpr("ifnull(sum(count), 0)", "count(*)").first()
+        mass = n_tokens + smoothing * (n_distinct + 1)
+        prices = counts.select("key", F.log10((F.col("count") + smoothing) / mass).alias("log10_p"))
+        unknown = math.log10(smoothing / mass)
+        return LanguageModel(_word_keys, lambda keys: prices, unknown, n_tokens)
+
+    return Learner(_word_keys, fit)
+
+
+def train(documents: DataFrame, learner: Learner, block_bytes: int = BLOCK_BYTES) -> LanguageModel:
+    """Fit a model to all texts. Repeated texts count as often as they occur."""
+    n_blocks = block_count(documents, F.octet_length(text_column()), block_bytes)
+    return learner.fit(*_count_keys(documents, F.lit(True), [learner.keys_of], n_blocks))
 
 
 def score_texts(
@@ -102,16 +97,34 @@ def score_texts(
     equal texts are scored once. A null text is scored as the empty one, which is just its end.
     A task must hold the longest text some fifty times over.
     """
+    fitted = {name: Learner(m.keys_of, lambda _, model=m: model) for name, m in models.items()}
+    return train_and_score(documents, F.lit(False), fitted, block_bytes)[1]
+
+
+def train_and_score(
+    documents: DataFrame,
+    is_training: Column,
+    learners: Mapping[str, Learner],
+    block_bytes: int = BLOCK_BYTES,
+) -> tuple[dict[str, LanguageModel], DataFrame]:
+    """The models that ``train`` makes of some rows, and ``score_texts`` of all rows under them.
+
+    However many the models, the texts are read three times: for their digests, for all the keys,
+    and to be dealt into blocks.
+    """
     dealt = TextBlocks.of(documents, block_bytes)
-    replies = []
-    for name, model in models.items():
-        prices = model.price(count_keys(documents, model.keys_of, block_bytes).select("key"))
-        replies.append(_look_up(dealt, model.keys_of, prices).withColumn("model", F.lit(name)))
-    readers = {name: (model.keys_of, model.unknown, dealt.n) for name, model in models.items()}
+    to_buckets, to_blocks = dealt.route("i8"), dealt.route("f8")
+    counted = _count_keys(documents, is_training, [o.keys_of for o in learners.values()], dealt.n)
+    models, readers, replies = {}, {}, []
+    for (name, learner), counts in zip(learners.items(), counted):
+        models[name] = model = learner.fit(counts.where("count > 0"))
+        readers[name] = _Reader(model.keys_of, model.unknown, to_buckets, to_blocks)
+        answers = _look_up(dealt, readers[name], model.price(counts.select("key")))
+        replies.append(answers.withColumn("model", F.lit(name)))
 
     def scored(block: int, texts: pa.RecordBatch, parcels: pa.Table) -> Iterator[dict]:
         sums = {
-            name: _sum_prices(texts, parcels.filter(pc.equal(parcels["model"], name)), *reader)
+            name: reader.sums(texts, parcels.filter(pc.equal(parcels["model"], name)))
             for name, reader in readers.items()
         }
         yield {"digest": texts["digest"], **sums}
@@ -119,7 +132,67 @@ def score_texts(
     fields = [f"`{name}` struct<n_keys: long, n_known: long, log10_p: double>" for name in models]
     schema = ", ".join(["digest binary", *fields])
     scores = settle(dealt.receive(reduce(DataFrame.union, replies), scored, schema))
-    return dealt.rows.join(scores, "digest").drop("digest")
+    return models, lookup_join(dealt.rows, scores, ["digest"]).drop("digest")
+
+
+@dataclass(frozen=True)
+class _Reader:
+    """What a block does for one model: it asks for its keys' prices, and sums them by text."""
+
+    keys_of: KeysOf
+    unknown: float
+    to_buckets: Route
+    to_blocks: Route
+
+    def questions(self, block: int, texts: pa.RecordBatch) -> pa.Table:
+        return self.to_buckets.pack(block, *self._buckets_and_keys(texts))
+
+    def sums(self, texts: pa.RecordBatch, answers: pa.Table) -> pa.ChunkedArray:
+        """The block works its questions out again, so that the answers need not carry them."""
+        buckets, asked = self._buckets_and_keys(texts)
+        mail = self.to_blocks.unpack(answers)
+        found = np.empty(len(asked))
+        found[np.argsort(buckets, stable=True)] = mail.columns[0][mail.order_by("sender")[1]]
+        table, parts = KeyTable(asked, found, np.nan), []
+        for rows in slices(texts, _SLICE_BYTES):
+            keys, n_keys = self.keys_of(rows["text"])
+            prices = table[keys]
+            is_unknown = np.isnan(prices)
+            prices[is_unknown] = self.unknown
+            sums = [n_keys, n_keys - segment_sums(is_unknown, n_keys), segment_sums(prices, n_keys)]
+            parts.append(pa.StructArray.from_arrays(sums, ["n_keys", "n_known", "log10_p"]))
+        return pa.chunked_array(parts)
+
+    def _buckets_and_keys(self, texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        keys, n = _tally(texts, self.keys_of)[0], self.to_buckets.n_receivers
+        return (keys % _BUCKET_PRIME % n).astype(np.min_scalar_type(n)), keys
+
+
+def _count_keys(
+    documents: DataFrame, is_training: Column, readers: Sequence[KeysOf], n_buckets: int
+) -> list[DataFrame]:
+    """From one pass, each reader's every ``key`` with its ``count`` in the training rows, or 0."""
+    route = Route(len(readers) * n_buckets, ["i8", "i8"])
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch_no, batch in enumerate(batches):
+            sender = hash((TaskContext.get().partitionId(), batch_no)) % route.n_receivers
+            parts = batch.filter(batch[1]), batch.filter(pc.invert(batch[1]))
+            for reader_no, keys_of in enumerate(readers):
+                (keys, counts), (others, _) = (_tally(part, keys_of) for part in parts)
+                keys, counts = sum_by_key(np.r_[keys, others], np.pad(counts, (0, len(others))))
+                buckets = reader_no * n_buckets + bucket_of(keys, n_buckets)
+                yield from route.pack(sender, buckets, keys, counts).to_batches()
+
+    def summed(bucket: tuple, parcels: pa.Table) -> pa.Table:
+        keys, counts = sum_by_key(*route.unpack(parcels).columns)
+        reader_no = np.full(len(keys), bucket[0].as_py() // n_buckets, np.int32)
+        return pa.table({"reader": reader_no, "key": keys, "count": counts})
+
+    texts = documents.select(text_column(), is_training.eqNullSafe(True)).toDF("text", "trains")
+    parcels = deliver(texts.mapInArrow(counted, PARCEL), route)
+    counts = settle(parcels.applyInArrow(summed, "reader int, key long, count long"))
+    return [counts.where(F.col("reader") == no).drop("reader") for no in range(len(readers))]
 
 
 def _word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -132,40 +205,15 @@ def _tally(texts: pa.RecordBatch, keys_of: KeysOf) -> tuple[np.ndarray, np.ndarr
     return tally(keys_of(rows["text"])[0] for rows in slices(texts, _SLICE_BYTES))
 
 
-def _questions(keys_of: KeysOf, n: int, block: int, texts: pa.RecordBatch) -> pa.Table:
-    """A block's distinct keys, as parcels in the order of their buckets."""
-    keys, _ = _tally(texts, keys_of)
-    return pack(block, keys % _BUCKET_PRIME % n, keys=keys)
-
-
-def _look_up(dealt: TextBlocks, keys_of: KeysOf, prices: DataFrame) -> DataFrame:
-    """The answers to each block's ``_questions``: a price or NaN for each key, in their order."""
+def _look_up(dealt: TextBlocks, reader: _Reader, prices: DataFrame) -> DataFrame:
+    """The answers to each block's questions: a price or NaN for each key, in their order."""
 
     def answered(bucket: tuple, parcels: pa.Table, priced: pa.Table) -> pa.Table:
         table = KeyTable(priced["key"].to_numpy(), priced["log10_p"].to_numpy(), np.nan)
-        found = table[unpack(parcels, "keys")]
-        return pack(bucket[0].as_py(), senders(parcels, "keys"), prices=found)
-
-    by_bucket = prices.selectExpr("*", f"int(pmod(key, {_BUCKET_PRIME}) % {dealt.n}) AS receiver")
-    return (
-        dealt.send(partial(_questions, keys_of, dealt.n), "keys array<long>")
-        .cogroup(deliver(by_bucket, dealt.n))
-        .applyInArrow(answered, f"{ADDRESS}, prices array<double>")
-    )
-
-
-def _sum_prices(
-    texts: pa.RecordBatch, answers: pa.Table, keys_of: KeysOf, unknown: float, n: int
-) -> pa.ChunkedArray:
-    """Each text's sums. The block works its questions out again, so answers need not carry them."""
-    asked = unpack(_questions(keys_of, n, 0, texts), "keys")
-    table = KeyTable(asked, unpack(answers.sort_by("sender"), "prices"), np.nan)
-    parts = []
-    for rows in slices(texts, _SLICE_BYTES):
-        keys, n_keys = keys_of(rows["text"])
-        prices = table[keys]
-        is_unknown = np.isnan(prices)
-        prices[is_unknown] = unknown
-        sums = [n_keys, n_keys - segment_sums(is_unknown, n_keys), segment_sums(prices, n_keys)]
-        parts.append(pa.StructArray.from_arrays(sums, ["n_keys", "n_known", "log10_p"]))
-    return pa.chunked_array(parts)
+        mail = reader.to_buckets.unpack(parcels)
+        return reader.to_blocks.pack(bucket[0].as_py(), mail.senders(), table[mail.columns[0]])
+
+    placed = prices.selectExpr("*", f"int(pmod(key, {_BUCKET_PRIME}) % {dealt.n}) AS bucket")
+    asked = dealt.send(reader.questions, reader.to_buckets)
+    paired = asked.cogroup(by_number(placed, "bucket", dealt.n).groupBy("bucket"))
+    return relayed(paired.applyInArrow(answered, PARCEL), reader.to_blocks)

@@ -7,16 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from lexikin.llm.blocks import (
-    ADDRESS,
-    SCRAMBLE,
-    KeyTable,
-    TextBlocks,
-    bucket_of,
-    pack,
-    senders,
-    unpack,
-)
+from lexikin.llm.blocks import SCRAMBLE, KeyTable, TextBlocks, bucket_of
+from lexikin.llm.routing import PARCEL, Mail, relayed
 from lexikin.llm.texts import (
     Words,
     list_array,
@@ -66,7 +58,7 @@ def ranked_sets(dealt: TextBlocks, width: int, min_shared: float) -> DataFrame:
     Shingles are counted under their bucket and 32 further bits. The few that fall together seem
     more common than they are, which changes their order but hides no overlap.
     """
-    n = dealt.n
+    n, route = dealt.n, dealt.route("i4", "i4")
 
     def counter_of(shingles: np.ndarray) -> np.ndarray:
         return bucket_of(shingles, n) << 32 | shingles & _LOW_BITS
@@ -74,12 +66,16 @@ def ranked_sets(dealt: TextBlocks, width: int, min_shared: float) -> DataFrame:
     def counted(block: int, texts: pa.RecordBatch) -> pa.Table:
         parts = (counter_of(shingle_sets(rows["text"], width)[0]) for rows in slices(texts))
         counters, counts = np.unique(np.concatenate([*parts]), return_counts=True)
-        return pack(block, counters >> 32, keys=counters.astype("i4"), counts=counts.astype("i4"))
+        return route.pack(block, counters >> 32, counters, counts)
+
+    def answered(bucket: tuple, parcels: pa.Table) -> pa.Table:
+        return route.pack(bucket[0].as_py(), *_repeated(route.unpack(parcels)))
 
     def ranked(block: int, texts: pa.RecordBatch, parcels: pa.Table) -> Iterator[dict]:
-        buckets = senders(parcels, "keys").astype(np.int64)
-        counters = buckets << 32 | unpack(parcels, "keys").view(np.uint32)
-        n_holders = KeyTable(counters, unpack(parcels, "counts"), default=1)
+        mail = route.unpack(parcels)
+        keys, totals = mail.columns
+        counters = mail.senders().astype(np.int64) << 32 | keys.view(np.uint32)
+        n_holders = KeyTable(counters, totals, default=1)
         next_id = block << 32
         for rows in slices(texts):
             shingles, sizes = shingle_sets(rows["text"], width)
@@ -98,8 +94,7 @@ def ranked_sets(dealt: TextBlocks, width: int, min_shared: float) -> DataFrame:
             }
             next_id += len(rows)
 
-    lists = "keys array<int>, counts array<int>"
-    replies = dealt.send(counted, lists).applyInArrow(_repeated, f"{ADDRESS}, {lists}")
+    replies = relayed(dealt.send(counted, route).applyInArrow(answered, PARCEL), route)
     sets = "size long, shared array<long>, bitmap array<long>, centrality double"
     return dealt.receive(replies, ranked, f"digest binary, text_id long, {sets}")
 
@@ -112,14 +107,13 @@ def _bitmaps(shingles: np.ndarray, per_text: np.ndarray) -> pa.ListArray:
     return list_array(bitmaps.ravel(), np.where(per_text > 0, BITMAP_WORDS, 0))
 
 
-def _repeated(bucket: tuple, parcels: pa.Table) -> pa.Table:
-    """Tell each block the total counts of those of its keys that more than one text holds."""
-    keys = unpack(parcels, "keys").astype(np.int64)
-    keys_and_places = np.sort(keys << 32 | np.arange(len(keys)))
+def _repeated(mail: Mail) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The asking block, the key and its total count, for the keys that several texts hold."""
+    keys, counts = mail.columns
+    keys_and_places = np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys)))
     keys, places = (keys_and_places >> 32).astype(np.int32), keys_and_places & _LOW_BITS
     lengths = np.diff(run_starts(keys), append=len(keys))
-    sums = segment_sums(unpack(parcels, "counts")[places], lengths)
+    sums = segment_sums(counts[places], lengths)
     totals = np.repeat(sums.clip(max=np.iinfo(np.int32).max).astype(np.int32), lengths)
     repeated = np.flatnonzero(totals > 1)
-    askers = senders(parcels, "keys")[places[repeated]]
-    return pack(bucket[0].as_py(), askers, keys=keys[repeated], counts=totals[repeated])
+    return mail.senders()[places[repeated]], keys[repeated], totals[repeated]

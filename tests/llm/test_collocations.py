@@ -110,16 +110,16 @@ def test_without_words_there_are_no_collocations(spark, rows):
 
 
 def test_parcels_stay_few_however_many_receivers_there_are():
-    route, rng = Route(n_receivers=5000, n_columns=1, fan_out=20), np.random.default_rng(1)
+    route, rng = Route(n_receivers=5000, kinds=["i8"], fan_out=20), np.random.default_rng(1)
     receivers = rng.integers(0, 5000, 3000)
-    held = [route.pack(7, receivers, [-receivers])]
+    held = [route.pack(7, receivers, -receivers)]
     for passed in range(1, route.n_relays + 1):
         assert all(len(parcels) <= 20 for parcels in held)
         each = [parcels.slice(n, 1) for parcels in held for n in range(len(parcels))]
-        held = [route.pack(0, *route.unpack(parcel), passed) for parcel in each]
+        held = [route.repack(0, passed, parcel) for parcel in each]
     delivered = pa.concat_tables(held)
     assert route.n_relays == 2 and delivered["address"].to_pylist() == sorted(set(receivers))
-    assert route.unpack(delivered)[1].tolist() == [(-np.sort(receivers)).tolist()]
+    assert route.unpack(delivered).columns[0].tolist() == (-np.sort(receivers)).tolist()
 
 
 def test_the_query_matches_its_sql(spark, medium_dir):

@@ -7,13 +7,14 @@ from importlib.resources import files
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from lexikin.llm import queries
+from lexikin.llm import blocks, queries
 from lexikin.llm.blocks import KeyTable, TextBlocks
-from lexikin.llm.ppm import train_ppm
-from lexikin.llm.scoring import score_texts, train_unigrams
-from tests.llm.support import ODD_TEXTS, documents, prose, words
-from tests.support import assert_rows, run_sql
+from lexikin.llm.ppm import ppm_learner
+from lexikin.llm.scoring import score_texts, train, unigram_learner
+from tests.llm.support import ODD_TEXTS, documents, prose, stored_rows, words
+from tests.support import assert_rows, physical_plan, run_sql, setting
 
 
 def symbols(text: str | None, order: int):
@@ -47,15 +48,17 @@ def plain_ppm(training: list, order: int, method: str):
     return score
 
 
-def test_all_models_agree_with_plain_computations_on_odd_rows(spark):
+def test_all_models_agree_with_plain_computations_on_odd_rows(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "FAN_OUT", 3)
     rng = random.Random(2)
     known = [prose(rng, 60) for _ in range(20)] + ODD_TEXTS[:5] + ["one"] * 9
     others = [prose(rng, 40), prose(rng, 700_000, vocabulary=20), *ODD_TEXTS]
     rows = [*enumerate(known + others), (None, known[0]), (0, known[0])]
     training = documents(spark, enumerate(known))
     setups = {"d": (5, "D"), "c": (2, "C"), "a": (0, "A")}
-    models = {name: train_ppm(training, *setup) for name, setup in setups.items()}
-    scored = score_texts(documents(spark, rows), models | {"words": train_unigrams(training)})
+    models = {name: train(training, ppm_learner(*setup)) for name, setup in setups.items()}
+    models["words"] = train(training, unigram_learner())
+    scored = score_texts(documents(spark, rows), models)
 
     counts = Counter(word for text in known for word in [*words(text), ""])
     mass = counts.total() + 0.1 * (len(counts) + 1)
@@ -69,7 +72,7 @@ def test_all_models_agree_with_plain_computations_on_odd_rows(spark):
 
 
 def test_the_prices_of_all_symbols_after_a_context_add_up_to_one(spark):
-    model = train_ppm(documents(spark, [(1, "Abracadabra")]), 2, "C", normalise=False)
+    model = train(documents(spark, [(1, "Abracadabra")]), ppm_learner(2, "C", normalise=False))
     contexts = [int.from_bytes(b"\x01" + context) for context in (b"ra", b"Ab", b"xa", b"xy")]
     keys = spark.range(256).selectExpr(f"explode(array{tuple(contexts)}) AS asked", "id")
     priced = model.price(keys.selectExpr("asked", "asked * 256 + id AS key"))
@@ -79,11 +82,12 @@ def test_the_prices_of_all_symbols_after_a_context_add_up_to_one(spark):
 
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     nothing = documents(spark, [])
-    models = {"words": train_unigrams(nothing), "bytes": train_ppm(nothing)}
+    models = {"words": train(nothing, unigram_learner()), "bytes": train(nothing, ppm_learner())}
     scored = score_texts(documents(spark, [(1, "a b")]), models).select("words.*", "bytes.log10_p")
     assert_rows(scored, [(3, 0, 0.0, -4 * math.log10(256))])
     assert score_texts(nothing, models).isEmpty()
-    assert score_texts(nothing, {"words": train_unigrams(documents(spark, [(1, "a")]))}).isEmpty()
+    trained = train(documents(spark, [(1, "a")]), unigram_learner())
+    assert score_texts(nothing, {"words": trained}).isEmpty()
 
 
 def test_copies_reach_their_block_once(spark):
@@ -106,8 +110,25 @@ def test_the_query_matches_its_sql_and_compresses_held_out_text(spark, small_dir
         np.median([row.bits_per_byte for row in rows if row.held_out == flag]) for flag in (0, 1)
     )
     assert seen < unseen < 3.2 and all(row.score < 0 for row in rows)
+    texts = dict(stored_rows(small_dir, "documents", "doc_id", "text"))
+    code = plain_ppm([texts[row.doc_id] for row in rows if not row.held_out], 5, "D")
+    assert [row.score for row in rows] == pytest.approx([code(texts[row.doc_id]) for row in rows])
 
 
-def test_an_order_that_no_key_can_hold_is_refused(spark):
+def test_the_query_reads_the_texts_three_times(spark, small_dir, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        plans.append(physical_plan(queries.language_model_scores(spark, small_dir)))
+    lines = "\n".join(plans).splitlines()
+    assert sum("FileScan" in line and "text:string" in line for line in lines) == 3
+
+
+def test_an_order_that_no_key_can_hold_is_refused():
     with pytest.raises(ValueError, match="order"):
-        train_ppm(documents(spark, []), order=7)
+        ppm_learner(order=7)
