@@ -7,7 +7,8 @@ candidate if so (Gao and Long, "High-dimensional approximate nearest neighbor se
 and efficient distance comparison operations", 2023).
 
 Only the centres of the lists are fitted on a sample. Every row is indexed, and the number of lists
-to probe is set by measuring recall against brute force.
+to probe is set by measuring recall against brute force. The lists grow with the root of the table.
+Once the sample has no more centres to give, each is split by a second level that all of them share.
 """
 
 import json
@@ -34,7 +35,7 @@ from lexikin.llm.search import (
     usable_vectors,
     with_directions,
 )
-from lexikin.llm.texts import list_array, segment_owners
+from lexikin.llm.texts import segment_owners
 from lexikin.operators.ordering import top_per_group
 from lexikin.sources.scratch import materialize
 
@@ -50,32 +51,37 @@ TEST_MARGIN = 2.1
 
 @dataclass(frozen=True)
 class _Lists:
-    """The centres of the lists, and how far each list's vectors stray along any one axis."""
+    """A list lies around one of the ``centres`` plus one of the ``offsets``.
+
+    ``spreads`` tells, for each centre, how far the vectors of its lists stray along any one axis.
+    """
 
     centres: np.ndarray
+    offsets: np.ndarray
     spreads: np.ndarray
 
     @classmethod
     def fit(cls, sample: np.ndarray, n_lists: int, random: np.random.Generator) -> "_Lists":
-        seeds = random.permutation(np.unique(sample, axis=0))[:n_lists]
-        lists = cls(seeds, np.zeros(len(seeds)))
-        for _ in range(KMEANS_STEPS):
-            own = np.unique(lists.nearest(sample), return_inverse=True)[1]
-            sizes = np.bincount(own)
-            centres = np.column_stack([np.bincount(own, axis) / sizes for axis in sample.T])
-            variances = np.bincount(own, ((sample - centres[own]) ** 2).mean(axis=1)) / sizes
-            lists = cls(centres, np.sqrt(variances))
-        return lists
+        n_centres = max(min(n_lists, len(sample) // SAMPLE_ROWS_PER_LIST), 1)
+        centres, own = _k_means(sample, n_centres, random)
+        rests, offsets = sample - centres[own], np.zeros_like(sample[:1])
+        if n_lists >= 2 * n_centres:
+            offsets, own_offsets = _k_means(rests, n_lists // n_centres, random)
+            rests -= offsets[own_offsets]
+        variances = np.bincount(own, (rests**2).mean(axis=1)) / np.bincount(own)
+        return cls(centres, offsets, np.sqrt(variances))
+
+    def __len__(self) -> int:
+        return len(self.centres) * len(self.offsets)
 
     def nearest(self, vectors: np.ndarray) -> np.ndarray:
-        handicaps = (self.centres**2).sum(axis=1) / 2
-        parts = np.split(vectors, range(CHUNK_ROWS, len(vectors), CHUNK_ROWS))
-        return np.concatenate([(part @ self.centres.T - handicaps).argmax(1) for part in parts])
+        own = _nearest(vectors, self.centres)
+        return own * len(self.offsets) + _nearest(vectors - self.centres[own], self.offsets)
 
-    def by_promise(self, queries: np.ndarray) -> np.ndarray:
-        """Each query's lists, ordered by the score two deviations above their mean."""
-        deviations = np.outer(np.linalg.norm(queries, axis=1), self.spreads)
-        return np.argsort(-(queries @ self.centres.T + 2 * deviations), axis=1, stable=True)
+    def by_promise(self, query: np.ndarray) -> np.ndarray:
+        """The lists, ordered by a query's score two deviations above their mean."""
+        promises = self.centres @ query + 2 * np.linalg.norm(query) * self.spreads
+        return np.argsort(-np.add.outer(promises, self.offsets @ query).ravel(), stable=True)
 
 
 class ListIndex:
@@ -96,7 +102,7 @@ class ListIndex:
         n_rows, dimension = shape(vectors)
         random = np.random.default_rng(seed)
         sample = matrix(_sample(vectors, n_rows, sample_rows)["embedding"], dimension)
-        n_lists = max(min(math.isqrt(n_rows), len(sample) // SAMPLE_ROWS_PER_LIST), 1)
+        n_lists = math.isqrt(n_rows)
         lists = _Lists.fit(sample if len(sample) else np.zeros((1, dimension)), n_lists, random)
         self._lists, self._shard_rows = lists, shard_rows
         self._rotation = np.linalg.qr(random.standard_normal((dimension, dimension))).Q
@@ -106,7 +112,7 @@ class ListIndex:
             )
         )
         sizes = dict(listed.groupBy("list").count().collect())
-        starts = np.cumsum([0, *(sizes.get(no, 1) for no in range(len(lists.centres)))])
+        starts = np.cumsum([0, *(sizes.get(no, 1) for no in range(len(lists)))])
         self._starts = F.from_json(F.lit(json.dumps(starts.tolist())), "array<long>")
         start, end = self._start(F.col("list")), self._start(F.col("list") + 1)
         place = start + F.pmod(F.xxhash64("vec_id", "norm"), end - start)
@@ -124,15 +130,17 @@ class ListIndex:
         """
         n_probes = n_probes or self.probes_for_recall(queries, k)
         lists = self._lists
-        sizes = np.zeros(len(lists.centres), np.int64)
+        sizes = np.zeros(len(lists), np.int64)
         for no, size in self._rows.groupBy("list").agg(F.count_distinct("vec_id")).collect():
             sizes[no] = size
 
+        def probed_by(query: np.ndarray) -> np.ndarray:
+            order = lists.by_promise(query)
+            n_needed = np.searchsorted(np.cumsum(sizes[order]), k, side="right") + 1
+            return order[: max(n_probes, n_needed)].copy()
+
         def probed(rows: np.ndarray) -> dict:
-            order = lists.by_promise(rows)
-            n_before = np.cumsum(sizes[order], axis=1) - sizes[order]
-            is_probed = (np.arange(len(sizes)) < n_probes) | (n_before <= k)
-            return {"lists": list_array(order[is_probed], is_probed.sum(axis=1))}
+            return {"lists": pa.array(map(probed_by, rows), pa.list_(pa.int64()))}
 
         asked = with_directions(
             one_per_id(_nonzero(queries)), self._rotation, probed, ("lists array<long>",)
@@ -149,8 +157,12 @@ class ListIndex:
     def probes_for_recall(self, queries: DataFrame, k: int, target: float = TARGET_RECALL) -> int:
         """How many lists hold the ``target`` share of the true neighbours of the trial queries."""
         trial, truth = self._brute_force(queries, k)
-        places = np.argsort(self._lists.by_promise(trial), axis=1)
-        needed = places[truth["trial_no"].to_numpy(), truth["list"].to_numpy()] + 1
+        numbers, true_lists = truth["trial_no"].to_numpy(), truth["list"].to_numpy()
+        needed = [
+            place + 1
+            for number, query in enumerate(trial)
+            for place in np.argsort(self._lists.by_promise(query))[true_lists[numbers == number]]
+        ]
         return int(np.quantile(needed, target, method="higher")) if len(needed) else 1
 
     def recall(self, queries: DataFrame, found: DataFrame, k: int) -> float:
@@ -205,6 +217,24 @@ class ListIndex:
         return sent.withColumn("lists", held)
 
 
+def _k_means(
+    sample: np.ndarray, n_centres: int, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Up to so many centres, and the number of each row's."""
+    centres = random.permutation(np.unique(sample, axis=0))[:n_centres]
+    for _ in range(KMEANS_STEPS):
+        own = np.unique(_nearest(sample, centres), return_inverse=True)[1]
+        sizes = np.bincount(own)
+        centres = np.column_stack([np.bincount(own, axis) / sizes for axis in sample.T])
+    return centres, own
+
+
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    handicaps = (centres**2).sum(axis=1) / 2
+    parts = np.split(vectors, range(CHUNK_ROWS, len(vectors), CHUNK_ROWS))
+    return np.concatenate([(part @ centres.T - handicaps).argmax(1) for part in parts])
+
+
 def _nonzero(table: DataFrame) -> DataFrame:
     usable = usable_vectors(table).where("exists(embedding, x -> x != 0)")
     return usable.withColumn("embedding", F.col("embedding").cast("array<double>"))

@@ -25,6 +25,7 @@ from lexikin.sources.scratch import materialize
 
 SHARD_ROWS = 8192
 BAND_QUERIES = 512
+TILES_PER_TASK = 16
 CHUNK_ROWS = 256
 COLUMN_BLOCKS = 4
 
@@ -197,10 +198,11 @@ def search_twice(
 def _scanned(index: DataFrame, probes: DataFrame, scan: Callable, k: int) -> DataFrame:
     n_bands = F.ceil(F.count("*") / BAND_QUERIES).alias("n_bands")
     bands = materialize(probes.groupBy("shard").agg(n_bands))
+    n_tiles = bands.agg(F.sum("n_bands")).first()[0] or 0
+    n_tasks = max(shuffle_partitions(index.sparkSession), n_tiles // TILES_PER_TASK)
 
     def tiles(side: DataFrame, band: str):
         banded = side.join(bands, "shard").withColumn("band", F.expr(band)).drop("n_bands")
-        n_tasks = shuffle_partitions(side.sparkSession)
         return banded.repartition(n_tasks, "shard", "band").groupBy("shard", "band")
 
     def scanned(queries: pa.Table, candidates: pa.Table) -> pa.Table:
