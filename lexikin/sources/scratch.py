@@ -44,10 +44,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(table: DataFrame, group_rows: int | None = None) -> DataFrame:
-    """Compute a table now and return a scan of the stored result; see ``tables.store``."""
+def materialize(table: DataFrame, **layout) -> DataFrame:
+    """Compute a table now and return a scan of the stored result. For the layout, see ``store``."""
     folder = TemporaryFolder(table.sparkSession, _current_folder(table.sparkSession).path)
-    stored = store(table, folder.path, group_rows)
+    stored = store(table, folder.path, **layout)
     _table_folders[stored] = folder
     return stored
 

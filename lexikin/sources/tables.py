@@ -37,13 +37,16 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.read.schema(schema).parquet(escape_glob(path))
 
 
-def store(table: DataFrame, path: str, group_rows: int | None = None) -> DataFrame:
+def store(
+    table: DataFrame, path: str, group_rows: int | None = None, compression: str | None = None
+) -> DataFrame:
     """Write a table as Parquet to a new path, and return a scan of what was written.
 
     ``group_rows`` limits the rows of a row group, which is what a reader holds or skips at once.
+    ``compression`` names a codec other than the session's.
     """
-    limit = {"parquet.block.row.count.limit": group_rows} if group_rows else {}
-    table.write.options(**limit).parquet(path)
+    options = {"parquet.block.row.count.limit": group_rows, "compression": compression}
+    table.write.options(**{name: value for name, value in options.items() if value}).parquet(path)
     return read_stored(table.sparkSession, path, table.schema)
 
 
