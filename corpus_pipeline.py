@@ -24,7 +24,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Each text is scored once, a null one as the empty text. Only the text counts, so copies,
     repeated rows and rows without an id share its fate, and so do texts of equal score.
     """
-    return queries.standard_ranking(docs, sf_dir, carry=True).kept()
+    return queries.standard_ranking(docs, sf_dir).keep_ranked(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -67,11 +67,9 @@ def pack_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
     their documents, their ``offsets`` here, and ``copies``, which numbers equal rows from 1.
     Only hashes go through the steps. The ids join them when every piece has its place.
     """
-    stored = materialize(
-        pieces.select("doc_id", "piece", "length", "ids").withColumns(
-            {"hash": F.xxhash64("ids"), "row": F.monotonically_increasing_id()}
-        )
-    )
+    keys = [F.xxhash64("ids").alias("hash"), F.monotonically_increasing_id().alias("row")]
+    keyed = pieces.select("doc_id", "piece", "length", "ids", *keys)
+    stored = materialize(keyed, compression="zstd")
     if not stored.where(F.col("length") > capacity).isEmpty():
         raise ValueError(f"A piece is longer than the capacity of {capacity}")
     light = stored.selectExpr("struct(doc_id, piece, hash) AS origin", "length", "row")

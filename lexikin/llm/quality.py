@@ -58,9 +58,14 @@ class QualityRanking:
             "doc_id", score.alias("score"), predicted.alias("predicted"), "utility"
         )
 
-    def kept(self) -> DataFrame:
-        """What ``keep`` gives for the ranked documents, if they were carried, without scoring."""
-        return self.utilities.where(F.col("utility") >= self.cut).select("document.*")
+    def keep_ranked(self, documents: DataFrame) -> DataFrame:
+        """``keep`` for the ranked documents, by their stored utilities and without scoring again.
+
+        Texts are shuffled, by id and hash, only if the rejected ones are too many to broadcast.
+        """
+        rejected = self.utilities.where(F.col("utility") < self.cut).select("key")
+        keyed = documents.select(_row_key(), F.struct("*").alias("document"))
+        return keyed.join(materialize(rejected.distinct()), "key", "left_anti").select("document.*")
 
     def keep(self, documents: DataFrame) -> DataFrame:
         """The documents that reach the cut, with all their columns. Nothing is shuffled."""
@@ -74,7 +79,6 @@ def rank_quality(
     sample_per_label: int = SAMPLE_PER_LABEL,
     seed: int = 0,
     max_steps: int = NEWTON_STEPS,
-    carry: bool = False,
 ) -> QualityRanking:
     """Learn from ``labels``, rows of ``doc_id`` and ``quality``, and rank every document.
 
@@ -85,8 +89,7 @@ def rank_quality(
     Labels that are null, not 0 or 1, contradict each other or have no document are ignored.
     Without both labels there is no preference, and all documents pass unless every label is 0.
     Null and empty texts, repeated rows and rows without an id are ranked like any other. A task
-    must hold the longest text some thirty times over. With ``carry``, the documents are stored
-    beside their utilities, for ``kept``.
+    must hold the longest text some thirty times over.
     """
     texts = id_and_text(documents)
     labels = materialize(
@@ -103,9 +106,7 @@ def rank_quality(
     losers = random.permutation(n_pairs) % max(len(poor), 1) + len(good)
     features = _as_features(pa.concat_tables([good, poor]))
     weights = fit_preferences(features, winners, losers, max_steps)
-    columns = [F.col("doc_id").cast("long"), utility(weights).alias("utility")]
-    carried = [F.struct("*").alias("document")] if carry else []
-    utilities = materialize(documents.select(*columns, *carried))
+    utilities = materialize(texts.select("doc_id", _row_key(), utility(weights).alias("utility")))
     return QualityRanking(weights, utilities, *_quantile_cut(utilities, labels, reject_share))
 
 
@@ -164,6 +165,11 @@ def fit_preferences(
     return weights
 
 
+def _row_key() -> Column:
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return F.struct(doc_id, F.xxhash64(text_column()).alias("hash")).alias("key")
+
+
 def _solve(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
     """Solve a positive definite system roughly, by conjugate gradients."""
     solution, residual, direction = np.zeros_like(target), target, target
