@@ -231,6 +231,20 @@ def test_the_approximate_thesaurus_keeps_its_recall_in_a_large_family(spark, n_s
     assert [row.cosine for row in rows] == pytest.approx([cosines[pair] for pair in found])
 
 
+def test_a_family_that_short_lists_serve_badly_gets_longer_ones(spark, monkeypatch, n_searched):
+    rng = random.Random(7)
+    vectors = {
+        f"w{n:04}": {f"f{i}": rng.uniform(1, 4) for i in rng.sample(range(50), 10)}
+        for n in range(1200)
+    }
+    family = dense_form(profiles_of(spark, vectors))
+    n_listed = count_results(monkeypatch, PairSearch, "refine")
+    found = neighbours.thesaurus(family.profiles, 10, 0.1, exact=False).collect()
+    wanted = {row[::2] for row in plain_lists(family, 10)}
+    assert len(wanted & {row[::2] for row in found}) >= 0.95 * len(wanted)
+    assert max(n_listed) > 10 * len(vectors) and len(n_searched) == 1
+
+
 def test_the_refinement_scores_twice_the_pairs_for_twice_the_family(spark, monkeypatch):
     n_proposed = count_results(monkeypatch, pair_search, "second_neighbours")
 
