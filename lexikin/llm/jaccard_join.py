@@ -114,8 +114,8 @@ class JaccardJoin:
     def keep_one(self, documents: DataFrame) -> DataFrame:
         """Of the joined documents, one row of each class with all its columns: the smallest id.
 
-        The choice is made on ids and digests. A text moves only if the rows that go are too many
-        to broadcast, and then by its id and digest together, so that copies do not meet.
+        The choice is made on ids and digests. The rows that go grow with the corpus, so they are
+        never broadcast. Texts meet them unsorted, and by both id and digest, so copies stay apart.
         """
         rows = settle(self._rows.groupBy("doc_id", "digest").agg(F.count("*").alias("n_rows")))
         surplus = settle(
@@ -126,7 +126,7 @@ class JaccardJoin:
         )
         key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_digest().alias("digest"))
         keyed = documents.select(key.alias("key"), F.struct("*").alias("document"))
-        kept = keyed.join(surplus, "key", "left_anti").select("document")
+        kept = keyed.join(surplus.hint("shuffle_hash"), "key", "left_anti").select("document")
         if not surplus.where("is_first").isEmpty():
             repeated = keyed.join(surplus.where("is_first"), "key", "left_semi")
             any_order = [F.xxhash64(F.to_json("document"))]

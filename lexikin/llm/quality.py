@@ -61,11 +61,13 @@ class QualityRanking:
     def keep_ranked(self, documents: DataFrame) -> DataFrame:
         """``keep`` for the ranked documents, by their stored utilities and without scoring again.
 
-        Texts are shuffled, by id and hash, only if the rejected ones are too many to broadcast.
+        The rejected rows grow with the corpus, so they are never broadcast. The texts meet them by
+        id and hash in a hash join, which need not sort any text.
         """
         rejected = self.utilities.where(F.col("utility") < self.cut).select("key")
         keyed = documents.select(_row_key(), F.struct("*").alias("document"))
-        return keyed.join(materialize(rejected.distinct()), "key", "left_anti").select("document.*")
+        kept = keyed.join(materialize(rejected.distinct()).hint("shuffle_hash"), "key", "left_anti")
+        return kept.select("document.*")
 
     def keep(self, documents: DataFrame) -> DataFrame:
         """The documents that reach the cut, with all their columns. Nothing is shuffled."""
