@@ -208,6 +208,30 @@ def test_tuning_stores_the_best_forest(spark, medium_dir, tmp_path):
     assert (forest.getMaxDepth(), forest.isSet("weightCol")) == (best.max_depth, best.balanced)
 
 
+def test_tuning_holds_the_forest_in_training_and_the_best_so_far(spark, monkeypatch):
+    monkeypatch.setattr(models, "N_TREES", 5)
+    data = made_up_data(spark, [n % 3 == 0 for n in range(150)], signal=0.5)
+    fit, held, peaks = models.fit, [], []
+
+    def watched(*arguments):
+        held.append(forest := object())
+        peaks.append(len(held))
+        model = fit(*arguments)
+        weakref.finalize(model.stages[-1], held.remove, forest)
+        return model
+
+    unbounded = experiments.tune_forest(data, [6, 1, 3])[0].collect()
+    monkeypatch.setattr(models, "fit", watched)
+    results, scorer = experiments.tune_forest(data, [6, 1, 3], memory.MemoryBudget(0))
+    assert_rows(results, unbounded, tolerance=0)
+    assert peaks == [1, 2, 2, 2, 2, 2] and len(held) == 1
+
+    best = min(unbounded, key=lambda row: (-row.f1, row.max_depth, row.balanced))
+    assert [row for row in unbounded if row.is_best] == [best]
+    forest = scorer.model.stages[-1]
+    assert (forest.getMaxDepth(), forest.isSet("weightCol")) == (best.max_depth, best.balanced)
+
+
 def test_tuning_needs_both_labels_on_both_sides(spark):
     results, best = experiments.tune_forest(made_up_data(spark, [True] + [False] * 29), depths=[2])
     assert_rows(results, [(2, balanced, 30, 6, *[None] * 6) for balanced in (False, True)])
