@@ -1,7 +1,7 @@
 """Corpus files: Hadoop sequence files of 64-bit keys and text values, or plain text."""
 
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from math import ceil
 from typing import NamedTuple
@@ -11,7 +11,6 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexikin.session import run_concurrently
 from lexikin.sources.files import Files, escape_glob
 from lexikin.sources.tables import empty_table
 
@@ -63,9 +62,10 @@ def find_files(spark: SparkSession, paths: Sequence[str], patterns: bool = True)
     found = Files(spark).listings(paths, patterns)
     if unknown := [path for path, own in zip(paths, found) if not own]:
         raise UnknownPathsError(unknown)
+    opened = _starts_and_sizes(spark, sorted(set().union(*found)))
     return {
         file: CorpusFile("sequence" if start == SEQUENCE_FILE_MAGIC else "text", n_bytes)
-        for file, start, n_bytes in sorted(_starts_and_sizes(spark, sorted(set().union(*found))))
+        for file, (start, n_bytes) in sorted(opened.items())
     }
 
 
@@ -150,7 +150,7 @@ def write_sequence_files(lines: DataFrame, path: str) -> None:
     ).saveAsSequenceFile(path, jvm.scala.Option.empty())
 
 
-def _starts_and_sizes(spark: SparkSession, files: Sequence[str]) -> list[tuple[str, bytes, int]]:
+def _starts_and_sizes(spark: SparkSession, files: Sequence[str]) -> dict[str, tuple[bytes, int]]:
     """Each file with its first bytes and its size. Tasks open the files, through Arrow.
 
     Spark has no reader that stops after a file's start. So on a file system that only Hadoop's
@@ -158,26 +158,14 @@ def _starts_and_sizes(spark: SparkSession, files: Sequence[str]) -> list[tuple[s
     """
     length = len(SEQUENCE_FILE_MAGIC)
 
-    def in_task(own: Iterable[str]) -> Iterator[tuple[str, bytes, int]]:
-        systems, unreachable = {}, set()
-        for file in own:
-            root, path = re.fullmatch("(?s)([^/]*(?://[^/]*)?)(/.*)", file).groups()
-            try:
-                if root not in systems.keys() | unreachable:
-                    systems[root] = FileSystem.from_uri(re.sub("^s3a:", "s3:", root) + "/")
-                if root not in unreachable:
-                    system, prefix = systems[root]
-                    with system.open_input_file(prefix.rstrip("/") + path) as stream:
-                        yield file, stream.read(length), stream.size()
-            except (OSError, pa.ArrowException):
-                unreachable.add(root)
-
-    def on_driver(file: str) -> tuple[str, bytes, int]:
-        return file, Files(spark).leading_bytes(file, length), Files(spark).size(file)
-
-    dealt = spark.sparkContext.parallelize(files, ceil(len(files) / FILES_PER_TASK))
-    opened = dealt.mapPartitions(in_task).collect()
-    return opened + run_concurrently(spark, on_driver, set(files) - {row[0] for row in opened})
+    def in_task(system: FileSystem, file: str) -> tuple[bytes, int]:
+        with system.open_input_file(file) as stream:
+            return stream.read(length), stream.size()
+
+    def on_driver(file: str) -> tuple[bytes, int]:
+        return Files(spark).leading_bytes(file, length), Files(spark).size(file)
+
+    return Files(spark).visit(files, FILES_PER_TASK, in_task, on_driver)
 
 
 def _read_text_files(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -2,14 +2,19 @@
 
 import re
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from datetime import datetime, timezone
 from fnmatch import fnmatchcase
+from math import ceil
 from urllib.parse import unquote
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import SparkSession
 
-from lexikin.session import run_concurrently
+from lexikin.session import Result, run_concurrently
+
+FOLDERS_PER_TASK = 32
 
 _WILDCARD = re.compile(r"[*?\[]")
 
@@ -64,6 +69,38 @@ class Files:
         beneath = self._beneath({path for own in found for path in own if own[path]})
         return [sorted(file for path in own for file in beneath.get(path, [path])) for own in found]
 
+    def visit(
+        self,
+        paths: Sequence[str],
+        per_task: int,
+        in_task: Callable[[FileSystem, str], Result],
+        on_driver: Callable[[str], Result],
+    ) -> dict[str, Result]:
+        """What ``in_task`` finds out about each qualified path, given its place in Arrow's terms.
+
+        ``on_driver`` stands in for it on a file system that only Hadoop's clients can reach.
+        """
+
+        def visited(own: Iterable[str]) -> Iterator[tuple]:
+            systems, unreachable = {}, set()
+            for path in own:
+                root, rest = re.fullmatch("(?s)([^/]*(?://[^/]*)?)(/.*)", path).groups()
+                try:
+                    if root not in systems.keys() | unreachable:
+                        systems[root] = FileSystem.from_uri(re.sub("^s3a:", "s3:", root) + "/")
+                    if root not in unreachable:
+                        system, prefix = systems[root]
+                        yield path, in_task(system, prefix.rstrip("/") + rest)
+                except (OSError, pa.ArrowException):
+                    unreachable.add(root)
+
+        if not paths:
+            return {}
+        dealt = self._context.parallelize(paths, ceil(len(paths) / per_task))
+        found = dict(dealt.mapPartitions(visited).collect())
+        left = [path for path in paths if path not in found]
+        return found | dict(zip(left, run_concurrently(self._spark, on_driver, left)))
+
     def size(self, path: str) -> int:
         """The number of bytes of a file, or of all files beneath a folder."""
         file_system, location = self._resolve(path)
@@ -127,22 +164,37 @@ class Files:
         return {folder: sorted(set(own)) for folder, own in files.items()}
 
     def _matches(self, pattern: str) -> dict[str, bool]:
-        """The paths that a pattern matches, and whether each is a folder."""
+        """The paths that a pattern matches, and whether each is a folder. A level is one job."""
         start = pattern.rindex("/", 0, _WILDCARD.search(pattern).start()) + 1
-        matches = {pattern[:start]: self.exists(pattern[:start])}
-        for name in pattern[start:].split("/"):
+        matches = self._expanded(pattern[:start], patterns=False)
+        for wanted in pattern[start:].split("/"):
+            listed = self._children(list(filter(matches.get, matches)), wanted)
             matches = {
-                path: is_folder
-                for folder in filter(matches.get, matches)
-                for path, is_folder in self._visible(folder).items()
-                if path != folder.rstrip("/") and fnmatchcase(path.rpartition("/")[2], name)
+                f"{folder.rstrip('/')}/{name}": is_folder
+                for folder, children in listed.items()
+                for name, is_folder in children.items()
+                if not _is_hidden(name)
             }
         return matches
 
-    def _visible(self, folder: str) -> dict[str, bool]:
+    def _children(self, folders: Sequence[str], wanted: str) -> dict[str, dict[str, bool]]:
+        """Each folder's names that match, and which are folders. The others stay in the tasks."""
+
+        def matching(children: Iterable[tuple[str, bool]]) -> dict[str, bool]:
+            return {name: is_folder for name, is_folder in children if fnmatchcase(name, wanted)}
+
+        def in_task(system: FileSystem, folder: str) -> dict[str, bool]:
+            listed = system.get_file_info(FileSelector(folder))
+            return matching((info.base_name, info.type == FileType.Directory) for info in listed)
+
+        def on_driver(folder: str) -> dict[str, bool]:
+            return matching(self._listed(folder))
+
+        return self.visit(folders, FOLDERS_PER_TASK, in_task, on_driver)
+
+    def _listed(self, folder: str) -> list[tuple[str, bool]]:
         file_system, location = self._resolve(folder)
-        listed = {s.getPath().toString(): s.isDirectory() for s in file_system.listStatus(location)}
-        return {path: is_folder for path, is_folder in listed.items() if not _is_hidden(path)}
+        return [(s.getPath().getName(), s.isDirectory()) for s in file_system.listStatus(location)]
 
     def _resolve(self, path: str):
         location = self._hadoop.Path(path)

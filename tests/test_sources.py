@@ -1,5 +1,6 @@
 """Files and stored tables read back as they were written."""
 
+import glob
 import math
 import random
 import struct
@@ -117,6 +118,20 @@ def test_a_file_system_that_only_hadoop_reaches_is_read_too(spark, nested):
     formats = {name: file.format for name, file in files.items()}
     assert formats == {f"{folder}/c.seq": "sequence", f"{folder}/d": "text"}
     assert corpus.read_files(spark, files).count() == 600
+    assert corpus.find_files(spark, ["viewfs://far/in/m*/1/[c-d]*"]) == files
+
+
+def test_tasks_match_patterns_as_the_shell_does(spark, tmp_path, monkeypatch):
+    for n in range(70):
+        for name in ("part-1", "part-2,é", "Part-3", "_part", "deeper/part-4"):
+            (file := tmp_path / f"day {n}" / name).parent.mkdir(parents=True, exist_ok=True)
+            file.write_text("line\n")
+    patterns = ["*/part-*", "day ?/*/part-[!1-3]", "day [1-3]7/?art-?", "*/none", "none/*/*"]
+    monkeypatch.setattr(Files, "_listed", lambda *_: pytest.fail("listed by the driver"))
+    found = Files(spark).listings([f"{tmp_path}/{pattern}" for pattern in patterns], patterns=True)
+    expected = [sorted(glob.glob(pattern, root_dir=tmp_path)) for pattern in patterns]
+    assert found == [[f"file:{tmp_path}/{name}" for name in names] for names in expected]
+    assert list(map(len, found)) == [140, 10, 6, 0, 0]
 
 
 def test_all_unknown_corpus_paths_are_named(spark, tmp_path):
