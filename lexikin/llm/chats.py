@@ -5,7 +5,8 @@ beginning of another. Each prefix of each conversation gets a rolling hash. A co
 last hash is also found before the end of another one is such a snapshot, and an anti-join removes
 it. Only hashes move until then, and only the texts of the conversations that stay are gathered.
 
-The hashes are rolled in stretches of so many turn numbers, which has no bearing on the result.
+The hashes are rolled in *stretches*, the ranges that the messages are sorted into. So a huge
+conversation is shared among tasks whatever its turn numbers, with no bearing on the result.
 """
 
 from collections.abc import Callable
@@ -15,9 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexikin.llm.texts import text_column
-from lexikin.sources.scratch import materialize
+from lexikin.sources.scratch import materialize, release
 
-STRETCH_TURNS = 1024
 UNKNOWN_ROLE = "unknown"
 
 _STRETCH = ["conv_id", "stretch"]
@@ -47,12 +47,11 @@ def format_chats(
     messages = _messages(turns)
     prefixes = _prefix_hashes(messages)
     kept = _maximal(prefixes)
-    is_long = F.col("n_turns") > max_turns if max_turns else F.lit(False)
-    gathered = _gathered(messages.join(kept.where(~is_long), "conv_id"), part="0L")
-    if not kept.where(is_long).isEmpty():
-        placed = prefixes.select(*_MESSAGE, "position").join(kept.where(is_long), "conv_id")
-        part = f"(position - 1) div {max_turns}"
-        gathered = gathered.union(_gathered(messages.join(placed, _MESSAGE), part))
+    if max_turns and not kept.where(F.col("n_turns") > max_turns).isEmpty():
+        placed = materialize(prefixes.select(*_MESSAGE, "position").join(kept, "conv_id"))
+        gathered = _gathered(messages.join(placed, _MESSAGE), f"(position - 1) div {max_turns}")
+    else:
+        gathered = _gathered(messages.join(kept, "conv_id"), part="0L")
     rendered = F.transform(
         "messages",
         lambda message: F.struct(
@@ -97,7 +96,7 @@ def _messages(turns: DataFrame) -> DataFrame:
             F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE)).alias("role"),
             text_column().alias("text"),
         )
-        .selectExpr("*", f"turn div {STRETCH_TURNS} AS stretch", "unhex(sha2(text, 256)) digest")
+        .selectExpr("*", "unhex(sha2(text, 256)) AS digest")
     )
 
 
@@ -122,13 +121,15 @@ def _prefix_hashes(messages: DataFrame) -> DataFrame:
 
     A prefix's hash is the exclusive or of its turns' own hashes, which cover their positions.
     """
-    distinct = messages.drop("text").distinct()
-    numbered = _running(distinct, {"position": F.lit(1)}, F.sum, lambda a, b: a + b)
+    ranges = messages.drop("text").distinct().repartitionByRange(*_MESSAGE)
+    stretches = materialize(ranges.withColumn("stretch", F.spark_partition_id()))
+    numbered = _running(stretches, {"position": F.lit(1)}, F.sum, lambda a, b: a + b)
     own = {name: F.xxhash64(F.lit(name), "position", "role", "digest") for name in _HASHES}
     hashed = numbered.withColumns({f"own_{name}": value for name, value in own.items()})
     terms = {name: F.col(f"own_{name}") for name in _HASHES}
-    rolled = _running(hashed, terms, F.bit_xor, lambda a, b: a.bitwiseXOR(b))
-    return materialize(rolled)
+    rolled = materialize(_running(hashed, terms, F.bit_xor, lambda a, b: a.bitwiseXOR(b)))
+    release(stretches)
+    return rolled
 
 
 def _running(

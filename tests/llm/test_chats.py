@@ -2,11 +2,14 @@
 
 import random
 from collections import defaultdict
+from hashlib import sha256
+
+import pytest
 
 from lexikin.llm import chats, queries
 from lexikin.llm.chats import ChatTemplate, format_chats, maximal_conversations
 from tests.llm.support import stored_rows, with_clashes
-from tests.support import assert_rows, physical_plan, table
+from tests.support import assert_rows, physical_plan, setting, table
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 
@@ -15,8 +18,17 @@ def rendered(messages) -> str:
     return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in messages)
 
 
-def test_only_maximal_conversations_are_rendered_also_across_parts(spark, monkeypatch):
-    monkeypatch.setattr(chats, "STRETCH_TURNS", 6)
+@pytest.fixture
+def short_stretches(spark):
+    """Forty ranges, however few the messages."""
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", "40"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        yield
+
+
+def test_only_maximal_conversations_are_rendered_also_across_parts(spark, short_stretches):
     rng = random.Random(4)
     logs = {0: [("user", "hi")]}
     for conv_id in range(1, 250):
@@ -66,6 +78,19 @@ def test_a_conversation_is_one_row_whatever_its_turn_numbers(spark):
     assert_rows(formatted, [(conv_id, 0, rendered(log)) for conv_id, log in logs.items()])
 
 
+def test_huge_conversations_are_shared_among_tasks_whatever_their_turns(spark, short_stretches):
+    texts = sorted(map(str, range(2000)), key=lambda text: sha256(text.encode()).digest())
+    untimed = [(1, None, "user", text) for text in texts]
+    timed = [(2, 1_700_000_000_000 + 5000 * n, "user", text) for n, text in enumerate(texts[:-1])]
+    turns = table(spark, SCHEMA, untimed + timed)
+
+    sizes = chats._prefix_hashes(chats._messages(turns)).groupBy("conv_id", "stretch").count()
+    assert sizes.count() <= 41 and sizes.where("count > 200").isEmpty()
+    parts = [rendered(("user", text) for text in texts[n : n + 500]) for n in range(0, 2000, 500)]
+    formatted = format_chats(turns, max_turns=500).select("conv_id", "part", "text")
+    assert_rows(formatted, [(1, part, text) for part, text in enumerate(parts)])
+
+
 def test_nulls_tied_turns_and_long_texts(spark):
     long = "x" * 2_000_000
     rows = [
