@@ -2,7 +2,8 @@
 
 Files go through Spark's own readers and writers, so any of its file systems will do, and a task
 that is run again leaves no second copy. A task holds one file as it is stored, and inflates no
-more of it than a record needs. Spark reads files of up to 2 GB this way.
+more of it at once than a record needs, whatever length a damaged header declares. Spark reads files
+of up to 2 GB this way.
 """
 
 import gzip
@@ -26,6 +27,7 @@ COMPRESSION_LEVEL = 3
 
 _BATCH_BYTES = 1 << 23
 _CHUNK_BYTES = 1 << 13
+_TRUSTED_BYTES = 1 << 23
 _GZIP_START = re.compile(rb"\x1f\x8b\x08")
 _HTTP_HEAD = re.compile(rb"HTTP/\d[^\n]*\n(?:[^\n]*\n)*?\r?\n")
 
@@ -40,6 +42,8 @@ class Stream:
     def __init__(self, content: memoryview):
         self.offset = 0
         self.n_damaged = 0
+        self._content = content
+        self._scout: Stream | None = None
         self._held = bytearray()
         self._chunks = self._inflated(content) if _GZIP_START.match(content) else _cut(content, 0)
 
@@ -49,6 +53,18 @@ class Stream:
             pass
         return bytes(self._held[start : start + length])
 
+    def glance(self, length: int, start: int) -> bytes:
+        """``peek``, but where ``start`` is far off, through a second stream that keeps nothing."""
+        if start <= max(len(self._held), _TRUSTED_BYTES):
+            return self.peek(length, start)
+        target = self.offset + start
+        if self._scout is None or self._scout.offset > target:
+            self._scout = Stream(self._content)
+        scout = self._scout
+        while scout.offset < target and (scout._held or scout._fetch()):
+            scout.skip(min(len(scout._held), target - scout.offset))
+        return scout.peek(length)
+
     def line(self, start: int = 0) -> bytes:
         """The bytes from ``start`` up to and with the next line feed, or to the end."""
         searched = start
@@ -191,9 +207,9 @@ def _records(stream: Stream, next_header: Callable[[Stream], Header | None]) ->
 
 def _block(stream: Stream, start: int, length: int, ending: bytes) -> bytes | None:
     """The declared bytes, if they are there and the ending, or the end of the file, follows."""
-    block = stream.peek(length, start)
-    is_whole = len(block) == length and ending.startswith(stream.peek(len(ending), start + length))
-    return block if is_whole else None
+    from_last_byte = stream.glance(1 + len(ending), start + length - 1)
+    is_whole = from_last_byte and ending.startswith(from_last_byte[1:])
+    return stream.peek(length, start) if is_whole else None
 
 
 def _cut(content: memoryview, start: int) -> Iterator[memoryview]:
