@@ -125,3 +125,17 @@ def area_under_curve(rows: Iterable) -> float:
     unrelated = [row.p_true for row in rows if not row.label]
     wins = sum((a > b) + (a == b) / 2 for a in related for b in unrelated)
     return wins / (len(related) * len(unrelated))
+
+
+def shuffled(result: DataFrame, metric: str = "shuffleRecordsWritten") -> int:
+    """Run a result, and add up a metric over its shuffles. Stored tables do not count."""
+
+    def total(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own, children = node.metrics().get(metric), node.children()
+        below = sum(total(children.apply(n)) for n in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    result.collect()
+    return total(result._jdf.queryExecution().executedPlan().executedPlan())
