@@ -1,21 +1,33 @@
 """Dense embeddings: a truncated singular value decomposition of the matrix of profiles.
 
 It uses randomised subspace iteration (Halko, Martinsson and Tropp, "Finding structure with
-randomness", 2011). Both factors grow with the vocabulary and stay tables, with a short ``vector``
-for each lexeme or feature. Only their square Gram matrices, a few dozen wide, are collected.
+randomness", 2011). Both factors grow with the vocabulary, with a short ``vector`` for each lexeme or
+feature. Only their square Gram matrices, a few dozen wide, are collected.
+
+The features are dealt into *blocks* of a bounded number of entries. A task makes the vectors of a
+block's features and multiplies back at once. So these are never shuffled, and a lexeme's vector
+travels once for each block that it has entries in, and not once for each entry.
 """
 
+from collections.abc import Callable
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexikin.session import shuffle_partitions
 from lexikin.sources.scratch import materialize, release
 
 OVERSAMPLING = 12
 MIN_GAIN = 0.02
 DECIMALS = 12
 
+# A block has on average at most so many entries. A feature with more belongs to no block.
+BLOCK_ENTRIES = 1 << 20
+
 # A direction whose energy is below this share of the greatest is rounding noise.
 _RANK_CUTOFF = 1e-10
 
@@ -27,41 +39,134 @@ def embed_profiles(profiles: DataFrame, dimensions: int, seed: int) -> DataFrame
     less than ``MIN_GAIN`` to the energy that they keep.
     """
     width = dimensions + OVERSAMPLING
-    matrix = profiles.selectExpr("lexeme", "feature", "n_features", "weight / length AS value")
+    matrix = profiles.selectExpr("lexeme", "feature", "weight / length AS value")
     noise = ", ".join(f"xxhash64({seed}, {i}, feature) / pow(2, 63)" for i in range(width))
-    by_lexeme = _combine(matrix.selectExpr("*", f"array({noise}) AS vector"), ["lexeme"], width)
+    # Entries are far smaller than the partial sums of vectors that would be shuffled otherwise.
+    terms = matrix.repartition("lexeme").selectExpr("*", f"array({noise}) AS vector")
+    by_lexeme, blocks = _combine(terms, ["lexeme"], width), _Blocks(matrix, width)
     kept = 0.0
     while True:
-        basis = materialize(_rotate(by_lexeme, _principal_axes(by_lexeme, width)[1]))
-        by_feature = _combine(matrix.join(basis, "lexeme"), ["feature"], width)
-        release(by_lexeme, basis)
-        energies, axes = _principal_axes(by_feature, width)
-        by_lexeme = _combine(matrix.join(by_feature, "feature"), ["lexeme"], width)
-        release(by_feature)
+        rotation = _principal_axes(_gram_terms(by_lexeme), width)[1]
+        basis = materialize(_rotate(by_lexeme, rotation))
+        release(by_lexeme)
+        by_lexeme, energies, axes = blocks.there_and_back(basis)
+        release(basis)
         previous, kept = kept, energies[:dimensions].sum()
         if kept <= previous * (1 + MIN_GAIN):
             break
+    blocks.release()
 
     # Cutting towards zero hides the order of additions and cannot lengthen an embedding.
     cut = f"transform(vector, x -> bigint(x * 1e{DECIMALS}) / 1e{DECIMALS}) AS embedding"
-    return _rotate(by_lexeme, axes[:, :dimensions]).selectExpr("lexeme", "n AS n_features", cut)
+    sizes = profiles.groupBy("lexeme").agg(F.count("*").alias("n_features"))
+    embedded = _rotate(by_lexeme, axes[:, :dimensions]).join(sizes, "lexeme")
+    return embedded.selectExpr("lexeme", "n_features", cut)
+
+
+class _Blocks:
+    """The stored entries of a matrix by ``block``, which is null for a feature too large for one.
+
+    Such features are few, so the sums of their vectors are all but done before a shuffle.
+    """
+
+    def __init__(self, matrix: DataFrame, width: int):
+        self._width, n_blocks = width, max(ceil(matrix.count() / BLOCK_ENTRIES), 1)
+        block = f"if(count > {BLOCK_ENTRIES}, null, pmod(xxhash64(feature), {n_blocks})) AS block"
+        numbered = materialize(
+            matrix.groupBy("feature")
+            .count()
+            .selectExpr("feature", "monotonically_increasing_id() AS feature_no", block)
+        )
+        entries = matrix.join(numbered, "feature")
+        self._packed = materialize(
+            entries.where("block IS NOT NULL")
+            .repartition("block", "lexeme")
+            .groupBy("block", "lexeme")
+            .agg(F.collect_list(F.struct("feature_no", "value")).alias("entries"))
+            .select("block", "lexeme", "entries.feature_no", "entries.value")
+        )
+        has_loose = not numbered.where("block IS NULL").isEmpty()
+        self._loose = [materialize(entries.where("block IS NULL"))] if has_loose else []
+        release(numbered)
+
+    def there_and_back(self, basis: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+        """Multiply the stored vectors of the lexemes into those of the features, and these back.
+
+        Return the stored product, and the ``_principal_axes`` of the features' vectors.
+        """
+        width, n_tasks = self._width, shuffle_partitions(basis.sparkSession)
+        reached = self._packed.groupBy("lexeme").agg(F.collect_list("block").alias("blocks"))
+        sent = basis.join(reached, "lexeme").selectExpr("explode(blocks) block", "lexeme", "vector")
+        one, two = (t.repartition(n_tasks, "block").groupBy("block") for t in (self._packed, sent))
+        schema = "lexeme string, row int, vector array<double>"
+        by_block = one.cogroup(two).applyInArrow(_block_products(width), schema)
+        parts = _combine(by_block.withColumn("value", F.lit(1.0)), ["lexeme", "row"], width)
+        terms = parts.where("row IS NULL").selectExpr("lexeme", "1D AS value", "vector")
+        gram_terms = parts.where("row IS NOT NULL").selectExpr("vector", "row", "1D AS value")
+        scratch = [parts]
+        for loose in self._loose:
+            scratch.append(by_feature := _combine(loose.join(basis, "lexeme"), ["feature"], width))
+            terms = terms.union(loose.join(by_feature, "feature").select(*terms.columns))
+            gram_terms = gram_terms.union(_gram_terms(by_feature))
+        product = _combine(terms, ["lexeme"], width)
+        energies, axes = _principal_axes(gram_terms, width)
+        release(*scratch)
+        return product, energies, axes
+
+    def release(self) -> None:
+        release(self._packed, *self._loose)
+
+
+def _block_products(width: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function for tasks: a block's part of each ``lexeme``'s product and each Gram ``row``."""
+
+    def multiply(packed: pa.Table, basis: pa.Table) -> pa.Table:
+        packed = packed.sort_by("lexeme")
+        owners = pc.index_in(packed["lexeme"], basis["lexeme"]).to_numpy()
+        lexemes = owners.repeat(pc.list_value_length(packed["value"]).to_numpy()).astype(np.intp)
+        values = pc.list_flatten(packed["value"]).to_numpy()
+        numbers = pc.list_flatten(packed["feature_no"]).to_numpy()
+        distinct, features = np.unique(numbers, return_inverse=True)
+        vectors = pc.list_flatten(basis["vector"]).to_numpy().reshape(-1, width)
+        there, back = np.empty((width, len(distinct))), np.empty((len(basis) + width, width))
+        for i, column in enumerate(vectors.T):
+            there[i] = np.bincount(features, values * column.take(lexemes))
+            back[:-width, i] = np.bincount(lexemes, values * there[i].take(features))
+        back[-width:] = there @ there.T
+        offsets = np.arange(len(back) + 1, dtype=np.int32) * width
+        return pa.table(
+            {
+                "lexeme": pa.chunked_array([*basis["lexeme"].chunks, pa.nulls(width, pa.string())]),
+                "row": pa.array([None] * len(basis) + list(range(width)), pa.int32()),
+                "vector": pa.ListArray.from_arrays(offsets, back.ravel()),
+            }
+        )
+
+    return multiply
 
 
 def _combine(terms: DataFrame, key: list[str], width: int) -> DataFrame:
-    """Per key, the stored sum of ``value * vector`` and the number ``n`` of terms."""
+    """Per key, the stored sum of ``value * vector``."""
     return materialize(_sum_vectors(terms, key, width))
 
 
 def _sum_vectors(terms: DataFrame, key: list[str], width: int) -> DataFrame:
     sums = ", ".join(f"sum(value * vector[{i}])" for i in range(width))
-    return terms.groupBy(*key).agg(F.expr(f"array({sums}) AS vector"), F.count("*").alias("n"))
+    return terms.groupBy(*key).agg(F.expr(f"array({sums}) AS vector"))
+
 
+def _gram_terms(factor: DataFrame) -> DataFrame:
+    """The terms whose sums by ``row`` are a factor's Gram matrix."""
+    return factor.selectExpr("vector", "posexplode(vector) AS (row, value)")
 
-def _principal_axes(factor: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """A factor's squared singular values, and the matrix that makes its columns orthonormal."""
-    terms = factor.selectExpr("vector", "posexplode(vector) AS (row, value)")
+
+def _principal_axes(terms: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A factor's squared singular values, and the matrix that makes its columns orthonormal.
+
+    The factor is given by its ``_gram_terms``.
+    """
     gram = np.zeros((width, width))
-    for row, vector, _ in _sum_vectors(terms, ["row"], width).collect():
+    for row, vector in _sum_vectors(terms, ["row"], width).collect():
         gram[row] = vector
     energies, axes = np.linalg.eigh(gram)
     energies, axes = energies[::-1], axes[:, ::-1]

@@ -378,6 +378,27 @@ def test_embeddings_of_a_low_rank_matrix_are_exact_and_padded(spark):
     assert rows == sorted(embeddings.embed_profiles(profiles, 4, seed=1).collect())
 
 
+def test_embeddings_store_no_vector_for_a_feature(spark, monkeypatch):
+    vectors = {f"w{n}": {f"f{i}": 1.0 + i for i in range(40 * n, 40 * n + 60)} for n in range(10)}
+    n_vectors = []
+
+    def counted(result):
+        stored = materialize(result)
+        n_vectors.append(stored.count() if "vector" in stored.columns else 0)
+        return stored
+
+    monkeypatch.setattr(embeddings, "materialize", counted)
+    assert embeddings.embed_profiles(profiles_of(spark, vectors), 2, seed=1).count() == 10
+    assert max(n_vectors) <= len(vectors) + 2 + embeddings.OVERSAMPLING
+
+
+def test_blocks_and_features_too_large_for_one_change_no_embedding(skewed, monkeypatch):
+    whole = embeddings.embed_profiles(skewed.profiles, 3, seed=1).collect()
+    monkeypatch.setattr(embeddings, "BLOCK_ENTRIES", 200)
+    assert (skewed.weights > 0).sum(axis=0).max() > 200
+    assert_rows(embeddings.embed_profiles(skewed.profiles, 3, seed=1), whole, tolerance=1e-8)
+
+
 def test_only_the_word_between_two_groups_has_senses(spark):
     money, river = {"lend": 3.0, "pay": 2.0}, {"flood": 2.0, "steep": 1.0}
     vectors = {"bank": money | river, "fund": money, "lender": money, "firm": money}
