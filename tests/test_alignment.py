@@ -55,3 +55,19 @@ def test_the_shared_features_of_a_pair_stay_in_one_task(spark):
             shared = shared_features(pairs, entries, vector_sizes(entries))
             tasks = shared.selectExpr("l1", "l2", "spark_partition_id()").distinct().collect()
     assert len(tasks) == pairs.count() and len({row[2] for row in tasks}) > 1
+
+
+def test_a_general_term_is_not_copied_for_pairs_that_probe_little_of_it(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "HASHED_SEGMENT_FEATURES", 16)
+    monkeypatch.setattr(vectors, "TILE_ROWS", 8)
+
+    def n_shuffled(n: int) -> int:
+        entry = ["md5(string(id)) AS feature", "sqrt(id) AS x"]
+        general = spark.range(16 * n).selectExpr("'thing' AS lexeme", *entry)
+        entries = general.union(spark.range(2 * n).selectExpr("string(id div 2)", *entry))
+        pairs = spark.range(n).selectExpr("string(id) AS l1", "'thing' AS l2")
+        shared = shared_features(pairs, entries, vector_sizes(entries))
+        assert len(shared.collect()) == 2 * n
+        return shuffled(shared)
+
+    assert n_shuffled(512) < 4.5 * n_shuffled(128)
