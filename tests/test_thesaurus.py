@@ -27,7 +27,7 @@ from lexikin.operators.smoothing import estimate_from_neighbours
 from lexikin.queries import inputs
 from lexikin.queries.thesaurus import lexeme_clusters, lexeme_embeddings, word_senses
 from lexikin.sources.scratch import materialize
-from tests.support import assert_rows, table
+from tests.support import assert_rows, setting, shuffled, table
 
 
 @dataclass
@@ -188,6 +188,13 @@ def test_a_heavy_feature_of_all_costs_each_lexeme_a_few_bands(spark, n_joined, s
     assert sum(n_joined) < 3000 * 3 * pairing.BAND_ENTRIES
 
 
+def test_a_later_wave_shuffles_only_its_own_entries(spark):
+    vectors = {f"w{n}": {"all": 1.0} | {f"{n}-{i}": 1.0 for i in range(20)} for n in range(1100)}
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        search = PairSearch(profiles_of(spark, vectors), COSINE)
+        assert shuffled(search._wave(1, search._first_floors(0.1, None))) < 5 * len(vectors)
+
+
 def test_floors_spare_the_exact_search_most_pairs_of_a_family(spark, n_joined):
     family = dense_form(profiles_of(spark, family_of(3000)))
     assert_rows(neighbours.thesaurus(family.profiles, 10, 0.1), plain_lists(family, 10))
