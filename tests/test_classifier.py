@@ -8,6 +8,7 @@ from dataclasses import replace
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.ml import Estimator
 from pyspark.ml.feature import SQLTransformer
 
@@ -318,3 +319,18 @@ def test_a_large_table_trains_in_several_tasks_on_rounded_but_unclamped_values(s
     models.fit(rows, ["id"], [*models.random_forest(["x"])[:-1], Recorder()])
     assert len({row[0] for row in seen}) == 4
     assert sorted({row[1] for row in seen}) == pytest.approx([0, 0.3, 1e39, 2e39, 1.7e308])
+
+
+@pytest.mark.parametrize("name", ["logistic_regression", "decision_tree", "multilayer_perceptron"])
+def test_a_model_reads_the_similarities_of_its_rows_once(spark, name):
+    data = made_up_data(spark, [n % 3 == 0 for n in range(60)], signal=3)
+    n_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        n_read.add(1)
+        return value
+
+    rows = data.rows.withColumn("pmi_cosine", counted("pmi_cosine"))
+    models.fit(rows, data.key, models.MODELS[name]())
+    assert n_read.value == 60
