@@ -80,14 +80,22 @@ def _cluster_neighbours(thesaurus: DataFrame) -> DataFrame:
 def _neighbour_links(thesaurus: DataFrame) -> DataFrame:
     """The links among each lexeme's neighbours, both ways round, with their ranks as nodes.
 
-    The ``weight`` is the cosine as a whole number, so that sums of weights are exact.
+    The ``weight`` is the cosine as a whole number, so that sums of weights are exact. A lexeme
+    sends each neighbour two-byte hashes of its list, and gets back only the links that match one.
+    Their names tell which truly do.
     """
-    nodes = thesaurus.selectExpr("lexeme", "neighbour AS one", "rank_no AS one_rank")
-    others = thesaurus.selectExpr("lexeme", "neighbour AS two", "rank_no AS two_rank")
+    ranks = F.expr("map_from_entries(collect_list(struct(neighbour, rank_no))) AS ranks")
+    lists = materialize(thesaurus.groupBy("lexeme").agg(ranks))
+    hashed = "smallint(shiftright(hash(two), 16))"
+    nodes = lists.withColumn("hashes", F.expr(f"transform(map_keys(ranks), two -> {hashed})"))
     weight = f"bigint(round(cosine * 1e{RANKING_DECIMALS})) AS weight"
     return (
-        nodes.join(thesaurus.selectExpr("lexeme AS one", "neighbour AS two", weight), "one")
-        .join(others, ["lexeme", "two"])
+        nodes.selectExpr("lexeme", "hashes", "explode(ranks) AS (one, one_rank)")
+        .join(thesaurus.selectExpr("lexeme AS one", "neighbour AS two", weight), "one")
+        .where(f"array_contains(hashes, {hashed})")
+        .join(lists, "lexeme")
+        .withColumn("two_rank", F.try_element_at("ranks", "two"))
+        .where("two_rank IS NOT NULL")
         .selectExpr("*", "stack(2, one_rank, two_rank, two_rank, one_rank) AS (node, other)")
         .groupBy("lexeme", "node", "other")
         .agg(F.max("weight").alias("weight"))

@@ -4,11 +4,11 @@ from collections.abc import Callable
 
 import pytest
 
-from lexikin.operators import pair_search
+from lexikin.operators import pair_search, senses
 from lexikin.operators.pair_search import PairSearch
 from lexikin.operators.pairing import COSINE, JACCARD
 from lexikin.sources.scratch import materialize
-from tests.support import setting, shuffled
+from tests.support import assert_rows, setting, shuffled
 
 
 @pytest.fixture(autouse=True)
@@ -47,3 +47,17 @@ def test_pairs_without_a_chance_are_shuffled_once_at_most(spark, monkeypatch, me
     n_shuffled = measure_stored(monkeypatch, pair_search)
     assert search._candidates(0.25).isEmpty()
     assert sum(n_shuffled) < 1.5 * (10 * 23) * (23 * 22 / 2)
+
+
+def test_links_that_lead_out_of_a_list_are_not_shuffled(spark):
+    n, steps = 401, range(19, 39)
+    thesaurus = spark.range(n * len(steps)).selectExpr(
+        "string(id div 20) AS lexeme",
+        "int(id % 20 + 1) AS rank_no",
+        f"string((id div 20 + {steps.start} + id % 20) % {n}) AS neighbour",
+        "0.5D AS cosine",
+    )
+    links = senses._neighbour_links(thesaurus)
+    ends = [(1, 20), (20, 1)]
+    assert_rows(links, [(str(lexeme), *own, 500_000_000) for lexeme in range(n) for own in ends])
+    assert shuffled(links) < 3 * n * len(steps)
