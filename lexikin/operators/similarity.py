@@ -10,13 +10,20 @@ and only for them are the vectors lined up in full.
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexikin.functions import ieee
 from lexikin.functions.measures import SIMILARITIES, Measure, PairSums, PairTerm, Term
-from lexikin.operators.associations import ASSOCIATIONS, measure_associations, only_lexemes
+from lexikin.operators.associations import (
+    ASSOCIATIONS,
+    apply_measures,
+    join_counts,
+    measure_associations,
+    only_lexemes,
+)
 from lexikin.operators.counts import Counts
 from lexikin.operators.gold import PAIR, pair_sides
 from lexikin.operators.vectors import (
@@ -33,6 +40,11 @@ SIMILARITY_COLUMNS = [f"{name}_{measure}" for name in ASSOCIATIONS for measure i
 # Sums that are this small beside what was subtracted to get them have lost too many digits.
 _CANCELLATION_LIMIT = 1e-5
 
+_COUNTS = ["count_f", "count_lf", "count_l"]
+
+# Gives the ``shared_features`` of the pairs, from the sizes of their vectors.
+_Shared = Callable[[DataFrame], DataFrame]
+
 
 def compare_vectors(
     pairs: DataFrame, vectors: DataFrame, measures: Mapping[str, Measure] = SIMILARITIES
@@ -41,12 +53,7 @@ def compare_vectors(
 
     The result is a stored table with a row for each pair of which at least one side has a vector.
     """
-    compared = materialize(_compare_by_shared_features(pairs, vectors, measures))
-    imprecise = compared.where("imprecise")
-    if imprecise.isEmpty():
-        return compared.drop("imprecise")
-    redone = materialize(_compare_aligned(imprecise, vectors, measures))
-    return compared.where("NOT imprecise").drop("imprecise").union(redone)
+    return _compare(pairs, vectors, measures, partial(shared_features, pairs, vectors))
 
 
 def pair_vectors(
@@ -57,8 +64,22 @@ def pair_vectors(
 
 
 def compare_pairs(pairs: DataFrame, counts: Counts) -> DataFrame:
-    """The 24 ``SIMILARITY_COLUMNS`` of stored pairs, from the counts of a corpus."""
-    return compare_vectors(pairs, pair_vectors(pairs, counts))
+    """The 24 ``SIMILARITY_COLUMNS`` of stored pairs, from the counts of a corpus.
+
+    The vectors meet as counts, which take far fewer bytes than the associations made of them.
+    """
+    joined = join_counts(only_lexemes(counts, pair_sides(pairs)))
+    entries = materialize(joined.select("lexeme", "feature", *_COUNTS))
+
+    def shared(sizes: DataFrame) -> DataFrame:
+        rows = shared_features(pairs, entries, sizes)
+        for side in (1, 2):
+            own = rows.withColumnsRenamed({f"{name}{side}": name for name in _COUNTS})
+            measured = apply_measures(own, counts.totals)
+            rows = measured.withColumnsRenamed({name: f"{name}{side}" for name in ASSOCIATIONS})
+        return rows
+
+    return _compare(pairs, apply_measures(entries, counts.totals), SIMILARITIES, shared)
 
 
 def compare_associations(pairs: DataFrame, measured: DataFrame) -> DataFrame:
@@ -138,8 +159,19 @@ class _AlignedSums(PairSums):
         return self.terms[f"if(has1, if(has2, {both(a, b)}, {first}), {second})"]
 
 
+def _compare(
+    pairs: DataFrame, vectors: DataFrame, measures: Mapping[str, Measure], shared: _Shared
+) -> DataFrame:
+    compared = materialize(_compare_by_shared_features(pairs, vectors, measures, shared))
+    imprecise = compared.where("imprecise")
+    if imprecise.isEmpty():
+        return compared.drop("imprecise")
+    redone = materialize(_compare_aligned(imprecise, vectors, measures))
+    return compared.where("NOT imprecise").drop("imprecise").union(redone)
+
+
 def _compare_by_shared_features(
-    pairs: DataFrame, vectors: DataFrame, measures: Mapping[str, Measure]
+    pairs: DataFrame, vectors: DataFrame, measures: Mapping[str, Measure], shared: _Shared
 ) -> DataFrame:
     needs = _Requirements()
     results = _formulas(vectors, measures, lambda column: _SumsBySharedFeatures(column, needs))
@@ -147,7 +179,7 @@ def _compare_by_shared_features(
         vectors.groupBy("lexeme").agg(F.count("*").alias("n_features"), *needs.per_lexeme.sums())
     )
     pair_sums = (
-        shared_features(pairs, vectors, lexeme_sums)
+        shared(lexeme_sums)
         .groupBy(*PAIR)
         .agg(F.count("*").alias("n_shared"), *needs.per_pair.sums())
     )

@@ -4,7 +4,8 @@ from collections.abc import Callable
 
 import pytest
 
-from lexikin.operators import pair_search, senses
+from lexikin.operators import pair_search, senses, similarity
+from lexikin.operators.counts import Counts, Totals, count_features
 from lexikin.operators.pair_search import PairSearch
 from lexikin.operators.pairing import COSINE, JACCARD
 from lexikin.sources.scratch import materialize
@@ -61,3 +62,27 @@ def test_links_that_lead_out_of_a_list_are_not_shuffled(spark):
     ends = [(1, 20), (20, 1)]
     assert_rows(links, [(str(lexeme), *own, 500_000_000) for lexeme in range(n) for own in ends])
     assert shuffled(links) < 3 * n * len(steps)
+
+
+def family_counts(spark, feature: str) -> tuple:
+    """All pairs of 20 lexemes, and counts in which each has the same 300 features."""
+    pairs = spark.range(400).selectExpr("string(id div 20) AS l1", "string(id % 20) AS l2")
+    cells = spark.range(6000).selectExpr(
+        "string(id div 300) AS lexeme", f"{feature} AS feature", "pmod(xxhash64(id), 999) count_lf"
+    )
+    lexemes = spark.range(20).selectExpr("string(id) AS lexeme", "200000 + id AS count_l")
+    counts = Counts(cells, lexemes, materialize(count_features(cells)), Totals(10**7, 3 * 10**6))
+    return pairs.where("l1 < l2"), counts
+
+
+def bytes_of_comparisons(rows) -> int:
+    return shuffled(rows, "shuffleBytesWritten") if "imprecise" in rows.columns else 0
+
+
+def test_pairs_meet_as_counts_with_fewer_bytes_and_the_same_similarities(spark, monkeypatch):
+    pairs, counts = family_counts(spark, "string(id % 300)")
+    n_bytes = measure_stored(monkeypatch, similarity, bytes_of_comparisons)
+    expected = similarity.compare_vectors(pairs, similarity.pair_vectors(pairs, counts)).collect()
+    assert_rows(similarity.compare_pairs(pairs, counts), expected)
+    as_associations, as_counts = filter(None, n_bytes)
+    assert as_counts < 0.7 * as_associations
