@@ -8,7 +8,7 @@ from lexikin.operators import arcs, counts, dictionary, requests
 from lexikin.operators.associations import measure_associations
 from lexikin.operators.counts import Counts
 from lexikin.operators.gold import PAIR, pair_sides
-from lexikin.operators.similarity import SIMILARITY_COLUMNS, compare_associations
+from lexikin.operators.similarity import SIMILARITY_COLUMNS, compare_associations, compare_pairs
 from lexikin.sources.files import new_folder_name
 from lexikin.sources.scratch import materialize, scratch_scope
 from lexikin.sources.vector_index import VectorIndex
@@ -135,7 +135,8 @@ class SimilarityStore:
     def refresh(self, gold_pairs: DataFrame, current: Counts) -> None:
         """Replace the table, all at once, by the gold and requested pairs under new counts.
 
-        The corpus totals enter every PMI and t-test, so no row can be carried over.
+        The corpus totals enter every PMI and t-test, so no row can be carried over. The pairs are
+        compared from the counts, so the stored associations are not read back and shuffled again.
         """
         associations = new_folder_name("associations")
         VectorIndex.write(measure_associations(current), f"{self._folder}/{associations}")
@@ -143,7 +144,7 @@ class SimilarityStore:
         if self._requests.exists():
             asked = requests.asked_pairs(self._requests.read()).join(pairs, PAIR, "left_anti")
             pairs = materialize(pairs.union(asked.withColumn("in_gold", F.lit(False))))
-        self._similarities.replace(self._compare(pairs, associations), note=associations)
+        self._similarities.replace(self._compare(pairs, current), note=associations)
 
     def extend(self, pair_requests: DataFrame) -> None:
         """Record the requests, and add the pairs among them that the table lacks.
@@ -157,10 +158,13 @@ class SimilarityStore:
             return
         missing = requests.asked_pairs(unseen).join(self.read(), PAIR, "left_anti")
         added = materialize(missing.withColumn("in_gold", F.lit(False)))
-        self._similarities.upsert(self._compare(added, self._similarities.note()))
+        index = VectorIndex(self._spark, f"{self._folder}/{self._similarities.note()}")
+        self._similarities.upsert(self._compare(added, index))
         self._requests.upsert(unseen)
 
-    def _compare(self, pairs: DataFrame, associations: str) -> DataFrame:
-        index = VectorIndex(self._spark, f"{self._folder}/{associations}")
-        compared = compare_associations(pairs, index.look_up(pair_sides(pairs)))
+    def _compare(self, pairs: DataFrame, source: Counts | VectorIndex) -> DataFrame:
+        if isinstance(source, Counts):
+            compared = compare_pairs(pairs, source)
+        else:
+            compared = compare_associations(pairs, source.look_up(pair_sides(pairs)))
         return compared.join(pairs, PAIR).selectExpr(*PAIR, "in_gold", *SIMILARITY_COLUMNS)

@@ -8,7 +8,9 @@ from lexikin.operators import pair_search, senses, similarity
 from lexikin.operators.counts import Counts, Totals, count_features
 from lexikin.operators.pair_search import PairSearch
 from lexikin.operators.pairing import COSINE, JACCARD
+from lexikin.plans.stores import SimilarityStore
 from lexikin.sources.scratch import materialize
+from lexikin.sources.vector_index import VectorIndex
 from tests.support import assert_rows, setting, shuffled
 
 
@@ -86,3 +88,12 @@ def test_pairs_meet_as_counts_with_fewer_bytes_and_the_same_similarities(spark,
     assert_rows(similarity.compare_pairs(pairs, counts), expected)
     as_associations, as_counts = filter(None, n_bytes)
     assert as_counts < 0.7 * as_associations
+
+
+def test_a_refresh_stores_its_associations_without_reading_them_back(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(VectorIndex, "look_up", lambda *_: pytest.fail("read back"))
+    stored = SimilarityStore(spark, str(tmp_path))
+    stored.refresh(*family_counts(spark, "string(id % 300)"))
+    assert stored.read().where("in_gold").count() == 190
+    (associations,) = tmp_path.glob("associations*")
+    assert spark.read.parquet(str(associations)).count() == 6000
