@@ -97,3 +97,14 @@ def test_a_refresh_stores_its_associations_without_reading_them_back(spark, monk
     assert stored.read().where("in_gold").count() == 190
     (associations,) = tmp_path.glob("associations*")
     assert spark.read.parquet(str(associations)).count() == 6000
+
+
+def test_a_wave_with_few_open_tiles_adds_no_scoring_in_full(spark, monkeypatch):
+    score, calls = PairSearch.score, []
+    monkeypatch.setattr(PairSearch, "score", lambda *given: calls.append(1) or score(*given))
+    profiles = spark.range(1100).selectExpr(
+        "string(id) AS lexeme", "stack(2, 'all', 0.1D, string(id div 2), 1D) AS (feature, weight)"
+    )
+    expected = [(str(n), 1, str(n ^ 1), 1.0) for n in range(1100)]
+    assert_rows(PairSearch(profiles, COSINE).nearest(3, 0.1), expected)
+    assert len(calls) == 1
