@@ -108,3 +108,13 @@ def test_a_wave_with_few_open_tiles_adds_no_scoring_in_full(spark, monkeypatch):
     expected = [(str(n), 1, str(n ^ 1), 1.0) for n in range(1100)]
     assert_rows(PairSearch(profiles, COSINE).nearest(3, 0.1), expected)
     assert len(calls) == 1
+
+
+def test_scoring_shuffles_neither_names_of_features_nor_unshared_ones(spark):
+    def n_bytes(feature: str, n_own: int) -> int:
+        pairs, counts = family_counts(spark, feature)
+        own = spark.range(20 * n_own).selectExpr("string(id % 20)", "concat('own', id)", "id")
+        profiles = counts.pairs.union(own).selectExpr("lexeme", "feature", "count_lf + 1D weight")
+        return shuffled(PairSearch(profiles, COSINE).score(pairs, 0.1), "shuffleBytesWritten")
+
+    assert n_bytes("sha2(string(id % 300), 256)", 200) < 1.2 * n_bytes("string(id % 300)", 0)
