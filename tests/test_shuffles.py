@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 import pytest
 
-from lexikin.operators import pair_search, senses, similarity
+from lexikin.operators import likely_neighbours, pair_search, senses, similarity
 from lexikin.operators.counts import Counts, Totals, count_features
 from lexikin.operators.pair_search import PairSearch
 from lexikin.operators.pairing import COSINE, JACCARD
@@ -118,3 +118,14 @@ def test_scoring_shuffles_neither_names_of_features_nor_unshared_ones(spark):
         return shuffled(PairSearch(profiles, COSINE).score(pairs, 0.1), "shuffleBytesWritten")
 
     assert n_bytes("sha2(string(id % 300), 256)", 200) < 1.2 * n_bytes("string(id % 300)", 0)
+
+
+def test_draws_are_shuffled_for_each_profile_and_not_for_each_entry(spark, monkeypatch):
+    with (
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        setting(spark, "spark.sql.files.openCostInBytes", "1g"),
+    ):
+        search = PairSearch(grid_profiles(spark, 11), COSINE)
+        n_shuffled = measure_stored(monkeypatch, likely_neighbours)
+        n_draws = likely_neighbours.draw_features(search).count()
+    assert n_draws == 11**2 * likely_neighbours.N_HASHES and n_shuffled[0] < 3 * n_draws
