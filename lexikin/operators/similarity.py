@@ -20,9 +20,9 @@ from lexikin.functions.measures import SIMILARITIES, Measure, PairSums, PairTerm
 from lexikin.operators.associations import (
     ASSOCIATIONS,
     apply_measures,
-    join_counts,
     measure_associations,
     only_lexemes,
+    with_lexeme_counts,
 )
 from lexikin.operators.counts import Counts
 from lexikin.operators.gold import PAIR, pair_sides
@@ -66,10 +66,13 @@ def pair_vectors(
 def compare_pairs(pairs: DataFrame, counts: Counts) -> DataFrame:
     """The 24 ``SIMILARITY_COLUMNS`` of stored pairs, from the counts of a corpus.
 
-    The vectors meet as counts, which take far fewer bytes than the associations made of them.
+    The vectors meet as counts, which take far fewer bytes than the associations made of them, and
+    with numbers in place of the names of their features.
     """
-    joined = join_counts(only_lexemes(counts, pair_sides(pairs)))
-    entries = materialize(joined.select("lexeme", "feature", *_COUNTS))
+    own = with_lexeme_counts(counts.pairs, only_lexemes(counts, pair_sides(pairs)).lexemes)
+    features = materialize(counts.features.withColumn("number", F.monotonically_increasing_id()))
+    joined = own.join(features, "feature")
+    entries = materialize(joined.selectExpr("lexeme", "number AS feature", *_COUNTS))
 
     def shared(sizes: DataFrame) -> DataFrame:
         rows = shared_features(pairs, entries, sizes)

@@ -129,3 +129,12 @@ def test_draws_are_shuffled_for_each_profile_and_not_for_each_entry(spark, monke
         n_shuffled = measure_stored(monkeypatch, likely_neighbours)
         n_draws = likely_neighbours.draw_features(search).count()
     assert n_draws == 11**2 * likely_neighbours.N_HASHES and n_shuffled[0] < 3 * n_draws
+
+
+def test_long_names_of_features_add_nothing_to_the_meeting_of_pairs(spark, monkeypatch):
+    n_bytes = measure_stored(monkeypatch, similarity, bytes_of_comparisons)
+    expected = similarity.compare_pairs(*family_counts(spark, "string(id % 300)")).collect()
+    renamed = family_counts(spark, "sha2(string(id % 300), 256)")
+    assert_rows(similarity.compare_pairs(*renamed), expected)
+    short, long = filter(None, n_bytes)
+    assert long < 1.2 * short
