@@ -138,3 +138,9 @@ def test_long_names_of_features_add_nothing_to_the_meeting_of_pairs(spark, monke
     assert_rows(similarity.compare_pairs(*renamed), expected)
     short, long = filter(None, n_bytes)
     assert long < 1.2 * short
+
+
+def test_the_entries_of_a_wave_are_shuffled_once(spark):
+    search = PairSearch(grid_profiles(spark, 11), JACCARD)
+    wave = search._wave(0, search._first_floors(0.1, None))
+    assert shuffled(wave) < 1.5 * wave.count()
