@@ -1,11 +1,13 @@
 """Counts, lexemes and similarities that are kept current without going back to the corpus."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexikin.functions.columns import checked_sum
 from lexikin.operators import arcs, counts, dictionary, requests
-from lexikin.operators.associations import measure_associations
+from lexikin.operators.associations import apply_measures, join_counts
 from lexikin.operators.counts import Counts
 from lexikin.operators.gold import PAIR, pair_sides
 from lexikin.operators.similarity import SIMILARITY_COLUMNS, compare_associations, compare_pairs
@@ -139,12 +141,14 @@ class SimilarityStore:
         compared from the counts, so the stored associations are not read back and shuffled again.
         """
         associations = new_folder_name("associations")
-        VectorIndex.write(measure_associations(current), f"{self._folder}/{associations}")
-        pairs = gold_pairs.select(*PAIR, F.lit(True).alias("in_gold"))
+        measure = partial(apply_measures, totals=current.totals)
+        VectorIndex.write(join_counts(current), f"{self._folder}/{associations}", derive=measure)
+        pairs, in_gold = gold_pairs.select(*PAIR, F.lit(True).alias("in_gold")), True
         if self._requests.exists():
             asked = requests.asked_pairs(self._requests.read()).join(pairs, PAIR, "left_anti")
             pairs = materialize(pairs.union(asked.withColumn("in_gold", F.lit(False))))
-        self._similarities.replace(self._compare(pairs, current), note=associations)
+            in_gold = None
+        self._similarities.replace(self._compare(pairs, current, in_gold), note=associations)
 
     def extend(self, pair_requests: DataFrame) -> None:
         """Record the requests, and add the pairs among them that the table lacks.
@@ -157,14 +161,20 @@ class SimilarityStore:
         if unseen.isEmpty():
             return
         missing = requests.asked_pairs(unseen).join(self.read(), PAIR, "left_anti")
-        added = materialize(missing.withColumn("in_gold", F.lit(False)))
         index = VectorIndex(self._spark, f"{self._folder}/{self._similarities.note()}")
-        self._similarities.upsert(self._compare(added, index))
+        self._similarities.upsert(self._compare(materialize(missing), index, False))
         self._requests.upsert(unseen)
 
-    def _compare(self, pairs: DataFrame, source: Counts | VectorIndex) -> DataFrame:
+    def _compare(
+        self, pairs: DataFrame, source: Counts | VectorIndex, in_gold: bool | None
+    ) -> DataFrame:
+        """Rows for the table. ``in_gold`` holds for all pairs; if it is none, each has its own."""
         if isinstance(source, Counts):
             compared = compare_pairs(pairs, source)
         else:
             compared = compare_associations(pairs, source.look_up(pair_sides(pairs)))
-        return compared.join(pairs, PAIR).selectExpr(*PAIR, "in_gold", *SIMILARITY_COLUMNS)
+        if in_gold is None:
+            marked = compared.join(pairs, PAIR)
+        else:
+            marked = compared.dropna(subset=PAIR).withColumn("in_gold", F.lit(in_gold))
+        return marked.selectExpr(*PAIR, "in_gold", *SIMILARITY_COLUMNS)

@@ -7,6 +7,7 @@ the scan of those, where the footers tell in the same way which row groups to re
 
 import json
 from bisect import bisect_left, bisect_right
+from collections.abc import Callable
 from functools import reduce
 from math import isqrt
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lexikin.sources.files import Files, escape_glob
 from lexikin.sources.scratch import materialize, release
-from lexikin.sources.tables import read_stored
+from lexikin.sources.tables import COMPACT, read_stored
 
 MANIFEST_FILE = "_manifest.json"
 GROUPS_PER_FILE = 64
@@ -41,20 +42,29 @@ class VectorIndex:
         self._rows = reader.parquet(escape_glob(folder))
 
     @classmethod
-    def write(cls, vectors: DataFrame, folder: str, group_rows: int | None = None) -> "VectorIndex":
+    def write(
+        cls,
+        vectors: DataFrame,
+        folder: str,
+        group_rows: int | None = None,
+        derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> "VectorIndex":
         """Store vectors in a new folder. A long vector runs over several tasks and files.
 
         By default, the rows of a group and the number of files grow with the root of the table.
+        ``derive`` turns each row into the values to store. It runs after the sort, so that wide
+        values which follow from narrow ones are not shuffled.
         """
         spark = vectors.sparkSession
-        keyed = materialize(vectors.withColumn("key", F.xxhash64("lexeme")))
-        group_rows = group_rows or max(isqrt(keyed.count()) // 8, MIN_GROUP_ROWS)
+        stored, key = materialize(vectors, compression=COMPACT), F.xxhash64("lexeme")
+        group_rows = group_rows or max(isqrt(stored.count()) // 8, MIN_GROUP_ROWS)
         layout = {
             "maxRecordsPerFile": group_rows * GROUPS_PER_FILE,
             "parquet.block.row.count.limit": group_rows,
         }
-        keyed.orderBy("key", "lexeme", "feature").write.options(**layout).parquet(folder)
-        release(keyed)
+        keyed = derive(stored.orderBy(key, "lexeme", "feature")).withColumn("key", key)
+        keyed.write.options(**layout).parquet(folder)
+        release(stored)
         files = read_stored(spark, folder, keyed.schema).groupBy("_metadata.file_name")
         ranges = files.agg(F.min("key"), F.max("key")).collect()
         manifest = {"schema": keyed.schema.toDDL(), "files": sorted(ranges)}

@@ -5,10 +5,12 @@ from collections.abc import Callable
 import pytest
 
 from lexikin.operators import likely_neighbours, pair_search, senses, similarity
+from lexikin.operators.associations import measure_associations
 from lexikin.operators.counts import Counts, Totals, count_features
 from lexikin.operators.pair_search import PairSearch
 from lexikin.operators.pairing import COSINE, JACCARD
 from lexikin.plans.stores import SimilarityStore
+from lexikin.sources import vector_index
 from lexikin.sources.scratch import materialize
 from lexikin.sources.vector_index import VectorIndex
 from tests.support import assert_rows, setting, shuffled
@@ -144,3 +146,19 @@ def test_the_entries_of_a_wave_are_shuffled_once(spark):
     search = PairSearch(grid_profiles(spark, 11), JACCARD)
     wave = search._wave(0, search._first_floors(0.1, None))
     assert shuffled(wave) < 1.5 * wave.count()
+
+
+def test_a_refresh_sorts_counts_and_stores_the_associations_of_them(spark, monkeypatch, tmp_path):
+    sorted_columns = []
+
+    def watched(rows, **layout):
+        sorted_columns.append(rows.columns)
+        return materialize(rows, **layout)
+
+    monkeypatch.setattr(vector_index, "materialize", watched)
+    pairs, counts = family_counts(spark, "string(id % 300)")
+    SimilarityStore(spark, str(tmp_path)).refresh(pairs, counts)
+    assert sorted_columns == [["lexeme", "feature", "count_lf", "count_l", "count_f"]]
+    (folder,) = tmp_path.glob("associations*")
+    found = VectorIndex(spark, str(folder)).look_up(counts.lexemes)
+    assert_rows(found, measure_associations(counts).collect(), tolerance=0)
