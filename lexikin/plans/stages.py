@@ -14,7 +14,7 @@ from lexikin.session import together
 from lexikin.sources import corpus, vector_files
 from lexikin.sources.files import Files, escape_glob
 from lexikin.sources.scratch import materialize
-from lexikin.sources.tables import store, store_parts
+from lexikin.sources.tables import COMPACT, store, store_parts
 
 # Where each result lies within the output folder.
 LINES = "1_lines"
@@ -79,7 +79,8 @@ class Stages:
             .withColumn("status", F.expr("if(reason IS NULL, 'parsed', 'quarantined')"))
             .sortWithinPartitions("status", "root")
         )
-        parts = store_parts(by_root, f"{self.output}/{LINES}", "status", ["parsed", "quarantined"])
+        statuses = ["parsed", "quarantined"]
+        parts = store_parts(by_root, f"{self.output}/{LINES}", "status", statuses, COMPACT)
         for name, (path, scan) in zip([PARSED_LINES, REJECTED_LINES], parts.items()):
             self.locations[name], self._scans[name] = path, scan
         return self.read(PARSED_LINES).drop("line", "reason")
@@ -162,7 +163,7 @@ class Stages:
     def compare_pairs(self) -> DataFrame:
         """Stage 8: the 24 similarities of each gold pair."""
         entries = vectors.unpack_vectors(self.read(GOLD_VECTORS)).drop("feature_no", "n_features")
-        compared = similarity.compare_vectors(self.read(GOLD_PAIRS), materialize(entries))
+        compared = similarity.compare_vectors(self.read(GOLD_PAIRS), entries)
         return self._store(compared, SIMILARITIES)
 
     def export_vectors(self, folder: str) -> None:
@@ -172,7 +173,7 @@ class Stages:
         vector_files.write_vector_folder(compared, folder)
 
     def _store(self, table: DataFrame, name: str) -> DataFrame:
-        self._scans[name] = self._write(name, lambda path: store(table, path))
+        self._scans[name] = self._write(name, lambda path: store(table, path, compression=COMPACT))
         return self._scans[name]
 
     def _write(self, name: str, write: Callable[[str], Written]) -> Written:
