@@ -73,12 +73,13 @@ class Stages:
 
         A hot root is split over several files.
         """
-        by_root = (
-            arcs.parse_or_reject(lines, stemmer)
+        parsed = arcs.parse_or_reject(lines, stemmer)
+        by_root = arcs.split_tokens(
+            arcs.join_tokens(parsed)
             .hint("rebalance", "root")
             .withColumn("status", F.expr("if(reason IS NULL, 'parsed', 'quarantined')"))
             .sortWithinPartitions("status", "root")
-        )
+        ).select(*parsed.columns, "status")
         statuses = ["parsed", "quarantined"]
         parts = store_parts(by_root, f"{self.output}/{LINES}", "status", statuses, COMPACT)
         for name, (path, scan) in zip([PARSED_LINES, REJECTED_LINES], parts.items()):
