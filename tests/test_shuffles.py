@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 import pytest
 
-from lexikin.operators import likely_neighbours, pair_search, senses, similarity
+from lexikin.operators import likely_neighbours, pair_search, pairing, senses, similarity
 from lexikin.operators.associations import measure_associations
 from lexikin.operators.counts import Counts, Totals, count_features
 from lexikin.operators.pair_search import PairSearch
@@ -162,3 +162,13 @@ def test_a_refresh_sorts_counts_and_stores_the_associations_of_them(spark, monke
     (folder,) = tmp_path.glob("associations*")
     found = VectorIndex(spark, str(folder)).look_up(counts.lexemes)
     assert_rows(found, measure_associations(counts).collect(), tolerance=0)
+
+
+def test_sums_that_only_rule_pairs_out_are_close_upper_bounds_of_fewer_bytes(spark):
+    weight = "1 + sqrt(pmod(hash(lexeme, feature), 99991) / 99991) AS weight"
+    search = PairSearch(grid_profiles(spark, 23).selectExpr("lexeme", "feature", weight), COSINE)
+    wave = materialize(search._wave(0, search._first_floors(0.01, None)))
+    exact, rounded = (pairing.first_sums(wave, COSINE, flag) for flag in (False, True))
+    assert shuffled(rounded, "shuffleBytesWritten") < 0.9 * shuffled(exact, "shuffleBytesWritten")
+    for low, high in zip(sorted(exact.collect()), sorted(rounded.collect()), strict=True):
+        assert low[:2] == high[:2] and low.overlap <= high.overlap <= 1.001 * low.overlap
